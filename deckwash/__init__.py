@@ -1 +1,24 @@
 """Profile, clean and encode raw tables into model-ready ones with Spark."""
+
+from deckwash.operators.checks import ValidationError
+from deckwash.plans.job import PreprocessingJob
+from deckwash.plans.passengers import PASSENGER_RECIPE
+from deckwash.plans.per_source import prepare_each
+from deckwash.plans.preparation import Preparation, prepare
+from deckwash.plans.recipe import Duplicates, GroupSize, Recipe
+from deckwash.plans.rules import FittedRules
+from deckwash.session import build_session
+
+__all__ = [
+    "PASSENGER_RECIPE",
+    "Duplicates",
+    "FittedRules",
+    "GroupSize",
+    "Preparation",
+    "PreprocessingJob",
+    "Recipe",
+    "ValidationError",
+    "build_session",
+    "prepare",
+    "prepare_each",
+]

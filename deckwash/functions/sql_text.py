@@ -12,6 +12,11 @@ def number(name: str) -> str:
     return f"nanvl(double({quoted(name)}), NULL)"
 
 
+def weight(name: str | None) -> str:
+    """How many rows a row stands for: the named column, or else one."""
+    return f"bigint({quoted(name)})" if name else "1L"
+
+
 def double(value: float) -> str:
     """A constant that reads back as exactly ``value``."""
     return f"double('{float(value)!r}')"

@@ -27,6 +27,8 @@ DISTINCT_SKETCH_BITS = 14
 QUANTILE_SKETCH_SIZE = 1_000
 # Estimated group sizes are off by at most 3.5 * n / TRACKED_KEYS.
 TRACKED_KEYS = 10_000
+# The tasks' sketches are merged in one place, so on a huge table each task reads several splits.
+MAX_SKETCHING_TASKS = 20_000
 
 
 def estimate_quality(df: DataFrame) -> DataFrame:
@@ -39,13 +41,13 @@ def estimate_quality(df: DataFrame) -> DataFrame:
         return name, rows, rows - present, distinct
 
     schema = "column_name string, row_count bigint, missing_count bigint, unique_estimate bigint"
-    return aggregate_rows(nan_to_null(df), schema, map(line, df.columns))
+    return aggregate_rows(_sketch_input(df), schema, map(line, df.columns))
 
 
 def estimate_quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, Quartiles]:
     """A stand-in for ``outliers.fit_quartiles`` that always takes one pass."""
     pairs = [F.percentile_approx(_number(name), QUARTILES, RANK_ACCURACY) for name in columns]
-    found = df.agg(*pairs).first()
+    found = _sketch_input(df).agg(*pairs).first()
     return {name: Quartiles(*pair or ()) for name, pair in zip(columns, found, strict=True)}
 
 
@@ -58,8 +60,8 @@ def estimate_group_medians(df: DataFrame, columns: Sequence[str], keys: Sequence
         return name, F.count(value), F.count_if(value.isNull()), median
 
     schema = "feature string, value_count bigint, missing_count bigint, median_estimate double"
-    report = aggregate_rows(df.where(all_present(keys)), schema, map(line, columns), keys)
-    return report.where("value_count > 0")
+    grouped = _sketch_input(df).where(all_present(keys))
+    return aggregate_rows(grouped, schema, map(line, columns), keys).where("value_count > 0")
 
 
 def estimate_large_groups(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
@@ -67,7 +69,8 @@ def estimate_large_groups(df: DataFrame, key: str, share: float = 0.01) -> DataF
     listed = ceil(2 / share)
     tracked = max(TRACKED_KEYS, 10 * listed)
     return (
-        df.where(all_present([key]))
+        _sketch_input(df)
+        .where(all_present([key]))
         .selectExpr(f"approx_top_k({quoted(key)}, {listed}, {tracked}) AS top", "count(1) AS total")
         .selectExpr("inline(top)", "total")
         .where(F.col("count") >= F.col("total") * (0.75 * share))
@@ -88,7 +91,7 @@ def sketch_profiles(
     for name in numbers:
         ranks = F.kll_sketch_agg_double(_number(name), QUANTILE_SKETCH_SIZE)
         parts += [F.count(_number(name)).alias(f"{name}_count"), ranks.alias(f"{name}_ranks")]
-    return nan_to_null(df).groupBy(*columns_named(by)).agg(*parts)
+    return _sketch_input(df).groupBy(*columns_named(by)).agg(*parts)
 
 
 def merge_profiles(
@@ -112,6 +115,10 @@ def merge_profiles(
     return profiles.groupBy(*columns_named(by)).agg(*parts)
 
 
+def _sketch_input(df: DataFrame) -> DataFrame:
+    return nan_to_null(df).coalesce(MAX_SKETCHING_TASKS)
+
+
 def _number(name: str) -> Column:
     return F.expr(sql_text.number(name))
 

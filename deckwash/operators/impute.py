@@ -1,7 +1,8 @@
 """Filling missing values by group median, overall median or mode.
 
 Fitting and filling are separate, so values learned on one table can fill another. No present value
-ever changes, and a value with nothing to fill it from stays null.
+ever changes, and a value with nothing to fill it from stays null. Where a fit takes a ``weight``,
+that names a column which says how many rows each row stands for.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckwash.concurrency import for_each
 from deckwash.functions import sql_text
 from deckwash.functions.missing import all_present, fill_constant
 from deckwash.functions.names import column, columns_named, quoted
-from deckwash.operators.joins import group_sizes, lookup
+from deckwash.operators.joins import lookup
 from deckwash.operators.missing import nan_to_null
 from deckwash.operators.quantiles import quantile_table
 from deckwash.workspace import pin
@@ -57,14 +59,20 @@ class MedianFill:
 
 
 def fit_median_fill(
-    df: DataFrame, feature: str, keys: Sequence[str], *, only_groups_with_gaps: bool = False
+    df: DataFrame,
+    feature: str,
+    keys: Sequence[str],
+    *,
+    weight: str | None = None,
+    gaps_only: bool = False,
 ) -> MedianFill:
     """Fit exact group medians, and as fallback the column's median after the group fill.
 
-    ``only_groups_with_gaps`` suits a key with very many groups when ``df`` itself is to be filled.
+    ``gaps_only`` leaves out the groups without a gap, which suits a key with very many groups when
+    it is ``df`` itself that is to be filled.
     """
-    groups = group_medians(df, feature, keys, only_groups_with_gaps=only_groups_with_gaps)
-    overall = medians_after_fill(df, feature, groups).first()
+    groups = group_medians(df, feature, keys, weight=weight, gaps_only=gaps_only)
+    overall = medians_after_fill(df, feature, groups, weight=weight).first()
     fallback = overall.overall_median if overall else None
     return MedianFill(feature, tuple(keys), pin(groups.drop("missing_count")), fallback)
 
@@ -75,23 +83,28 @@ def group_medians(
     keys: Sequence[str],
     *,
     weight: str | None = None,
-    only_groups_with_gaps: bool = False,
+    gaps_only: bool = False,
 ) -> DataFrame:
     """``group_median`` and ``missing_count`` of each group that has a known value."""
-    needed = "value_count > 0 AND missing_count > 0" if only_groups_with_gaps else "value_count > 0"
+    needed = "value_count > 0 AND missing_count > 0" if gaps_only else "value_count > 0"
     table = quantile_table(df, [feature], MEDIAN, keys, weight=weight, having=F.expr(needed))
     return table.selectExpr(*map(quoted, keys), "quantiles[0] AS group_median", "missing_count")
 
 
 def medians_after_fill(
-    df: DataFrame, feature: str, groups: DataFrame, by: Sequence[str] = ()
+    df: DataFrame,
+    feature: str,
+    groups: DataFrame,
+    by: Sequence[str] = (),
+    *,
+    weight: str | None = None,
 ) -> DataFrame:
     """The ``overall_median`` that the column would have once ``groups`` has filled it.
 
     The filled column is the known values plus each group's median once per gap, so the fill does
     not have to be carried out, and no join is needed.
     """
-    known = df.selectExpr(*map(quoted, by), f"double({quoted(feature)})", "1L")
+    known = df.selectExpr(*map(quoted, by), sql_text.number(feature), sql_text.weight(weight))
     filled = groups.selectExpr(*map(quoted, by), "group_median", "missing_count")
     values = known.union(filled).toDF(*by, "_value", "_copies")
     table = quantile_table(values, ["_value"], MEDIAN, by, weight="_copies")
@@ -104,25 +117,32 @@ def fit_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None
     return {name: found.get(name) for name in columns}
 
 
-def mode_table(df: DataFrame, feature: str, by: Sequence[str] = ()) -> DataFrame:
+def mode_table(
+    df: DataFrame, feature: str, by: Sequence[str] = (), *, weight: str | None = None
+) -> DataFrame:
     """The commonest value as ``mode`` (per group, with ``by``). The smallest wins a tie.
 
     Values are counted in a shuffle, because Spark's ``mode`` keeps them all in one task's memory.
     """
-    values = nan_to_null(df).where(all_present([*by, feature]))
     return (
-        group_sizes(values, [*by, feature], "_rows")
+        nan_to_null(df)
+        .where(all_present([*by, feature]))
+        .groupBy(*columns_named([*by, feature]))
+        .agg(F.expr(f"sum({sql_text.weight(weight)}) AS _rows"))
         .groupBy(*columns_named(by))
         .agg(F.expr(f"min(struct(-_rows, {quoted(feature)} AS value)).value AS mode"))
     )
 
 
-def fit_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
-    """The mode of each column, all in one query; None for a column without values."""
-    if not columns:
-        return {}
-    modes = df.sparkSession.range(1).select(*(mode_table(df, name).scalar() for name in columns))
-    return dict(zip(columns, modes.first(), strict=True))
+def fit_modes(
+    df: DataFrame, columns: Sequence[str], *, weight: str | None = None
+) -> dict[str, Any]:
+    """The mode of each column; None for a column without values."""
+
+    def mode(name: str) -> Any:
+        return mode_table(df, name, weight=weight).first().mode
+
+    return dict(zip(columns, for_each(df.sparkSession, mode, columns), strict=True))
 
 
 def fill_values(

@@ -1,24 +1,25 @@
 """Putting per-group values on rows when one group may hold a large share of them.
 
-A shuffle join, like a window, sends all rows of a key to one task. Here the largest keys take
-their values from a broadcast of bounded size, and their rows are scattered over all tasks of the
-shuffle join that serves the other keys.
+A shuffle join, like a window, sends all rows of a key to one task. So the rows take one of two
+routes. Those of the few hot keys get their values from a broadcast of bounded size and are never
+grouped by key. All others belong to small groups, which is what a shuffle is good at.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckwash.functions.missing import all_present
 from deckwash.functions.names import column, columns_named, numbered, quoted
 from deckwash.operators.reshape import select_columns
 
-# A key left to the shuffle holds under HOT_KEY_ROWS rows, or at most 1 / MAX_HOT_KEYS of all rows.
-HOT_KEY_ROWS = 1_000
+# A key that is not hot holds under about HOT_KEY_ROWS rows, or under 1 / MAX_HOT_KEYS of all rows.
+HOT_KEY_ROWS = 2_000
 MAX_HOT_KEYS = 10_000
+PROBE_FRACTION = 0.01
 
 
 def group_sizes(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -26,77 +27,78 @@ def group_sizes(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return df.groupBy(*columns_named(keys)).agg(F.expr(f"count(1) AS {quoted(name)}"))
 
 
+def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for the rows of the largest keys, of which null may be one.
+
+    The keys are picked from a sample. That only decides which route a row takes: both routes are
+    exact, and every row takes one of them.
+    """
+    digest = _digest(keys)
+    hottest = (
+        df.selectExpr(f"{digest} AS digest")
+        .sample(PROBE_FRACTION, seed=0)
+        .groupBy("digest")
+        .count()
+        .where(f"count >= {HOT_KEY_ROWS * PROBE_FRACTION}")
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS)
+    )
+    digests = ", ".join(f"{row.digest}L" for row in hottest)
+    return F.expr(f"{digest} IN ({digests})" if hottest else "false")
+
+
 def with_group_size(
     df: DataFrame,
     keys: Sequence[str],
     name: str,
     *,
     null_is_group: bool = False,
-    spread_by: Sequence[str] | None = None,
+    distinct_on: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add the number of rows that share the row's key. A null key gives null by default.
 
-    ``spread_by`` names columns that vary within a key. The default, all of them, is always safe
-    but keeps Spark from pruning any.
+    With ``distinct_on``, rows that agree in those columns and the key are copies; one is kept and
+    counted. Copies meet in the shuffle that counts them, so each row is shuffled only once.
     """
-    sizes = group_sizes(df, keys, name)
-    shared = sizes.where(column(name) > 1)
-    joined = _join_around_hot_keys(df, shared, _hottest(sizes, name), keys, spread_by)
-    size = F.coalesce(column(name), F.lit(1))
-    return joined.withColumn(name, size if null_is_group else F.when(all_present(keys), size))
 
+    def distinct(rows: DataFrame, *also: str) -> DataFrame:
+        if distinct_on is None:
+            return rows
+        return rows.dropDuplicates(list(dict.fromkeys([*also, *keys, *distinct_on])))
 
-def lookup(
-    df: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str] | None = None
-) -> DataFrame:
-    """Add the other columns of ``table``, which holds each key at most once, to every row.
+    is_hot = find_hot_keys(df, keys)
 
-    Rows with a null or unknown key get nulls. A table that ``workspace.pin`` measured and found
-    small is broadcast; any other is joined around the hot keys of ``df``.
-    """
-    if table.isLocal():
-        added = [name for name in table.columns if name not in keys]
-        return select_columns(df.join(F.broadcast(table), list(keys), "left"), df.columns + added)
-    hot_keys = _hottest(group_sizes(df, keys, "_rows"), "_rows").drop("_rows")
-    hot_entries = table.join(F.broadcast(hot_keys), list(keys), "left_semi")
-    hot = hot_keys.join(hot_entries, list(keys), "left")
-    return _join_around_hot_keys(df, table.where(all_present(keys)), hot, keys, spread_by)
+    # Sorting by a digest first is much faster than comparing keys with a long common prefix.
+    group = ["_digest", *map(quoted, keys)]
+    gathered = df.where(~is_hot).selectExpr("*", f"{_digest(keys)} AS _digest").repartition(*group)
+    count = f"count(1) OVER (PARTITION BY {', '.join(group)}) AS _size"
+    ordinary = distinct(gathered, "_digest").selectExpr(*map(quoted, df.columns), count)
 
+    hot = distinct(df.where(is_hot))
+    size_keys = numbered("_key", len(keys))
+    sizes = group_sizes(hot, keys, "_size").toDF(*size_keys, "_size")
+    same_key = [F.expr(f"{quoted(a)} <=> {b}") for a, b in zip(keys, size_keys, strict=True)]
+    sized = ordinary.unionByName(hot.join(F.broadcast(sizes), same_key).drop(*size_keys))
 
-def _hottest(sizes: DataFrame, size: str) -> DataFrame:
-    large = sizes.where(column(size) >= HOT_KEY_ROWS)
-    return large.orderBy(column(size).desc(), *columns_named(sizes.columns)).limit(MAX_HOT_KEYS)
+    size = column("_size") if null_is_group else F.when(all_present(keys), column("_size"))
+    return sized.withColumn(name, size).drop("_size")
 
 
-def _join_around_hot_keys(
-    df: DataFrame,
-    table: DataFrame,
-    hot: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str] | None,
-) -> DataFrame:
-    """Left-join ``table``, taking the entries of the keys in ``hot`` from there instead.
+def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the other columns of ``table``, which holds each key at most once, to every row.
 
-    The shuffle goes by a slot: the key's hash for an ordinary row, and the row's own hash for a
-    hot one. Both depend on content alone, so a retried task sends each row to the same place.
+    Rows with a null or unknown key get nulls. A table that ``workspace.pin`` measured and found
+    small is broadcast whole. Of any other, only the entries for the hot keys of ``df`` are.
     """
-    added = [name for name in table.columns if name not in keys]
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    row_hash = f"xxhash64({', '.join(map(quoted, spread_by or df.columns))})"
-
-    def renamed(entries: DataFrame, side: str) -> DataFrame:
-        names = numbered(f"{side}_key", len(keys)) + numbered(f"{side}_value", len(added))
-        picked = entries.selectExpr(key_hash, *map(quoted, [*keys, *added]))
-        return picked.toDF(f"{side}_slot", *names)
-
-    def same_key(side: str) -> str:
-        return " AND ".join(f"{quoted(key)} <=> {side}_key{i}" for i, key in enumerate(keys))
-
-    same_slot = f"if(_hot_slot IS NULL, {key_hash}, {row_hash}) = _cold_slot"
-    values = [f"coalesce(_hot_value{i}, _cold_value{i})" for i in range(len(added))]
-    return (
-        df.join(F.broadcast(renamed(hot, "_hot")), F.expr(same_key("_hot")), "left")
-        .join(renamed(table, "_cold"), F.expr(f"{same_slot} AND {same_key('_cold')}"), "left")
-        .selectExpr(*map(quoted, df.columns), *values)
-        .toDF(*df.columns, *added)
-    )
+    keys = list(keys)
+    if table.isLocal():
+        joined = df.join(F.broadcast(table), keys, "left")
+    else:
+        is_hot = find_hot_keys(df, keys)
+        hot = df.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, "left")
+        joined = df.where(~is_hot).join(table, keys, "left").union(hot)
+    return select_columns(joined, df.columns + [name for name in table.columns if name not in keys])
+
+
+def _digest(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys))})"

@@ -54,9 +54,11 @@ class Quartiles:
         return Fence(self.q1 - reach, self.q3 + reach)
 
 
-def fit_quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, Quartiles]:
-    """Exact quartiles of each column."""
-    table = quantile_table(df, columns, QUARTILES).collect() if columns else []
+def fit_quartiles(
+    df: DataFrame, columns: Sequence[str], *, weight: str | None = None
+) -> dict[str, Quartiles]:
+    """Exact quartiles of each column. ``weight`` is as in ``quantile_table``."""
+    table = quantile_table(df, columns, QUARTILES, weight=weight).collect() if columns else []
     found = {row.feature: Quartiles(*row.quantiles) for row in table}
     return {name: found.get(name, Quartiles()) for name in columns}
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckwash.functions.names import numbered, quoted
+from deckwash.functions.names import column, numbered, quoted
 from deckwash.functions.numbers import percent, plain_decimal
 from deckwash.operators.missing import nan_to_null
 from deckwash.operators.reshape import select_columns
@@ -31,10 +31,12 @@ def quality_report(
     profiled = select_columns(df, columns or [name for name in df.columns if name not in by])
     names, dtypes = profiled.columns, [dtype for _, dtype in profiled.dtypes]
     keys = numbered("key", len(by))
-    slots = {dtype: f"slot{index}" for index, dtype in enumerate(dict.fromkeys(dtypes))}
+    comparable = _comparable(df)
+    kinds = [dict(comparable.dtypes)[name] for name in names]
+    slots = {kind: f"slot{index}" for index, kind in enumerate(dict.fromkeys(kinds))}
 
-    cells = nan_to_null(df).selectExpr(
-        *map(quoted, by), quoted(order_by) if order_by else "0", _stack(names, dtypes, list(slots))
+    cells = comparable.selectExpr(
+        *map(quoted, by), quoted(order_by) if order_by else "0", _stack(names, kinds, list(slots))
     )
     present = " OR ".join(f"{slot} IS NOT NULL" for slot in slots.values())
     sighting = f"struct(first_seen IS NULL, first_seen, {', '.join(slots.values())})"
@@ -69,6 +71,12 @@ def quality_report(
     )
 
 
+def _comparable(df: DataFrame) -> DataFrame:
+    """Maps and variants have no order, so they are compared as text."""
+    unordered = [name for name, dtype in df.dtypes if "map<" in dtype or "variant" in dtype]
+    return nan_to_null(df).withColumns({name: F.to_json(column(name)) for name in unordered})
+
+
 def _stack(names: Sequence[str], dtypes: Sequence[str], slot_types: Sequence[str]) -> str:
     """One row per cell, with one slot per data type so that no value has to be cast to text."""
     cells = [

@@ -72,9 +72,9 @@ def _long_values(
 ) -> DataFrame:
     """One row per cell: the keys, the column's position, its value and the row's weight."""
     cells = ", ".join(map(sql_text.number, columns))
-    copies = quoted(weight) if weight else "1"
+    copies = sql_text.weight(weight)
     return df.where(all_present(by) & F.expr(f"{copies} > 0")).selectExpr(
-        *map(quoted, by), f"posexplode(array({cells}))", f"bigint({copies})"
+        *map(quoted, by), f"posexplode(array({cells}))", copies
     )
 
 
@@ -107,8 +107,7 @@ def _split_buckets(
     if broadcast:
         candidates = values.join(F.broadcast(wanted), list(series))
     else:
-        tally = values.groupBy(*series, "value").agg(F.expr("sum(weight) AS weight"))
-        candidates = lookup(tally, pin(wanted), series, spread_by=["value"])
+        candidates = lookup(values, pin(wanted), series)
     bucket = F.expr(f"floor((value - lowest) / nullif(highest - lowest, 0) * {SPLIT_FACTOR})")
     ordered = f"PARTITION BY {', '.join(series)}, skipped ORDER BY low"
     return (

@@ -109,6 +109,6 @@ class FeatureTable:
         touched = narrow.where("_corrected").selectExpr(f"explode(array({key}, _old_key)) AS {key}")
         sizes = group_sizes(narrow, [group.key], "_size")
         sizes = pin(sizes.join(touched.distinct(), [group.key], "left_semi"))
-        resized = lookup(rows, sizes, [group.key], spread_by=self.key)
+        resized = lookup(rows, sizes, [group.key])
         size = F.coalesce("_size", column(group.name))
         return stages.with_shares(resized.withColumn(group.name, size), group)

@@ -7,6 +7,7 @@ had finished and computes only the others. ``is_complete`` tells readers when al
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping
@@ -27,12 +28,14 @@ from deckwash.sources import folders
 from deckwash.sources.files import read_csv, read_csv_text, write_csv, write_json
 from deckwash.workspace import local_table, pin
 
+logger = logging.getLogger(__name__)
+
 CSV_OUTPUTS = (
     "cleaned", "model", "removed", "outlier_summary", "scaler_parameters",
     "quality_before", "quality_after", "missing_before", "missing_after",
 )
 STATUS = "status"
-STATUS_SCHEMA = "run_id string, complete boolean, valid boolean"
+STATUS_SCHEMA = "complete boolean, valid boolean"
 
 Writer = Callable[[str], object]
 
@@ -90,7 +93,7 @@ class PreprocessingJob:
 
     def run(self) -> JobResult:
         """Write every output. A table that fails the checks is written too, for inspection."""
-        self._record_status(complete=False, valid=None)
+        record_status(self.spark, self.output)
         self._publish(self._raw_reports())
         prepared = self.report.prepared
         checks = run_checks(prepared.wide_model_table, self.recipe.id_column)
@@ -102,7 +105,8 @@ class PreprocessingJob:
             {"checks": _csv(lambda: checks), "summary": lambda path: write_json(summary, path)}
         )
         result = JobResult(summary.first().asDict(recursive=True), failed_checks(checks))
-        self._record_status(complete=True, valid=result.valid)
+        record_status(self.spark, self.output, result)
+        _log_outcome(result, self.output)
         return result
 
     def stored_model_table(self) -> DataFrame:
@@ -157,9 +161,11 @@ class PreprocessingJob:
 
         for_each(self.spark, publish, outputs)
 
-    def _record_status(self, complete: bool, valid: bool | None) -> None:
-        status = local_table(self.spark, [(self.run_id, complete, valid)], STATUS_SCHEMA)
-        write_json(status, f"{self.output}/{STATUS}")
+
+def record_status(spark: SparkSession, output: str, result: JobResult | None = None) -> None:
+    """Note in the folder that a run is under way or, given its result, that it has finished."""
+    status = (True, result.valid) if result else (False, None)
+    write_json(local_table(spark, [status], STATUS_SCHEMA), f"{output}/{STATUS}")
 
 
 def is_complete(spark: SparkSession, output: str) -> bool:
@@ -183,6 +189,19 @@ def stored_shapes(spark: SparkSession, output: str) -> DataFrame:
     return stack_labelled(shapes, "output_name")
 
 
+def _log_outcome(result: JobResult, output: str) -> None:
+    logger.info(
+        "%(input_rows)d rows read, %(duplicate_rows_found)d duplicates and "
+        "%(extreme_outlier_rows_removed)d outliers removed; the model table has %(final_rows)d "
+        "rows, %(final_columns)d columns and %(missing_values_after_total)d missing cells",
+        result.summary,
+    )
+    if result.valid:
+        logger.info("The model table in %s passed its checks.", output)
+    else:
+        logger.error("The model table in %s failed its checks: %s", output, result.failures)
+
+
 def _csv(table: Callable[[], DataFrame]) -> Writer:
     return lambda path: write_csv(table(), path)
 

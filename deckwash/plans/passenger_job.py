@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from deckwash.plans.job import JobResult, PreprocessingJob
+from deckwash.plans.job import JobResult, PreprocessingJob, record_status
 from deckwash.plans.passengers import PASSENGER_COLUMNS, PASSENGER_RECIPE, PASSENGER_SCHEMA
 from deckwash.sources import csv_documents, csv_lines
 
-logger = logging.getLogger(__name__)
-
 INPUT_FORMATS = {
     "csv": "CSV files with the passenger columns in order and one record per line",
     "csv-lines": "the same, held as a Parquet table of file_name, line_no and line_text",
@@ -48,15 +44,8 @@ def preprocess_passengers(
     run_id: str | None = None,
 ) -> tuple[DataFrame, JobResult]:
     """Run the whole job, log its final counts, and return the stored model table and the result."""
+    record_status(spark, output)
     raw = read_passengers(spark, path, input_format, quarantine=f"{output}/rejected")
     job = PreprocessingJob(raw, PASSENGER_RECIPE, output, input_name=path, run_id=run_id)
     result = job.run()
-    logger.info(
-        "%(input_rows)d rows read, %(duplicate_rows_found)d duplicates and "
-        "%(extreme_outlier_rows_removed)d outliers removed; the model table has %(final_rows)d "
-        "rows, %(final_columns)d columns and %(missing_values_after_total)d missing cells",
-        result.summary,
-    )
-    if not result.valid:
-        logger.error("The model table in %s failed its checks: %s", output, result.failures)
     return job.stored_model_table(), result

@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 from deckwash.functions.missing import fill_constant, presence_flag
 from deckwash.functions.numbers import equals_flag, row_sum
 from deckwash.functions.text import collapse_rare, extract_stripped, first_character
-from deckwash.plans.recipe import GroupSize, Recipe
+from deckwash.plans.recipe import Duplicates, GroupSize, Recipe
 
 PASSENGER_SCHEMA = StructType(
     [
@@ -100,6 +100,7 @@ PASSENGER_RECIPE = Recipe(
     ),
     median_fills={"age": ("sex", "pclass", "title")},
     mode_fills=("embarked",),
+    tally_fills=True,
     screened=("age", "fare"),
     features=(
         "pclass", "sex", "age", "sibsp", "parch", "fare", "embarked", "title", "deck",
@@ -112,4 +113,4 @@ PASSENGER_RECIPE = Recipe(
 )
 
 # For lists that guarantee that rows with the same passenger_id are copies.
-KEYED_PASSENGER_RECIPE = replace(PASSENGER_RECIPE, id_identifies_record=True)
+KEYED_PASSENGER_RECIPE = replace(PASSENGER_RECIPE, duplicates=Duplicates.SAME_ID)

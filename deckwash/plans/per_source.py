@@ -7,15 +7,15 @@ sources, and a source that holds much of the data is still spread over all tasks
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckwash.functions.names import column
+from deckwash.functions.names import column, numbered
 from deckwash.operators import outliers
-from deckwash.operators.duplicates import count_copies
 from deckwash.operators.encoding import level_cells
 from deckwash.operators.impute import group_medians, medians_after_fill, mode_table
 from deckwash.operators.joins import group_sizes, lookup
@@ -24,7 +24,7 @@ from deckwash.operators.quantiles import quantile_table
 from deckwash.operators.reshape import select_columns
 from deckwash.operators.scaling import scaler_table
 from deckwash.plans.recipe import Recipe
-from deckwash.plans.stages import with_group_features, with_row_features
+from deckwash.plans.stages import derive_features
 from deckwash.workspace import pin, stage
 
 
@@ -32,9 +32,10 @@ from deckwash.workspace import pin, stage
 class PerSourceRun:
     """The results for all sources. Every table starts with the ``source`` column.
 
-    ``screened`` holds the featured records with their source's fences and their surplus copies.
+    ``screened`` holds the featured records with their source's fences.
     """
 
+    raw: DataFrame
     screened: DataFrame
     recipe: Recipe
     source: str
@@ -49,7 +50,7 @@ class PerSourceRun:
     def removed(self) -> DataFrame:
         """The rows removed as outliers, each with its reason."""
         audit = outliers.outlier_audit(self.screened, self._fences)
-        return audit.drop("surplus_copies", *_fence_columns(self.recipe))
+        return audit.drop(*_fence_columns(self.recipe))
 
     @property
     def scalers(self) -> DataFrame:
@@ -63,8 +64,6 @@ class PerSourceRun:
         kept = ~outliers.is_outlier(self._fences)
         target = column(recipe.target) if recipe.target else F.expr("double(NULL)")
         counts = self.screened.groupBy(source).agg(
-            F.expr("sum(surplus_copies + 1) AS input_rows"),
-            F.expr("sum(surplus_copies) AS duplicate_rows_found"),
             *(F.max(column(name)).alias(name) for name in _fence_columns(recipe)),
             F.count_if(~kept).alias("rows_removed"),
             F.count_if(kept).alias("final_rows"),
@@ -74,12 +73,14 @@ class PerSourceRun:
         levels = level_cells(cleaned, recipe.categories, keep=[self.source]).distinct()
         repeats = group_sizes(cleaned, [self.source, recipe.id_column], "_n").where("_n > 1")
         parts = [
+            group_sizes(self.raw, [self.source], "input_rows"),
             counts,
             group_sizes(levels, [self.source], "_indicators"),
             group_sizes(repeats, [self.source], "_repeated_ids"),
         ]
         return (
-            reduce(lambda left, right: left.join(right, [self.source], "left"), parts)
+            _side_by_side(parts, self.source)
+            .withColumn("duplicate_rows_found", F.expr("input_rows - rows_removed - final_rows"))
             .withColumn("final_columns", F.expr(f"{len(plain)} + coalesce(_indicators, 0)"))
             .withColumn("run_valid", F.expr("NOT _has_gaps AND _repeated_ids IS NULL"))
             .drop("_has_gaps", "_indicators", "_repeated_ids")
@@ -94,32 +95,39 @@ class PerSourceRun:
 
 
 def prepare_each(raw: DataFrame, recipe: Recipe, source: str) -> PerSourceRun:
-    """Fit and apply the recipe within each value of the ``source`` column, which is never null."""
+    """Fit and apply the recipe within each value of the ``source`` column, which is never null.
+
+    ``raw`` is read several times, so it should be a stored table.
+    """
     raw = select_columns(raw, dict.fromkeys([source, *raw.columns]))
-    records = count_copies(with_row_features(raw, recipe))
-    derived = stage(with_group_features(records, recipe, by=[source]))
-    featured = _fill(derived, recipe, source)
+    featured = _fill(stage(derive_features(raw, recipe, by=[source])), recipe, source)
     if recipe.screened:
         featured = lookup(featured, _fit_fences(featured, recipe, source), [source])
-    return PerSourceRun(stage(featured), recipe, source)
+    return PerSourceRun(raw, stage(featured), recipe, source)
 
 
 def _fill(derived: DataFrame, recipe: Recipe, source: str) -> DataFrame:
-    featured = derived
+    """Fill by group medians, and then by each source's fallbacks and modes in a single lookup."""
+    featured, per_source = derived, []
     for name, keys in recipe.median_fills.items():
-        groups = group_medians(derived, name, [source, *keys], only_groups_with_gaps=True)
-        featured = _fill_from(featured, name, groups.drop("missing_count"))
-        featured = _fill_from(featured, name, medians_after_fill(derived, name, groups, [source]))
-    for name in recipe.mode_fills:
-        featured = _fill_from(featured, name, mode_table(derived, name, [source]))
-    return featured
-
-
-def _fill_from(df: DataFrame, name: str, table: DataFrame) -> DataFrame:
-    """Fill a column from a table whose last column is the fill and whose others are its key."""
-    *keys, fill = table.columns
-    joined = lookup(df, pin(table), keys)
-    return joined.withColumn(name, F.coalesce(column(name), column(fill))).drop(fill)
+        groups = group_medians(derived, name, [source, *keys], gaps_only=True)
+        featured = _fill_from(featured, [name], groups.drop("missing_count"))
+        per_source.append(medians_after_fill(derived, name, groups, [source]))
+    per_source += [mode_table(derived, name, [source]) for name in recipe.mode_fills]
+    if not per_source:
+        return featured
+    return _fill_from(featured, recipe.filled, _side_by_side(per_source, source))
+
+
+def _fill_from(df: DataFrame, names: Sequence[str], table: DataFrame) -> DataFrame:
+    """Fill columns from a table that holds a key and then one fill per column."""
+    keys, fills = table.columns[: -len(names)], numbered("_fill", len(names))
+    filled = {name: F.coalesce(column(name), fill) for name, fill in zip(names, fills, strict=True)}
+    return lookup(df, pin(table.toDF(*keys, *fills)), keys).withColumns(filled).drop(*fills)
+
+
+def _side_by_side(tables: Sequence[DataFrame], source: str) -> DataFrame:
+    return reduce(lambda left, right: left.join(right, [source], "full"), tables)
 
 
 def _fit_fences(featured: DataFrame, recipe: Recipe, source: str) -> DataFrame:

@@ -9,12 +9,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from deckwash.concurrency import together
+from deckwash.operators.joins import group_sizes
 from deckwash.operators.outliers import Quartiles, fit_quartiles
-from deckwash.operators.reshape import select_columns
 from deckwash.plans import stages
 from deckwash.plans.recipe import Recipe
 from deckwash.plans.rules import FittedRules
-from deckwash.workspace import stage
+from deckwash.workspace import pin, stage
 
 
 class Preparation:
@@ -31,7 +31,8 @@ class Preparation:
     @cached_property
     def fills(self) -> stages.Fills:
         """The medians and modes."""
-        return stages.fit_fills(self.derived, self.recipe)
+        rows, weight = self._fill_evidence
+        return stages.fit_fills(rows, self.recipe, weight)
 
     @cached_property
     def featured(self) -> DataFrame:
@@ -43,10 +44,13 @@ class Preparation:
         """The screened columns' quartiles. Unfilled columns need not wait for the fills."""
         filled = [name for name in self.recipe.screened if name in self.recipe.filled]
         unfilled = [name for name in self.recipe.screened if name not in filled]
+
+        def fit_filled() -> dict[str, Quartiles]:
+            rows, weight = self._fill_evidence
+            return fit_quartiles(self.fills.apply(rows), filled, weight=weight)
+
         after_fill, as_given = together(
-            self.derived.sparkSession,
-            lambda: fit_quartiles(self.featured, filled),
-            lambda: fit_quartiles(self.derived, unfilled),
+            self.derived.sparkSession, fit_filled, lambda: fit_quartiles(self.derived, unfilled)
         )
         return {name: (after_fill | as_given)[name] for name in self.recipe.screened}
 
@@ -88,6 +92,15 @@ class Preparation:
         other.quartiles, other.fills = self.quartiles, self.fills
         return other
 
+    @cached_property
+    def _fill_evidence(self) -> tuple[DataFrame, str | None]:
+        """The rows to fit the filled columns on, and the name of their weight if they have one."""
+        relevant = {*self.recipe.median_keys, *self.recipe.filled}
+        columns = [name for name in self.derived.columns if name in relevant]
+        if self.recipe.tally_fills and columns:
+            return pin(group_sizes(self.derived, columns, "_records")), "_records"
+        return self.derived, None
+
 
 def prepare(raw: DataFrame, recipe: Recipe, columns: Iterable[str] | None = None) -> Preparation:
     """Drop duplicates, derive the features, and store the result for the later stages.
@@ -95,17 +108,11 @@ def prepare(raw: DataFrame, recipe: Recipe, columns: Iterable[str] | None = None
     ``columns`` names the columns that the caller needs; those that fills and fences depend on are
     added. Leaving out raw text makes both the shuffles and the stored table much smaller.
     """
-    return prepare_records(stages.distinct_records(raw, recipe), recipe, columns)
-
-
-def prepare_records(
-    records: DataFrame, recipe: Recipe, columns: Iterable[str] | None = None
-) -> Preparation:
-    """Like ``prepare``, for a result of ``stages.distinct_records`` or a part of one."""
     if columns is None:
-        return Preparation(stage(stages.with_group_features(records, recipe)), recipe)
+        return Preparation(stage(stages.derive_features(raw, recipe)), recipe)
     needed = {*columns, *recipe.screened, *recipe.median_keys}
     if recipe.group_size and needed.intersection(recipe.group_size.outputs):
-        records = stages.with_group_features(records, recipe)
-    narrow = select_columns(records, [name for name in records.columns if name in needed])
-    return Preparation(stage(narrow), recipe)
+        derived = stages.derive_features(raw, recipe)
+    else:
+        derived = stages.distinct_records(raw, recipe)
+    return Preparation(stage(derived.drop(*set(derived.columns) - needed)), recipe)

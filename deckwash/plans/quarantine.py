@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from deckwash.operators.checks import mark_violations
 from deckwash.operators.duplicates import count_copies
-from deckwash.plans.preparation import prepare_records
-from deckwash.plans.recipe import Recipe
-from deckwash.plans.stages import select_features, with_row_features
+from deckwash.plans.preparation import prepare
+from deckwash.plans.recipe import Duplicates, Recipe
+from deckwash.plans.stages import select_features
 from deckwash.workspace import stage
 
 
@@ -28,10 +28,10 @@ def triage(raw: DataFrame, recipe: Recipe, trace: str) -> Triage:
     ``trace`` is a column that locates a row in its source and is no part of the record. A failing
     record shows its smallest value. A missing category is no fault, as it encodes to zeros.
     """
-    rows = with_row_features(raw, recipe)
-    records = count_copies(rows, [name for name in rows.columns if name != trace], first_of=trace)
+    records = stage(count_copies(raw, raw.drop(trace).columns, first_of=trace))
     origin = f"first_{trace}"
-    prepared = prepare_records(records, recipe, [origin, *recipe.cleaned_columns])
+    recipe = replace(recipe, duplicates=Duplicates.NONE)
+    prepared = prepare(records, recipe, [origin, *recipe.cleaned_columns])
     cleaned = select_features(prepared.screening.kept, recipe, origin)
     required = [name for name in recipe.cleaned_columns if name not in recipe.categories]
     marked = stage(mark_violations(cleaned, recipe.id_column, required))

@@ -4,12 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from enum import Enum, auto
 
 from pyspark.sql import Column
 
 from deckwash.operators.outliers import EXTREME
 
 
+class Duplicates(Enum):
+    """Which rows are copies of one another.
+
+    ``SAME_ID`` is for sources that guarantee that rows with one id are equal throughout. It gives
+    the same result as ``EQUAL_ROWS`` there, but columns that nobody needs are never shuffled.
+    """
+
+    EQUAL_ROWS = auto()
+    SAME_ID = auto()
+    NONE = auto()
+
+
 @dataclass(frozen=True)
 class GroupSize:
     """Count the records that share ``key`` as ``name``.
@@ -36,12 +49,13 @@ class Recipe:
         target: The label, passed through as well. A table to be scored may lack it.
         row_features: Builds the columns that each row yields on its own. They are added, or
             replace columns of the same name, before duplicates are dropped.
-        id_identifies_record: Whether the source guarantees that rows with one id are copies.
-            Duplicates are then found by id, and columns that nobody needs are never shuffled.
+        duplicates: How copies of a record are recognized.
         group_size: The feature that counts related records.
         derived_order: Where it matters, the order of the added columns in the featured table.
         median_fills: Maps a number to the keys of the groups whose median fills its gaps.
         mode_fills: The categories whose gaps take the commonest value.
+        tally_fills: Whether to fit the fills from a count of value combinations. That saves
+            several passes when the combinations are few, as for ages, and changes no result.
         screened: The numbers whose outliers remove a row.
         outlier_multiplier: The width of their fences, or None to remove nothing.
         features: The columns of the cleaned table after id and target.
@@ -53,11 +67,12 @@ class Recipe:
     id_column: str
     target: str | None = None
     row_features: Callable[[], Mapping[str, Column]] = dict
-    id_identifies_record: bool = False
+    duplicates: Duplicates = Duplicates.EQUAL_ROWS
     group_size: GroupSize | None = None
     derived_order: tuple[str, ...] = ()
     median_fills: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     mode_fills: tuple[str, ...] = ()
+    tally_fills: bool = False
     screened: tuple[str, ...] = ()
     outlier_multiplier: float | None = EXTREME
     features: tuple[str, ...]

@@ -39,18 +39,13 @@ class PassengerRegister:
         records = nan_to_null(passengers).dropDuplicates(KEY)
         self.records.start_from(records.withColumns(unversioned))
 
-    def merge(self, messages: DataFrame, batch_id: int | None = None) -> None:
-        """Update and insert. A stream passes its ``batch_id``, so that a replay replaces."""
+    def merge(self, messages: DataFrame) -> None:
+        """Update and insert records, and set the messages without a passenger aside."""
         messages = nan_to_null(messages)
-
-        def merge_into(table: MergeTable, condition: str) -> None:
-            number = table.next_batch_id() if batch_id is None else batch_id
-            table.merge(messages.where(condition), number)
-
         together(
             self.spark,
-            partial(merge_into, self.records, "passenger_id IS NOT NULL"),
-            partial(merge_into, self.unidentified, "passenger_id IS NULL"),
+            lambda: self.records.merge(messages.where("passenger_id IS NOT NULL")),
+            lambda: self.unidentified.merge(messages.where("passenger_id IS NULL")),
         )
 
     def current(self) -> DataFrame:

@@ -29,7 +29,7 @@ from deckwash.operators.joins import with_group_size
 from deckwash.operators.missing import nan_to_null
 from deckwash.operators.reshape import select_columns
 from deckwash.operators.scaling import Scaler, fit_scalers, standardize
-from deckwash.plans.recipe import GroupSize, Recipe
+from deckwash.plans.recipe import Duplicates, GroupSize, Recipe
 
 
 def with_row_features(raw: DataFrame, recipe: Recipe) -> DataFrame:
@@ -37,20 +37,26 @@ def with_row_features(raw: DataFrame, recipe: Recipe) -> DataFrame:
     return nan_to_null(raw).withColumns(dict(recipe.row_features()))
 
 
-def distinct_records(raw: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each record once, with its row features."""
-    identity = [recipe.id_column] if recipe.id_identifies_record else None
-    return with_row_features(raw, recipe).dropDuplicates(identity)
+def distinct_records(raw: DataFrame, recipe: Recipe, by: Sequence[str] = ()) -> DataFrame:
+    """Each record once (within each value of ``by``), with its row features."""
+    rows = with_row_features(raw, recipe)
+    identity = _identity(rows, recipe)
+    return rows if identity is None else rows.dropDuplicates([*by, *identity])
 
 
-def with_group_features(records: DataFrame, recipe: Recipe, by: Sequence[str] = ()) -> DataFrame:
-    """Add the size of each record's group (counted within ``by``) and its share of the totals."""
+def derive_features(raw: DataFrame, recipe: Recipe, by: Sequence[str] = ()) -> DataFrame:
+    """The distinct records with every derived column, and nothing filled yet.
+
+    With ``by``, copies and groups are looked for only among rows that agree in those columns.
+    """
     if group := recipe.group_size:
-        spread_by = [recipe.id_column] if recipe.id_identifies_record else None
-        sized = with_group_size(records, [*by, group.key], group.name, spread_by=spread_by)
-        records = with_shares(sized, group)
-    given = [name for name in records.columns if name not in recipe.derived_order]
-    return select_columns(records, [*given, *recipe.derived_order])
+        rows, keys = with_row_features(raw, recipe), [*by, group.key]
+        sized = with_group_size(rows, keys, group.name, distinct_on=_identity(rows, recipe))
+        derived = with_shares(sized, group)
+    else:
+        derived = distinct_records(raw, recipe, by)
+    given = [name for name in derived.columns if name not in recipe.derived_order]
+    return select_columns(derived, [*given, *recipe.derived_order])
 
 
 def with_shares(sized: DataFrame, group: GroupSize) -> DataFrame:
@@ -60,9 +66,9 @@ def with_shares(sized: DataFrame, group: GroupSize) -> DataFrame:
     return sized.withColumns(shares)
 
 
-def derive_features(raw: DataFrame, recipe: Recipe) -> DataFrame:
-    """The distinct records with every derived column, and nothing filled yet."""
-    return with_group_features(distinct_records(raw, recipe), recipe)
+def _identity(rows: DataFrame, recipe: Recipe) -> list[str] | None:
+    columns = {Duplicates.EQUAL_ROWS: rows.columns, Duplicates.SAME_ID: [recipe.id_column]}
+    return columns.get(recipe.duplicates)
 
 
 @dataclass(frozen=True)
@@ -81,14 +87,18 @@ class Fills:
         return fill_values(derived, {n: F.lit(self.modes[n]).cast(types[n]) for n in known})
 
 
-def fit_fills(derived: DataFrame, recipe: Recipe) -> Fills:
-    """Fit the medians and modes of those filled columns that the table has."""
+def fit_fills(derived: DataFrame, recipe: Recipe, weight: str | None = None) -> Fills:
+    """Fit the medians and modes of those filled columns that the table has.
+
+    ``weight`` names a column that says how many records each row stands for.
+    """
     present = set(derived.columns)
+    categories = [name for name in recipe.mode_fills if name in present]
     modes, *medians = together(
         derived.sparkSession,
-        partial(fit_modes, derived, [name for name in recipe.mode_fills if name in present]),
+        partial(fit_modes, derived, categories, weight=weight),
         *(
-            partial(fit_median_fill, derived, name, keys)
+            partial(fit_median_fill, derived, name, keys, weight=weight)
             for name, keys in recipe.median_fills.items()
             if name in present
         ),

@@ -129,9 +129,10 @@ def fill(table: str, prefix: str = "") -> str:
     LEFT JOIN {prefix}modes USING (scope)"""
 
 
-def flag(table: str, prefix: str = "") -> str:
+def flag(table: str, prefix: str = "", multiplier: float | None = 3.0) -> str:
     """Featured rows with the fitted quartiles and ``is_outlier``."""
-    return f"""SELECT *, {outside("age")} OR {outside("fare")} AS is_outlier
+    k = "NULL" if multiplier is None else str(multiplier)
+    return f"""SELECT *, {outside("age", k)} OR {outside("fare", k)} AS is_outlier
     FROM {table} LEFT JOIN {prefix}fences USING (scope)"""
 
 
@@ -149,7 +150,7 @@ def transform(table: str, prefix: str = "") -> str:
     return encode(f"({flag(f'({fill(table, prefix)})', prefix)})", prefix)
 
 
-def recipe(source: str, prefix: str = "", scope: str = "0") -> str:
+def recipe(source: str, prefix: str = "", scope: str = "0", multiplier: float | None = 3.0) -> str:
     """Every stage from ``raw`` to ``model``, with the fitted values."""
     bounds = """{0}_q1 - 3 * ({0}_q3 - {0}_q1) AS {0}_lower,
         {0}_q3 + 3 * ({0}_q3 - {0}_q1) AS {0}_upper"""
@@ -170,7 +171,7 @@ def recipe(source: str, prefix: str = "", scope: str = "0") -> str:
 {prefix}fences AS (
     SELECT scope, {quartiles(["age", "fare"])}, {listed(["age", "fare"], bounds)}
     FROM {prefix}featured GROUP BY scope),
-{prefix}flagged AS ({flag(f"{prefix}featured", prefix)}),
+{prefix}flagged AS ({flag(f"{prefix}featured", prefix, multiplier)}),
 {prefix}kept AS (SELECT * FROM {prefix}flagged WHERE NOT is_outlier),
 {prefix}scalers AS (
     SELECT scope, {listed(SCALED, f"avg({{0}}) AS {{0}}_mean, {scale('{0}')} AS {{0}}_scale")}

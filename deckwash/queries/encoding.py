@@ -94,7 +94,7 @@ def fit_train_apply_test(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write a training and a test table under rules fitted on the training side, and the rules."""
-    split = holdout.hold_out(holdout.model_records(passengers(spark, data_dir), RECIPE), RECIPE)
+    split = holdout.hold_out(passengers(spark, data_dir), RECIPE)
     rules, folder = split.training.rules, output_folder(spark, output)
 
     def write_side(side: str, table: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from deckwash.queries.ingestion import parsed_manifests
 from deckwash.sources.csv_lines import accepted_records
 from deckwash.sources.files import read_table, table_path, write_csv, write_json, write_parquet
 from deckwash.sources.model_tables import write_model_table
-from deckwash.workspace import pin
+from deckwash.workspace import pin, stage
 
 EVENT_RECIPE = Recipe(
     id_column="event_id",
@@ -56,7 +56,7 @@ def preprocess_each_file(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Prepare each voyage's export with its own statistics, and sum up every one in a row."""
-    records = accepted_records(parsed_manifests(spark, data_dir)).drop("line_no")
+    records = stage(accepted_records(parsed_manifests(spark, data_dir)).drop("line_no"))
     run, folder = prepare_each(records, PASSENGER_RECIPE, "file_name"), output_folder(spark, output)
     summary, scalers, *_ = together(
         spark,

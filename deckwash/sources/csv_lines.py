@@ -55,7 +55,7 @@ def number_lines(ordered: DataFrame) -> DataFrame:
         .agg(F.expr("count(1) AS lines"), F.expr("min(read_order) AS first_read"))
         .selectExpr(*split, f"{earlier} - first_read + 1 AS shift")
     )
-    return lookup(ordered, pin(shifts), split, spread_by=["read_order"]).selectExpr(
+    return lookup(ordered, pin(shifts), split).selectExpr(
         "file_name", "read_order + shift AS line_no", "line_text"
     )
 

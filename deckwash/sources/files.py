@@ -1,4 +1,7 @@
-"""Tables as folders of CSV, JSON or Parquet files. A write replaces what the folder held."""
+"""Tables as folders of CSV, JSON or Parquet files.
+
+A write replaces an earlier write to the same path, and refuses any other folder that exists.
+"""
 
 from __future__ import annotations
 
@@ -11,12 +14,15 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Struct
 from deckwash.functions.csv_fields import null_if_missing, parse_value
 from deckwash.functions.names import column, distinct_ignoring_case, numbered
 from deckwash.operators.missing import nan_to_null
+from deckwash.sources import folders
 
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    # Left at its default, this makes the reader drop NUL characters from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -35,26 +41,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write the table and return the stored copy, so that it is not computed again.
 
     Names that differ only in case get a suffix, since Spark could not read them back otherwise.
     """
     df = _few_files(df).toDF(*distinct_ignoring_case(df.columns))
-    _replacing(df).parquet(path, partitionBy=list(partition_by))
+    _writer(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_json(df: DataFrame, path: str) -> DataFrame:
     """Write one JSON record per line, null fields included, and return the stored copy."""
-    _replacing(_few_files(df)).json(path, ignoreNullFields=False)
+    _writer(_few_files(df), path).json(path, ignoreNullFields=False)
     return df.sparkSession.read.schema(df.schema).json(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV files with a header. Missing values become empty fields; text is never trimmed."""
     cells = _few_files(df).toDF(*numbered("cell", len(df.columns)))
-    _replacing(nan_to_null(cells).toDF(*df.columns)).options(
+    _writer(nan_to_null(cells).toDF(*df.columns), path).options(
         **DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=MAX_RECORDS_PER_CSV_FILE
     ).csv(path)
 
@@ -72,7 +78,7 @@ def read_csv(
     detects LF or CRLF, at the price of turning line breaks inside fields into LF. To learn which
     records of an outside file are faulty, use ``csv_lines`` or ``csv_documents`` instead.
     """
-    text = read_csv_text(spark, path, None if schema is None else len(schema), line_end)
+    text = read_csv_text(spark, path, () if schema is None else schema.names, line_end)
     schema = infer_schema(text) if schema is None else schema
     values = [
         parse_value(column(name), field.dataType)
@@ -82,17 +88,18 @@ def read_csv(
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, width: int | None = None, line_end: str | None = "\n"
+    spark: SparkSession, path: str, names: Sequence[str] = (), line_end: str | None = "\n"
 ) -> DataFrame:
-    """The unparsed fields of CSV files: ``width`` numbered columns, or those of the header."""
+    """The unparsed fields of CSV files, under the given names, or those of the header."""
     reader = spark.read.options(**DIALECT, multiLine=True)
-    if width is not None:
-        reader = reader.schema(", ".join(f"{name} string" for name in numbered("cell", width)))
+    if names:
+        fields = [StructField(name, StringType()) for name in distinct_ignoring_case(names)]
+        reader = reader.schema(StructType(fields))
     return reader.csv(path, lineSep=line_end)
 
 
 def infer_schema(text: DataFrame) -> StructType:
-    """The narrowest type for each column of unparsed fields, judged by all of its values."""
+    """The narrowest type for each column of unparsed fields, going by all of its values."""
     rows = F.expr("count(1)")
     types = text.agg(*(inferred_type(column(name), rows) for name in text.columns)).first()
     fields = zip(text.columns, types, strict=True)
@@ -120,7 +127,8 @@ def _few_files(df: DataFrame) -> DataFrame:
     return df.coalesce(1) if df.isLocal() else df
 
 
-def _replacing(df: DataFrame) -> DataFrameWriter:
+def _writer(df: DataFrame, path: str) -> DataFrameWriter:
     """The success marker is asked for explicitly, as readers of numbered parts rely on it."""
+    folders.claim(df.sparkSession, path)
     writer = df.write.mode("overwrite")
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -27,17 +27,36 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` whose write ran to its end."""
+    system, pattern = _resolve(spark, f"{escape_pattern(path)}/*/{SUCCESS_MARKER}")
+    return [match.getPath().getParent().getName() for match in system.globStatus(pattern) or ()]
+
+
+def escape_pattern(path: str) -> str:
+    """A file pattern that matches ``path`` literally."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = _resolve(spark, path)
     system.create(location).close()
 
 
-def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders under ``path`` whose write ran to its end."""
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-    system, pattern = _resolve(spark, f"{literal}/*/{SUCCESS_MARKER}")
-    return [match.getPath().getParent().getName() for match in system.globStatus(pattern) or ()]
+def claim(spark: SparkSession, path: str) -> None:
+    """Reserve ``path`` for an output, so that a write never replaces what someone else put there.
+
+    The hidden marker lies beside the folder and is made first, so it outlasts a stopped write.
+    """
+    system, location = _resolve(spark, path)
+    location = system.makeQualified(location)
+    marker = f"{location.getParent()}/.{location.getName()}.deckwash"
+    if exists(spark, marker):
+        return
+    if system.exists(location):
+        raise FileExistsError(f"{path} exists and is no earlier output, so it is left untouched.")
+    touch(spark, marker)
 
 
 def remove_at_exit(spark: SparkSession, scratch_path: str) -> None:
@@ -47,5 +66,5 @@ def remove_at_exit(spark: SparkSession, scratch_path: str) -> None:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

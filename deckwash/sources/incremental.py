@@ -30,6 +30,8 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as the batch with that number."""
+        if folders.is_finished(self.spark, self.folder(batch_id + 1)):
+            raise _out_of_order(self.path, batch_id)
         write_parquet(select_columns(rows, self.schema.names), self.folder(batch_id))
 
     def folder(self, batch_id: int) -> str:
@@ -69,6 +71,7 @@ class MergeTable:
         combine: Callable[[DataFrame], DataFrame],
         snapshot_every: int = 20,
     ):
+        self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.combine = combine
@@ -85,8 +88,15 @@ class MergeTable:
         if self.next_batch_id() == 0:
             self.snapshots.append(rows, 0)
 
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Update and insert. ``batch_id`` is new, or that of the last batch when it is replayed."""
+    def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Update and insert, as the next batch or as a replay of the last.
+
+        Give ``batch_id`` unless merging the same rows twice is harmless.
+        """
+        next_id = self.next_batch_id()
+        batch_id = next_id if batch_id is None else batch_id
+        if batch_id < next_id - 1:
+            raise _out_of_order(self.path, batch_id)
         rows = select_columns(rows, self.schema.names)
         if batch_id % self.snapshot_every == 0:
             self.snapshots.append(self.combine(self.read(before=batch_id).union(rows)), batch_id)
@@ -115,3 +125,7 @@ class MergeTable:
         end = float("inf") if before is None else before
         snapshot_id = max((n for n in self.snapshots.batch_ids() if n < end), default=-1)
         return snapshot_id, [n for n in self.changes.batch_ids() if snapshot_id < n < end]
+
+
+def _out_of_order(path: str, batch_id: int) -> ValueError:
+    return ValueError(f"{path} is already past batch {batch_id}. Was its stream's checkpoint lost?")

@@ -65,5 +65,4 @@ class RegisterUpdates(StreamJob):
         self.register = PassengerRegister(self.spark, path)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Number 0 belongs to the starting list.
-        self.register.merge(batch, batch_id + 1)
+        self.register.merge(batch)

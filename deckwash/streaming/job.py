@@ -61,7 +61,7 @@ def arriving_files(
     """The files that land at ``path`` as a stream, whatever their modification times."""
     if folders.is_file(spark, path):
         # Spark streams from a folder or a pattern, so a single file is spelled as a pattern.
-        path = f"{path[:-1]}[{path[-1]}]"
+        path = f"{folders.escape_pattern(path[:-1])}[{path[-1]}]"
     reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).load(path)

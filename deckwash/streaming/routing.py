@@ -70,7 +70,7 @@ class CleanAndRoute(StreamJob):
     def _route(self, messages: DataFrame) -> DataFrame:
         recipe = self.rules.recipe
         if group := recipe.group_size:
-            sized = lookup(messages, self.known_groups, [group.key], spread_by=[self.message_id])
+            sized = lookup(messages, self.known_groups, [group.key])
             size = F.when(all_present([group.key]), F.coalesce(column(group.name), F.lit(1)))
             messages = with_shares(sized.withColumn(group.name, size), group)
         encoded = self.rules.transform(messages, self.message_id)

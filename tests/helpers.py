@@ -3,14 +3,53 @@
 from __future__ import annotations
 
 import math
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 
 NAN = float("nan")
 
 
+def passenger(passenger_id: int | None, **changes) -> tuple:
+    """A complete passenger record, made up for the tests, that varies a little with its id."""
+    n = passenger_id or 0
+    record = {
+        "passenger_id": passenger_id,
+        "survived": int(n % 3 == 0),
+        "pclass": n % 2 + 1,
+        "name": f"Doe, {'Mrs' if n % 4 == 0 else 'Mr'}. Number {n}",
+        "sex": "female" if n % 4 == 0 else "male",
+        "age": 20.0 + n % 17,
+        "sibsp": n % 3,
+        "parch": n % 2,
+        "ticket": f"T{n // 2}",
+        "fare": 10.0 + n % 11,
+        "cabin": "C1" if n % 7 == 0 else None,
+        "embarked": "C" if n % 6 == 0 else "S",
+    }
+    assert changes.keys() <= record.keys()
+    return tuple((record | changes).values())
+
+
+def message(feed_id: int, record: tuple, day: int | None = 1) -> tuple:
+    """A made-up message that was recorded on the given day of January."""
+    recorded_at = None if day is None else datetime(2025, 1, day, tzinfo=UTC)
+    return feed_id, recorded_at, datetime(2025, 2, 1, tzinfo=UTC), *record
+
+
+def values(df: DataFrame, name: str | Column | None = None) -> list:
+    """One column's values, or the first column's."""
+    return [row[0] for row in (df if name is None else df.select(name)).collect()]
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan that ``explain`` prints."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each Parquet table in the folder."""
     connection = duckdb.connect()
