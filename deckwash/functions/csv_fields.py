@@ -7,9 +7,11 @@ matching takes linear time and constant stack, however long a field is.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
 
 from deckwash.functions.missing import finite_or_null
 
@@ -23,10 +25,10 @@ MISSING_TOKENS = (
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD_CONTENT = r',"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^",]*+)'
 _RECORD = r'(?:\A\uFEFF)?+((?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))*+)(?:\r?\n|\z)'
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-_MISSING_FIELDS = "array(" + ", ".join(f"'{token}'" for token in ("", *MISSING_TOKENS)) + ")"
 
 
 def is_blank(record: Column) -> Column:
@@ -46,19 +48,18 @@ def is_well_quoted(record: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a well-quoted record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    """The fields of a well-quoted record, without their outer quotes. Nothing is trimmed."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_CONTENT), 1)
 
 
-def unquote(field: Column) -> Column:
-    """A field's text. Nothing is trimmed."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unescape(field: Column) -> Column:
+    """The text of one of ``split_fields``, in which quotes are still doubled."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def null_if_missing(text: Column) -> Column:
     """Null for empty text and for the missing tokens."""
-    return F.when(~F.array_contains(F.expr(_MISSING_FIELDS), text), text)
+    return F.when(~text.isin(*_missing_fields()), text)
 
 
 def parse_value(text: Column, data_type: DataType) -> Column:
@@ -68,11 +69,16 @@ def parse_value(text: Column, data_type: DataType) -> Column:
     value = text.try_cast(data_type.simpleString())
     if isinstance(data_type, IntegralType):
         return F.when(text.rlike(_INTEGER), value)
-    if isinstance(data_type, FractionalType):
-        return F.when(text.rlike(_DECIMAL), finite_or_null(value))
+    if isinstance(data_type, DoubleType):
+        return finite_or_null(F.when(text.rlike(_DECIMAL), value))
     return value
 
 
 def is_unreadable(text: Column, value: Column) -> Column:
     """True if ``parse_value`` gave no value for a field that is not missing."""
     return value.isNull() & null_if_missing(text).isNotNull()
+
+
+@cache
+def _missing_fields() -> tuple[Column, ...]:
+    return tuple(F.lit(field) for field in ("", *MISSING_TOKENS))

@@ -12,8 +12,8 @@ from deckwash.functions.names import quoted
 
 
 def finite_or_null(number: Column) -> Column:
-    """Null in place of NaN and the infinities."""
-    return F.when(F.abs(number) < float("inf"), number)
+    """Null in place of NaN and the infinities, which are the values whose product with 0 is NaN."""
+    return F.nanvl(number * 0 + number, F.lit(None))
 
 
 def presence_flag(value: Column) -> Column:

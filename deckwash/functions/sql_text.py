@@ -22,6 +22,11 @@ def double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def string(value: str) -> str:
+    """A text constant, spelled in bytes so that no character or parser setting can alter it."""
+    return f"string(X'{value.encode().hex()}')"
+
+
 def total(terms: Sequence[str]) -> str:
     """The terms' sum as a balanced tree, since a long chain would overflow the analyzer's stack."""
     if len(terms) <= 1:

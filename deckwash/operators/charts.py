@@ -118,9 +118,17 @@ def _bin_table(df: DataFrame, ranges: Mapping[str, Range], bins: int) -> DataFra
 
 
 def _bin_number(name: str, ends: Range, bins: int) -> Column:
-    """Compares with the reported edges: dividing by the width can misplace a value on an edge."""
-    lower_edges = map(sql_text.double, _edges(ends, bins)[:-1])
-    return F.expr(sql_text.total([f"bigint({quoted(name)} >= {edge})" for edge in lower_edges]))
+    """Bisects the reported edges, as dividing by the width can misplace a value that is on one."""
+    edges = _edges(ends, bins)
+
+    def among(first: int, last: int) -> str:
+        if first == last:
+            return f"{first}L"
+        middle = (first + last) // 2
+        below = f"{quoted(name)} < {sql_text.double(edges[middle])}"
+        return f"if({below}, {among(first, middle)}, {among(middle + 1, last)})"
+
+    return F.expr(f"if({quoted(name)} IS NULL, NULL, {among(1, bins)})")
 
 
 def _with_counts(

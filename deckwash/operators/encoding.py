@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckwash.functions import sql_text
 from deckwash.functions.names import column, numbered, quoted
 from deckwash.functions.text import as_label
 from deckwash.operators.missing import nan_to_null
@@ -53,11 +54,12 @@ def indicator_names(levels: Levels) -> list[str]:
 
 def one_hot(df: DataFrame, levels: Levels) -> DataFrame:
     """Replace the categories by a last column, ``indicators``."""
-    flags = []
-    for name, labels in levels.items():
-        label = as_label(column(name))
-        flags += [label.eqNullSafe(level) for level in labels]
-    return df.withColumn(INDICATORS, F.array(*flags).cast("array<bigint>")).drop(*levels)
+    flags = [
+        f"bigint(string({quoted(name)}) <=> {sql_text.string(level)})"
+        for name, labels in levels.items()
+        for level in labels
+    ]
+    return df.withColumn(INDICATORS, F.expr(_flag_array(flags))).drop(*levels)
 
 
 def spread_indicators(df: DataFrame, levels: Levels) -> DataFrame:
@@ -74,7 +76,7 @@ def gather_indicators(df: DataFrame, start: int, count: int) -> DataFrame:
     """Undo ``spread_indicators``: turn ``count`` columns from position ``start`` into the array."""
     cells = numbered("cell", len(df.columns))
     end = start + count
-    array = f"CAST(array({', '.join(cells[start:end])}) AS array<bigint>)"
+    array = _flag_array(cells[start:end])
     gathered = df.toDF(*cells).selectExpr(*cells[:start], array, *cells[end:])
     return gathered.toDF(*df.columns[:start], INDICATORS, *df.columns[end:])
 
@@ -89,3 +91,7 @@ def list_hot_indicators(df: DataFrame, levels: Levels) -> DataFrame:
         F.transform("hot_positions", lambda place: names[place - 1]).alias("hot_columns"),
         "hot_positions",
     )
+
+
+def _flag_array(flags: Sequence[str]) -> str:
+    return f"array({', '.join(flags)})" if flags else "CAST(array() AS array<bigint>)"

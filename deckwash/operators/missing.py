@@ -74,7 +74,7 @@ def _missing_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Columns are taken by position, as indicator names may differ in case alone."""
     cells = df.toDF(*numbered("cell", len(df.columns)))
     keys = [cells.columns[df.columns.index(name)] for name in by]
-    counts = [f"count_if({_value(*cell)} IS NULL)" for cell in cells.dtypes if cell[0] not in keys]
+    counts = [f"count(1) - count({_value(*cell)})" for cell in cells.dtypes if cell[0] not in keys]
     totals = cells.groupBy(*keys).agg(F.expr("count(1)"), F.expr(f"array({', '.join(counts)})"))
     return totals.toDF(*by, "row_count", "counts")
 

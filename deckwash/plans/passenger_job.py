@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deckwash.plans.job import JobResult, PreprocessingJob, record_status
 from deckwash.plans.passengers import PASSENGER_COLUMNS, PASSENGER_RECIPE, PASSENGER_SCHEMA
 from deckwash.sources import csv_documents, csv_lines
+from deckwash.sources.files import across_cores
 
 INPUT_FORMATS = {
     "csv": "CSV files with the passenger columns in order and one record per line",
@@ -25,7 +26,8 @@ def read_passengers(
             lines = csv_lines.read_lines(spark, path)
             records = csv_lines.load_lines(lines, PASSENGER_SCHEMA, quarantine)
         case "csv-lines":
-            records = csv_lines.load_lines(spark.read.parquet(path), PASSENGER_SCHEMA, quarantine)
+            lines = across_cores(spark.read.parquet(path))
+            records = csv_lines.load_lines(lines, PASSENGER_SCHEMA, quarantine)
         case "csv-by-header":
             documents = csv_documents.read_documents(spark, path)
             records = csv_documents.load_documents(documents, PASSENGER_SCHEMA, quarantine)

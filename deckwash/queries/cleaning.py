@@ -84,7 +84,7 @@ def ticket_group_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_fare_by_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the later list's fares from others on the same ticket, or else the overall median."""
     fares = stage(distinct_new_passengers(spark, data_dir).select("passenger_id", "ticket", "fare"))
-    fill = fit_median_fill(fares, "fare", ["ticket"], only_groups_with_gaps=True)
+    fill = fit_median_fill(fares, "fare", ["ticket"], gaps_only=True)
     return fill.apply(fares, source_column="fill_source").drop("ticket")
 
 

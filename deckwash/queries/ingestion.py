@@ -7,22 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from deckwash.plans.passengers import PASSENGER_SCHEMA
 from deckwash.queries.common import output_folder, passengers
 from deckwash.sources import csv_documents, csv_lines
-from deckwash.sources.files import read_csv, read_table, write_csv, write_parquet
+from deckwash.sources.files import across_cores, read_csv, read_table, write_csv, write_parquet
+
+
+def manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The voyages' exports, one row per line."""
+    return across_cores(read_table(spark, data_dir, "manifest_lines"))
 
 
 def parsed_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the voyages' exports that is not a header or blank, parsed."""
-    return csv_lines.parse_lines(read_table(spark, data_dir, "manifest_lines"), PASSENGER_SCHEMA)
+    return csv_lines.parse_lines(manifest_lines(spark, data_dir), PASSENGER_SCHEMA)
 
 
 def agency_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that agencies sent in, one row each."""
-    return read_table(spark, data_dir, "manifest_files").select("file_id", "csv_text")
+    return across_cores(read_table(spark, data_dir, "manifest_files"))
 
 
 def csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The typed records of the voyages' exports. Lines that cannot be read go to a quarantine."""
-    lines = read_table(spark, data_dir, "manifest_lines")
+    lines = manifest_lines(spark, data_dir)
     return csv_lines.load_lines(lines, PASSENGER_SCHEMA, f"{output_folder(spark, output)}/rejected")
 
 
@@ -34,19 +39,20 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str, output: str | None =
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each agency file, with the type that fits all of their values."""
-    split = csv_documents.split_documents(agency_files(spark, data_dir))
+    split = csv_documents.split_documents(agency_files(spark, data_dir).drop("file_name"))
     return csv_documents.infer_column_types(split)
 
 
 def csv_read_by_header(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One typed table from all agency files, whatever their layout. Unreadable ones are listed."""
     quarantine = f"{output_folder(spark, output)}/unreadable"
-    return csv_documents.load_documents(agency_files(spark, data_dir), PASSENGER_SCHEMA, quarantine)
+    files = agency_files(spark, data_dir).drop("file_name")
+    return csv_documents.load_documents(files, PASSENGER_SCHEMA, quarantine)
 
 
 def csv_unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agency files that have to be sent again, and what is wrong with each."""
-    files = read_table(spark, data_dir, "manifest_files")
+    files = agency_files(spark, data_dir)
     return csv_documents.unreadable_documents(csv_documents.split_documents(files))
 
 

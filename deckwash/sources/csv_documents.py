@@ -30,7 +30,7 @@ def split_documents(documents: DataFrame) -> DataFrame:
     """Replace ``csv_text`` by the file's ``header``, its ``records`` and its ``fault``, if any.
 
     The fault is the first that applies of ``no_record``, ``bad_quoting``, ``too_many_fields`` and
-    ``repeated_header``. Each record is an array of fields that are still in their quotes.
+    ``repeated_header``. Each record is an array as ``csv_fields.split_fields`` gives it.
     """
     rows = F.transform(
         csv_fields.split_records(F.col("csv_text")),
@@ -44,7 +44,7 @@ def split_documents(documents: DataFrame) -> DataFrame:
     END"""
     return (
         with_column_once(documents, "_rows", rows)
-        .withColumn("header", F.transform(F.get("_rows", 0), csv_fields.unquote))
+        .withColumn("header", F.transform(F.get("_rows", 0), csv_fields.unescape))
         .selectExpr("*", "slice(_rows, 2, size(_rows)) AS records", f"{fault} AS fault")
         .drop("csv_text", "_rows")
     )
@@ -65,7 +65,7 @@ def infer_column_types(split: DataFrame) -> DataFrame:
         .selectExpr(*identity, "header", "bigint(size(records)) AS row_count", f"{padded} AS rows")
         .selectExpr(*identity, "header", "row_count", "explode(rows) AS fields")
         .selectExpr(*identity, "header", "row_count", "posexplode(fields) AS (position, field)")
-        .withColumn("text", csv_fields.unquote(F.col("field")))
+        .withColumn("text", csv_fields.unescape(F.col("field")))
     )
     text, row_count = F.col("text"), F.col("row_count")
     header_column = ("bigint(position + 1) AS ordinal", "header[position] AS column_name")
@@ -94,7 +94,7 @@ def records_by_header(split: DataFrame, schema: StructType) -> DataFrame:
         .selectExpr(*identity, "_places", "posexplode(records) AS (_position, _fields)")
         .withColumns(
             {
-                text: csv_fields.unquote(F.expr(f"get(_fields, _places[{index}])"))
+                text: csv_fields.unescape(F.expr(f"get(_fields, _places[{index}])"))
                 for index, text in enumerate(texts)
             }
         )

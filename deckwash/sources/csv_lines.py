@@ -74,7 +74,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
     texts = dict(zip(numbered("_text", len(schema)), schema, strict=True))
     records = records.withColumns(
-        {text: csv_fields.unquote(F.expr(f"get(_fields, {i})")) for i, text in enumerate(texts)}
+        {text: csv_fields.unescape(F.expr(f"get(_fields, {i})")) for i, text in enumerate(texts)}
     ).withColumns(
         {f.name: csv_fields.parse_value(column(text), f.dataType) for text, f in texts.items()}
     )

@@ -36,6 +36,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def across_cores(scan: DataFrame) -> DataFrame:
+    """Spread a table that has too few splits for the cores, ahead of costly work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+
+
 def table_path(folder: str, name: str) -> str:
     """Where ``read_table`` looks."""
     return f"{folder}/{name}.parquet"
