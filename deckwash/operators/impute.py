@@ -21,7 +21,7 @@ from deckwash.functions.names import column, columns_named, quoted
 from deckwash.operators.joins import lookup
 from deckwash.operators.missing import nan_to_null
 from deckwash.operators.quantiles import quantile_table
-from deckwash.workspace import pin
+from deckwash.workspace import is_small
 
 MEDIAN = [0.5]
 
@@ -42,7 +42,7 @@ class MedianFill:
         """Fill the feature. ``source_column`` records given, group, overall or none per row."""
         df = nan_to_null(df)
         value, median = column(self.feature), F.col("group_median")
-        if self.medians.isLocal():
+        if is_small(self.medians):
             joined = lookup(df, self.medians, self.keys)
         else:
             # Too many groups to broadcast: shuffle only the rows that need a median.
@@ -74,7 +74,7 @@ def fit_median_fill(
     groups = group_medians(df, feature, keys, weight=weight, gaps_only=gaps_only)
     overall = medians_after_fill(df, feature, groups, weight=weight).first()
     fallback = overall.overall_median if overall else None
-    return MedianFill(feature, tuple(keys), pin(groups.drop("missing_count")), fallback)
+    return MedianFill(feature, tuple(keys), groups.drop("missing_count"), fallback)
 
 
 def group_medians(

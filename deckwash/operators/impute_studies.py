@@ -14,7 +14,7 @@ from deckwash.operators.joins import group_sizes, lookup
 from deckwash.operators.missing import nan_to_null
 from deckwash.operators.reshape import aggregate_rows
 from deckwash.operators.scaling import deviation
-from deckwash.workspace import pin, stage
+from deckwash.workspace import stage
 
 
 def fill_audit(unfilled: DataFrame, fill: MedianFill) -> DataFrame:
@@ -53,7 +53,7 @@ def fill_backtest(
 
     def medians(by: Sequence[str], rule: str) -> DataFrame:
         table = group_medians(evidence, feature, by, weight="_copies")
-        return pin(table.selectExpr(*map(quoted, by), f"group_median AS {rule}"))
+        return table.selectExpr(*map(quoted, by), f"group_median AS {rule}")
 
     by_group, overall = together(
         df.sparkSession,

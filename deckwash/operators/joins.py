@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from deckwash.functions.missing import all_present
 from deckwash.functions.names import column, columns_named, numbered, quoted
 from deckwash.operators.reshape import select_columns
+from deckwash.workspace import is_small
 
 # A key that is not hot holds under about HOT_KEY_ROWS rows, or under 1 / MAX_HOT_KEYS of all rows.
 HOT_KEY_ROWS = 2_000
@@ -91,7 +92,7 @@ def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     small is broadcast whole. Of any other, only the entries for the hot keys of ``df`` are.
     """
     keys = list(keys)
-    if table.isLocal():
+    if is_small(table):
         joined = df.join(F.broadcast(table), keys, "left")
     else:
         is_hot = find_hot_keys(df, keys)

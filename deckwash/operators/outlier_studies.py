@@ -23,7 +23,7 @@ from deckwash.operators.outliers import (
     fit_quartiles,
 )
 from deckwash.operators.quantiles import quantile_table
-from deckwash.workspace import local_table, pin
+from deckwash.workspace import local_table
 
 
 def fences_by_group(
@@ -40,7 +40,7 @@ def fences_by_group(
     in_group = own_fence.excludes(column(feature))
     in_table = overall.fence(multiplier).excludes(column(feature))
     return (
-        lookup(nan_to_null(df).where(all_present([*keys, feature])), pin(quartiles), keys)
+        lookup(nan_to_null(df).where(all_present([*keys, feature])), quartiles, keys)
         .groupBy(*columns_named(keys), "q1", "q3")
         .agg(
             own_fence.lower.alias("lower_bound"),

@@ -23,7 +23,7 @@ from deckwash.functions import sql_text
 from deckwash.functions.missing import all_present
 from deckwash.functions.names import numbered, quoted
 from deckwash.operators.joins import lookup
-from deckwash.workspace import pin
+from deckwash.workspace import is_small, pin
 
 BUCKETS_PER_LOG_UNIT = 1024
 SPLIT_FACTOR = 65_536
@@ -49,22 +49,36 @@ def quantile_table(
     keys = numbered("key", len(by))
     series = [*keys, "feature"]
     values = _long_values(df, columns, by, weight).toDF(*series, "value", "weight")
+    find = _select_directly if is_small(df) else _select_by_buckets
+    found = find(values, series, probabilities, F.lit(True) if having is None else having)
+    results = ["value_count", "missing_count", "quantiles"]
+    feature = F.get(F.lit(list(columns)), "feature")
+    return found.select(*keys, feature, *results).toDF(*by, "feature", *results)
 
-    search = _locate_ranks(_coarse_buckets(values, series), series, probabilities)
-    search = pin(search if having is None else search.where(having))
-    passes = [search]
-    while not (unsettled := search.where("NOT settled")).isEmpty():
-        buckets = _split_buckets(values, unsettled, series, broadcast=search.isLocal())
-        search = pin(_locate_ranks(buckets, series, probabilities))
-        passes.append(search)
 
-    feature = F.get(F.lit(list(columns)), "feature")
-    return (
-        reduce(DataFrame.union, passes)
-        .where("settled")
-        .select(*keys, feature, "value_count", "missing_count", "quantiles")
-        .toDF(*by, "feature", "value_count", "missing_count", "quantiles")
+def _select_directly(
+    values: DataFrame, series: Sequence[str], probabilities: Sequence[float], having: Column
+) -> DataFrame:
+    """For a table that is known to be small, ``percentile`` is safe and quicker."""
+    wanted = f"array({', '.join(map(sql_text.double, probabilities))})"
+    unknown = f"array_repeat(double(NULL), {len(probabilities)})"
+    totals = (
+        "sum(if(value IS NULL, 0, weight)) AS value_count",
+        "sum(if(value IS NULL, weight, 0)) AS missing_count",
+        f"coalesce(percentile(value, {wanted}, weight), {unknown}) AS quantiles",
     )
+    return pin(values.coalesce(1).groupBy(*series).agg(*map(F.expr, totals)).where(having))
+
+
+def _select_by_buckets(
+    values: DataFrame, series: Sequence[str], probabilities: Sequence[float], having: Column
+) -> DataFrame:
+    buckets = _coarse_buckets(values, series).where(having)
+    passes = [pin(_locate_ranks(buckets, series, probabilities))]
+    while not (unsettled := passes[-1].where("NOT settled")).isEmpty():
+        buckets = _split_buckets(values, unsettled, series)
+        passes.append(pin(_locate_ranks(buckets, series, probabilities)))
+    return reduce(DataFrame.union, passes).where("settled")
 
 
 def _long_values(
@@ -99,15 +113,9 @@ def _coarse_buckets(values: DataFrame, series: Sequence[str]) -> DataFrame:
     )
 
 
-def _split_buckets(
-    values: DataFrame, unsettled: DataFrame, series: Sequence[str], broadcast: bool
-) -> DataFrame:
+def _split_buckets(values: DataFrame, unsettled: DataFrame, series: Sequence[str]) -> DataFrame:
     """A finer histogram of the values in the buckets that the last pass singled out."""
-    wanted = unsettled.drop("quantiles", "settled")
-    if broadcast:
-        candidates = values.join(F.broadcast(wanted), list(series))
-    else:
-        candidates = lookup(values, pin(wanted), series)
+    candidates = lookup(values, unsettled.drop("quantiles", "settled"), series)
     bucket = F.expr(f"floor((value - lowest) / nullif(highest - lowest, 0) * {SPLIT_FACTOR})")
     ordered = f"PARTITION BY {', '.join(series)}, skipped ORDER BY low"
     return (

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +20,7 @@ from deckwash.operators.duplicates import latest_per_key
 from deckwash.operators.joins import group_sizes, lookup
 from deckwash.operators.reshape import select_columns
 from deckwash.plans import stages
-from deckwash.plans.preparation import prepare
+from deckwash.plans.preparation import Preparation, prepare
 from deckwash.plans.recipe import Recipe
 from deckwash.sources.incremental import MergeTable
 from deckwash.workspace import local_table, pin, stage
@@ -33,6 +33,7 @@ class FeatureTable:
         self.spark = spark
         self.recipe = recipe
         self.key = [recipe.id_column]
+        self.fitted = [*recipe.filled, *(recipe.group_size.outputs if recipe.group_size else ())]
         self.given = {name: f"{name}_as_given" for name in recipe.filled}
         layout = stages.derive_features(local_table(spark, [], raw_schema), recipe)
         self.columns = layout.columns
@@ -60,53 +61,69 @@ class FeatureTable:
         revision = self.table.next_batch_id()
         rows = self._corrected_list(stage(stages.with_row_features(corrections, self.recipe)))
         group = self.recipe.group_size
-        fitted_on = [*self.recipe.filled, *self.recipe.median_keys]
-        if group:
-            rows = rows.withColumn("_old_key", F.expr(f"_featured.{quoted(group.key)}"))
-            fitted_on += [group.key, "_old_key", "_corrected"]
-        narrow = stage(select_columns(rows, dict.fromkeys(fitted_on or self.key)))
+        fitted_on = ["_corrected", *self.recipe.filled, *self.recipe.median_keys]
+        fitted_on += [group.key, "_left_group"] if group else []
+        narrow = stage(select_columns(rows, dict.fromkeys(fitted_on)))
         fills, resized = together(
             self.spark,
-            lambda: stages.fit_fills(narrow, self.recipe),
+            lambda: Preparation(narrow, self.recipe).fills,
             lambda: self._resize_touched_groups(rows, narrow) if group else rows,
         )
 
-        visible = ~F.struct(*columns_named(self.columns)).eqNullSafe(F.col("_featured"))
-        kind = "if(_featured IS NULL, 'inserted', if(_corrected, 'corrected', 'refitted'))"
+        changed = F.col("_edited") | ~self._fitted_values().eqNullSafe(F.col("_fitted"))
+        kind = "if(_fitted IS NULL, 'inserted', if(_corrected, 'corrected', 'refitted'))"
         changes = stage(
             fills.apply(self._to_store(resized, revision))
-            .where(visible | F.col("_corrected"))
+            .where(changed | F.col("_corrected"))
             .select(
                 *columns_named(self.table.schema.names),
-                F.when(visible, F.expr(kind)).alias("change_kind"),
+                F.when(changed, F.expr(kind)).alias("change_kind"),
             )
         )
-        self.table.merge(changes, revision)
+        self.table.merge(changes, revision, combined=True)
         reported = changes.where("change_kind IS NOT NULL")
         return select_columns(reported, [*self.columns, "change_kind"])
 
+    def _fitted_values(self) -> Column:
+        """The part of a row that other rows can change."""
+        return F.struct(*columns_named([*self.key, *self.fitted]))
+
     def _to_store(self, derived: DataFrame, revision: int) -> DataFrame:
         given = {copy: column(name) for name, copy in self.given.items()}
         return derived.withColumns({**given, "revision": F.lit(revision)})
 
     def _corrected_list(self, corrections: DataFrame) -> DataFrame:
-        """All current records, unfilled, each with its stored row as ``_featured``."""
-        stored = self.table.read().withColumn("_featured", F.struct(*columns_named(self.columns)))
+        """All current records, unfilled.
+
+        ``_corrected`` marks those from ``corrections``, and ``_edited`` those among them whose own
+        values changed. ``_fitted`` holds the fitted values that were stored, and ``_left_group``
+        a corrected record's former key.
+        """
+        stored = self.table.read().withColumn("_fitted", self._fitted_values())
         ids = select_columns(corrections, self.key)
+        as_given = {name: column(copy) for name, copy in self.given.items()}
         untouched = stored.join(ids, self.key, "left_anti").withColumns(
-            {name: column(copy) for name, copy in self.given.items()}
+            {**as_given, "_corrected": F.lit(False), "_edited": F.lit(False)}
+        )
+
+        own = F.struct(*(column(name) for name in self.columns if name not in self.fitted))
+        group = self.recipe.group_size
+        replaced = stored.join(ids, self.key, "left_semi").select(
+            *columns_named([*self.key, "_fitted"]),
+            own.alias("_own"),
+            (column(group.key) if group else F.lit(None)).alias("_left_group"),
         )
-        replaced = select_columns(stored.join(ids, self.key, "left_semi"), [*self.key, "_featured"])
-        return untouched.withColumn("_corrected", F.lit(False)).unionByName(
-            corrections.join(replaced, self.key, "left").withColumn("_corrected", F.lit(True)),
-            allowMissingColumns=True,
+        corrected = corrections.join(replaced, self.key, "left").withColumns(
+            {"_corrected": F.lit(True), "_edited": ~own.eqNullSafe(F.col("_own"))}
         )
+        return untouched.unionByName(corrected.drop("_own"), allowMissingColumns=True)
 
     def _resize_touched_groups(self, rows: DataFrame, narrow: DataFrame) -> DataFrame:
         """Recount the groups that a corrected record left or joined."""
         group = self.recipe.group_size
         key = quoted(group.key)
-        touched = narrow.where("_corrected").selectExpr(f"explode(array({key}, _old_key)) AS {key}")
+        moves = narrow.where("_corrected")
+        touched = moves.selectExpr(f"explode(array({key}, _left_group)) AS {key}")
         sizes = group_sizes(narrow, [group.key], "_size")
         sizes = pin(sizes.join(touched.distinct(), [group.key], "left_semi"))
         resized = lookup(rows, sizes, [group.key])

@@ -57,7 +57,7 @@ class FittedRules:
         table = local_table(spark, self._single_values(), VALUE_SCHEMA)
         for fill in self.fills.medians:
             table = table.unionByName(_median_rows(fill), allowMissingColumns=True)
-        write_parquet(pin(table), path)
+        write_parquet(table, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, recipe: Recipe) -> FittedRules:
@@ -122,4 +122,4 @@ def _median_rows(fill: MedianFill) -> DataFrame:
 def _medians(table: DataFrame, feature: str, keys: tuple[str, ...]) -> DataFrame:
     rows = table.where((F.col("kind") == "group_median") & (F.col("feature") == feature))
     stored = [*(GROUP_KEY_PREFIX + key for key in keys), "fitted_value"]
-    return pin(select_columns(rows, stored).toDF(*keys, "group_median"))
+    return select_columns(rows, stored).toDF(*keys, "group_median")

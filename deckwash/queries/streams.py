@@ -38,17 +38,21 @@ def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_passenger_files(
     spark: SparkSession, landing: str, output: str | None = None
-) -> DataFrame:
-    """Load the CSV exports that have landed in a folder, and sum up what each file brought."""
+) -> tuple[DataFrame, DataFrame]:
+    """Load the CSV exports that have landed in a folder. Returns the records and the quarantine."""
     job = CsvIngest(spark, landing, PASSENGER_SCHEMA, output_folder(spark, output))
     job.catch_up()
-    records = job.records.read()
+    return job.records.read(), job.quarantine.read()
+
+
+def ingest_report(records: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """What each loaded file brought: lines accepted and rejected, missing cells, mean fare."""
     accepted = records.groupBy("file_name").agg(
         F.count("*").alias("accepted_lines"),
         F.sum(missing_cells_per_row(records, PASSENGER_COLUMNS)).alias("missing_cells"),
         F.avg("fare").alias("mean_fare"),
     )
-    rejected = group_sizes(job.quarantine.read(), ["file_name"], "rejected_lines")
+    rejected = group_sizes(quarantine, ["file_name"], "rejected_lines")
     counts = ["accepted_lines", "rejected_lines", "missing_cells"]
     files = accepted.join(rejected, "file_name", "full").fillna(0, counts)
     return files.select("file_name", *counts, "mean_fare")

@@ -63,7 +63,7 @@ def number_lines(ordered: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """One row per line that is not skipped: its place, its values and its fault, if any.
 
-    ``reason`` is null for an accepted line. Otherwise it is the first that applies of
+    Only a rejected line keeps its text and has a ``reason``. That is the first that applies of
     ``bad_quoting``, ``too_many_fields`` and ``bad_number``, for which ``bad_column`` names the
     leftmost unreadable column. Fields left off at the end of a line are missing, not a fault.
     """
@@ -84,13 +84,16 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         if not isinstance(field.dataType, StringType)
     ]
     leftmost = F.coalesce(*unreadable, F.expr("string(NULL)"))
+    reason = f"""CASE
+        WHEN _fields IS NULL THEN 'bad_quoting'
+        WHEN size(_fields) > {len(schema)} THEN 'too_many_fields'
+        WHEN _unreadable IS NOT NULL THEN 'bad_number'
+    END"""
     return with_column_once(records, "_unreadable", leftmost).selectExpr(
         *PLACE,
         *map(quoted, schema.names),
-        "line_text",
-        f"""CASE WHEN _fields IS NULL THEN 'bad_quoting'
-                 WHEN size(_fields) > {len(schema)} THEN 'too_many_fields'
-                 WHEN _unreadable IS NOT NULL THEN 'bad_number' END AS reason""",
+        f"if({reason} IS NULL, NULL, line_text) AS line_text",
+        f"{reason} AS reason",
         f"if(size(_fields) <= {len(schema)}, _unreadable, NULL) AS bad_column",
     )
 
@@ -107,7 +110,6 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def load_lines(lines: DataFrame, schema: StructType, quarantine: str) -> DataFrame:
     """Parse the lines once, write the rejected ones to ``quarantine`` and return the records."""
-    parsed = parse_lines(lines, schema)
-    parsed = stage(parsed.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)")))
+    parsed = stage(parse_lines(lines, schema))
     write_parquet(rejected_lines(parsed), quarantine)
     return accepted_records(parsed)

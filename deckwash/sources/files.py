@@ -15,6 +15,7 @@ from deckwash.functions.csv_fields import null_if_missing, parse_value
 from deckwash.functions.names import column, distinct_ignoring_case, numbered
 from deckwash.operators.missing import nan_to_null
 from deckwash.sources import folders
+from deckwash.workspace import is_small
 
 DIALECT = {
     "header": True,
@@ -129,8 +130,8 @@ def inferred_type(text: Column, row_count: Column) -> Column:
 
 
 def _few_files(df: DataFrame) -> DataFrame:
-    """A local table is small, and Spark would otherwise write it as one file per core."""
-    return df.coalesce(1) if df.isLocal() else df
+    """Spark would otherwise write a local table as one file per core."""
+    return df.coalesce(1) if is_small(df) else df
 
 
 def _writer(df: DataFrame, path: str) -> DataFrameWriter:

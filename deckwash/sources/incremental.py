@@ -88,10 +88,11 @@ class MergeTable:
         if self.next_batch_id() == 0:
             self.snapshots.append(rows, 0)
 
-    def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def merge(self, rows: DataFrame, batch_id: int | None = None, combined: bool = False) -> None:
         """Update and insert, as the next batch or as a replay of the last.
 
-        Give ``batch_id`` unless merging the same rows twice is harmless.
+        Give ``batch_id`` unless merging the same rows twice is harmless. If the rows are
+        ``combined`` already, so that they hold each key once, a shuffle is saved.
         """
         next_id = self.next_batch_id()
         batch_id = next_id if batch_id is None else batch_id
@@ -101,7 +102,7 @@ class MergeTable:
         if batch_id % self.snapshot_every == 0:
             self.snapshots.append(self.combine(self.read(before=batch_id).union(rows)), batch_id)
         else:
-            self.changes.append(self.combine(rows), batch_id)
+            self.changes.append(rows if combined else self.combine(rows), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the batch with the given number."""

@@ -111,7 +111,7 @@ class RunningGroupSizes(StreamJob):
             together(
                 self.spark,
                 lambda: self.sizes.merge(moves.where(f"{key} IS NOT NULL"), batch_id),
-                lambda: self.members.merge(incoming, batch_id),
+                lambda: self.members.merge(incoming, batch_id, combined=True),
             )
 
     def _add_up(self, moves: DataFrame) -> DataFrame:

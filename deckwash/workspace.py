@@ -59,8 +59,8 @@ def stage(df: DataFrame) -> DataFrame:
 def pin(df: DataFrame) -> DataFrame:
     """Compute a table of statistics now, so that later plans do not fit it again.
 
-    Within the size limits above the result is a local table (``isLocal()`` is true), which joins
-    may broadcast. Beyond them it is a scratch table. No row is lost either way.
+    Within the size limits above the result is a local table, which joins may broadcast. Beyond
+    them it is a scratch table. No row is lost either way.
     """
     head = df.limit(MAX_PINNED_ROWS + 1).toArrow()
     if head.num_rows > MAX_PINNED_ROWS or head.nbytes > MAX_PINNED_BYTES:
@@ -68,6 +68,12 @@ def pin(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(head, df.schema)
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether ``df`` is made from local tables alone, whose size is known, not estimated."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return all(leaves.apply(index).nodeName() == "LocalRelation" for index in range(leaves.size()))
+
+
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
 ) -> DataFrame:

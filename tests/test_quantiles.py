@@ -15,6 +15,14 @@ from tests.helpers import NAN, assert_same_rows
 PROBABILITIES = [0, 0.1, 0.25, 0.5, 0.75, 1]
 
 
+@pytest.fixture(params=["known to be small", "of unknown size"])
+def table(request, table):
+    """Both ways of finding quantiles must agree in every detail."""
+    if request.param == "known to be small":
+        return table
+    return lambda schema, rows: workspace.stage(table(schema, rows))
+
+
 def hard_distributions() -> dict[str, np.ndarray]:
     chance = np.random.default_rng(5)
     return {
@@ -31,8 +39,8 @@ def hard_distributions() -> dict[str, np.ndarray]:
 
 def assert_matches_numpy(spark, groups: dict) -> None:
     keys = [str(name) for name, members in groups.items() for _ in members]
-    rows = pa.table({"key": keys, "x": np.concatenate(list(groups.values()))})
-    found = quantile_table(spark.createDataFrame(rows), ["x"], PROBABILITIES, ["key"]).collect()
+    rows = spark.createDataFrame(pa.table({"key": keys, "x": np.concatenate([*groups.values()])}))
+    found = quantile_table(workspace.stage(rows), ["x"], PROBABILITIES, ["key"]).collect()
     found = {row.key: row for row in found}
     assert len(found) == len(groups)
     for name, members in groups.items():

@@ -63,7 +63,7 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path, out):
     landing.mkdir()
 
     def run():
-        return streams.ingest_passenger_files(spark, str(landing), out)
+        return streams.ingest_report(*streams.ingest_passenger_files(spark, str(landing), out))
 
     assert run().isEmpty()
     # Made-up exports, with lines that are corrupted on purpose.

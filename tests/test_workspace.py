@@ -37,10 +37,10 @@ def test_a_staged_table_is_read_from_the_shared_folder(spark):
 
 @pytest.mark.parametrize("limit", ["MAX_PINNED_ROWS", "MAX_PINNED_BYTES"])
 def test_only_a_small_table_is_pinned_locally_and_none_is_cut(spark, monkeypatch, limit):
-    assert workspace.pin(spark.range(100)).isLocal()
+    assert workspace.is_small(workspace.pin(spark.range(100)).where("id > 5"))
     monkeypatch.setattr(workspace, limit, 50)
     pinned = workspace.pin(spark.range(100))
-    assert not pinned.isLocal()
+    assert not workspace.is_small(pinned)
     assert pinned.count() == 100
 
 
