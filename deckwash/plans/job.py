@@ -2,7 +2,7 @@
 
 Each output is a folder under the job's output folder, and each run replaces all of them. A run
 that was stopped can be started again under the same ``run_id``; it then keeps the outputs that it
-had finished and computes only the others. ``is_complete`` tells readers when all is in place.
+had finished and writes only the others. ``is_complete`` tells readers when all is in place.
 """
 
 from __future__ import annotations

@@ -21,6 +21,10 @@ from deckwash.workspace import pin
 
 MISSING_REPORT_COLUMNS = ("column_name", "missing_count", "missing_percent")
 
+# How the imputation details word the two kinds of fill.
+MEDIAN_RULE = "Median within {groups} groups; overall median fallback"
+MODE_RULE = "Mode ({mode})"
+
 
 def imputation_details(
     records: DataFrame, input_rows: int, modes: dict[str, object], recipe: Recipe
@@ -28,10 +32,9 @@ def imputation_details(
     """One row on what cleaning does to the distinct, unfilled records, and by which rules."""
     rules: dict[str, str | None] = {}
     for name, keys in recipe.median_fills.items():
-        groups = " x ".join(key.capitalize() for key in keys)
-        rules[name] = f"Median within {groups} groups; overall median fallback"
+        rules[name] = MEDIAN_RULE.format(groups=" x ".join(key.capitalize() for key in keys))
     for name, mode in modes.items():
-        rules[name] = None if mode is None else f"Mode ({mode})"
+        rules[name] = None if mode is None else MODE_RULE.format(mode=mode)
 
     fields = [(input_rows - F.count("*")).alias("duplicate_rows_removed")]
     for name, rule in rules.items():

@@ -70,7 +70,7 @@ def title_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that need no statistics, for every row of the unchecked later list."""
     return stages.with_row_features(new_passengers(spark, data_dir), RECIPE).select(
-        *("passenger_id", "title", "family_size", "is_alone", "cabin_known", "deck"),
+        "passenger_id", "title", "family_size", "is_alone", "cabin_known", "deck",
         as_label(F.col("pclass")).alias("pclass_label"),
     )
 

@@ -65,14 +65,16 @@ FROM by_ticket
 
 _MODE_FILLED = """coalesce({0}, (SELECT {0} FROM records WHERE {0} IS NOT NULL
     GROUP BY {0} ORDER BY count(*) DESC, {0} LIMIT 1)) AS {0}"""
+_CHANGED = "(filled.{0} IS DISTINCT FROM records.{0})::BIGINT"
 
 MODE_FILLED_SQL = f"""
-WITH records AS (SELECT DISTINCT * FROM ({NEW_PASSENGERS}))
-SELECT passenger_id, {listed(["pclass", "sex", "embarked"], _MODE_FILLED)},
-    coalesce(cabin, 'Unknown') AS cabin,
-    {listed(["pclass", "sex", "embarked", "cabin"], "(r.{0} IS NULL)::BIGINT", " + ")}
-        AS filled_cells
-FROM records r
+WITH records AS (SELECT DISTINCT * FROM ({NEW_PASSENGERS})),
+filled AS (
+    SELECT passenger_id, {listed(["pclass", "sex", "embarked"], _MODE_FILLED)},
+        coalesce(cabin, 'Unknown') AS cabin
+    FROM records)
+SELECT filled.*, {listed(["pclass", "sex", "embarked", "cabin"], _CHANGED, " + ")} AS filled_cells
+FROM filled JOIN records USING (passenger_id)
 """
 
 IMPUTATION_DETAILS_SQL = f"""

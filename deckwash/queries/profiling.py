@@ -31,11 +31,13 @@ SHARED_TABLES = ("customer", "orders", "lineitem", "events")
 def inspect_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at the raw list: its shape, types and duplicates, and where the gaps are."""
     raw = passengers(spark, data_dir)
+    # Rows with one id are copies here, so only the ids have to be shuffled.
+    duplicates = duplicate_count(raw.select(RECIPE.id_column))
     return rank_missing(missing_report(raw)).select(
-        *("column_name", "ordinal", "dtype", "missing_count", "missing_percent", "missing_rank"),
+        "column_name", "ordinal", "dtype", "missing_count", "missing_percent", "missing_rank",
         "row_count",
         F.lit(len(raw.columns)).cast("bigint").alias("column_count"),
-        duplicate_count(raw.select(RECIPE.id_column)).scalar().alias("duplicate_rows"),
+        duplicates.scalar().alias("duplicate_rows"),
     )
 
 
@@ -60,9 +62,9 @@ def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     records = accepted_records(parsed_manifests(spark, data_dir))
     report = quality_report(records, "line_no", by=["file_name"], columns=PASSENGER_COLUMNS)
     return report.selectExpr(
-        *("file_name", "column_name", "row_count", "missing_count"),
+        "file_name", "column_name", "row_count", "missing_count",
         "missing_count / row_count AS missing_share",
-        *("unique_values", "example_value"),
+        "unique_values", "example_value",
     )
 
 

@@ -54,7 +54,7 @@ def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each rule would remove, and where it would move the survival rate."""
     return _removal_impact(spark, data_dir, segments=[]).select(
-        *("iqr_multiplier", "rows_removed", "rows_kept"),
+        "iqr_multiplier", "rows_removed", "rows_kept",
         rounded(F.col("rate_kept")).alias("target_rate"),
         target_rate(passengers(spark, data_dir), "survived").scalar().alias("target_rate_before"),
     )
@@ -70,8 +70,8 @@ def fences_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare fences within each class, to tell dear tickets from fares extreme even for the class."""
     fares = stage(distinct_passengers(spark, data_dir).select("pclass", "fare"))
     return fences_by_group(fares, "fare", ["pclass"]).selectExpr(
-        *("pclass", "value_count AS fare_count", "q1", "q3", "lower_bound", "upper_bound"),
-        *("group_outliers AS class_outliers", "overall_outliers", "both_outliers"),
+        "pclass", "value_count AS fare_count", "q1", "q3", "lower_bound", "upper_bound",
+        "group_outliers AS class_outliers", "overall_outliers", "both_outliers",
     )
 
 

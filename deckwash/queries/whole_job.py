@@ -66,11 +66,11 @@ def preprocess_each_file(
         lambda: write_parquet(run.removed, f"{folder}/removed"),
     )
     return summary.join(scalers.where("feature = 'age'"), "file_name", "left").selectExpr(
-        *("file_name", "input_rows", "duplicate_rows_found"),
-        *("age_lower", "age_upper", "fare_lower", "fare_upper"),
-        *("rows_removed", "final_rows", "final_columns"),
-        *("mean_used_by_scaler AS age_mean", "scale_used_by_scaler AS age_scale"),
-        *("target_rate_after AS survival_rate_after", "run_valid"),
+        "file_name", "input_rows", "duplicate_rows_found",
+        "age_lower", "age_upper", "fare_lower", "fare_upper",
+        "rows_removed", "final_rows", "final_columns",
+        "mean_used_by_scaler AS age_mean", "scale_used_by_scaler AS age_scale",
+        "target_rate_after AS survival_rate_after", "run_valid",
     )
 
 
@@ -97,9 +97,9 @@ def run_summary(spark: SparkSession, data_dir: str, output: str | None = None) -
         for end in ("lower", "upper")
     ]
     return stored.selectExpr(
-        *("input_rows", "input_columns", "duplicate_rows_found", "rows_after_duplicate_removal"),
+        "input_rows", "input_columns", "duplicate_rows_found", "rows_after_duplicate_removal",
         *fences,
-        *("extreme_outlier_rows_removed", "final_rows", "final_columns"),
+        "extreme_outlier_rows_removed", "final_rows", "final_columns",
         "map_values(missing_values_before) AS missing_values_before",
         "missing_values_after_total",
         "target_rate_before AS survival_rate_before",

@@ -1,9 +1,8 @@
 """Strict reading of many CSV files that each have their own header and line ends.
 
-The input has one row per file, with its content in ``csv_text``; all other columns identify the
-file and are passed on. A quoted field may span lines, so one fault puts the rest of a file in
-doubt and makes the whole file unreadable. Each file is checked and split within its own row, and
-so the work spreads over files without a shuffle. For exports too large for a row, see
+The input has one row per file, with its content in ``csv_text``. All other columns identify the
+file, are never null, and are passed on. A quoted field may span lines, so one fault puts the rest
+of a file in doubt and makes the whole file unreadable. For exports too large for a row, see
 ``csv_lines``.
 """
 
@@ -11,13 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from deckwash.functions import csv_fields
-from deckwash.functions.names import column, columns_named, numbered, quoted
+from deckwash.functions import csv_fields, sql_text
+from deckwash.functions.names import quoted
+from deckwash.operators.joins import lookup
 from deckwash.operators.reshape import with_column_once
+from deckwash.sources.csv_records import with_fields, with_values
 from deckwash.sources.files import inferred_type, write_parquet
-from deckwash.workspace import stage
+from deckwash.workspace import pin, stage
+
+# What can be wrong with a file. It is reported under the first that applies.
+FAULTS = ("no_record", "bad_quoting", "too_many_fields", "repeated_header")
+
+# The records of a larger file are shuffled, so that all tasks share the work of parsing them.
+LARGE_DOCUMENT_BYTES = 1024 * 1024
+
+RECORD_COLUMNS = ("header", "row_count", "record_no", "fields", "fault")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -27,100 +36,85 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def split_documents(documents: DataFrame) -> DataFrame:
-    """Replace ``csv_text`` by the file's ``header``, its ``records`` and its ``fault``, if any.
+    """One row per record, with its ``fields``, its ``fault`` if any, and its file's ``header``.
 
-    The fault is the first that applies of ``no_record``, ``bad_quoting``, ``too_many_fields`` and
-    ``repeated_header``. Each record is an array as ``csv_fields.split_fields`` gives it.
+    The header is record 0, and ``row_count`` counts the others. A file without any record gets
+    one row, for its fault.
     """
-    rows = F.transform(
-        csv_fields.split_records(F.col("csv_text")),
-        lambda record: F.when(csv_fields.is_well_quoted(record), csv_fields.split_fields(record)),
-    )
+    identity = [quoted(name) for name in documents.columns if name != "csv_text"]
+    is_large = F.octet_length("csv_text") > LARGE_DOCUMENT_BYTES
+    shared_out = _cut_into_records(documents.where(is_large)).repartition(*identity, "record_no")
+    records = _cut_into_records(documents.where(~is_large)).union(shared_out)
     fault = """CASE
-        WHEN size(_rows) = 0 THEN 'no_record'
-        WHEN exists(_rows, fields -> fields IS NULL) THEN 'bad_quoting'
-        WHEN exists(_rows, fields -> size(fields) > size(_rows[0])) THEN 'too_many_fields'
-        WHEN size(array_distinct(header)) < size(header) THEN 'repeated_header'
+        WHEN record IS NULL THEN 'no_record'
+        WHEN fields IS NULL THEN 'bad_quoting'
+        WHEN size(fields) > size(header) THEN 'too_many_fields'
+        WHEN record_no = 0 AND size(array_distinct(header)) < size(header) THEN 'repeated_header'
     END"""
-    return (
-        with_column_once(documents, "_rows", rows)
-        .withColumn("header", F.transform(F.get("_rows", 0), csv_fields.unescape))
-        .selectExpr("*", "slice(_rows, 2, size(_rows)) AS records", f"{fault} AS fault")
-        .drop("csv_text", "_rows")
-    )
+    checked = with_fields(records, F.col("record")).withColumn("fault", F.expr(fault))
+    return checked.select(*identity, *RECORD_COLUMNS)
 
 
-def unreadable_documents(split: DataFrame) -> DataFrame:
+def unreadable_documents(records: DataFrame) -> DataFrame:
     """The files that cannot be read, each with its ``fault``."""
-    return split.where("fault IS NOT NULL").drop("header", "records")
+    first = F.min_by("fault", F.array_position(F.lit(list(FAULTS)), F.col("fault")))
+    return records.where("fault IS NOT NULL").groupBy(*_identity(records)).agg(first.alias("fault"))
 
 
-def infer_column_types(split: DataFrame) -> DataFrame:
+def infer_column_types(records: DataFrame) -> DataFrame:
     """Per readable file and header column: its place from 1, name, type, rows and gaps."""
-    identity = _identity(split)
-    # A leading record of missing fields gives every header column a row, whatever the file holds.
-    padded = "array_prepend(records, array_repeat('', size(header)))"
-    cells = (
-        split.where("fault IS NULL")
-        .selectExpr(*identity, "header", "bigint(size(records)) AS row_count", f"{padded} AS rows")
-        .selectExpr(*identity, "header", "row_count", "explode(rows) AS fields")
-        .selectExpr(*identity, "header", "row_count", "posexplode(fields) AS (position, field)")
-        .withColumn("text", csv_fields.unescape(F.col("field")))
+    identity = _identity(records)
+    cells = records.selectExpr("*", "posexplode_outer(fields) AS (position, field)").select(
+        *identity,
+        F.expr("bigint(position + 1) AS ordinal"),
+        F.expr("get(header, position) AS column_name"),
+        "row_count",
+        "fault",
+        F.expr("if(record_no > 0, field, NULL) AS field"),
     )
-    text, row_count = F.col("text"), F.col("row_count")
-    header_column = ("bigint(position + 1) AS ordinal", "header[position] AS column_name")
+    field, row_count = F.col("field"), F.col("row_count")
     return (
-        cells.groupBy(*identity, *map(F.expr, header_column), row_count)
+        cells.groupBy(*identity, "ordinal", "column_name", row_count)
         .agg(
-            inferred_type(text, row_count).alias("inferred_type"),
-            (row_count - F.count(csv_fields.null_if_missing(text))).alias("missing_count"),
+            inferred_type(field, row_count).alias("inferred_type"),
+            (row_count - F.count(csv_fields.null_if_missing(field))).alias("missing_count"),
+            F.count("fault").alias("faults"),
         )
+        .withColumn("faults", F.expr(f"sum(faults) OVER (PARTITION BY {', '.join(identity)})"))
+        .where("faults = 0")
         .select(*identity, "ordinal", "column_name", "inferred_type", row_count, "missing_count")
     )
 
 
-def records_by_header(split: DataFrame, schema: StructType) -> DataFrame:
-    """The records of all readable files, with fields matched to ``schema`` by exact name.
+def load_documents(documents: DataFrame, schema: StructType, quarantine: str) -> DataFrame:
+    """The typed records of all readable files. The other files are listed in ``quarantine``.
 
-    Absent columns are null and unknown ones are ignored. A field that is not of its column's type
-    is null as well, and ``unreadable_fields`` counts those.
+    Fields are matched to ``schema`` by exact name: absent columns are null and unknown ones are
+    ignored. A field that is not of its column's type is null too, and ``unreadable_fields`` counts
+    those.
     """
-    identity = _identity(split)
-    places = F.transform(F.lit(schema.names), lambda name: F.array_position("header", name) - 1)
-    texts = dict(zip(numbered("_text", len(schema)), schema, strict=True))
-    records = (
-        split.where("fault IS NULL")
-        .select(*identity, places.cast("array<int>").alias("_places"), "records")
-        .selectExpr(*identity, "_places", "posexplode(records) AS (_position, _fields)")
-        .withColumns(
-            {
-                text: csv_fields.unescape(F.expr(f"get(_fields, _places[{index}])"))
-                for index, text in enumerate(texts)
-            }
-        )
-        .withColumns(
-            {f.name: csv_fields.parse_value(column(text), f.dataType) for text, f in texts.items()}
-        )
-    )
-    unreadable = [
-        csv_fields.is_unreadable(column(text), column(field.name)).cast("bigint")
-        for text, field in texts.items()
-        if not isinstance(field.dataType, StringType)
-    ]
-    return records.select(
-        *identity,
-        F.expr("bigint(_position + 1) AS record_no"),
-        *columns_named(schema.names),
-        sum(unreadable, F.expr("0L")).alias("unreadable_fields"),
+    records = split_documents(documents)
+    identity = _identity(records)
+    places = [f"int(array_position(header, {sql_text.string(name)})) - 1" for name in schema.names]
+    kept = [*identity, "record_no", *map(quoted, schema.names), "unreadable_fields", "fault"]
+    parsed = stage(with_values(records, schema, places).select(*kept))
+    unreadable = write_parquet(unreadable_documents(parsed.select(*identity, "fault")), quarantine)
+    body = parsed.where("record_no > 0").drop("fault")
+    marked = lookup(body, pin(unreadable), unreadable.drop("fault").columns)
+    return marked.where("fault IS NULL").drop("fault")
+
+
+def _cut_into_records(documents: DataFrame) -> DataFrame:
+    """Finding the record ends is the only step that needs a whole file in one place."""
+    cut = with_column_once(documents, "_records", csv_fields.split_records(F.col("csv_text")))
+    header = F.transform(csv_fields.split_fields(F.get("_records", 0)), csv_fields.unescape)
+    return (
+        cut.withColumns({"header": header, "row_count": F.expr("bigint(size(_records) - 1)")})
+        .selectExpr("*", "posexplode_outer(_records) AS (_position, record)")
+        .withColumn("record_no", F.expr("bigint(_position)"))
+        .drop("csv_text", "_records", "_position")
     )
 
 
-def load_documents(documents: DataFrame, schema: StructType, quarantine: str) -> DataFrame:
-    """Split the files once, list the unreadable ones in ``quarantine`` and return the records."""
-    split = stage(split_documents(documents))
-    write_parquet(unreadable_documents(split), quarantine)
-    return records_by_header(split, schema)
-
-
-def _identity(split: DataFrame) -> list[str]:
-    return [quoted(name) for name in split.columns if name not in ("header", "records", "fault")]
+def _identity(records: DataFrame) -> list[str]:
+    return [quoted(name) for name in records.columns if name not in RECORD_COLUMNS]

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from deckwash.functions import csv_fields
-from deckwash.functions.names import column, numbered, quoted
+from deckwash.functions.names import quoted
 from deckwash.operators.joins import lookup
-from deckwash.operators.reshape import with_column_once
+from deckwash.sources.csv_records import with_fields, with_values
 from deckwash.sources.files import write_parquet
 from deckwash.workspace import pin, stage
 
@@ -69,32 +69,18 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     line = F.col("line_text")
     records = lines.where((F.col("line_no") != 1) & ~csv_fields.is_blank(line))
-    fields = F.when(csv_fields.is_well_quoted(line), csv_fields.split_fields(line))
-    records = with_column_once(records.select(*PLACE, line), "_fields", fields)
-
-    texts = dict(zip(numbered("_text", len(schema)), schema, strict=True))
-    records = records.withColumns(
-        {text: csv_fields.unescape(F.expr(f"get(_fields, {i})")) for i, text in enumerate(texts)}
-    ).withColumns(
-        {f.name: csv_fields.parse_value(column(text), f.dataType) for text, f in texts.items()}
-    )
-    unreadable = [
-        F.when(csv_fields.is_unreadable(column(text), column(field.name)), field.name)
-        for text, field in texts.items()
-        if not isinstance(field.dataType, StringType)
-    ]
-    leftmost = F.coalesce(*unreadable, F.expr("string(NULL)"))
+    parsed = with_values(with_fields(records, line), schema, places=range(len(schema)))
     reason = f"""CASE
-        WHEN _fields IS NULL THEN 'bad_quoting'
-        WHEN size(_fields) > {len(schema)} THEN 'too_many_fields'
+        WHEN fields IS NULL THEN 'bad_quoting'
+        WHEN size(fields) > {len(schema)} THEN 'too_many_fields'
         WHEN _unreadable IS NOT NULL THEN 'bad_number'
     END"""
-    return with_column_once(records, "_unreadable", leftmost).selectExpr(
+    return with_column_once(parsed, "_unreadable", F.col("first_unreadable")).selectExpr(
         *PLACE,
         *map(quoted, schema.names),
         f"if({reason} IS NULL, NULL, line_text) AS line_text",
         f"{reason} AS reason",
-        f"if(size(_fields) <= {len(schema)}, _unreadable, NULL) AS bad_column",
+        f"if(size(fields) <= {len(schema)}, _unreadable, NULL) AS bad_column",
     )
 
 

@@ -22,8 +22,12 @@ def parse(table, lines, schema=SCHEMA):
     return csv_lines.parse_lines(table(LINES, rows), schema).orderBy("line_no").collect()
 
 
+def as_documents(table, texts):
+    return table("file bigint, csv_text string", enumerate(texts))
+
+
 def split(table, texts):
-    return csv_documents.split_documents(table("file bigint, csv_text string", enumerate(texts)))
+    return csv_documents.split_documents(as_documents(table, texts))
 
 
 def fields_by_brute_force(line):
@@ -133,9 +137,11 @@ def test_unreadable_files(table):
         'a,b\n1,"x"\r2': "bad_quoting",
         "a,b\n1,2,": "too_many_fields",
         'a,"a"\n1,2': "repeated_header",
-        "a,A,NA,\n1": None,
+        'a,a\n1,2,3\n"': "bad_quoting",
     }
-    assert values(split(table, cases).orderBy("file"), "fault") == list(cases.values())
+    unreadable = csv_documents.unreadable_documents(split(table, [*cases, "a,A,NA,\n1"]))
+    assert sorted(unreadable.collect()) == list(enumerate(cases.values()))
+    assert csv_documents.infer_column_types(split(table, cases)).isEmpty()
 
 
 def test_types_are_inferred_from_all_values(table):
@@ -155,7 +161,9 @@ def test_types_are_inferred_from_all_values(table):
     )
 
 
-def test_column_order_quoting_and_line_ends_change_nothing(table):
+@pytest.mark.parametrize("large_bytes", [100, csv_documents.LARGE_DOCUMENT_BYTES])
+def test_column_order_quoting_and_line_ends_change_nothing(table, out, monkeypatch, large_bytes):
+    monkeypatch.setattr(csv_documents, "LARGE_DOCUMENT_BYTES", large_bytes)
     records = [{"n": n, "s": text, "x": n / 4} for n, text in enumerate(awkward_texts(300))]
 
     def document(header, **dialect):
@@ -170,7 +178,7 @@ def test_column_order_quoting_and_line_ends_change_nothing(table):
         document(["x", "extra", "n", "s"], lineterminator="\n", quoting=csv.QUOTE_ALL),
     ]
     expected = [(file, r["n"] + 1, *r.values(), 0) for file in (0, 1) for r in records]
-    found = csv_documents.records_by_header(split(table, texts), SCHEMA)
+    found = csv_documents.load_documents(as_documents(table, texts), SCHEMA, out)
     assert_same_rows(found.collect(), expected)
 
 
