@@ -23,7 +23,8 @@ from deckwash.operators.outliers import (
     fit_quartiles,
 )
 from deckwash.operators.quantiles import quantile_table
-from deckwash.workspace import local_table
+from deckwash.operators.reshape import select_columns
+from deckwash.workspace import local_table, stage
 
 
 def fences_by_group(
@@ -67,14 +68,16 @@ def trim_until_stable(
     """Remove outliers, refit the fences on what is left, and repeat until nothing more goes.
 
     The rows left at any point are those inside the tightest fences so far. Each repetition is
-    therefore one filter on ``df``: nothing is rewritten, and the plan does not grow. The fit also
+    therefore one filter on a stored copy of ``columns``, and the plan does not grow. The fit also
     yields the row count and each column's extremes, which tell whether anything would go.
     """
+    narrow = stage(select_columns(df, columns))
     tightest = {name: Fence() for name in columns}
     row_counts, bounds = [], []
     stable = False
     while not stable:
-        fit = quantile_table(drop_outliers(df, tightest), columns, [0, *QUARTILES, 1]).collect()
+        remaining = drop_outliers(narrow, tightest)
+        fit = quantile_table(remaining, columns, [0, *QUARTILES, 1]).collect()
         fences = {name: Fence() for name in columns}
         stable = True
         for row in fit:
