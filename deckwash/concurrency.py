@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from functools import partial
 from typing import Any, TypeVar
 
@@ -26,9 +26,10 @@ def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [future.result() for future in futures]
+        wait(futures, return_when=FIRST_EXCEPTION)
     finally:
         pool.shutdown(cancel_futures=True)
+    return [future.result() for future in futures]
 
 
 def for_each(

@@ -62,6 +62,16 @@ def one_hot(df: DataFrame, levels: Levels) -> DataFrame:
     return df.withColumn(INDICATORS, F.expr(_flag_array(flags))).drop(*levels)
 
 
+def decode(df: DataFrame, levels: Levels) -> DataFrame:
+    """Undo ``one_hot``. Levels come back as text, and as null where no indicator is set."""
+    labels, start = {}, 1
+    for name, known in levels.items():
+        place = F.expr(f"int(array_position(slice({INDICATORS}, {start}, {len(known)}), 1L)) - 1")
+        labels[name] = F.get(F.lit(list(known)).cast("array<string>"), place)
+        start += len(known)
+    return df.withColumns(labels).drop(INDICATORS)
+
+
 def spread_indicators(df: DataFrame, levels: Levels) -> DataFrame:
     """Replace the ``indicators`` array, in place, by one named column per indicator."""
     names = indicator_names(levels)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from deckwash.operators.reshape import select_columns
 from deckwash.operators.scaling import Scaler
 from deckwash.plans.recipe import Recipe
 from deckwash.plans.stages import Encoder, Fills, derive_features, select_features
+from deckwash.sources import folders
 from deckwash.sources.files import write_parquet
 from deckwash.workspace import local_table, pin
 
@@ -57,12 +59,17 @@ class FittedRules:
         table = local_table(spark, self._single_values(), VALUE_SCHEMA)
         for fill in self.fills.medians:
             table = table.unionByName(_median_rows(fill), allowMissingColumns=True)
-        write_parquet(table, path)
+        write_parquet(table.withMetadata("kind", _roles(self.recipe)), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, recipe: Recipe) -> FittedRules:
-        """Read back what ``save`` stored for this recipe."""
-        table = pin(spark.read.parquet(path))
+        """Read back what ``save`` stored, which must have been fitted for the same roles."""
+        if not folders.is_finished(spark, path):
+            raise FileNotFoundError(f"There are no completely saved rules in {path}.")
+        stored = spark.read.parquet(path)
+        if stored.schema["kind"].metadata != _roles(recipe):
+            raise ValueError(f"The rules in {path} were fitted for another recipe.")
+        table = pin(stored)
         rows = table.where("kind != 'group_median'").select(*VALUE_COLUMNS).collect()
         number = {(row.kind, row.feature): row.fitted_value for row in rows}.get
         label = {(row.kind, row.feature): row.label for row in rows}.get
@@ -108,6 +115,11 @@ def saved_values(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*VALUE_COLUMNS)
 
 
+def _roles(recipe: Recipe) -> dict[str, str]:
+    roles = ("median_fills", "mode_fills", "screened", "features", "categories", "scaled")
+    return {role: json.dumps(getattr(recipe, role), default=dict) for role in roles}
+
+
 def _median_rows(fill: MedianFill) -> DataFrame:
     """The label is for people. Loading uses the keys, which are stored beside it in their types."""
     return fill.medians.select(

@@ -23,12 +23,12 @@ from deckwash.concurrency import together
 from deckwash.functions.names import column
 from deckwash.functions.numbers import per_member, rounded
 from deckwash.operators import outliers
-from deckwash.operators.encoding import Levels, fit_levels, one_hot, spread_indicators
+from deckwash.operators.encoding import Levels, decode, fit_levels, one_hot, spread_indicators
 from deckwash.operators.impute import MedianFill, fill_values, fit_median_fill, fit_modes
 from deckwash.operators.joins import with_group_size
 from deckwash.operators.missing import nan_to_null
 from deckwash.operators.reshape import select_columns
-from deckwash.operators.scaling import Scaler, fit_scalers, standardize
+from deckwash.operators.scaling import Scaler, fit_scalers, standardize, unstandardize
 from deckwash.plans.recipe import Duplicates, GroupSize, Recipe
 
 
@@ -177,6 +177,10 @@ class Encoder:
         """The model table, with its indicators in one array."""
         return one_hot(standardize(cleaned, self.scalers), self.levels)
 
+    def restore(self, model_table: DataFrame) -> DataFrame:
+        """Undo ``apply``: numbers in their own units, and categories as text."""
+        return decode(unstandardize(model_table, self.scalers), self.levels)
+
     def spread(self, model_table: DataFrame) -> DataFrame:
         """The model table with one named column per indicator."""
         return spread_indicators(model_table, self.levels)

@@ -12,6 +12,7 @@ from deckwash.operators.encoding import fit_levels, list_hot_indicators, one_hot
 from deckwash.operators.scaling import describe_scalers, fit_scalers, scaler_table, standardize
 from deckwash.plans import holdout
 from deckwash.plans.rules import FittedRules, saved_values
+from deckwash.plans.stages import select_features
 from deckwash.queries.common import (
     RECIPE,
     distinct_new_passengers,
@@ -90,6 +91,12 @@ def apply_fitted_to_new(spark: SparkSession, data_dir: str, output: str | None =
     return write_model_table(transformed, rules.encoder.levels, f"{folder}/transformed")
 
 
+def restore_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model table turned back into readable values, to see what a model was really given."""
+    prepared = prepared_passengers(spark, data_dir)
+    return select_features(prepared.encoder.restore(prepared.model_table), RECIPE)
+
+
 def fit_train_apply_test(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -115,6 +115,7 @@ def test_levels_sort_by_code_point_and_null_or_unseen_gives_zeros(table):
     assert encoding.indicator_names(levels) == ["n_10", "n_2", "s_", "s_B", "s_b"]
     encoded = encoding.one_hot(table(schema, [(2, "B"), (7, None)]), levels)
     assert values(encoded) == [[0, 1, 0, 1, 0], [0, 0, 0, 0, 0]]
+    assert encoding.decode(encoded, levels).collect() == [("2", "B"), (None, None)]
     hot = encoding.list_hot_indicators(encoded, levels)
     assert hot.collect() == [(5, ["n_2", "s_B"], [2, 4]), (5, [], [])]
 

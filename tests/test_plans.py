@@ -85,6 +85,14 @@ def test_saved_rules_reproduce_the_model_table(spark, raw, prepared, out):
     assert_same_rows(kept.collect(), prepared.model_table.collect())
 
 
+def test_rules_load_only_when_complete_and_for_their_own_recipe(spark, prepared, out):
+    with pytest.raises(FileNotFoundError):
+        FittedRules.load(spark, out, PASSENGER_RECIPE)
+    prepared.rules.save(spark, out)
+    with pytest.raises(ValueError, match="another recipe"):
+        FittedRules.load(spark, out, replace(PASSENGER_RECIPE, scaled=("age",)))
+
+
 def test_statistics_without_values_are_not_saved_and_give_null(spark, table, raw, out):
     rows = [passenger(n, age=None, embarked=None) for n in range(5)]
     prepare(table(PASSENGER_SCHEMA, rows), PASSENGER_RECIPE).rules.save(spark, out)

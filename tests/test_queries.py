@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
+from deckwash.concurrency import for_each
 from deckwash.queries import (
     cleaning,
     cleaning_sql,
@@ -27,6 +29,7 @@ from deckwash.queries import (
     whole_job,
     whole_job_sql,
 )
+from deckwash.queries.common_sql import SCALED, listed
 from tests.helpers import assert_same_rows, assert_same_table, duckdb_over, physical_plan
 
 EXPECTED = {
@@ -179,3 +182,27 @@ def test_tables_of_any_schema_are_profiled(spark, data_dir):
             [row.example_value],
         ).fetchone()
         assert (row.row_count, row.non_null_count, row.unique_values, True) == expected
+
+
+def test_the_model_table_restores_to_the_cleaned_table(spark, data_dir):
+    as_restored = f"pclass::VARCHAR AS pclass, {listed(SCALED, '{0}::DOUBLE AS {0}')}"
+    sql = f"SELECT * REPLACE ({as_restored}) FROM ({screening_sql.CLEANED_SQL})"
+    restored = encoding.restore_model_table(spark, data_dir)
+    assert_same_table(restored.toArrow(), duckdb_over(data_dir).sql(sql).to_arrow_table())
+
+
+def test_reports_of_a_fixed_size_keep_it_for_empty_lists(spark, small_data, tmp_path):
+    for name in ("passengers.parquet", "new_passengers.parquet"):
+        pq.write_table(pq.read_table(f"{small_data}/{name}").slice(0, 0), tmp_path / name)
+    sizes = {
+        profiling.boxplot_stats: 4,
+        profiling.class_balance: 4,
+        screening.outlier_summary: 4,
+        screening.outlier_policy_impact: 2,
+        screening.trim_outliers_until_stable: 1,
+        encoding.leakage_gap: 7,
+        encoding.new_list_drift: 4,
+        whole_job.run_summary: 1,
+    }
+    found = for_each(spark, lambda query: len(query(spark, str(tmp_path)).collect()), sizes)
+    assert found == list(sizes.values())
