@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from deckwash.functions.names import column, numbered, quoted
 from deckwash.functions.numbers import percent, plain_decimal
 from deckwash.operators.missing import nan_to_null
-from deckwash.operators.reshape import select_columns
 
 
 def quality_report(
@@ -28,46 +27,60 @@ def quality_report(
     The table is scanned once. Cells are counted per column and value, which spreads a column of
     unique values over all tasks and shrinks a column of few values before the shuffle.
     """
-    profiled = select_columns(df, columns or [name for name in df.columns if name not in by])
-    names, dtypes = profiled.columns, [dtype for _, dtype in profiled.dtypes]
+    names = list(columns or (name for name in df.columns if name not in by))
+    dtypes = dict(df.dtypes)
     keys = numbered("key", len(by))
-    comparable = _comparable(df)
-    kinds = [dict(comparable.dtypes)[name] for name in names]
-    slots = {kind: f"slot{index}" for index, kind in enumerate(dict.fromkeys(kinds))}
-
-    cells = comparable.selectExpr(
-        *map(quoted, by), quoted(order_by) if order_by else "0", _stack(names, kinds, list(slots))
-    )
-    present = " OR ".join(f"{slot} IS NOT NULL" for slot in slots.values())
-    sighting = f"struct(first_seen IS NULL, first_seen, {', '.join(slots.values())})"
-    values = (
-        cells.toDF(*keys, "place", "position", *slots.values())
-        .groupBy(*keys, "position", *slots.values())
-        .agg(F.expr("count(1) AS n"), F.expr("min(place) AS first_seen"))
-    )
-    if not by:
-        # An empty table still has its columns.
-        positions = df.sparkSession.range(0, len(names), numPartitions=1)
-        unseen = positions.selectExpr("int(id) AS position", "0L AS n")
-        values = values.unionByName(unseen, allowMissingColumns=True)
-    totals = values.groupBy(*keys, "position").agg(
-        F.expr("sum(n) AS row_count"),
-        F.expr(f"sum(if({present}, 0, n)) AS missing_count"),
-        F.expr(f"count_if({present}) AS unique_values"),
-        F.expr(f"min(if({present}, {sighting}, NULL)) AS example"),
-    )
-    examples = [_as_text(F.col(f"example.{slot}"), dtype) for dtype, slot in slots.items()]
-    return totals.select(
+    values = _value_counts(_comparable(df), names, by, order_by)
+    return _column_totals(values, keys).select(
         *(F.col(key).alias(name) for key, name in zip(keys, by, strict=True)),
         F.expr("bigint(position + 1) AS ordinal"),
         F.get(F.lit(names), "position").alias("column_name"),
-        F.get(F.lit(dtypes), "position").alias("dtype"),
+        F.get(F.lit([dtypes[name] for name in names]), "position").alias("dtype"),
         "row_count",
         F.expr("row_count - missing_count AS non_null_count"),
         "missing_count",
         percent(F.col("missing_count"), F.col("row_count")).alias("missing_percent"),
         "unique_values",
-        F.coalesce(*examples, F.lit("")).alias("example_value"),
+        "example_value",
+    )
+
+
+def _value_counts(
+    df: DataFrame, names: Sequence[str], by: Sequence[str], order_by: str | None
+) -> DataFrame:
+    """Per group, column position and value: its cells ``n``, and where it is ``first_seen``."""
+    dtypes = dict(df.dtypes)
+    slot_types = list(dict.fromkeys(dtypes[name] for name in names))
+    identity = [*numbered("key", len(by)), "position", *numbered("slot", len(slot_types))]
+    cells = _stack(names, [dtypes[name] for name in names], slot_types)
+    values = (
+        df.selectExpr(*map(quoted, by), cells, quoted(order_by) if order_by else "0")
+        .toDF(*identity, "place")
+        .groupBy(*identity)
+        .agg(F.expr("count(1) AS n"), F.expr("min(place) AS first_seen"))
+    )
+    if by:
+        return values
+    # An empty table still has its columns.
+    positions = df.sparkSession.range(0, len(names), numPartitions=1)
+    unseen = positions.selectExpr("int(id) AS position", "0L AS n")
+    return values.unionByName(unseen, allowMissingColumns=True)
+
+
+def _column_totals(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    slots = {name: dtype for name, dtype in values.dtypes if name.startswith("slot")}
+    present = " OR ".join(f"{slot} IS NOT NULL" for slot in slots)
+    sighting = f"struct(first_seen IS NULL, first_seen, {', '.join(slots)})"
+    examples = [_as_text(F.col(f"example.{slot}"), dtype) for slot, dtype in slots.items()]
+    return (
+        values.groupBy(*keys, "position")
+        .agg(
+            F.expr("sum(n) AS row_count"),
+            F.expr(f"sum(if({present}, 0, n)) AS missing_count"),
+            F.expr(f"count_if({present}) AS unique_values"),
+            F.expr(f"min(if({present}, {sighting}, NULL)) AS example"),
+        )
+        .withColumn("example_value", F.coalesce(*examples, F.lit("")))
     )
 
 

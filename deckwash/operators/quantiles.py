@@ -27,6 +27,7 @@ from deckwash.workspace import is_small, pin
 
 BUCKETS_PER_LOG_UNIT = 1024
 SPLIT_FACTOR = 65_536
+MAX_PASSES = 4
 
 
 def quantile_table(
@@ -46,6 +47,8 @@ def quantile_table(
     says how many rows each row stands for. ``having`` is a condition on the two counts that spares
     the work for groups that are not needed.
     """
+    if not all(0 <= probability <= 1 for probability in probabilities):
+        raise ValueError(f"Probabilities lie from 0 to 1, unlike {list(probabilities)}.")
     keys = numbered("key", len(by))
     series = [*keys, "feature"]
     values = _long_values(df, columns, by, weight).toDF(*series, "value", "weight")
@@ -74,10 +77,12 @@ def _select_by_buckets(
     values: DataFrame, series: Sequence[str], probabilities: Sequence[float], having: Column
 ) -> DataFrame:
     buckets = _coarse_buckets(values, series).where(having)
-    passes = [pin(_locate_ranks(buckets, series, probabilities))]
+    passes = [pin(_locate_ranks(buckets, series, probabilities), may_be_large=len(series) > 1)]
     while not (unsettled := passes[-1].where("NOT settled")).isEmpty():
-        buckets = _split_buckets(values, unsettled, series)
-        passes.append(pin(_locate_ranks(buckets, series, probabilities)))
+        if len(passes) == MAX_PASSES:
+            raise RuntimeError("The table changed between passes. Store it first.")
+        located = _locate_ranks(_split_buckets(values, unsettled, series), series, probabilities)
+        passes.append(pin(located, may_be_large=not is_small(unsettled)))
     return reduce(DataFrame.union, passes).where("settled")
 
 

@@ -125,7 +125,7 @@ class FeatureTable:
         moves = narrow.where("_corrected")
         touched = moves.selectExpr(f"explode(array({key}, _left_group)) AS {key}")
         sizes = group_sizes(narrow, [group.key], "_size")
-        sizes = pin(sizes.join(touched.distinct(), [group.key], "left_semi"))
+        sizes = pin(sizes.join(touched.distinct(), [group.key], "left_semi"), may_be_large=True)
         resized = lookup(rows, sizes, [group.key])
         size = F.coalesce("_size", column(group.name))
         return stages.with_shares(resized.withColumn(group.name, size), group)

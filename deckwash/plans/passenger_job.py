@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckwash.plans.job import JobResult, PreprocessingJob, record_status
 from deckwash.plans.passengers import PASSENGER_COLUMNS, PASSENGER_RECIPE, PASSENGER_SCHEMA
-from deckwash.sources import csv_documents, csv_lines
+from deckwash.sources import csv_documents, csv_lines, folders
 from deckwash.sources.files import across_cores
 
 INPUT_FORMATS = {
@@ -46,6 +46,8 @@ def preprocess_passengers(
     run_id: str | None = None,
 ) -> tuple[DataFrame, JobResult]:
     """Run the whole job, log its final counts, and return the stored model table and the result."""
+    if not folders.matches_anything(spark, path):
+        raise FileNotFoundError(f"There is no input at {path}.")
     record_status(spark, output)
     raw = read_passengers(spark, path, input_format, quarantine=f"{output}/rejected")
     job = PreprocessingJob(raw, PASSENGER_RECIPE, output, input_name=path, run_id=run_id)

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckwash.functions.missing import all_present
 from deckwash.functions.names import column, numbered
 from deckwash.operators import outliers
 from deckwash.operators.encoding import level_cells
@@ -107,23 +108,28 @@ def prepare_each(raw: DataFrame, recipe: Recipe, source: str) -> PerSourceRun:
 
 
 def _fill(derived: DataFrame, recipe: Recipe, source: str) -> DataFrame:
-    """Fill by group medians, and then by each source's fallbacks and modes in a single lookup."""
-    featured, per_source = derived, []
+    """Fill by group medians, and then by each source's fallbacks and modes.
+
+    Only the rows that have a gap take part in the lookups.
+    """
+    if not recipe.filled:
+        return derived
+    complete = all_present(recipe.filled)
+    gaps, per_source = derived.where(~complete), []
     for name, keys in recipe.median_fills.items():
         groups = group_medians(derived, name, [source, *keys], gaps_only=True)
-        featured = _fill_from(featured, [name], groups.drop("missing_count"))
+        gaps = _fill_from(gaps, [name], groups.drop("missing_count"))
         per_source.append(medians_after_fill(derived, name, groups, [source]))
     per_source += [mode_table(derived, name, [source]) for name in recipe.mode_fills]
-    if not per_source:
-        return featured
-    return _fill_from(featured, recipe.filled, _side_by_side(per_source, source))
+    defaults = pin(_side_by_side(per_source, source), may_be_large=True)
+    return derived.where(complete).unionByName(stage(_fill_from(gaps, recipe.filled, defaults)))
 
 
 def _fill_from(df: DataFrame, names: Sequence[str], table: DataFrame) -> DataFrame:
     """Fill columns from a table that holds a key and then one fill per column."""
     keys, fills = table.columns[: -len(names)], numbered("_fill", len(names))
     filled = {name: F.coalesce(column(name), fill) for name, fill in zip(names, fills, strict=True)}
-    return lookup(df, pin(table.toDF(*keys, *fills)), keys).withColumns(filled).drop(*fills)
+    return lookup(df, table.toDF(*keys, *fills), keys).withColumns(filled).drop(*fills)
 
 
 def _side_by_side(tables: Sequence[DataFrame], source: str) -> DataFrame:

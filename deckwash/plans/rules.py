@@ -19,7 +19,7 @@ from deckwash.plans.recipe import Recipe
 from deckwash.plans.stages import Encoder, Fills, derive_features, select_features
 from deckwash.sources import folders
 from deckwash.sources.files import write_parquet
-from deckwash.workspace import local_table, pin
+from deckwash.workspace import local_table, localize
 
 VALUE_COLUMNS = ("kind", "feature", "label", "fitted_value")
 VALUE_SCHEMA = "kind string, feature string, label string, fitted_value double"
@@ -69,7 +69,7 @@ class FittedRules:
         stored = spark.read.parquet(path)
         if stored.schema["kind"].metadata != _roles(recipe):
             raise ValueError(f"The rules in {path} were fitted for another recipe.")
-        table = pin(stored)
+        table = localize(stored)
         rows = table.where("kind != 'group_median'").select(*VALUE_COLUMNS).collect()
         number = {(row.kind, row.feature): row.fitted_value for row in rows}.get
         label = {(row.kind, row.feature): row.label for row in rows}.get

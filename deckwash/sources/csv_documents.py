@@ -18,7 +18,7 @@ from deckwash.operators.joins import lookup
 from deckwash.operators.reshape import with_column_once
 from deckwash.sources.csv_records import with_fields, with_values
 from deckwash.sources.files import inferred_type, write_parquet
-from deckwash.workspace import pin, stage
+from deckwash.workspace import localize, stage
 
 # What can be wrong with a file. It is reported under the first that applies.
 FAULTS = ("no_record", "bad_quoting", "too_many_fields", "repeated_header")
@@ -30,7 +30,7 @@ RECORD_COLUMNS = ("header", "row_count", "record_no", "fields", "fault")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The files at ``path`` as ``file_name`` and ``csv_text``."""
+    """The files at ``path`` as ``file_name`` and ``csv_text``. Spark skips zero-byte files."""
     text = spark.read.text(path, wholetext=True)
     return text.selectExpr("_metadata.file_path AS file_name", "value AS csv_text")
 
@@ -100,7 +100,7 @@ def load_documents(documents: DataFrame, schema: StructType, quarantine: str) ->
     parsed = stage(with_values(records, schema, places).select(*kept))
     unreadable = write_parquet(unreadable_documents(parsed.select(*identity, "fault")), quarantine)
     body = parsed.where("record_no > 0").drop("fault")
-    marked = lookup(body, pin(unreadable), unreadable.drop("fault").columns)
+    marked = lookup(body, localize(unreadable), unreadable.drop("fault").columns)
     return marked.where("fault IS NULL").drop("fault")
 
 

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may hold wildcards, names any file or folder."""
+    system, location = _resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a plain file lies at ``path``."""
     system, location = _resolve(spark, path)

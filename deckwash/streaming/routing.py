@@ -22,8 +22,8 @@ ROUTES = ("clean", "outlier", "incomplete")
 
 def shared_groups(records: DataFrame, group: GroupSize) -> DataFrame:
     """The sizes of the groups that have more than one of the distinct ``records``."""
-    keyed = records.where(all_present([group.key]))
-    return pin(group_sizes(keyed, [group.key], group.name).where(column(group.name) > 1))
+    sizes = group_sizes(records.where(all_present([group.key])), [group.key], group.name)
+    return pin(sizes.where(column(group.name) > 1), may_be_large=True)
 
 
 class CleanAndRoute(StreamJob):

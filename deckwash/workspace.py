@@ -56,15 +56,24 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def pin(df: DataFrame) -> DataFrame:
+def pin(df: DataFrame, *, may_be_large: bool = False) -> DataFrame:
     """Compute a table of statistics now, so that later plans do not fit it again.
 
     Within the size limits above the result is a local table, which joins may broadcast. Beyond
-    them it is a scratch table. No row is lost either way.
+    them it is a scratch table. No row is lost either way, but a table that turns out large is
+    computed a second time unless ``may_be_large`` has it stored before it is measured.
     """
+    if may_be_large:
+        return localize(stage(df))
+    local = localize(df)
+    return stage(df) if local is df else local
+
+
+def localize(df: DataFrame) -> DataFrame:
+    """A local copy of ``df`` if it is within the size limits, and otherwise ``df`` itself."""
     head = df.limit(MAX_PINNED_ROWS + 1).toArrow()
     if head.num_rows > MAX_PINNED_ROWS or head.nbytes > MAX_PINNED_BYTES:
-        return stage(df)
+        return df
     return df.sparkSession.createDataFrame(head, df.schema)
 
 

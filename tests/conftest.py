@@ -13,13 +13,9 @@ from deckwash.workspace import local_table
 
 pytest.register_assert_rewrite("tests.helpers")
 
-QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # Thousands of tiny jobs never repay the JVM's optimizing compiler.
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", QUICK_COMPILER_ONLY)
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

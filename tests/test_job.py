@@ -101,6 +101,10 @@ def test_prepare_reads_csv_and_exits_with_the_verdict(spark, tmp_path, unbroken,
     assert_same_rows(stored_rows(f"{out}/model"), stored_rows(f"{unbroken}/model"))
     assert values(spark.read.parquet(f"{out}/rejected"), "line_no") == [34]
 
+    with pytest.raises(FileNotFoundError):
+        main(["prepare", "--input", f"{tmp_path}/mistyped", "--output", out], spark)
+    assert is_complete(spark, out)
+
     write_export(tmp_path / "b.csv", [passenger(2, age=30.0)])
     assert main(["prepare", "--input", f"{tmp_path}/*.csv", "--output", out], spark) == 1
 

@@ -1,5 +1,7 @@
 """Exact quantiles, against NumPy."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -57,10 +59,10 @@ def test_quantiles_are_interpolated(table):
 
 
 def test_hard_distributions_settle_within_four_passes(spark, monkeypatch):
-    passes = []
-    monkeypatch.setattr(quantiles, "pin", lambda df: passes.append(df) or workspace.pin(df))
+    one_pass = Mock(wraps=workspace.pin)
+    monkeypatch.setattr(quantiles, "pin", one_pass)
     assert_matches_numpy(spark, hard_distributions())
-    assert len(passes) == 4
+    assert one_pass.call_count == 4
 
 
 def test_groups_too_many_to_broadcast_give_the_same_result(spark, monkeypatch):
@@ -95,3 +97,8 @@ def test_unneeded_groups_can_be_left_out(table):
 
 def test_an_empty_table_has_no_quantiles(table):
     assert quantile_table(table("x double", []), ["x"], [0.5]).isEmpty()
+
+
+def test_a_percentage_is_no_probability(spark):
+    with pytest.raises(ValueError, match="from 0 to 1"):
+        quantile_table(spark.range(3), ["id"], [25])
