@@ -14,7 +14,8 @@ from deckwash.plans.passenger_job import INPUT_FORMATS, preprocess_passengers, r
 from deckwash.plans.passengers import PASSENGER_RECIPE
 from deckwash.plans.preparation import prepare
 from deckwash.plans.rules import FittedRules
-from deckwash.session import build_session
+from deckwash.session import build_session, size_shuffles
+from deckwash.sources import folders
 from deckwash.sources.files import write_csv, write_parquet
 from deckwash.sources.model_tables import write_model_table
 from deckwash.workspace import pin
@@ -85,7 +86,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("deckwash").setLevel(logging.INFO)
-    return 0 if args.run(spark or build_session(), args) else 1
+    spark = spark or build_session()
+    size_shuffles(spark, folders.total_bytes(spark, args.input))
+    return 0 if args.run(spark, args) else 1
 
 
 def _read(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -11,7 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from deckwash.functions import sql_text
 from deckwash.functions.missing import all_present
 from deckwash.functions.names import column, columns_named, numbered, quoted
 from deckwash.operators.reshape import select_columns
@@ -22,6 +24,9 @@ HOT_KEY_ROWS = 2_000
 MAX_HOT_KEYS = 10_000
 PROBE_FRACTION = 0.01
 
+MAX_BROADCAST_BYTES = 128 * 1024**2
+BYTES_PER_CELL = 16
+
 
 def group_sizes(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """One row per key, null included, with its number of rows as ``name``."""
@@ -88,11 +93,11 @@ def with_group_size(
 def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the other columns of ``table``, which holds each key at most once, to every row.
 
-    Rows with a null or unknown key get nulls. A table that ``workspace.pin`` measured and found
-    small is broadcast whole. Of any other, only the entries for the hot keys of ``df`` are.
+    Rows with a null or unknown key get nulls. ``table``, which should be stored or pinned, is
+    broadcast if its measured size allows. Otherwise only the entries for hot keys are.
     """
     keys = list(keys)
-    if is_small(table):
+    if is_small(table) or _measure(table) <= MAX_BROADCAST_BYTES:
         joined = df.join(F.broadcast(table), keys, "left")
     else:
         is_hot = find_hot_keys(df, keys)
@@ -101,5 +106,16 @@ def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return select_columns(joined, df.columns + [name for name in table.columns if name not in keys])
 
 
+def _measure(table: DataFrame) -> int:
+    """The table's size in memory. Spark's own estimate goes by compressed files."""
+    lengths = [
+        f"coalesce(octet_length(string({quoted(field.name)})), 0L)"
+        for field in table.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    row_bytes = sql_text.total([f"{BYTES_PER_CELL * len(table.columns)}L", *lengths])
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+
 def _digest(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})"

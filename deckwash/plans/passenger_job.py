@@ -23,8 +23,7 @@ def read_passengers(
     """A typed passenger list. Lines or files that cannot be read go to ``quarantine``."""
     match input_format:
         case "csv":
-            lines = csv_lines.read_lines(spark, path)
-            records = csv_lines.load_lines(lines, PASSENGER_SCHEMA, quarantine)
+            records = csv_lines.load_files(spark, path, PASSENGER_SCHEMA, quarantine)
         case "csv-lines":
             lines = across_cores(spark.read.parquet(path))
             records = csv_lines.load_lines(lines, PASSENGER_SCHEMA, quarantine)

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit this library."""
+"""A Spark session with the settings that suit this library. No result depends on them."""
 
 from __future__ import annotations
 
@@ -6,27 +6,51 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# These take effect only when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Streams remember every message they have seen, which is more than a heap should hold.
+    # One run compiles a few hundred small plans; the default cache holds only a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Streams remember every message they have seen, which is more than a heap should hold.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # One run compiles a few hundred small plans; the default cache holds only a hundred.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression triples the cost of building it.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+INPUT_BYTES_PER_SHUFFLE_PARTITION = 128 * 1024**2
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. No result depends on these settings, so any session will do."""
+    """Start or join a session. A state store that the cluster has chosen is kept."""
     builder = SparkSession.builder.appName("deckwash")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_if_unset(spark, STREAM_SETTINGS)
+    return spark
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose the number of shuffle partitions for an input of that size, unless it has been set.
+
+    Spark merges partitions that turn out small, but cannot add to its default of 200.
+    """
+    wanted = min(input_bytes // INPUT_BYTES_PER_SHUFFLE_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    partitions = max(wanted, spark.sparkContext.defaultParallelism)
+    _set_if_unset(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+
+
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    chosen = spark.conf.getAll
+    for key, value in settings.items():
+        if key not in chosen:
+            spark.conf.set(key, value)

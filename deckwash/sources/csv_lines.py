@@ -1,8 +1,8 @@
 """Strict reading of CSV files that hold one record per line in a declared layout.
 
 Every line is skipped (header or blank), accepted or rejected on its own. A file of any size can
-therefore be split over tasks, and a faulty line never harms its neighbours. The input is a table
-of ``file_name``, ``line_no`` and ``line_text``, which ``read_lines`` makes from files.
+therefore be split over tasks, and a faulty line never harms its neighbours. The lines come from
+text files, or from a table of ``file_name``, ``line_no`` and ``line_text``.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from deckwash.functions import csv_fields
-from deckwash.functions.names import quoted
+from deckwash.functions.names import columns_named
 from deckwash.operators.joins import lookup
-from deckwash.operators.reshape import with_column_once
+from deckwash.operators.reshape import select_columns, with_column_once
 from deckwash.sources.csv_records import with_fields, with_values
 from deckwash.sources.files import write_parquet
 from deckwash.workspace import pin, stage
@@ -25,9 +25,35 @@ FAULT = ("line_text", "reason", "bad_column")
 FAULT_FIELDS = tuple(StructField(name, StringType()) for name in FAULT)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files at ``path``, numbered from 1 within each file."""
-    return number_lines(stage(with_read_order(locate_lines(spark.read.text(path)))))
+def load_files(spark: SparkSession, path: str, schema: StructType, quarantine: str) -> DataFrame:
+    """The accepted records of the files at ``path``. Rejected lines go to ``quarantine``."""
+    parsed = stage(parse_in_read_order(locate_lines(spark.read.text(path)), schema))
+    return _set_rejected_aside(number_lines(parsed), quarantine)
+
+
+def load_lines(lines: DataFrame, schema: StructType, quarantine: str) -> DataFrame:
+    """The accepted records of a table of lines. Rejected lines go to ``quarantine``."""
+    return _set_rejected_aside(stage(parse_lines(lines, schema)), quarantine)
+
+
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """One row per line that is not skipped: its place, its values and its fault, if any.
+
+    Only a rejected line keeps its text and has a ``reason``. That is the first that applies of
+    ``bad_quoting``, ``too_many_fields`` and ``bad_number``, for which ``bad_column`` names the
+    leftmost unreadable column. Fields left off at the end of a line are missing, not a fault.
+    """
+    return _drop_skipped(_parse(lines.select(*PLACE, "line_text"), schema))
+
+
+def accepted_records(parsed: DataFrame) -> DataFrame:
+    """The place and values of each accepted line."""
+    return parsed.where("reason IS NULL").drop(*FAULT)
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The place, text and fault of each rejected line."""
+    return parsed.where("reason IS NOT NULL").select(*PLACE, *FAULT)
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
@@ -39,64 +65,50 @@ def locate_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def with_read_order(located: DataFrame) -> DataFrame:
-    """Count lines off as they are read. A split always yields its lines in the same order."""
-    return located.withColumn("read_order", F.monotonically_increasing_id())
+def parse_in_read_order(located: DataFrame, schema: StructType) -> DataFrame:
+    """Parse lines that have no number yet. Store or cache the result, then ``number_lines``."""
+    return _parse(located.withColumn("read_order", F.monotonically_increasing_id()), schema)
 
 
-def number_lines(ordered: DataFrame) -> DataFrame:
-    """Turn the read order of stored or cached lines into line numbers, without sorting any file.
+def number_lines(in_read_order: DataFrame) -> DataFrame:
+    """Give what ``parse_lines`` would, without sorting any file.
 
     A line's number is its place in its split plus the lines of the file's earlier splits.
     """
     split = ["file_name", "split_start"]
     earlier = "sum(lines) OVER (PARTITION BY file_name ORDER BY split_start) - lines"
     shifts = (
-        ordered.groupBy(*split)
+        in_read_order.groupBy(*split)
         .agg(F.expr("count(1) AS lines"), F.expr("min(read_order) AS first_read"))
-        .selectExpr(*split, f"{earlier} - first_read + 1 AS shift")
+        .selectExpr(*split, f"{earlier} - first_read + 1 AS _shift")
     )
-    return lookup(ordered, pin(shifts), split).selectExpr(
-        "file_name", "read_order + shift AS line_no", "line_text"
+    shifted = lookup(in_read_order, pin(shifts), split)
+    content = in_read_order.drop(*split, "read_order").columns
+    numbered = shifted.withColumn("line_no", F.expr("read_order + _shift"))
+    return _drop_skipped(select_columns(numbered, [*PLACE, *content]))
+
+
+def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
+    line, leftmost = F.col("line_text"), F.col("_leftmost")
+    parsed = with_values(with_fields(lines, line), schema, places=range(len(schema)))
+    reason = (
+        F.when(F.isnull("fields"), "bad_quoting")
+        .when(F.size("fields") > len(schema), "too_many_fields")
+        .when(leftmost.isNotNull(), "bad_number")
     )
-
-
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """One row per line that is not skipped: its place, its values and its fault, if any.
-
-    Only a rejected line keeps its text and has a ``reason``. That is the first that applies of
-    ``bad_quoting``, ``too_many_fields`` and ``bad_number``, for which ``bad_column`` names the
-    leftmost unreadable column. Fields left off at the end of a line are missing, not a fault.
-    """
-    line = F.col("line_text")
-    records = lines.where((F.col("line_no") != 1) & ~csv_fields.is_blank(line))
-    parsed = with_values(with_fields(records, line), schema, places=range(len(schema)))
-    reason = f"""CASE
-        WHEN fields IS NULL THEN 'bad_quoting'
-        WHEN size(fields) > {len(schema)} THEN 'too_many_fields'
-        WHEN _unreadable IS NOT NULL THEN 'bad_number'
-    END"""
-    return with_column_once(parsed, "_unreadable", F.col("first_unreadable")).selectExpr(
-        *PLACE,
-        *map(quoted, schema.names),
-        f"if({reason} IS NULL, NULL, line_text) AS line_text",
-        f"{reason} AS reason",
-        f"if(size(fields) <= {len(schema)}, _unreadable, NULL) AS bad_column",
+    return with_column_once(parsed, "_leftmost", F.col("first_unreadable")).select(
+        *columns_named([*lines.drop("line_text").columns, *schema.names]),
+        F.when(reason.isNotNull(), line).alias("line_text"),
+        reason.alias("reason"),
+        F.when(reason == "bad_number", leftmost).alias("bad_column"),
+        csv_fields.is_blank(line).alias("_blank"),
     )
 
 
-def accepted_records(parsed: DataFrame) -> DataFrame:
-    """The place and values of each accepted line."""
-    return parsed.where("reason IS NULL").drop(*FAULT)
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The place, text and fault of each rejected line."""
-    return parsed.where("reason IS NOT NULL").select(*PLACE, *FAULT)
+def _drop_skipped(parsed: DataFrame) -> DataFrame:
+    return parsed.where("line_no != 1 AND NOT _blank").drop("_blank")
 
 
-def load_lines(lines: DataFrame, schema: StructType, quarantine: str) -> DataFrame:
-    """Parse the lines once, write the rejected ones to ``quarantine`` and return the records."""
-    parsed = stage(parse_lines(lines, schema))
+def _set_rejected_aside(parsed: DataFrame, quarantine: str) -> DataFrame:
     write_parquet(rejected_lines(parsed), quarantine)
     return accepted_records(parsed)

@@ -22,6 +22,13 @@ def matches_anything(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of everything that a path, which may hold wildcards, names."""
+    system, location = _resolve(spark, pattern)
+    matches = system.globStatus(location) or ()
+    return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a plain file lies at ``path``."""
     system, location = _resolve(spark, path)

@@ -35,10 +35,8 @@ class CsvIngest(StreamJob):
         self.quarantine = AppendTable(spark, f"{path}/quarantine", StructType([*place, *fault]))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with (
-            reused(csv_lines.with_read_order(batch)) as ordered,
-            reused(csv_lines.parse_lines(csv_lines.number_lines(ordered), self.schema)) as parsed,
-        ):
+        with reused(csv_lines.parse_in_read_order(batch, self.schema)) as in_read_order:
+            parsed = csv_lines.number_lines(in_read_order)
             together(
                 self.spark,
                 lambda: self.records.append(csv_lines.accepted_records(parsed), batch_id),

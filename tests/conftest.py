@@ -8,7 +8,8 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from deckwash import build_session
+from deckwash import build_session, workspace
+from deckwash.operators import joins
 from deckwash.workspace import local_table
 
 pytest.register_assert_rewrite("tests.helpers")
@@ -52,6 +53,15 @@ def table(spark: SparkSession) -> Callable[..., DataFrame]:
     return build
 
 
+@pytest.fixture(params=["kept in the plan", "stored and broadcast", "too large to broadcast"])
+def any_table_size(request, monkeypatch) -> None:
+    """Runs a test once for each way in which a table of statistics can reach the rows."""
+    if request.param != "kept in the plan":
+        monkeypatch.setattr(workspace, "MAX_PINNED_ROWS", 1)
+    if request.param == "too large to broadcast":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """A path at which nothing lies yet."""

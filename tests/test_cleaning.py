@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from deckwash import workspace
 from deckwash.operators import checks, encoding, impute, outliers, scaling
 from deckwash.operators.impute_studies import fill_backtest
 from deckwash.operators.outlier_studies import trim_until_stable
@@ -12,9 +11,7 @@ from deckwash.sources.model_tables import write_model_table
 from tests.helpers import NAN, assert_same_rows, values
 
 
-@pytest.mark.parametrize("max_pinned_rows", [1, workspace.MAX_PINNED_ROWS])
-def test_the_fallback_is_the_median_after_the_group_fill(table, monkeypatch, max_pinned_rows):
-    monkeypatch.setattr(workspace, "MAX_PINNED_ROWS", max_pinned_rows)
+def test_the_fallback_is_the_median_after_the_group_fill(table, any_table_size):
     rows = [("a", 10.0), ("a", None), ("a", NAN), ("b", 40.0), ("c", None), (None, None)]
     df = table("k string, x double", [*rows, (None, 50.0)])
     filled = impute.fit_median_fill(df, "x", ["k"]).apply(df, "source")

@@ -109,18 +109,18 @@ def test_random_lines_split_as_by_brute_force(table):
             assert [row.reason, row.a, row.b, row.c] == [None, *expected], line
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    lines = ["" if number % 50 == 0 else f"line {number}" for number in range(1, 2_001)]
-    (tmp_path / "big.csv").write_bytes("\r\n".join([*lines, ""]).encode())
-    (tmp_path / "small.csv").write_bytes(f"{BYTE_ORDER_MARK}one\ntwo".encode())
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, out):
+    lines = ["" if number % 3 == 0 else str(number) for number in range(1, 5_001)]
+    (tmp_path / "big.csv").write_bytes("\r\n".join([*lines, "x", ""]).encode())
+    (tmp_path / "small.csv").write_bytes(f"{BYTE_ORDER_MARK}n,s,x\n2".encode())
     spark.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
     try:
-        found = csv_lines.read_lines(spark, str(tmp_path)).collect()
+        found = csv_lines.load_files(spark, f"{tmp_path}/*.csv", SCHEMA, out).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    expected = [("big.csv", number, line) for number, line in enumerate(lines, start=1)]
-    expected += [("small.csv", 1, "one"), ("small.csv", 2, "two")]
-    assert_same_rows([(Path(name).name, *rest) for name, *rest in found], expected)
+    expected = [("big.csv", int(n), int(n)) for n in lines[1:] if n] + [("small.csv", 2, 2)]
+    assert_same_rows([(Path(row.file_name).name, row.line_no, row.n) for row in found], expected)
+    assert values(spark.read.parquet(out), "line_no") == [5_001]
 
 
 def test_loading_sets_rejected_lines_aside(spark, table, out):

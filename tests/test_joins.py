@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deckwash.operators import joins
 from deckwash.operators.joins import find_hot_keys, lookup, with_group_size
-from deckwash.workspace import stage
+from deckwash.workspace import pin, stage
 from tests.helpers import assert_same_rows, values
 
 ROWS = 30_000
@@ -61,9 +61,8 @@ def test_copies_count_once_and_no_task_gets_a_hot_key(spark, skewed, fixed_parti
     assert max(Counter(row.task for row in found).values()) < ROWS / 10
 
 
-def test_a_large_table_is_looked_up_like_a_small_one(skewed, table):
+def test_a_lookup_matches_no_null_or_unknown_key(skewed, table, any_table_size):
     entries = {"hot": 1, "5": 2, "unused": 3}
     small = table("key string, found bigint", [*entries.items(), (None, 4)])
     expected = [(number, key, entries.get(key)) for number, key in skewed.collect()]
-    assert_same_rows(lookup(skewed, small, ["key"]).collect(), expected)
-    assert_same_rows(lookup(skewed, stage(small), ["key"]).collect(), expected)
+    assert_same_rows(lookup(skewed, pin(small), ["key"]).collect(), expected)

@@ -5,15 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from deckwash import (
-    PASSENGER_RECIPE,
-    Duplicates,
-    FittedRules,
-    Recipe,
-    prepare,
-    prepare_each,
-    workspace,
-)
+from deckwash import PASSENGER_RECIPE, Duplicates, FittedRules, Recipe, prepare, prepare_each
 from deckwash.operators.checks import enforce, run_checks
 from deckwash.operators.reshape import stack_labelled
 from deckwash.plans import stages
@@ -110,10 +102,8 @@ def test_test_rows_do_not_reach_the_training_side(raw):
     assert values(other.test, "is_outlier") == [True] * 9
 
 
-@pytest.mark.parametrize("max_pinned_rows", [1, workspace.MAX_PINNED_ROWS])
-def test_no_source_affects_another(table, raw, prepared, monkeypatch, max_pinned_rows):
+def test_no_source_affects_another(table, raw, prepared, any_table_size):
     expected = prepared.cleaned.collect()
-    monkeypatch.setattr(workspace, "MAX_PINNED_ROWS", max_pinned_rows)
     sources = {
         "odd": raw,
         "tidy": table(PASSENGER_SCHEMA, ORDINARY[:10]),

@@ -58,18 +58,13 @@ def test_quantiles_are_interpolated(table):
     assert result.first().quantiles == [1.75, 2.5, 3.25]
 
 
-def test_hard_distributions_settle_within_four_passes(spark, monkeypatch):
+def test_hard_distributions_settle_within_four_passes(spark, monkeypatch, any_table_size):
     one_pass = Mock(wraps=workspace.pin)
     monkeypatch.setattr(quantiles, "pin", one_pass)
     assert_matches_numpy(spark, hard_distributions())
     assert one_pass.call_count == 4
 
 
-def test_groups_too_many_to_broadcast_give_the_same_result(spark, monkeypatch):
-    monkeypatch.setattr(workspace, "MAX_PINNED_ROWS", 1)
-    assert_matches_numpy(spark, hard_distributions())
-
-
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.floats(-1e300, 1e300), min_size=1), min_size=20, max_size=40))
 def test_arbitrary_groups(spark, groups):

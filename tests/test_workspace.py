@@ -6,6 +6,7 @@ import pytest
 
 from deckwash import workspace
 from deckwash.concurrency import for_each, together
+from deckwash.session import size_shuffles
 from tests.helpers import values
 
 
@@ -44,6 +45,14 @@ def test_only_a_small_table_is_pinned_locally_and_none_is_cut(spark, monkeypatch
     assert pinned.count() == 100
 
 
+def test_shuffles_follow_the_input_unless_their_size_was_chosen(spark):
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.unset(setting)
+    size_shuffles(session, 1024**4)
+    size_shuffles(session, 0)
+    assert session.conf.get(setting) == "8192"
+
+
 def test_jobs_return_in_order_and_inherit_the_job_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "nightly")
