@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -66,26 +66,9 @@ def with_group_size(
     With ``distinct_on``, rows that agree in those columns and the key are copies; one is kept and
     counted. Copies meet in the shuffle that counts them, so each row is shuffled only once.
     """
-
-    def distinct(rows: DataFrame, *also: str) -> DataFrame:
-        if distinct_on is None:
-            return rows
-        return rows.dropDuplicates(list(dict.fromkeys([*also, *keys, *distinct_on])))
-
     is_hot = find_hot_keys(df, keys)
-
-    # Sorting by a digest first is much faster than comparing keys with a long common prefix.
-    group = ["_digest", *map(quoted, keys)]
-    gathered = df.where(~is_hot).selectExpr("*", f"{_digest(keys)} AS _digest").repartition(*group)
-    count = f"count(1) OVER (PARTITION BY {', '.join(group)}) AS _size"
-    ordinary = distinct(gathered, "_digest").selectExpr(*map(quoted, df.columns), count)
-
-    hot = distinct(df.where(is_hot))
-    size_keys = numbered("_key", len(keys))
-    sizes = group_sizes(hot, keys, "_size").toDF(*size_keys, "_size")
-    same_key = [F.expr(f"{quoted(a)} <=> {b}") for a, b in zip(keys, size_keys, strict=True)]
-    sized = ordinary.unionByName(hot.join(F.broadcast(sizes), same_key).drop(*size_keys))
-
+    ordinary = _count_small_groups(df.where(~is_hot), keys, distinct_on)
+    sized = ordinary.unionByName(_count_hot_groups(df.where(is_hot), keys, distinct_on))
     size = column("_size") if null_is_group else F.when(all_present(keys), column("_size"))
     return sized.withColumn(name, size).drop("_size")
 
@@ -106,6 +89,33 @@ def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return select_columns(joined, df.columns + [name for name in table.columns if name not in keys])
 
 
+def _count_small_groups(
+    rows: DataFrame, keys: Sequence[str], distinct_on: Sequence[str] | None
+) -> DataFrame:
+    """Both windows share one shuffle and one sort, which a leading digest makes much faster."""
+    same_key = Window.partitionBy("_digest", *columns_named(keys))
+    rows = rows.selectExpr("*", f"{_digest(keys)} AS _digest")
+    if distinct_on:
+        identity = columns_named(distinct_on)
+        record = F.struct(*identity)
+        is_copy = record.eqNullSafe(F.lag(record).over(same_key.orderBy(*identity)))
+        rows = rows.withColumn("_is_copy", is_copy).where("NOT _is_copy")
+    return rows.withColumn("_size", F.count("*").over(same_key)).drop("_digest", "_is_copy")
+
+
+def _count_hot_groups(
+    rows: DataFrame, keys: Sequence[str], distinct_on: Sequence[str] | None
+) -> DataFrame:
+    """A record with very many copies makes its key hot. Here they combine before the shuffle."""
+    if distinct_on:
+        rows = rows.dropDuplicates(list(dict.fromkeys([*distinct_on, *keys])))
+    size_keys = numbered("_key", len(keys))
+    sizes = group_sizes(rows, keys, "_size").toDF(*size_keys, "_size")
+    same_key = [F.expr(f"{quoted(a)} <=> {b}") for a, b in zip(keys, size_keys, strict=True)]
+    # These are the sizes of at most MAX_HOT_KEYS keys.
+    return rows.join(F.broadcast(sizes), same_key).drop(*size_keys)
+
+
 def _measure(table: DataFrame) -> int:
     """The table's size in memory. Spark's own estimate goes by compressed files."""
     lengths = [

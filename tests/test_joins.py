@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deckwash.operators import joins
 from deckwash.operators.joins import find_hot_keys, lookup, with_group_size
 from deckwash.workspace import pin, stage
-from tests.helpers import assert_same_rows, values
+from tests.helpers import assert_same_rows, physical_plan, values
 
 ROWS = 30_000
 
@@ -61,6 +61,12 @@ def test_copies_count_once_and_no_task_gets_a_hot_key(spark, skewed, fixed_parti
     assert max(Counter(row.task for row in found).values()) < ROWS / 10
 
 
+def test_copies_and_sizes_share_one_shuffle_and_one_sort(skewed):
+    rows = skewed.where("key != 'hot'")
+    plan = physical_plan(with_group_size(rows, ["key"], "n", distinct_on=rows.columns))
+    assert (plan.count("Exchange "), plan.count("Sort "), plan.count("FileScan ")) == (1, 1, 1)
+
+
 def test_a_lookup_matches_no_null_or_unknown_key(skewed, table, any_table_size):
     entries = {"hot": 1, "5": 2, "unused": 3}
     small = table("key string, found bigint", [*entries.items(), (None, 4)])
