@@ -42,10 +42,12 @@ class MedianFill:
         """Fill the feature. ``source_column`` records given, group, overall or none per row."""
         df = nan_to_null(df)
         value, median = column(self.feature), F.col("group_median")
-        if is_small(self.medians):
+        if not self.keys:
+            joined = df.withColumn("group_median", F.expr("double(NULL)"))
+        elif is_small(self.medians):
             joined = lookup(df, self.medians, self.keys)
         else:
-            # Too many groups to broadcast: shuffle only the rows that need a median.
+            # The join may need a shuffle, so only the rows that need a median take part.
             gaps = lookup(df.where(value.isNull()), self.medians, self.keys)
             joined = gaps.unionByName(df.where(value.isNotNull()), allowMissingColumns=True)
         changes = {self.feature: F.coalesce(value, median, F.lit(self.fallback))}

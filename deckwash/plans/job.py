@@ -25,7 +25,7 @@ from deckwash.operators.scaling import describe_scalers
 from deckwash.plans.recipe import Recipe
 from deckwash.plans.reports import MISSING_REPORT_COLUMNS, RunReport
 from deckwash.sources import folders
-from deckwash.sources.files import read_csv, read_csv_text, write_csv, write_json
+from deckwash.sources.files import LINE_END, read_csv, read_csv_text, write_csv, write_json
 from deckwash.workspace import local_table, pin
 
 logger = logging.getLogger(__name__)
@@ -113,7 +113,7 @@ class PreprocessingJob:
         """The model table as it reads back from its files, with the indicators in one array."""
         schema = self.report.prepared.wide_model_table.schema
         leading = len(self.report.prepared.model_table.columns) - 1
-        stored = read_csv(self.spark, f"{self.output}/model", schema)
+        stored = read_csv(self.spark, f"{self.output}/model", schema, LINE_END)
         return gather_indicators(stored, leading, len(schema) - leading)
 
     def _raw_reports(self) -> dict[str, Writer]:
@@ -180,7 +180,7 @@ def stored_shapes(spark: SparkSession, output: str) -> DataFrame:
     """Take stock of a finished run: the rows and columns of its tables, reports and summary."""
 
     def shape(name: str) -> DataFrame:
-        stored = read_csv_text(spark, f"{output}/{name}")
+        stored = read_csv_text(spark, f"{output}/{name}", line_end=LINE_END)
         return stored.selectExpr("count(1) AS row_count", f"{len(stored.columns)}L AS column_count")
 
     shapes = dict(zip(CSV_OUTPUTS, for_each(spark, shape, CSV_OUTPUTS), strict=True))

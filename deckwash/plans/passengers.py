@@ -88,7 +88,8 @@ def passenger_features() -> dict[str, Column]:
     }
 
 
-# For any list. Only rows that are equal in every column count as duplicates.
+# The role of each passenger column, and the column order of the resulting tables. This suits any
+# list, as only rows that are equal in every column count as duplicates.
 PASSENGER_RECIPE = Recipe(
     id_column="passenger_id",
     target="survived",

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckwash.concurrency import together
 from deckwash.functions.missing import all_present
 from deckwash.functions.names import column, numbered
 from deckwash.operators import outliers
@@ -101,9 +102,20 @@ def prepare_each(raw: DataFrame, recipe: Recipe, source: str) -> PerSourceRun:
     ``raw`` is read several times, so it should be a stored table.
     """
     raw = select_columns(raw, dict.fromkeys([source, *raw.columns]))
-    featured = _fill(stage(derive_features(raw, recipe, by=[source])), recipe, source)
-    if recipe.screened:
-        featured = lookup(featured, _fit_fences(featured, recipe, source), [source])
+    derived = stage(derive_features(raw, recipe, by=[source]))
+
+    def quartiles(rows: DataFrame, filled: bool) -> list[DataFrame]:
+        names = [name for name in recipe.screened if (name in recipe.filled) == filled]
+        return [quantile_table(rows, names, outliers.QUARTILES, [source])] if names else []
+
+    featured, tables = together(
+        raw.sparkSession,
+        lambda: _fill(derived, recipe, source),
+        lambda: quartiles(derived, filled=False),
+    )
+    if tables := tables + quartiles(featured, filled=True):
+        fences = _fence_table(reduce(DataFrame.union, tables), recipe, source)
+        featured = lookup(featured, fences, [source])
     return PerSourceRun(raw, stage(featured), recipe, source)
 
 
@@ -136,8 +148,8 @@ def _side_by_side(tables: Sequence[DataFrame], source: str) -> DataFrame:
     return reduce(lambda left, right: left.join(right, [source], "full"), tables)
 
 
-def _fit_fences(featured: DataFrame, recipe: Recipe, source: str) -> DataFrame:
-    table = quantile_table(featured, recipe.screened, outliers.QUARTILES, [source])
+def _fence_table(table: DataFrame, recipe: Recipe, source: str) -> DataFrame:
+    """One row of fences per source, from a quantile table of quartiles."""
     quartiles = outliers.Quartiles(F.expr("quantiles[0]"), F.expr("quantiles[1]"))
     fence = quartiles.fence(recipe.outlier_multiplier)
     ends = [

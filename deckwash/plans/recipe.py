@@ -53,6 +53,7 @@ class Recipe:
         group_size: The feature that counts related records.
         derived_order: Where it matters, the order of the added columns in the featured table.
         median_fills: Maps a number to the keys of the groups whose median fills its gaps.
+            Without keys, the overall median does.
         mode_fills: The categories whose gaps take the commonest value.
         tally_fills: Whether to fit the fills from a count of value combinations. That saves
             several passes when the combinations are few, as for ages, and changes no result.

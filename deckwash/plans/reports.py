@@ -32,7 +32,8 @@ def imputation_details(
     """One row on what cleaning does to the distinct, unfilled records, and by which rules."""
     rules: dict[str, str | None] = {}
     for name, keys in recipe.median_fills.items():
-        rules[name] = MEDIAN_RULE.format(groups=" x ".join(key.capitalize() for key in keys))
+        groups = " x ".join(key.capitalize() for key in keys)
+        rules[name] = MEDIAN_RULE.format(groups=groups) if keys else "Overall median"
     for name, mode in modes.items():
         rules[name] = None if mode is None else MODE_RULE.format(mode=mode)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
+# The passenger tables' columns at each stage, in order.
 COLUMN_TYPES = {
     "passenger_id": "bigint", "survived": "bigint", "pclass": "bigint", "name": "string",
     "sex": "string", "age": "double", "sibsp": "bigint", "parch": "bigint", "ticket": "string",

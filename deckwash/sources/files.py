@@ -27,6 +27,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+LINE_END = "\n"
 
 # A file whose fields may span lines is read by a single task, so no file may grow large.
 MAX_RECORDS_PER_CSV_FILE = 2_000_000
@@ -68,7 +69,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV files with a header. Missing values become empty fields; text is never trimmed."""
     cells = _few_files(df).toDF(*numbered("cell", len(df.columns)))
     _writer(nan_to_null(cells).toDF(*df.columns), path).options(
-        **DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=MAX_RECORDS_PER_CSV_FILE
+        **DIALECT, emptyValue="", lineSep=LINE_END, maxRecordsPerFile=MAX_RECORDS_PER_CSV_FILE
     ).csv(path)
 
 
@@ -76,14 +77,14 @@ def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
-    line_end: str | None = "\n",
+    line_end: str | None = None,
 ) -> DataFrame:
     """Read well-formed CSV files of one layout, such as those of ``write_csv``.
 
     Fields go to the columns of ``schema`` by position. Without one, the header gives the names and
-    a pass over all values the types. A missing or unreadable field is null. ``line_end=None``
-    detects LF or CRLF, at the price of turning line breaks inside fields into LF. To learn which
-    records of an outside file are faulty, use ``csv_lines`` or ``csv_documents`` instead.
+    a pass over all values the types. A missing or unreadable field is null. Unless ``line_end`` is
+    given, each file's first line break is taken for it. To learn which records of an outside file
+    are faulty, use ``csv_lines`` or ``csv_documents`` instead.
     """
     text = read_csv_text(spark, path, () if schema is None else schema.names, line_end)
     schema = infer_schema(text) if schema is None else schema
@@ -95,7 +96,7 @@ def read_csv(
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, names: Sequence[str] = (), line_end: str | None = "\n"
+    spark: SparkSession, path: str, names: Sequence[str] = (), line_end: str | None = None
 ) -> DataFrame:
     """The unparsed fields of CSV files, under the given names, or those of the header."""
     reader = spark.read.options(**DIALECT, multiLine=True)

@@ -216,7 +216,7 @@ def test_missing_values_are_written_as_empty_fields(spark, table, out):
 
 def test_a_schema_is_inferred_on_request(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes(b"id,a.b,code\r\n1,NA,7\r\n2,3,7b\r\n")
-    inferred = files.read_csv(spark, str(tmp_path), line_end=None)
+    inferred = files.read_csv(spark, str(tmp_path))
     assert inferred.dtypes == [("id", "bigint"), ("a.b", "double"), ("code", "string")]
     assert inferred.collect() == [(1, None, "7"), (2, 3.0, "7b")]
 

@@ -93,6 +93,25 @@ def test_statistics_without_values_are_not_saved_and_give_null(spark, table, raw
     assert set(values(applied, "age")) == {None}
 
 
+def test_a_recipe_for_another_schema_with_awkward_names_and_types(spark, table, out):
+    rows = [("a", 1, True), ("b", 2, True), ("c", None, None), ("d", 4, False), ("e", 3, True)]
+    raw = table("id string, n int, flag boolean", rows).toDF("the id", "a.count", "is `set`")
+    recipe = Recipe(
+        id_column="the id",
+        median_fills={"a.count": ()},
+        mode_fills=("is `set`",),
+        screened=("a.count",),
+        features=("a.count", "is `set`"),
+        categories=("is `set`",),
+        scaled=("a.count",),
+    )
+    prepare(raw, recipe).rules.save(spark, out)
+    applied = FittedRules.load(spark, out, recipe).apply(raw).drop("is_outlier")
+    z_scores = {"a": -1.5, "b": -0.5, "c": 0.0, "d": 1.5, "e": 0.5}
+    expected = [(name, z, [1, 0] if name == "d" else [0, 1]) for name, z in z_scores.items()]
+    assert_same_rows(applied.collect(), expected)
+
+
 def test_test_rows_do_not_reach_the_training_side(raw):
     in_test = F.col("passenger_id") % 5 == 0
     changes = {"fare": 400.0, "age": 2.0, "ticket": "T1", "embarked": "Z"}
