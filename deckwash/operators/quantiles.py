@@ -1,10 +1,10 @@
 """Exact quantiles of columns and groups of any size.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task. Here the values never
-move. A pass counts them into ordered buckets, which combine on the map side, and running totals
-over the buckets show which ones hold the wanted ranks. A rank is settled once it is the first or
-last of its bucket, or the bucket holds a single value. Otherwise the next pass splits only those
-buckets.
+Spark's ``percentile`` gathers all distinct values of a group in one task, so it serves only tables
+that are known to be small. For all others the values never move. A pass counts them into ordered
+buckets, which combine on the map side, and running totals over the buckets show which ones hold
+the wanted ranks. A rank is settled once it is the first or last of its bucket, or the bucket holds
+a single value. Otherwise the next pass splits only those buckets.
 
 The first buckets are logarithmic, so they need no knowledge of the range, and each spans under
 2**44 doubles. Every later pass divides that by 2**16. Columns such as ages settle in one pass,

@@ -115,7 +115,7 @@ def new_list_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_list_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The later list's other rows, with the reason."""
+    """The later list's rows with an age or fare that is extreme for that list, with the reason."""
     return stages.screen_outliers(nan_to_null(new_passengers(spark, data_dir)), RECIPE).removed
 
 

@@ -15,6 +15,21 @@ from deckwash.queries import common_sql, encoding_sql, survival
 from deckwash.sources.files import read_table
 from tests.helpers import duckdb_over, passenger
 
+LABELLED = "survived IN (0, 1)"
+
+
+@pytest.fixture(scope="module")
+def data_dir(small_data, tmp_path_factory):
+    """The small lists, with missing and stray labels and more gaps put in on purpose."""
+    folder, database = tmp_path_factory.mktemp("untidy"), duckdb_over(small_data)
+    untidy = """SELECT * REPLACE (
+        CASE passenger_id % 53 WHEN 0 THEN NULL WHEN 1 THEN 9 ELSE survived END AS survived,
+        CASE WHEN passenger_id % 59 > 0 THEN fare END AS fare,
+        CASE WHEN passenger_id % 61 > 0 THEN sex END AS sex) FROM passengers"""
+    database.sql(untidy).write_parquet(f"{folder}/passengers.parquet")
+    database.table("new_passengers").write_parquet(f"{folder}/new_passengers.parquet")
+    return str(folder)
+
 
 def design(rows):
     numbers = rows[common_sql.NUMERIC[2:]].astype(float).fillna(0)
@@ -54,59 +69,62 @@ def exact_trial(data_dir, fold=0, multiplier=3.0):
     training = common_sql.recipe(f"{side} <> {fold}", multiplier=multiplier)
     tables = f"WITH {training}, {common_sql.derive(f'{side} = {fold}', 'test_')}"
     database = duckdb_over(data_dir)
-    train = database.sql(f"{tables} FROM model").df()
-    test = database.sql(f"{tables} {common_sql.transform('test_derived')}").df()
+    train = database.sql(f"{tables} FROM model").filter(LABELLED).df()
+    test = database.sql(f"{tables} {common_sql.transform('test_derived')}").filter(LABELLED).df()
     scores = brier_and_auc(probabilities(test, optimum(train)), test.survived)
     return len(train), len(test), *scores
 
 
-def test_weights_minimize_the_objective(spark, small_data):
-    rows = duckdb_over(small_data).sql(encoding_sql.MODEL_TABLE_SQL).df()
-    found = survival.survival_logistic_weights(spark, small_data).toPandas()
+def test_weights_minimize_the_objective(spark, data_dir):
+    rows = duckdb_over(data_dir).sql(encoding_sql.MODEL_TABLE_SQL).filter(LABELLED).df()
+    found = survival.survival_logistic_weights(spark, data_dir).toPandas()
     assert [*found.term[:2], found.term[10]] == ["intercept", "age", "pclass_1"]
     assert objective(rows, found.weight.to_numpy()) - objective(rows, optimum(rows)) < 1e-5
 
 
-def test_the_saved_model_scores_every_new_passenger(spark, small_data):
-    database = duckdb_over(small_data)
-    weights = optimum(database.sql(encoding_sql.MODEL_TABLE_SQL).df())
+def test_the_saved_model_scores_every_new_passenger(spark, data_dir):
+    database = duckdb_over(data_dir)
+    weights = optimum(database.sql(encoding_sql.MODEL_TABLE_SQL).filter(LABELLED).df())
     new = database.sql(encoding_sql.TRANSFORMED_NEW_LIST_SQL).order("passenger_id").df()
-    found = survival.score_new_passengers(spark, small_data).orderBy("passenger_id").toPandas()
+    found = survival.score_new_passengers(spark, data_dir).orderBy("passenger_id").toPandas()
     assert found[["passenger_id", "is_outlier"]].equals(new[["passenger_id", "is_outlier"]])
     assert np.abs(found.probability.to_numpy() - probabilities(new, weights)).mean() < 0.001
     assert (found.predicted == (found.probability >= 0.5)).all()
 
 
-def test_held_out_predictions_are_as_good_as_the_optimum(spark, small_data):
-    _, test_rows, *expected = exact_trial(small_data)
-    found = survival.survival_holdout_predictions(spark, small_data).toPandas()
+def test_held_out_predictions_are_as_good_as_the_optimum(spark, data_dir):
+    _, test_rows, *expected = exact_trial(data_dir)
+    found = survival.survival_holdout_predictions(spark, data_dir).toPandas()
+    held_out = "SELECT count(DISTINCT passenger_id) FROM passengers WHERE passenger_id % 5 = 0"
+    assert [(found.probability.count(),)] == duckdb_over(data_dir).sql(held_out).fetchall()
+    found = found[found.survived.isin([0, 1])]
     assert len(found) == test_rows
     scores = brier_and_auc(found.probability.to_numpy(), found.survived)
     assert scores == pytest.approx(expected, abs=0.001)
 
 
-def test_cross_validation_refits_in_every_fold(spark, small_data):
-    found = survival.survival_cross_validation(spark, small_data).collect()
+def test_cross_validation_refits_in_every_fold(spark, data_dir):
+    found = survival.survival_cross_validation(spark, data_dir).collect()
     assert [row.fold for row in found] == list(range(5))
     for fold, *trial in found:
-        assert trial == pytest.approx(exact_trial(small_data, fold), abs=0.001)
+        assert trial == pytest.approx(exact_trial(data_dir, fold), abs=0.001)
 
 
-def test_outlier_policies_share_one_test_side(spark, small_data):
+def test_outlier_policies_share_one_test_side(spark, data_dir):
     multipliers = {"none": None, "standard": 1.5, "extreme": 3.0}
-    found = survival.outlier_policy_model_comparison(spark, small_data).collect()
+    found = survival.outlier_policy_model_comparison(spark, data_dir).collect()
     assert [row.outlier_policy for row in found] == list(multipliers)
     for policy, *trial in found:
-        assert trial == pytest.approx(exact_trial(small_data, 0, multipliers[policy]), abs=0.001)
+        assert trial == pytest.approx(exact_trial(data_dir, 0, multipliers[policy]), abs=0.001)
 
 
-def test_the_search_keeps_a_good_model_and_ranks_every_feature(spark, small_data, out):
-    report = survival.survival_model_search(spark, small_data, out).collect()
+def test_the_search_keeps_a_good_model_and_ranks_every_feature(spark, data_dir, out):
+    report = survival.survival_model_search(spark, data_dir, out).collect()
     candidates = [row for row in report if row.kind == "candidate"]
     features = [row.name for row in report if row.kind == "feature"]
     assert {row.name for row in candidates} == set(default_candidates())
     assert candidates[0].validation_brier == min(row.validation_brier for row in candidates)
-    assert candidates[0].test_brier < exact_trial(small_data)[2] + 0.01
+    assert candidates[0].test_brier < exact_trial(data_dir)[2] + 0.01
     assert sorted(features) == sorted(PASSENGER_RECIPE.features)
     assert len(PipelineModel.load(f"{out}/best_model").stages) == 1
 

@@ -1,5 +1,6 @@
 """Each streaming job, fed out of order and stopped at the worst moment, against plain SQL."""
 
+import time
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from deckwash.queries import streams, streams_sql
 from deckwash.streaming.ingest import CsvIngest, DistinctRecords, RegisterUpdates
+from deckwash.streaming.job import arriving_files
 from deckwash.streaming.routing import CleanAndRoute
 from deckwash.streaming.statistics import DailyMissing, RunningGroupSizes, RunningScalers
 from tests.helpers import assert_same_rows, assert_same_table, duckdb_over
@@ -58,6 +60,33 @@ def test_order_batching_and_restarts_change_nothing(
     assert_same_table(run().toArrow(), duckdb_over(small_data).sql(sql).to_arrow_table())
 
 
+def test_a_running_stream_moves_members_between_groups(spark, tmp_path, out):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    schema = "member bigint, team string, version bigint"
+    stream = arriving_files(spark, str(landing), "csv", schema, files_per_batch=1)
+    job = RunningGroupSizes(stream, out, "member", "team", ["version"])
+    job.sizes.snapshot_every = job.members.snapshot_every = 2
+    deliveries = {
+        "1,a,5\n2,a,5\n3,b,5\n,b,5": {"a": 2, "b": 1},
+        "3,a,6\n1,b,4": {"a": 3},
+        "2,,6\n4,b,": {"a": 2, "b": 1},
+        "2,a,5\n4,c,1": {"a": 2, "c": 1},
+    }
+    query = job.start(interval="100 milliseconds")
+    try:
+        for number, (rows, sizes) in enumerate(deliveries.items()):
+            (tmp_path / "incoming").write_text(rows)
+            (tmp_path / "incoming").rename(landing / f"{number}.csv")
+            deadline = time.monotonic() + 120
+            while job.members.next_batch_id() <= number and time.monotonic() < deadline:
+                query.processAllAvailable()
+            query.processAllAvailable()
+            assert dict(job.sizes.read().collect()) == sizes
+    finally:
+        query.stop()
+
+
 def test_each_csv_file_is_loaded_once(spark, tmp_path, out):
     landing = tmp_path / "landing"
     landing.mkdir()
