@@ -73,14 +73,18 @@ def with_group_size(
     return sized.withColumn(name, size).drop("_size")
 
 
-def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup(
+    df: DataFrame, table: DataFrame, keys: Sequence[str], broadcast_bytes: int | None = None
+) -> DataFrame:
     """Add the other columns of ``table``, which holds each key at most once, to every row.
 
     Rows with a null or unknown key get nulls. ``table``, which should be stored or pinned, is
-    broadcast if its measured size allows. Otherwise only the entries for hot keys are.
+    broadcast if its measured size is within ``broadcast_bytes`` (MAX_BROADCAST_BYTES by default).
+    Otherwise only the entries for hot keys are.
     """
     keys = list(keys)
-    if is_small(table) or _measure(table) <= MAX_BROADCAST_BYTES:
+    limit = MAX_BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
+    if is_small(table) or _measure(table) <= limit:
         joined = df.join(F.broadcast(table), keys, "left")
     else:
         is_hot = find_hot_keys(df, keys)

@@ -78,6 +78,19 @@ def remove_at_exit(spark: SparkSession, scratch_path: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove_scratch(spark: SparkSession, scratch_path: str) -> None:
+    """Remove a scratch folder that this application wrote."""
+    system, location = _resolve(spark, scratch_path)
+    system.cancelDeleteOnExit(location)
+    system.delete(location, True)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that every machine reads it alike."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

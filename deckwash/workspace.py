@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_PINNED_ROWS = 50_000
 MAX_PINNED_BYTES = 16 * 1024 * 1024
 
+# The folder behind each table that `stage` returned. Nothing else is ever removed.
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -48,12 +52,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a scratch table, which is removed when the application exits."""
+    """Compute ``df`` once into a scratch table, which lasts until it is released or Spark exits."""
     spark = df.sparkSession
     path = new_folder(spark, "scratch")
-    df.write.parquet(path)
+    try:
+        df.write.parquet(path)
+    except Exception:
+        folders.remove_scratch(spark, path)
+        raise
     folders.remove_at_exit(spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _scratch_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if path := _scratch_folders.pop(table, None):
+            folders.remove_scratch(table.sparkSession, path)
 
 
 def pin(df: DataFrame, *, may_be_large: bool = False) -> DataFrame:
