@@ -1,6 +1,6 @@
-"""Tokenizing each distinct chunk of text once per task.
+"""Tokenizing a chunk of text once, however often a task meets it.
 
-Where a tokenizer never joins characters across some boundary, such as the start of a word, the
+Where a tokenizer never joins characters across some boundary, such as the end of a word, the
 chunks between those boundaries can be encoded on their own. Most chunks of a corpus are repeats.
 """
 
@@ -10,20 +10,22 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from deckwash.llm.arrays import list_array
-from deckwash.llm.words import binary_array, slices, text_bytes
+from deckwash.llm.arrays import list_array, list_values
+from deckwash.llm.words import binary_array, hash_spans, slices, text_bytes
 
-BATCH_BYTES = 8 * 1024**2
+SLOT_BITS = 22
 
-# A memo that outgrows this forgets its later half; frequent chunks are met early.
-MEMO_BYTES = 40 * 1024**2
+# A memo that outgrows this starts afresh.
+MEMO_BYTES = 64 * 1024**2
 
 
 class ChunkMemo:
     """Encodes texts with ``encode``, which maps a binary column of chunks to lists of ids.
 
-    ``find_cuts`` marks the bytes before which a text may be cut.
+    ``find_cuts`` marks the bytes before which a text may be cut. A chunk's hash leads to two
+    entries, whose bytes are compared with it, so a collision costs only time.
     """
 
     def __init__(
@@ -33,25 +35,77 @@ class ChunkMemo:
     ) -> None:
         self._find_cuts = find_cuts
         self._encode = encode
-        self._chunks = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null text."""
-        return pa.concat_arrays([self._encode_slice(part) for part in slices(texts, BATCH_BYTES)])
+        return pa.concat_arrays([self._encode_slice(part) for part in slices(texts)])
+
+    def _forget(self) -> None:
+        self._slots = np.zeros(1 << SLOT_BITS, np.int32)
+        self._chunks, self._ids = _Sequences(np.uint8), _Sequences(np.int32)
 
     def _encode_slice(self, texts: pa.Array) -> pa.ListArray:
+        if self._chunks.nbytes + self._ids.nbytes > MEMO_BYTES:
+            self._forget()
         data, text_offsets = text_bytes(texts)
         is_cut = np.append(self._find_cuts(data), True)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, binary_array(data, cuts)]).dictionary_encode()
-        self._chunks = coded.dictionary
-        new_ids = [self._encode(part) for part in slices(self._chunks[known:], 128 * 1024)]
-        self._ids = pa.concat_arrays([self._ids, *new_ids])
-        ids = self._ids.take(coded.indices[known:])
-        while len(self._chunks) > 1 and self._chunks.nbytes + self._ids.nbytes > MEMO_BYTES:
-            half = len(self._chunks) // 2
-            self._chunks, self._ids = self._chunks[:half], self._ids[:half]
+        coded = binary_array(data, cuts).dictionary_encode()
+        entries = self._entries_of(coded.dictionary)
+        stored = pa.LargeListArray.from_arrays(self._ids.offsets, self._ids.values)
+        ids = stored.take(entries).take(coded.indices)
         return list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])
+
+    def _entries_of(self, chunks: pa.Array) -> np.ndarray:
+        """Where each of these distinct chunks is stored, after encoding those that were not."""
+        data, offsets = text_bytes(chunks)
+        slots = (hash_spans(data, offsets[:-1], offsets[1:]) >> 64 - SLOT_BITS).view(np.int64)
+        stored = binary_array(self._chunks.values, self._chunks.offsets)
+        entries = self._slots[slots]
+        missed = np.flatnonzero(pc.not_equal(stored.take(entries), chunks))
+        slots[missed] ^= entries[missed] > 0
+        entries[missed] = self._slots[slots[missed]]
+        missed = missed[pc.not_equal(stored.take(entries[missed]), chunks.take(missed))]
+        new = chunks.take(missed)
+        self._slots[slots[missed]] = entries[missed] = self._chunks.extend(*text_bytes(new))
+        self._ids.extend(*list_values(self._encode(new)))
+        return entries
+
+
+class _Sequences:
+    """A growing list of sequences, of which the first is empty."""
+
+    def __init__(self, dtype: type) -> None:
+        self._values, self._offsets, self._count = np.zeros(0, dtype), np.zeros(2, np.int64), 1
+
+    @property
+    def offsets(self) -> np.ndarray:
+        return self._offsets[: self._count + 1]
+
+    @property
+    def values(self) -> np.ndarray:
+        return self._values[: self.offsets[-1]]
+
+    @property
+    def nbytes(self) -> int:
+        return self.values.nbytes + self.offsets.nbytes
+
+    def extend(self, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Append sequences and return their numbers."""
+        first, used = self._count, self.offsets[-1]
+        self._values = _written(self._values, used, values)
+        self._offsets = _written(self._offsets, first, used + offsets)
+        self._count += len(offsets) - 1
+        return np.arange(first, self._count)
+
+
+def _written(buffer: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    """The buffer with ``values`` put at ``at``, doubled in size if they would not fit."""
+    end = at + len(values)
+    if end > len(buffer):
+        buffer, old = np.empty(2 * end, buffer.dtype), buffer
+        buffer[:at] = old[:at]
+    buffer[at:end] = values
+    return buffer

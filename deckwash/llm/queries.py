@@ -3,14 +3,10 @@
 from __future__ import annotations
 
 import os
-import zlib
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckwash.llm.arrays import list_values
 from deckwash.llm.mixing import mix_sources, repetition_rates
 from deckwash.llm.quality_classifier import classify_quality
 from deckwash.llm.quality_rules import judge_quality
@@ -76,22 +72,15 @@ def token_file_digests(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the corpus as token files, read them back, and give each document's place and CRC."""
-
-    @F.arrow_udf("long")
-    def crc32_of_ids(lists: pa.Array) -> pa.Array:
-        ids, offsets = list_values(lists)
-        checksums = [zlib.crc32(ids[start:end].astype("<u4")) for start, end in pairwise(offsets)]
-        return pa.array(checksums, pa.int64())
-
     folder = output or new_folder(spark, "tokens")
     tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
     docs = corpus_table(spark, data_dir, "documents")
     write_token_files(docs, folder, tokenizer, end_id=END_OF_DOCUMENT_ID)
-    return read_token_files(spark, folder).select(
+    return read_token_files(spark, folder, packed=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        crc32_of_ids("ids").alias("ids_crc32"),
+        F.expr("octet_length(ids) DIV 4 AS n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +29,9 @@ WORD_SPLITTERS = (
 )
 BYTE_MAPPER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
 
+# The first code point after the Latin blocks, whose letters never combine with one another.
+LATIN_END = 0x250
+
 
 @dataclass(frozen=True)
 class TextEncoder:
@@ -49,16 +54,47 @@ class TextEncoder:
     def start(self) -> Callable[[pa.Array], pa.ListArray]:
         """A function from texts to their ids without special tokens; a null text has none."""
         tokenizer = Tokenizer.from_str(self.definition)
+        if not self.works_by_word:
+            return partial(_encode_each, partial(_text_ids, tokenizer))
+        return ChunkMemo(_word_ends, partial(_encode_each, _chunk_encoder(tokenizer)))
+
+
+def _encode_each(encode: Callable[[str], list[int]], texts: pa.Array) -> pa.ListArray:
+    def encode_slice(part: pa.Array) -> pa.ListArray:
+        raw = part.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        ids = [encode(text.decode(errors="replace")) for text in raw]
+        return pa.array(ids, pa.list_(pa.int32()))
+
+    return pa.concat_arrays([encode_slice(part) for part in slices(texts)])
+
+
+def _text_ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _chunk_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """Like `_text_ids`, but several times faster for one word of Latin letters.
+
+    Most of the library's time goes into the steps before its model. They spell such a word letter
+    by letter, so they are asked once about each letter and the word goes straight to the model.
+    """
+
+    def spelled(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    latin = filter(str.isalpha, map(chr, range(LATIN_END)))
+    letters = "".join(letter for letter in latin if len(spelled(letter)) == 1)
+    spelling = {ord(letter): spelled(letter)[0] for letter in letters}
+    spelling[SPACE] = spelled(" a")[0].removesuffix("a")
+    is_word, tokenize = re.compile(f" ?[{letters}]+").fullmatch, tokenizer.model.tokenize
 
-        def encode(texts: pa.Array) -> pa.ListArray:
-            raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-            strings = [text.decode(errors="replace") for text in raw]
-            encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+    def encode(chunk: str) -> list[int]:
+        if is_word(chunk):
+            return [token.id for token in tokenize(chunk.translate(spelling))]
+        return _text_ids(tokenizer, chunk)
 
-        if self.works_by_word:
-            return ChunkMemo(_word_ends, encode)
-        return lambda texts: pa.concat_arrays([encode(part) for part in slices(texts)])
+    return encode
 
 
 def _works_by_word(definition: dict) -> bool:

@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 
 from deckwash.functions.names import column
 from deckwash.llm.arrays import list_array, list_values, offsets_of, run_offsets
-from deckwash.llm.chunk_memo import BATCH_BYTES
 from deckwash.llm.seekable_frames import FrameReader, FrameWriter
 from deckwash.llm.tables import id_and_text, store
 from deckwash.llm.text_encoder import TextEncoder
-from deckwash.llm.words import slices
+from deckwash.llm.words import binary_array, slices
 from deckwash.sources import folders
 from deckwash.workspace import release
 
@@ -39,7 +38,6 @@ TOKENS_PER_BATCH = 1_000_000
 FILES_SCHEMA = (
     "file string, sequence long, first_id long, last_id long, documents long, tokens long"
 )
-DOCUMENTS_SCHEMA = "doc_id long, start long, ids array<int>"
 
 
 def write_token_files(
@@ -85,11 +83,14 @@ def write_token_files(
     return spark.read.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document: ``doc_id``, ``start`` (the number of ids before it) and ``ids``."""
+def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False) -> DataFrame:
+    """Every document: ``doc_id``, ``start`` (the number of ids before it) and ``ids``.
+
+    ``ids`` is a list or, if ``packed``, a binary of little-endian unsigned 32-bit integers.
+    """
     manifest = spark.read.parquet(f"{folder}/manifest")
     everything = manifest.select("file", "start", F.lit(None).cast("array<long>").alias("wanted"))
-    return _read(everything.repartition(max(manifest.count(), 1)), folder)
+    return _read(everything.repartition(max(manifest.count(), 1)), folder, packed)
 
 
 def read_documents(wanted: DataFrame, folder: str, id_column: str = "doc_id") -> DataFrame:
@@ -116,7 +117,7 @@ def read_documents(wanted: DataFrame, folder: str, id_column: str = "doc_id") ->
         .groupBy("file", "start")
         .agg(F.collect_list("doc_id").alias("wanted"))
     )
-    return _read(requests, folder)
+    return _read(requests, folder, packed=False)
 
 
 def _encode(
@@ -126,7 +127,7 @@ def _encode(
     for batch in batches:
         encode = encode or encoder.start()
         doc_ids = iter(batch["doc_id"].to_pylist())
-        for texts in slices(batch["text"], BATCH_BYTES):
+        for texts in slices(batch["text"]):
             ids, offsets = list_values(encode(texts))
             for first, end in pairwise(offsets.tolist()):
                 yield next(doc_ids), np.append(ids[first:end], np.int32(end_id))
@@ -180,20 +181,22 @@ def _with_starts(files: DataFrame) -> DataFrame:
     return files.join(task_starts, "task").withColumn("start", F.col("start") + own)
 
 
-def _read(requests: DataFrame, folder: str) -> DataFrame:
+def _read(requests: DataFrame, folder: str, packed: bool) -> DataFrame:
     frames = folders.qualified(requests.sparkSession, f"{folder}/frames")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _open_folder(frames)
         for request in (row for batch in batches for row in batch.to_pylist()):
             with system.open_input_file(f"{path}/{request['file']}") as file:
-                yield from _read_file(FrameReader(file), request["start"], request["wanted"])
+                reader = FrameReader(file)
+                yield from _read_file(reader, request["start"], request["wanted"], packed)
 
-    return requests.mapInArrow(read, DOCUMENTS_SCHEMA)
+    ids_type = "binary" if packed else "array<int>"
+    return requests.mapInArrow(read, f"doc_id long, start long, ids {ids_type}")
 
 
 def _read_file(
-    reader: FrameReader, start: int, wanted: list[int] | None
+    reader: FrameReader, start: int, wanted: list[int] | None, packed: bool
 ) -> Iterator[pa.RecordBatch]:
     positions = np.arange(len(reader.doc_ids))
     if wanted is not None:
@@ -201,12 +204,14 @@ def _read_file(
     lengths = np.diff(reader.token_offsets)[positions]
     for first, end in pairwise(run_offsets(offsets_of(lengths)[:-1] // TOKENS_PER_BATCH)):
         chosen = positions[first:end]
-        ids = np.concatenate([reader.document(position) for position in chosen]).astype(np.int32)
+        ids = np.concatenate([reader.document(position) for position in chosen]).astype("<i4")
+        offsets = offsets_of(lengths[first:end])
+        as_bytes = binary_array(ids.view(np.uint8), ids.itemsize * offsets).cast(pa.binary())
         yield pa.record_batch(
             {
                 "doc_id": reader.doc_ids.take(chosen),
                 "start": start + reader.token_offsets[chosen],
-                "ids": list_array(ids, offsets_of(lengths[first:end])),
+                "ids": as_bytes if packed else list_array(ids, offsets),
             }
         )
 
