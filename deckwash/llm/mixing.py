@@ -18,12 +18,9 @@ from pyspark.sql import functions as F
 
 from deckwash.functions.names import column
 from deckwash.llm.arrays import run_offsets
-from deckwash.llm.tables import attach, store, unused_name
+from deckwash.llm.tables import COPIES_PER_RUN, attach, store, unused_name
 from deckwash.workspace import local_table, release
 
-# The copies of one document are made in runs of this length, which different tasks can take.
-COPIES_PER_RUN = 1000
-
 
 def repetition_rates(
     docs: DataFrame,
@@ -73,13 +70,15 @@ def mix_sources(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
+    copy_column: str = "copy",
+    order_column: str = "shuffle_key",
 ) -> DataFrame:
     """Repeat documents at the `repetition_rates` of their sources and shuffle all copies.
 
-    Returns every input column, ``copy`` (from 0) and ``shuffle_key``, ordered by that key; input
-    columns of those two names are replaced. Id and text seed the draw, null or not, so repeated
-    rows get equal counts and equal keys. A source without a rate is left out. Texts pass through
-    unchanged, and an empty table gives an empty result.
+    Two columns are added or replaced: the number of the copy, from 0, and the random key by which
+    the result is ordered. Id and text seed the draw, null or not, so repeated rows get equal counts
+    and equal keys. A source without a rate is left out. Texts pass through unchanged, and an empty
+    table gives an empty result.
     """
     key, rate, count, run = (unused_name(docs, n) for n in ("_key", "_rate", "_count", "_run"))
     keyed_rates = rates.select(_source_key(F.col("source")).alias(key), F.col("rate").alias(rate))
@@ -99,10 +98,10 @@ def mix_sources(
         runs = runs.repartition(docs.sparkSession.sparkContext.defaultParallelism, key, run)
     last = F.least(F.col(run) + COPIES_PER_RUN, F.col(count)) - 1
     return (
-        runs.withColumn("copy", F.explode(F.sequence(F.col(run), last)))
-        .withColumn("shuffle_key", F.xxhash64(key, "copy"))
+        runs.withColumn(copy_column, F.explode(F.sequence(F.col(run), last)))
+        .withColumn(order_column, F.xxhash64(key, column(copy_column)))
         .drop(key, rate, count, run)
-        .orderBy("shuffle_key")
+        .orderBy(column(order_column))
     )
 
 

@@ -7,11 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deckwash.llm.embedding_dedup import embedding_classes
+from deckwash.llm.jaccard_join import JoinSettings, jaccard_classes
+from deckwash.llm.language_model import score_documents
 from deckwash.llm.mixing import mix_sources, repetition_rates
 from deckwash.llm.quality_classifier import classify_quality
 from deckwash.llm.quality_rules import judge_quality
 from deckwash.llm.sentence_pieces import encode_documents
+from deckwash.llm.substring_dedup import remove_repeated_passages
 from deckwash.llm.token_files import read_token_files, write_token_files
+from deckwash.llm.toxicity import classify_toxicity
 from deckwash.workspace import new_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -40,15 +45,26 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
 
 
-def mix_by_temperature(docs: DataFrame) -> DataFrame:
-    """One epoch in which each source's share of the characters follows MIXING_TEMPERATURE."""
-    rates = repetition_rates(docs, temperature=MIXING_TEMPERATURE, size=F.length("text"))
-    return mix_sources(docs, rates)
+def temperature_rates(docs: DataFrame) -> DataFrame:
+    """Rates for one epoch in which the sources' shares of characters follow MIXING_TEMPERATURE."""
+    return repetition_rates(docs, temperature=MIXING_TEMPERATURE, size=F.length("text"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of vectors of one label that are linked by cosines of 0.98 or more."""
+    return embedding_classes(corpus_table(spark, data_dir, "embeddings"), 0.98, within="label")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that are linked by having 85% of their four-word shingles in common."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return jaccard_classes(docs, JoinSettings(width=4, threshold=0.85))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, repeated or left out to meet the sources' target weights, and shuffled."""
-    return mix_by_temperature(corpus_table(spark, data_dir, "documents"))
+    docs = corpus_table(spark, data_dir, "documents")
+    return mix_sources(docs, temperature_rates(docs))
 
 
 def sentence_piece_ids(
@@ -68,6 +84,25 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scores, held_out)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability and perplexity. A seventh of the documents is held out."""
+    return score_documents(corpus_table(spark, data_dir, "documents"), in_fold(2, 7))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the passages of 50 words or more that an earlier document holds too."""
+    cut = remove_repeated_passages(corpus_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "text", "removed_spans", "n_removed_words")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be labelled toxic. A quarter of the labels is held out."""
+    held_out = in_fold(2, 4)
+    labels = corpus_table(spark, data_dir, "labels").where(~held_out)
+    scores = classify_toxicity(corpus_table(spark, data_dir, "documents"), labels)
+    return _predictions(scores, held_out)
+
+
 def token_file_digests(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:

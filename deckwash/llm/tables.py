@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckwash.functions.names import column
@@ -12,6 +12,9 @@ from deckwash.workspace import stage
 # Tables that grow with the corpus are broadcast only below this measured size.
 BROADCAST_BYTES = 8 * 1024**2
 
+# The copies of one row are made in runs of this length.
+COPIES_PER_RUN = 1000
+
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -23,6 +26,18 @@ def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     )
 
 
+def row_bytes() -> Column:
+    """About how much memory a row of `id_and_text` takes in a task."""
+    return F.zeroifnull(F.octet_length("text")).cast("long") + 64
+
+
+def row_digest(id_column: str = "doc_id", text_column: str = "text") -> Column:
+    """Sixteen bytes that tell rows apart by id and text, even where ids are null or repeated."""
+    doc_id, text = column(id_column).cast("long"), column(text_column).cast("string")
+    halves = F.coalesce(doc_id, F.lit(0)), F.xxhash64(text, doc_id.isNull(), text.isNull())
+    return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
+
+
 def binary_labels(labels: DataFrame, id_column: str, label_column: str) -> DataFrame:
     """One row of ``doc_id`` and ``label`` per document whose 0/1 labels agree.
 
@@ -53,6 +68,14 @@ def attach(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     return lookup(rows, table, keys, BROADCAST_BYTES)
 
 
+def expand_copies(df: DataFrame) -> DataFrame:
+    """Repeat each row as often as its column ``copies`` says, without building a huge array."""
+    runs = df.selectExpr("*", f"explode(sequence(1, copies, {COPIES_PER_RUN})) AS run")
+    last = f"least(run + {COPIES_PER_RUN - 1}, copies)"
+    repeated = runs.selectExpr("*", f"explode(sequence(run, {last})) AS copy")
+    return repeated.drop("copies", "run", "copy")
+
+
 def store(df: DataFrame) -> DataFrame:
     """Write ``df`` to a scratch table in the shared folder and free the shuffles that made it.
 
