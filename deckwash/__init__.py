@@ -1,5 +1,9 @@
 """Profile, clean and encode raw tables into model-ready ones with Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from deckwash.operators.checks import ValidationError
 from deckwash.plans.job import PreprocessingJob
 from deckwash.plans.passengers import PASSENGER_RECIPE
@@ -9,6 +13,9 @@ from deckwash.plans.recipe import Duplicates, GroupSize, Recipe
 from deckwash.plans.rules import FittedRules
 from deckwash.session import build_session
 
+# Tasks carry the Python code they run, so executors need NumPy and Arrow but not this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "PASSENGER_RECIPE",
     "Duplicates",
