@@ -10,31 +10,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckwash.modeling.logistic import LogisticModel, train_logistic
 from deckwash.operators.quality import quality_report
-from deckwash.plans.passenger_job import INPUT_FORMATS, preprocess_passengers, read_passengers
+from deckwash.plans.passenger_job import (
+    INPUT_FORMATS,
+    Source,
+    preprocess_passengers,
+    read_passengers,
+)
 from deckwash.plans.passengers import PASSENGER_RECIPE
 from deckwash.plans.preparation import prepare
 from deckwash.plans.rules import FittedRules
 from deckwash.session import build_session, size_shuffles
-from deckwash.sources import folders
+from deckwash.sources import csv_documents, csv_lines, folders
+from deckwash.sources.csv_headers import HeaderRule
+from deckwash.sources.csv_profiles import profile_columns
 from deckwash.sources.files import write_csv, write_parquet
 from deckwash.sources.model_tables import write_model_table
-from deckwash.workspace import pin
+from deckwash.workspace import stage, tidy
 
 logger = logging.getLogger(__name__)
 
+PROFILE_FORMATS = ("csv", "csv-multiline", "parquet")
+PRINTED_ROWS = 100
+
 
 def run_prepare(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Clean and encode a list, write every table and report, and validate the result."""
-    _, result = preprocess_passengers(spark, args.input, args.output, args.format, args.run_id)
+    result = preprocess_passengers(spark, [_source(args)], args.output, args.run_id)
+    if not result.summary["input_rows"]:
+        logger.error("No record could be read; see %s/rejected.", args.output)
+        return False
     return result.valid
 
 
 def run_profile(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Write and print the quality report of a list."""
-    report = pin(quality_report(_read(spark, args), PASSENGER_RECIPE.id_column).orderBy("ordinal"))
-    write_csv(report, f"{args.output}/quality")
-    report.show(truncate=40)
-    return True
+    """Write the quality report of any table, or of each of any CSV files, and print its start."""
+    if args.format == "parquet":
+        _show_profile(quality_report(spark.read.parquet(args.input)), ["ordinal"], args.output)
+        return True
+    if args.format == "csv":
+        records = csv_lines.split_files(spark, args.input)
+    else:
+        records = csv_documents.split_documents(csv_documents.read_documents(spark, args.input))
+    _show_profile(profile_columns(records), ["file_name", "ordinal"], args.output)
+    listing = f"{args.output}/unreadable"
+    if count := write_parquet(csv_documents.unreadable_documents(records), listing).count():
+        logger.error("%d files cannot be read as %s; see %s.", count, args.format, listing)
+    return not count
 
 
 def run_apply(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -67,17 +88,21 @@ def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser(prog="deckwash", description="Prepare passenger lists.")
     commands = parser.add_subparsers(required=True)
-    formats = "; ".join(f"{name}: {meaning}" for name, meaning in INPUT_FORMATS.items())
     for run in (run_prepare, run_profile, run_apply, run_train, run_score):
         command = commands.add_parser(run.__name__.removeprefix("run_"), help=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, unlabelled=False)
         command.add_argument("--input", required=True, help="a file, folder or pattern")
-        command.add_argument("--format", choices=INPUT_FORMATS, default="csv", help=formats)
+        formats = PROFILE_FORMATS if run is run_profile else tuple(INPUT_FORMATS)
+        meanings = "; ".join(f"{name}: {INPUT_FORMATS[name]}" for name in formats)
+        command.add_argument("--format", choices=formats, default="csv", help=meanings)
         command.add_argument("--output", required=True, help="the folder for the results")
+        if run is not run_profile:
+            _add_header_options(command)
         if run is run_prepare:
-            command.add_argument("--run-id", help="repeat a stopped run's id to resume it")
+            command.add_argument("--run-id", help="a name under which a stopped run resumes")
         if run in (run_apply, run_score):
             command.add_argument("--fitted", required=True, help="an earlier command's output")
+            command.set_defaults(unlabelled=True)
     return parser
 
 
@@ -88,8 +113,34 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("deckwash").setLevel(logging.INFO)
     spark = spark or build_session()
     size_shuffles(spark, folders.total_bytes(spark, args.input))
-    return 0 if args.run(spark, args) else 1
+    return 0 if tidy(args.run)(spark, args) else 1
+
+
+def _add_header_options(command: argparse.ArgumentParser) -> None:
+    options = command.add_mutually_exclusive_group()
+    options.add_argument(
+        "--column",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("HEADER", "COLUMN"),
+        help="read the field with this header as that passenger column; may be repeated",
+    )
+    options.add_argument(
+        "--by-position", action="store_true", help="take a line's fields in the usual order"
+    )
+
+
+def _source(args: argparse.Namespace) -> Source:
+    rule = HeaderRule(dict(args.column), [PASSENGER_RECIPE.target] if args.unlabelled else [])
+    return Source(args.input, args.format, None if args.by_position else rule)
 
 
 def _read(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_passengers(spark, args.input, args.format, quarantine=f"{args.output}/rejected")
+    return read_passengers(spark, [_source(args)], quarantine=f"{args.output}/rejected")
+
+
+def _show_profile(report: DataFrame, order: list[str], output: str) -> None:
+    ordered = stage(report).orderBy(*order)
+    write_csv(ordered, f"{output}/quality")
+    ordered.show(PRINTED_ROWS, truncate=40)

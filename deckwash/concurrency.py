@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
-from functools import partial
+from contextvars import copy_context
+from functools import cached_property, partial
+from threading import RLock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +18,16 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 8
 
 
+class computed_once(cached_property):
+    """A cached property that jobs running side by side wait for, instead of each computing it."""
+
+    def __get__(self, instance: Any, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", RLock()):
+            return super().__get__(instance, owner)
+
+
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run the jobs at the same time and return their results in order.
 
@@ -25,7 +37,8 @@ def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """
     pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = [inheritable_thread_target(spark)(job) for job in jobs]
+        futures = [pool.submit(copy_context().run, job) for job in inheriting]
         wait(futures, return_when=FIRST_EXCEPTION)
     finally:
         pool.shutdown(cancel_futures=True)

@@ -42,6 +42,11 @@ def split_records(document: Column) -> Column:
     return F.filter(records, lambda record: ~is_blank(record))
 
 
+def without_byte_order_mark(line: Column) -> Column:
+    """A file's first line as its author saw it."""
+    return F.regexp_replace(line, r"\A\uFEFF", "")
+
+
 def is_well_quoted(record: Column) -> Column:
     """True if every field either holds no quote or is wholly quoted."""
     return record.rlike(_WELL_QUOTED)
@@ -79,6 +84,20 @@ def is_unreadable(text: Column, value: Column) -> Column:
     return value.isNull() & null_if_missing(text).isNotNull()
 
 
+def narrowest_type(rows: Column, present: Column, integers: Column, numbers: Column) -> Column:
+    """A column's type, from how many of its fields are not missing, are integers and are numbers.
+
+    It is bigint if every field is one, double if every field is a number or missing, and string
+    otherwise or when there are no rows.
+    """
+    return (
+        F.when(rows == 0, "string")
+        .when(integers == rows, "bigint")
+        .when(numbers == present, "double")
+        .otherwise("string")
+    )
+
+
 @cache
 def _missing_fields() -> tuple[Column, ...]:
     return tuple(F.lit(field) for field in ("", *MISSING_TOKENS))

@@ -8,6 +8,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deckwash.functions.names import column
+
 # Decimal places in reports. Ties round to the even digit.
 PERCENT_PLACES = 2
 STATISTIC_PLACES = 4
@@ -30,6 +32,21 @@ def per_member(total: Column, members: Column) -> Column:
     return F.try_divide(total, members)
 
 
+def count_rows(condition: Column, weight: str | None = None) -> Column:
+    """Aggregate for the rows that meet a condition, each standing for ``weight`` rows if given."""
+    if weight is None:
+        return F.count_if(condition)
+    return F.coalesce(F.sum(F.when(condition, column(weight))), F.lit(0))
+
+
+def mean_of(value: Column, weight: str | None = None) -> Column:
+    """Aggregate for the mean of the known values, weighted as in ``count_rows``."""
+    if weight is None:
+        return F.avg(value)
+    total = F.sum(value.cast("double") * column(weight))
+    return F.try_divide(total, count_rows(value.isNotNull(), weight))
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as a rounded percentage of ``whole``; null if that is 0."""
     return F.bround(F.try_divide(part * 100, whole), PERCENT_PLACES)

@@ -1,8 +1,12 @@
-"""The numbers behind box plots, histograms and class balance charts, for any plotting tool."""
+"""The numbers behind box plots, histograms and class balance charts, for any plotting tool.
+
+Where a function takes a ``weight``, that names a column which says how many rows a row stands for.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -10,16 +14,17 @@ from pyspark.sql import functions as F
 
 from deckwash.functions import sql_text
 from deckwash.functions.names import column, quoted
-from deckwash.functions.numbers import rounded
+from deckwash.functions.numbers import count_rows, mean_of, rounded
 from deckwash.operators.encoding import level_cells
 from deckwash.operators.missing import nan_to_null
 from deckwash.operators.outliers import STANDARD, Quartiles
 from deckwash.operators.quantiles import quantile_table
-from deckwash.operators.reshape import aggregate_rows, stack_labelled
-from deckwash.operators.scaling import Scaler, moments, with_scaler_parameters
+from deckwash.operators.reshape import aggregate_rows
+from deckwash.operators.scaling import Spread, fit_spreads
 from deckwash.workspace import local_table
 
 HISTOGRAM_BINS = 25
+BALANCE_SCHEMA = "label bigint, row_count bigint, target_rate double"
 
 Range = tuple[float, float]
 
@@ -29,13 +34,14 @@ def target_rate(df: DataFrame, target: str) -> DataFrame:
     return nan_to_null(df).agg(rounded(F.avg(column(target))).alias("target_rate"))
 
 
-def class_balance(df: DataFrame, target: str, labels: Sequence[int] = (0, 1)) -> DataFrame:
+def class_balance(
+    df: DataFrame, target: str, labels: Sequence[int] = (0, 1), *, weight: str | None = None
+) -> DataFrame:
     """The rows of each listed class, 0 for an absent one, with the target rate beside them."""
     value = column(target)
-    rate = rounded(F.avg(value))
-    lines = [(label, F.count_if(value == label), rate) for label in labels]
-    schema = "label bigint, row_count bigint, target_rate double"
-    return aggregate_rows(nan_to_null(df), schema, lines)
+    rate = rounded(mean_of(value, weight))
+    lines = [(label, count_rows(value == label, weight), rate) for label in labels]
+    return aggregate_rows(nan_to_null(df), BALANCE_SCHEMA, lines)
 
 
 def target_by_level(df: DataFrame, categories: Sequence[str], target: str) -> DataFrame:
@@ -52,14 +58,16 @@ def target_by_level(df: DataFrame, categories: Sequence[str], target: str) -> Da
     )
 
 
-def boxplot_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def boxplot_stats(df: DataFrame, columns: Sequence[str], *, weight: str | None = None) -> DataFrame:
     """Per column: the box, the whiskers and the number of values beyond them.
 
     A whisker ends at the furthest value within the standard fence, but never inside the box.
     """
     schema = """feature string, whisker_low double, q1 double, median double, q3 double,
         whisker_high double, flier_count bigint"""
-    table = quantile_table(df, columns, [0.25, 0.5, 0.75]).collect()
+    if not columns:
+        return local_table(df.sparkSession, [], schema)
+    table = quantile_table(df, columns, [0.25, 0.5, 0.75], weight=weight).collect()
     boxes = {row.feature: row.quantiles for row in table}
 
     def line(name: str) -> tuple[Any, ...]:
@@ -67,7 +75,7 @@ def boxplot_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         flier = Quartiles(q1, q3).fence(STANDARD).excludes(column(name))
         inside = F.when(~flier, column(name))
         low, high = F.least(F.min(inside), F.lit(q1)), F.greatest(F.max(inside), F.lit(q3))
-        return name, low, q1, median, q3, high, F.count_if(flier)
+        return name, low, q1, median, q3, high, count_rows(flier, weight)
 
     return aggregate_rows(nan_to_null(df), schema, map(line, columns))
 
@@ -78,30 +86,35 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS)
     A bin holds its lower edge, and the last one its upper edge too. A constant column spans half
     a unit to each side, and a column without values has no bins.
     """
-    ranges, _ = _ranges(df, columns)
-    return _with_counts(_bin_table(df, ranges, bins), df, ranges, bins)
+    return scaling_histograms(df, columns, bins).where("stage = 'readable'").drop("stage")
 
 
 def scaling_histograms(
-    df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS
+    df: DataFrame,
+    columns: Sequence[str],
+    bins: int = HISTOGRAM_BINS,
+    *,
+    weight: str | None = None,
+    fitted: Mapping[str, Spread] | None = None,
 ) -> DataFrame:
     """Histograms of the ``readable`` values and of the ``processed`` z-scores.
 
-    Scaling moves the edges and never a row, so the rows are counted only once.
+    Scaling moves the edges and never a row, so the rows are counted only once. ``fitted`` spares
+    the pass that finds the columns' spreads.
     """
-    ranges, z_ranges = _ranges(df, columns)
-    stages = {"readable": _bin_table(df, ranges, bins), "processed": _bin_table(df, z_ranges, bins)}
-    return _with_counts(stack_labelled(stages, "stage"), df, ranges, bins)
-
-
-def _ranges(df: DataFrame, columns: Sequence[str]) -> tuple[dict[str, Range], dict[str, Range]]:
-    """The ends of each column that has values, as they are and as z-scores."""
-    ranges, z_ranges = {}, {}
-    for row in with_scaler_parameters(moments(df, columns)).where("value_count > 0").collect():
-        scaler = Scaler(row.mean_used_by_scaler, row.scale_used_by_scaler)
-        ranges[row.feature] = row.low, row.high
-        z_ranges[row.feature] = scaler.z_score(row.low), scaler.z_score(row.high)
-    return ranges, z_ranges
+    spreads = fit_spreads(df, columns, weight) if fitted is None else fitted
+    ranges = {name: spreads[name].ends for name in columns if spreads[name].ends}
+    z_ranges = {name: (*map(spreads[name].scaler.z_score, ranges[name]),) for name in ranges}
+    counts = _bin_counts(df, ranges, bins, weight) if ranges else {}
+    rows = [
+        (stage, name, number, *edges, counts.get((name, number), 0))
+        for stage, ends in (("readable", ranges), ("processed", z_ranges))
+        for name in ranges
+        for number, edges in enumerate(pairwise(_edges(ends[name], bins)), start=1)
+    ]
+    schema = """stage string, feature string, bin bigint, bin_low double, bin_high double,
+        row_count bigint"""
+    return local_table(df.sparkSession, rows, schema)
 
 
 def _edges(ends: Range, bins: int) -> list[float]:
@@ -110,13 +123,6 @@ def _edges(ends: Range, bins: int) -> list[float]:
     return [low + step * width for step in range(bins + 1)]
 
 
-def _bin_table(df: DataFrame, ranges: Mapping[str, Range], bins: int) -> DataFrame:
-    edges = {name: _edges(ends, bins) for name, ends in ranges.items()}
-    rows = [(name, i + 1, *edges[name][i : i + 2]) for name in edges for i in range(bins)]
-    schema = "feature string, bin bigint, bin_low double, bin_high double"
-    return local_table(df.sparkSession, rows, schema)
-
-
 def _bin_number(name: str, ends: Range, bins: int) -> Column:
     """Bisects the reported edges, as dividing by the width can misplace a value that is on one."""
     edges = _edges(ends, bins)
@@ -131,18 +137,11 @@ def _bin_number(name: str, ends: Range, bins: int) -> Column:
     return F.expr(f"if({quoted(name)} IS NULL, NULL, {among(1, bins)})")
 
 
-def _with_counts(
-    bin_table: DataFrame, df: DataFrame, ranges: Mapping[str, Range], bins: int
-) -> DataFrame:
-    if not ranges:
-        return bin_table.selectExpr("*", "0L AS row_count")
+def _bin_counts(
+    df: DataFrame, ranges: Mapping[str, Range], bins: int, weight: str | None
+) -> dict[tuple[str, int], int]:
     cells = [c for name in ranges for c in (F.lit(name), _bin_number(name, ranges[name], bins))]
-    counts = (
-        nan_to_null(df)
-        .select(F.stack(F.lit(len(ranges)), *cells).alias("feature", "bin"))
-        .groupBy("feature", "bin")
-        .count()
-    )
-    return bin_table.join(counts, ["feature", "bin"], "left").selectExpr(
-        *bin_table.columns, "coalesce(count, 0) AS row_count"
-    )
+    stacked = F.stack(F.lit(len(ranges)), *cells).alias("feature", "bin")
+    binned = nan_to_null(df).select(stacked, F.expr(f"{sql_text.weight(weight)} AS copies"))
+    totals = binned.groupBy("feature", "bin").sum("copies").collect()
+    return {(name, number): rows for name, number, rows in totals}

@@ -11,9 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckwash.functions.names import column
+from deckwash.functions.names import column, numbered
 from deckwash.operators.joins import group_sizes, with_group_size
-from deckwash.operators.missing import nan_to_null, table_shape
+from deckwash.operators.missing import missing_cells_per_row, nan_to_null, table_shape
+from deckwash.operators.reshape import aggregate_rows
 
 
 class ValidationError(ValueError):
@@ -37,8 +38,14 @@ def check_unique_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def run_checks(df: DataFrame, key: str) -> DataFrame:
-    """Both checks."""
-    return check_no_missing(df).union(check_unique_key(df, key))
+    """Both checks, from one pass. Columns are taken by position, as names may differ in case."""
+    cells = df.toDF(*numbered("cell", len(df.columns)))
+    keys = cells.groupBy(cells.columns[df.columns.index(key)]).agg(
+        F.count("*").alias("n"), F.sum(missing_cells_per_row(cells)).alias("gaps")
+    )
+    counts = {"no_missing": "coalesce(sum(gaps), 0)", "unique_id": "count_if(n > 1)"}
+    lines = [(name, F.expr(count), F.expr(f"{count} = 0")) for name, count in counts.items()]
+    return aggregate_rows(keys, "check_name string, violations bigint, passed boolean", lines)
 
 
 def failed_checks(results: DataFrame) -> dict[str, int]:

@@ -1,4 +1,4 @@
-"""One-hot encoding: a 0/1 indicator for every level seen, with none dropped.
+"""One-hot encoding: a 0/1 indicator for every level seen, however many, with none dropped.
 
 Levels compare exactly and sort by code point. A null or unseen level sets no indicator. In flight
 the indicators are one array column, so a table's schema does not depend on its data.
@@ -8,21 +8,77 @@ the indicators are one array column, so a table's schema does not depend on its
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from deckwash.functions import sql_text
 from deckwash.functions.names import column, numbered, quoted
 from deckwash.functions.text import as_label
+from deckwash.operators.joins import lookup
 from deckwash.operators.missing import nan_to_null
-
-Levels = Mapping[str, Sequence[str]]
+from deckwash.workspace import is_small, local_table, pin, release, stage
 
 INDICATORS = "indicators"
-
-# Each level becomes a column. Past this many, the input is an identifier and not a category.
-MAX_INDICATORS = 10_000
+LEVEL_SCHEMA = "feature string, level_name string, position bigint"
+
+# Up to this many levels, comparing a value with each is quicker than looking up its position.
+FEW_LEVELS = 32
+
+
+@dataclass(frozen=True)
+class Levels:
+    """The levels of some categories, as a table with each one's ``position`` from 1 among all.
+
+    ``counts`` holds each category's number of levels, in order. The labels themselves come to the
+    driver only when they are asked for, as they are to name columns.
+    """
+
+    counts: Mapping[str, int]
+    table: DataFrame
+
+    @classmethod
+    def number(cls, found: DataFrame, categories: Sequence[str]) -> Levels:
+        """Give positions to a pinned or stored table of distinct ``feature`` and ``level_name``."""
+        if is_small(found):
+            pairs = sorted(found.collect(), key=lambda row: (categories.index(row[0]), row[1]))
+            counts = {name: sum(row[0] == name for row in pairs) for name in categories}
+            rows = [(*pair, position) for position, pair in enumerate(pairs, start=1)]
+            return cls(counts, local_table(found.sparkSession, rows, LEVEL_SCHEMA))
+        counts = dict.fromkeys(categories, 0) | dict(found.groupBy("feature").count().collect())
+        starts = F.create_map(*(F.lit(part) for pair in _starts(counts).items() for part in pair))
+        # A task sorts one category's levels, which is no more than one encoded row holds.
+        rank = F.row_number().over(Window.partitionBy("feature").orderBy("level_name"))
+        position = starts[F.col("feature")].cast("bigint") + rank
+        return cls(counts, stage(found.withColumn("position", position)))
+
+    @property
+    def total(self) -> int:
+        """The number of indicators."""
+        return sum(self.counts.values())
+
+    @cached_property
+    def names(self) -> list[str]:
+        """``<category>_<level>`` for every indicator, in order."""
+        return [f"{name}_{level}" for name in self.counts for level in self[name]]
+
+    def of(self, category: str) -> DataFrame:
+        """``level_name`` and ``position`` of one category's levels."""
+        return self.table.where(F.col("feature") == category).drop("feature")
+
+    def __getitem__(self, category: str) -> list[str]:
+        """One category's labels, in order."""
+        if self.counts[category] <= FEW_LEVELS:
+            return sorted(row.level_name for row in self._short_lists if row.feature == category)
+        return sorted(row.level_name for row in self.of(category).collect())
+
+    @cached_property
+    def _short_lists(self) -> list[Row]:
+        short = [name for name, count in self.counts.items() if count <= FEW_LEVELS]
+        return self.table.where(F.col("feature").isin(short)).collect()
 
 
 def level_cells(df: DataFrame, categories: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -32,75 +88,93 @@ def level_cells(df: DataFrame, categories: Sequence[str], keep: Sequence[str] =
     return nan_to_null(df).select(*map(column, keep), stacked).where("level_name IS NOT NULL")
 
 
-def fit_levels(
-    df: DataFrame, categories: Sequence[str], max_indicators: int = MAX_INDICATORS
-) -> dict[str, list[str]]:
-    """The sorted levels of each category. Too many levels are an error; none is ever left out."""
-    found = level_cells(df, categories).distinct().take(max_indicators + 1) if categories else []
-    if len(found) > max_indicators:
-        raise ValueError(
-            f"{', '.join(categories)} hold more than {max_indicators} levels. "
-            "Collapse rare levels first, or raise max_indicators."
-        )
-    return {
-        name: sorted(level for feature, level in found if feature == name) for name in categories
-    }
-
-
-def indicator_names(levels: Levels) -> list[str]:
-    """``<category>_<level>`` for every indicator, in order."""
-    return [f"{name}_{level}" for name, labels in levels.items() for level in labels]
+def fit_levels(df: DataFrame, categories: Sequence[str]) -> Levels:
+    """Find every level of each category."""
+    if not categories:
+        return Levels({}, local_table(df.sparkSession, [], LEVEL_SCHEMA))
+    found = pin(level_cells(df, categories).distinct())
+    levels = Levels.number(found, categories)
+    release(found)
+    return levels
 
 
 def one_hot(df: DataFrame, levels: Levels) -> DataFrame:
     """Replace the categories by a last column, ``indicators``."""
-    flags = [
-        f"bigint(string({quoted(name)}) <=> {sql_text.string(level)})"
-        for name, labels in levels.items()
-        for level in labels
+    many = [name for name, count in levels.counts.items() if count > FEW_LEVELS]
+    placed, positions = _with_positions(df, levels, many)
+    starts = _starts(levels.counts)
+
+    def compared(*names: str) -> str:
+        same = "bigint(string({}) <=> {})".format
+        return _flag_array([same(quoted(n), sql_text.string(v)) for n in names for v in levels[n]])
+
+    def by_position(name: str) -> str:
+        count, before = levels.counts[name], f"int({positions[name]} - {starts[name]} - 1)"
+        return f"""if({positions[name]} IS NULL, array_repeat(0L, {count}), concat(
+            array_repeat(0L, {before}), array(1L), array_repeat(0L, {count - 1} - {before})))"""
+
+    blocks = (by_position(name) if name in many else compared(name) for name in levels.counts)
+    flags = f"concat({', '.join(blocks)})" if many else compared(*levels.counts)
+    return placed.withColumn(INDICATORS, F.expr(flags)).drop(*levels.counts, *positions.values())
+
+
+def hot_indicators(df: DataFrame, levels: Levels) -> DataFrame:
+    """The sparse form of ``one_hot``: the indicators' number, and names and places of those set."""
+    placed, positions = _with_positions(df, levels, list(levels.counts))
+    names = [
+        F.when(F.col(position).isNotNull(), F.concat(F.lit(f"{name}_"), as_label(column(name))))
+        for name, position in positions.items()
     ]
-    return df.withColumn(INDICATORS, F.expr(_flag_array(flags))).drop(*levels)
+    return placed.select(
+        *(column(name) for name in df.columns if name not in levels.counts),
+        F.lit(levels.total).cast("bigint").alias("indicator_count"),
+        F.array_compact(F.array(*names).cast("array<string>")).alias("hot_columns"),
+        F.array_compact(F.array(*positions.values()).cast("array<bigint>")).alias("hot_positions"),
+    )
 
 
 def decode(df: DataFrame, levels: Levels) -> DataFrame:
     """Undo ``one_hot``. Levels come back as text, and as null where no indicator is set."""
-    labels, start = {}, 1
-    for name, known in levels.items():
-        place = F.expr(f"int(array_position(slice({INDICATORS}, {start}, {len(known)}), 1L)) - 1")
-        labels[name] = F.get(F.lit(list(known)).cast("array<string>"), place)
-        start += len(known)
-    return df.withColumns(labels).drop(INDICATORS)
+    for name, start in _starts(levels.counts).items():
+        place = f"array_position(slice({INDICATORS}, {start + 1}, {levels.counts[name]}), 1L)"
+        placed = df.withColumn("_position", F.expr(f"{start} + nullif({place}, 0)"))
+        labels = levels.of(name).toDF(name, "_position")
+        df = lookup(placed, labels, ["_position"]).drop("_position")
+    return df.drop(INDICATORS)
 
 
 def spread_indicators(df: DataFrame, levels: Levels) -> DataFrame:
     """Replace the ``indicators`` array, in place, by one named column per indicator."""
-    names = indicator_names(levels)
     place = df.columns.index(INDICATORS)
     before, after = df.columns[:place], df.columns[place + 1 :]
-    cells = [f"{INDICATORS}[{index}]" for index in range(len(names))]
-    spread = df.selectExpr(*map(quoted, before), *cells, *map(quoted, after))
-    return spread.toDF(*before, *names, *after)
+    cells = [f"{INDICATORS}[{index}] AS {quoted(name)}" for index, name in enumerate(levels.names)]
+    return df.selectExpr(*map(quoted, before), *cells, *map(quoted, after))
 
 
 def gather_indicators(df: DataFrame, start: int, count: int) -> DataFrame:
     """Undo ``spread_indicators``: turn ``count`` columns from position ``start`` into the array."""
-    cells = numbered("cell", len(df.columns))
+    names = df.columns
+    cells = numbered("cell", len(names))
     end = start + count
     array = _flag_array(cells[start:end])
     gathered = df.toDF(*cells).selectExpr(*cells[:start], array, *cells[end:])
-    return gathered.toDF(*df.columns[:start], INDICATORS, *df.columns[end:])
-
-
-def list_hot_indicators(df: DataFrame, levels: Levels) -> DataFrame:
-    """Replace ``indicators`` by their number and the names and places, from 1, of those set."""
-    names = F.lit(indicator_names(levels)).cast("array<string>")
-    places = f"array_remove(transform({INDICATORS}, (flag, index) -> flag * (index + 1)), 0L)"
-    return df.withColumn("hot_positions", F.expr(places)).select(
-        *(column(name) for name in df.columns if name != INDICATORS),
-        F.expr(f"bigint(size({INDICATORS})) AS indicator_count"),
-        F.transform("hot_positions", lambda place: names[place - 1]).alias("hot_columns"),
-        "hot_positions",
-    )
+    return gathered.toDF(*names[:start], INDICATORS, *names[end:])
+
+
+def _with_positions(
+    df: DataFrame, levels: Levels, categories: Sequence[str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """Add each category's position, null for no level; also returns the new columns' names."""
+    positions = dict(zip(categories, numbered("_position", len(categories)), strict=True))
+    for name, position in positions.items():
+        labelled = df.withColumn("_label", as_label(column(name)))
+        df = lookup(labelled, levels.of(name).toDF("_label", position), ["_label"]).drop("_label")
+    return df, positions
+
+
+def _starts(counts: Mapping[str, int]) -> dict[str, int]:
+    """The number of indicators before each category's."""
+    return dict(zip(counts, accumulate(counts.values(), initial=0), strict=False))
 
 
 def _flag_array(flags: Sequence[str]) -> str:

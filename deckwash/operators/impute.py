@@ -7,8 +7,9 @@ that names a column which says how many rows each row stands for.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,9 @@ from deckwash.workspace import is_small
 
 MEDIAN = [0.5]
 
+# Up to this many group medians are written into the plan as constants.
+MAX_INLINE_GROUPS = 64
+
 
 @dataclass(frozen=True)
 class MedianFill:
@@ -44,6 +48,8 @@ class MedianFill:
         value, median = column(self.feature), F.col("group_median")
         if not self.keys:
             joined = df.withColumn("group_median", F.expr("double(NULL)"))
+        elif self._as_map and set(self.medians.dtypes[:-1]) <= set(df.dtypes):
+            joined = df.withColumn("group_median", F.expr(self._as_map))
         elif is_small(self.medians):
             joined = lookup(df, self.medians, self.keys)
         else:
@@ -59,6 +65,28 @@ class MedianFill:
             )
         return joined.withColumns(changes).drop("group_median")
 
+    @cached_property
+    def _as_map(self) -> str | None:
+        """SQL that finds a row's median without a join, if the groups are few and plainly keyed."""
+        dtypes = [dtype for _, dtype in self.medians.dtypes[:-1]]
+        if not (is_small(self.medians) and set(dtypes) <= {"string", "int", "bigint"}):
+            return None
+        groups = self.medians.head(MAX_INLINE_GROUPS + 1)
+        if not 0 < len(groups) <= MAX_INLINE_GROUPS:
+            return None
+
+        def key(parts: Iterable[str]) -> str:
+            return f"struct({', '.join(f'{part} AS key{n}' for n, part in enumerate(parts))})"
+
+        def constant(value: object, dtype: str) -> str:
+            return sql_text.string(value) if dtype == "string" else f"{dtype}({value:d})"
+
+        entries = (
+            f"{key(map(constant, values, dtypes))}, {sql_text.double(median)}"
+            for *values, median in groups
+        )
+        return f"try_element_at(map({', '.join(entries)}), {key(map(quoted, self.keys))})"
+
 
 def fit_median_fill(
     df: DataFrame,

@@ -11,13 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from deckwash.functions import sql_text
 from deckwash.functions.missing import all_present
 from deckwash.functions.names import column, columns_named, numbered, quoted
 from deckwash.operators.reshape import select_columns
-from deckwash.workspace import is_small
+from deckwash.workspace import in_one_task_if_small, is_small, measure, pin, stage
 
 # A key that is not hot holds under about HOT_KEY_ROWS rows, or under 1 / MAX_HOT_KEYS of all rows.
 HOT_KEY_ROWS = 2_000
@@ -25,7 +23,6 @@ MAX_HOT_KEYS = 10_000
 PROBE_FRACTION = 0.01
 
 MAX_BROADCAST_BYTES = 128 * 1024**2
-BYTES_PER_CELL = 16
 
 
 def group_sizes(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -33,24 +30,29 @@ def group_sizes(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return df.groupBy(*columns_named(keys)).agg(F.expr(f"count(1) AS {quoted(name)}"))
 
 
+def group_sizes_by_each(
+    df: DataFrame, key_sets: Sequence[Sequence[str]], name: str
+) -> list[DataFrame]:
+    """The pinned ``group_sizes`` by each of several different sets of keys, from one pass."""
+    names = list(dict.fromkeys(key for keys in key_sets for key in keys))
+    groups = df.groupingSets([*map(columns_named, key_sets)], *columns_named(names))
+    sizes = pin(groups.agg(F.grouping_id().alias("_left_out"), F.count("*").alias(name)))
+
+    def sizes_by(keys: Sequence[str]) -> DataFrame:
+        left_out = sum(1 << bit for bit, key in enumerate(reversed(names)) if key not in keys)
+        rows = select_columns(sizes.where(F.col("_left_out") == left_out), [*keys, name])
+        return in_one_task_if_small(rows)
+
+    return [*map(sizes_by, key_sets)]
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column:
     """A condition that holds for the rows of the largest keys, of which null may be one.
 
     The keys are picked from a sample. That only decides which route a row takes: both routes are
     exact, and every row takes one of them.
     """
-    digest = _digest(keys)
-    hottest = (
-        df.selectExpr(f"{digest} AS digest")
-        .sample(PROBE_FRACTION, seed=0)
-        .groupBy("digest")
-        .count()
-        .where(f"count >= {HOT_KEY_ROWS * PROBE_FRACTION}")
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    digests = ", ".join(f"{row.digest}L" for row in hottest)
-    return F.expr(f"{digest} IN ({digests})" if hottest else "false")
+    return _has_digest(keys, _hot_digests(df, keys))
 
 
 def with_group_size(
@@ -60,15 +62,23 @@ def with_group_size(
     *,
     null_is_group: bool = False,
     distinct_on: Sequence[str] | None = None,
+    may_store: bool = False,
 ) -> DataFrame:
     """Add the number of rows that share the row's key. A null key gives null by default.
 
     With ``distinct_on``, rows that agree in those columns and the key are copies; one is kept and
     counted. Copies meet in the shuffle that counts them, so each row is shuffled only once.
+    The distinct rows of hot keys are needed twice, and ``may_store`` puts them in a scratch table.
     """
-    is_hot = find_hot_keys(df, keys)
-    ordinary = _count_small_groups(df.where(~is_hot), keys, distinct_on)
-    sized = ordinary.unionByName(_count_hot_groups(df.where(is_hot), keys, distinct_on))
+    digests = _hot_digests(df, keys)
+    is_hot = _has_digest(keys, digests)
+    sized = _count_small_groups(df.where(~is_hot), keys, distinct_on)
+    if digests:
+        hot = df.where(is_hot)
+        if distinct_on:
+            # A record with very many copies makes its key hot. They combine before the shuffle.
+            hot = hot.dropDuplicates(list(dict.fromkeys([*distinct_on, *keys])))
+        sized = sized.unionByName(_count_hot_groups(stage(hot) if may_store else hot, keys))
     size = column("_size") if null_is_group else F.when(all_present(keys), column("_size"))
     return sized.withColumn(name, size).drop("_size")
 
@@ -84,7 +94,7 @@ def lookup(
     """
     keys = list(keys)
     limit = MAX_BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
-    if is_small(table) or _measure(table) <= limit:
+    if is_small(table) or measure(table)[1] <= limit:
         joined = df.join(F.broadcast(table), keys, "left")
     else:
         is_hot = find_hot_keys(df, keys)
@@ -93,6 +103,23 @@ def lookup(
     return select_columns(joined, df.columns + [name for name in table.columns if name not in keys])
 
 
+def _hot_digests(df: DataFrame, keys: Sequence[str]) -> list[int]:
+    hottest = (
+        df.selectExpr(f"{_digest(keys)} AS digest")
+        .sample(PROBE_FRACTION, seed=0)
+        .groupBy("digest")
+        .count()
+        .where(f"count >= {HOT_KEY_ROWS * PROBE_FRACTION}")
+        .orderBy(F.desc("count"))
+    )
+    return [row.digest for row in hottest.take(MAX_HOT_KEYS)]
+
+
+def _has_digest(keys: Sequence[str], digests: Sequence[int]) -> Column:
+    listed = ", ".join(f"{digest}L" for digest in digests)
+    return F.expr(f"{_digest(keys)} IN ({listed})" if digests else "false")
+
+
 def _count_small_groups(
     rows: DataFrame, keys: Sequence[str], distinct_on: Sequence[str] | None
 ) -> DataFrame:
@@ -107,12 +134,7 @@ def _count_small_groups(
     return rows.withColumn("_size", F.count("*").over(same_key)).drop("_digest", "_is_copy")
 
 
-def _count_hot_groups(
-    rows: DataFrame, keys: Sequence[str], distinct_on: Sequence[str] | None
-) -> DataFrame:
-    """A record with very many copies makes its key hot. Here they combine before the shuffle."""
-    if distinct_on:
-        rows = rows.dropDuplicates(list(dict.fromkeys([*distinct_on, *keys])))
+def _count_hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     size_keys = numbered("_key", len(keys))
     sizes = group_sizes(rows, keys, "_size").toDF(*size_keys, "_size")
     same_key = [F.expr(f"{quoted(a)} <=> {b}") for a, b in zip(keys, size_keys, strict=True)]
@@ -120,16 +142,5 @@ def _count_hot_groups(
     return rows.join(F.broadcast(sizes), same_key).drop(*size_keys)
 
 
-def _measure(table: DataFrame) -> int:
-    """The table's size in memory. Spark's own estimate goes by compressed files."""
-    lengths = [
-        f"coalesce(octet_length(string({quoted(field.name)})), 0L)"
-        for field in table.schema
-        if not isinstance(field.dataType, NumericType)
-    ]
-    row_bytes = sql_text.total([f"{BYTES_PER_CELL * len(table.columns)}L", *lengths])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-
-
 def _digest(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})"

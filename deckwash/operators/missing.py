@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from deckwash.functions import sql_text
 from deckwash.functions.names import columns_named, numbered, quoted
 from deckwash.functions.numbers import percent
+from deckwash.operators.reshape import aggregate_rows
+from deckwash.workspace import in_one_task_if_small
 
 FLOATING_TYPES = ("double", "float")
 
@@ -26,6 +28,15 @@ def missing_cells_per_row(df: DataFrame, columns: Sequence[str] | None = None) -
     return F.expr(sql_text.total(flags))
 
 
+def table_overview(df: DataFrame) -> DataFrame:
+    """Per column: its place from 1, name and type, beside the table's size. No cell is read."""
+    schema = """ordinal bigint, column_name string, dtype string, row_count bigint,
+        column_count bigint"""
+    size = F.count("*"), len(df.columns)
+    lines = [(place, *named, *size) for place, named in enumerate(df.dtypes, start=1)]
+    return aggregate_rows(df, schema, lines)
+
+
 def table_shape(df: DataFrame) -> DataFrame:
     """One row: ``row_count``, ``column_count`` and ``missing_cells``."""
     return _missing_counts(df).selectExpr(
@@ -57,7 +68,8 @@ def rank_missing(report: DataFrame) -> DataFrame:
     """Add ``missing_rank`` to a missing report: the worst column first, ties in schema order."""
     entries = "sort_array(collect_list(struct(-missing_count, ordinal, struct(*) AS line))).line"
     return (
-        report.selectExpr(f"{entries} AS lines")
+        in_one_task_if_small(report)
+        .selectExpr(f"{entries} AS lines")
         .selectExpr("posexplode(lines) AS (place, line)")
         .selectExpr("line.*", "bigint(place + 1) AS missing_rank")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckwash.functions.names import column
+from deckwash.functions.numbers import count_rows
 from deckwash.operators.missing import nan_to_null
 from deckwash.operators.quantiles import quantile_table
 from deckwash.operators.reshape import aggregate_rows
@@ -73,6 +74,11 @@ def is_outlier(fences: Mapping[str, Fence]) -> Column:
     return reduce(or_, _flags(fences).values(), F.lit(False))
 
 
+def outlier_reason(fences: Mapping[str, Fence]) -> Column:
+    """The names of the row's columns that are outliers, as text; empty if there are none."""
+    return F.concat_ws(", ", *(F.when(flag, name) for name, flag in _flags(fences).items()))
+
+
 def flag_outliers(df: DataFrame, fences: Mapping[str, Fence], suffix: str = "outlier") -> DataFrame:
     """Add ``<column>_<suffix>`` for each fenced column, and ``any_<suffix>``."""
     flags = {f"{name}_{suffix}": flag for name, flag in _flags(fences).items()}
@@ -86,12 +92,15 @@ def drop_outliers(df: DataFrame, fences: Mapping[str, Fence]) -> DataFrame:
 
 def outlier_audit(df: DataFrame, fences: Mapping[str, Fence]) -> DataFrame:
     """The rows that ``drop_outliers`` drops. ``outlier_reason`` names the columns to blame."""
-    blamed = [F.when(flag, name) for name, flag in _flags(fences).items()]
-    return df.where(is_outlier(fences)).withColumn("outlier_reason", F.concat_ws(", ", *blamed))
+    return df.where(is_outlier(fences)).withColumn("outlier_reason", outlier_reason(fences))
 
 
 def outlier_summary(
-    df: DataFrame, quartiles: Mapping[str, Quartiles], multipliers: Sequence[float] = BOTH_RULES
+    df: DataFrame,
+    quartiles: Mapping[str, Quartiles],
+    multipliers: Sequence[float] = BOTH_RULES,
+    *,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per multiplier and column: the quartiles, the fences and the number of outliers."""
     schema = """feature string, iqr_multiplier double, value_count bigint, q1 double, q3 double,
@@ -101,7 +110,8 @@ def outlier_summary(
         value, pair = column(name), quartiles[name]
         fence = pair.fence(multiplier)
         bounds = (pair.q1, pair.q3, fence.lower, fence.upper)
-        return name, multiplier, F.count(value), *bounds, F.count_if(fence.excludes(value))
+        known = count_rows(value.isNotNull(), weight)
+        return name, multiplier, known, *bounds, count_rows(fence.excludes(value), weight)
 
     lines = [line(name, multiplier) for multiplier in multipliers for name in quartiles]
     return aggregate_rows(nan_to_null(df), schema, lines)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from deckwash.functions.names import column, numbered, quoted
 from deckwash.functions.numbers import percent, plain_decimal
 from deckwash.operators.missing import nan_to_null
+from deckwash.workspace import in_one_task_if_small, pin
+
+WEIGHT = "_cells"
 
 
 def quality_report(
@@ -29,19 +33,61 @@ def quality_report(
     """
     names = list(columns or (name for name in df.columns if name not in by))
     dtypes = dict(df.dtypes)
+    values = _with_totals(_value_counts(_comparable(df), names, by, order_by))
+    return _report(values, {name: dtypes[name] for name in names}, by)
+
+
+@dataclass(frozen=True)
+class Tally:
+    """What the pass behind a quality report has seen, kept so that other reports need no pass.
+
+    ``counts`` has one row per value of the ``listed`` columns, and one per other column.
+    """
+
+    counts: DataFrame
+    dtypes: Mapping[str, str]
+    listed: Mapping[str, str]
+
+    @classmethod
+    def of(cls, df: DataFrame, order_by: str | None, listed: Iterable[str]) -> Tally:
+        """Count the values of all columns, and keep the counts of the ``listed`` ones."""
+        names, cells = df.columns, _comparable(df)
+        slots = _slots(cells.dtypes)
+        positions = {name: names.index(name) for name in listed}
+        is_listed = F.col("position").isin(list(positions.values()))
+        kept = [F.when(is_listed, F.col(slot)).alias(slot) for slot in slots.values()]
+        values = _with_totals(_value_counts(cells, names, (), order_by))
+        picks = {
+            name: f"if(position = {at}, {slots[cells.dtypes[at][1]]}, NULL) AS {quoted(name)}"
+            for name, at in positions.items()
+        }
+        return cls(pin(_add_up(values.groupBy("position", *kept))), dict(df.dtypes), picks)
+
+    def quality_report(self) -> DataFrame:
+        """The table's `quality_report`."""
+        return _report(in_one_task_if_small(self.counts), self.dtypes, ())
+
+    def values(self) -> DataFrame:
+        """The listed columns. A row holds one value of one of them, with its count as WEIGHT."""
+        counts = in_one_task_if_small(self.counts)
+        return counts.selectExpr(*self.listed.values(), f"row_count AS {WEIGHT}")
+
+
+def _report(totals: DataFrame, dtypes: Mapping[str, str], by: Sequence[str]) -> DataFrame:
     keys = numbered("key", len(by))
-    values = _value_counts(_comparable(df), names, by, order_by)
-    return _column_totals(values, keys).select(
+    slots = [field for field in totals.schema["example"].dataType if field.name.startswith("slot")]
+    examples = [_as_text(F.col(f"example.{s.name}"), s.dataType.simpleString()) for s in slots]
+    return _add_up(totals.groupBy(*keys, "position")).select(
         *(F.col(key).alias(name) for key, name in zip(keys, by, strict=True)),
         F.expr("bigint(position + 1) AS ordinal"),
-        F.get(F.lit(names), "position").alias("column_name"),
-        F.get(F.lit([dtypes[name] for name in names]), "position").alias("dtype"),
+        F.get(F.lit(list(dtypes)), "position").alias("column_name"),
+        F.get(F.lit(list(dtypes.values())), "position").alias("dtype"),
         "row_count",
         F.expr("row_count - missing_count AS non_null_count"),
         "missing_count",
         percent(F.col("missing_count"), F.col("row_count")).alias("missing_percent"),
         "unique_values",
-        "example_value",
+        F.coalesce(*examples, F.lit("")).alias("example_value"),
     )
 
 
@@ -50,9 +96,9 @@ def _value_counts(
 ) -> DataFrame:
     """Per group, column position and value: its cells ``n``, and where it is ``first_seen``."""
     dtypes = dict(df.dtypes)
-    slot_types = list(dict.fromkeys(dtypes[name] for name in names))
-    identity = [*numbered("key", len(by)), "position", *numbered("slot", len(slot_types))]
-    cells = _stack(names, [dtypes[name] for name in names], slot_types)
+    slots = _slots((name, dtypes[name]) for name in names)
+    identity = [*numbered("key", len(by)), "position", *slots.values()]
+    cells = _stack(names, [dtypes[name] for name in names], list(slots))
     values = (
         df.selectExpr(*map(quoted, by), cells, quoted(order_by) if order_by else "0")
         .toDF(*identity, "place")
@@ -67,23 +113,31 @@ def _value_counts(
     return values.unionByName(unseen, allowMissingColumns=True)
 
 
-def _column_totals(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    slots = {name: dtype for name, dtype in values.dtypes if name.startswith("slot")}
+def _with_totals(values: DataFrame) -> DataFrame:
+    """Add what each value contributes to its column's line of the report."""
+    slots = [name for name in values.columns if name.startswith("slot")]
     present = " OR ".join(f"{slot} IS NOT NULL" for slot in slots)
     sighting = f"struct(first_seen IS NULL, first_seen, {', '.join(slots)})"
-    examples = [_as_text(F.col(f"example.{slot}"), dtype) for slot, dtype in slots.items()]
-    return (
-        values.groupBy(*keys, "position")
-        .agg(
-            F.expr("sum(n) AS row_count"),
-            F.expr(f"sum(if({present}, 0, n)) AS missing_count"),
-            F.expr(f"count_if({present}) AS unique_values"),
-            F.expr(f"min(if({present}, {sighting}, NULL)) AS example"),
-        )
-        .withColumn("example_value", F.coalesce(*examples, F.lit("")))
+    return values.selectExpr(
+        "*",
+        "n AS row_count",
+        f"if({present}, 0, n) AS missing_count",
+        f"bigint({present}) AS unique_values",
+        f"if({present}, {sighting}, NULL) AS example",
     )
 
 
+def _add_up(totals: GroupedData) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("row_count", "missing_count", "unique_values"))
+    return totals.agg(*sums, F.min("example").alias("example"))
+
+
+def _slots(dtypes: Iterable[tuple[str, str]]) -> dict[str, str]:
+    """The working column for each data type among these columns."""
+    types = list(dict.fromkeys(dtype for _, dtype in dtypes))
+    return dict(zip(types, numbered("slot", len(types)), strict=True))
+
+
 def _comparable(df: DataFrame) -> DataFrame:
     """Maps and variants have no order, so they are compared as text."""
     unordered = [name for name, dtype in df.dtypes if "map<" in dtype or "variant" in dtype]

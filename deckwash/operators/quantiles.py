@@ -23,7 +23,7 @@ from deckwash.functions import sql_text
 from deckwash.functions.missing import all_present
 from deckwash.functions.names import numbered, quoted
 from deckwash.operators.joins import lookup
-from deckwash.workspace import is_small, pin
+from deckwash.workspace import is_small, pin, pin_report
 
 BUCKETS_PER_LOG_UNIT = 1024
 SPLIT_FACTOR = 65_536
@@ -70,19 +70,21 @@ def _select_directly(
         "sum(if(value IS NULL, weight, 0)) AS missing_count",
         f"coalesce(percentile(value, {wanted}, weight), {unknown}) AS quantiles",
     )
-    return pin(values.coalesce(1).groupBy(*series).agg(*map(F.expr, totals)).where(having))
+    return pin_report(values.coalesce(1).groupBy(*series).agg(*map(F.expr, totals)).where(having))
 
 
 def _select_by_buckets(
     values: DataFrame, series: Sequence[str], probabilities: Sequence[float], having: Column
 ) -> DataFrame:
     buckets = _coarse_buckets(values, series).where(having)
-    passes = [pin(_locate_ranks(buckets, series, probabilities), may_be_large=len(series) > 1)]
+    # Without group keys there is one row per column.
+    compute = pin if len(series) > 1 else pin_report
+    passes = [compute(_locate_ranks(buckets, series, probabilities))]
     while not (unsettled := passes[-1].where("NOT settled")).isEmpty():
         if len(passes) == MAX_PASSES:
             raise RuntimeError("The table changed between passes. Store it first.")
         located = _locate_ranks(_split_buckets(values, unsettled, series), series, probabilities)
-        passes.append(pin(located, may_be_large=not is_small(unsettled)))
+        passes.append(compute(located))
     return reduce(DataFrame.union, passes).where("settled")
 
 

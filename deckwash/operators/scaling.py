@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from deckwash.functions import sql_text
 from deckwash.functions.names import column, columns_named, quoted
+from deckwash.functions.numbers import mean_of
 from deckwash.operators.missing import nan_to_null
+from deckwash.operators.reshape import aggregate_rows
 from deckwash.workspace import local_table
 
 PARAMETER_SCHEMA = "feature string, mean_used_by_scaler double, scale_used_by_scaler double"
@@ -35,6 +37,14 @@ class Scaler:
         return z_score * self.scale + self.mean
 
 
+@dataclass(frozen=True)
+class Spread:
+    """A column's scaler and, if it has values, the smallest and the largest."""
+
+    scaler: Scaler
+    ends: tuple[float, float] | None
+
+
 def deviation(value: Column, if_constant: float = 0.0) -> Column:
     """Aggregate for the population deviation. Constants are told by their range, which is exact."""
     return F.when(F.min(value) == F.max(value), if_constant).otherwise(F.stddev_pop(value))
@@ -94,10 +104,25 @@ def scaler_table(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     )
 
 
+def fit_spreads(
+    df: DataFrame, columns: Sequence[str], weight: str | None = None
+) -> dict[str, Spread]:
+    """Each column's spread. ``weight`` names a column that says how many rows a row stands for."""
+    if not columns:
+        return {}
+    table = _weighted_moments(df, columns, weight) if weight else moments(df, columns)
+    return {
+        row.feature: Spread(
+            Scaler(row.mean_used_by_scaler, row.scale_used_by_scaler),
+            None if row.low is None else (row.low, row.high),
+        )
+        for row in with_scaler_parameters(table).collect()
+    }
+
+
 def fit_scalers(df: DataFrame, columns: Sequence[str]) -> dict[str, Scaler]:
     """Fit a scaler for each column."""
-    table = scaler_table(df, columns).collect() if columns else []
-    return {feature: Scaler(mean, scale) for feature, mean, scale in table}
+    return {name: spread.scaler for name, spread in fit_spreads(df, columns).items()}
 
 
 def describe_scalers(spark: SparkSession, scalers: Mapping[str, Scaler]) -> DataFrame:
@@ -115,3 +140,15 @@ def standardize(df: DataFrame, scalers: Mapping[str, Scaler]) -> DataFrame:
 def unstandardize(df: DataFrame, scalers: Mapping[str, Scaler]) -> DataFrame:
     """Undo ``standardize``."""
     return df.withColumns({name: scaler.restore(column(name)) for name, scaler in scalers.items()})
+
+
+def _weighted_moments(df: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
+    """Spark has no weighted variance, so the means are found first and the squares about them."""
+    values = [F.expr(sql_text.number(name)) for name in columns]
+    means = df.agg(*(mean_of(value, weight) for value in values)).first()
+    lines = [
+        (name, mean, mean_of((value - mean) ** 2, weight), F.min(value), F.max(value))
+        for name, value, mean in zip(columns, values, means, strict=True)
+    ]
+    schema = "feature string, mean double, variance double, low double, high double"
+    return aggregate_rows(df, schema, lines)

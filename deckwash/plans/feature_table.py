@@ -23,7 +23,7 @@ from deckwash.plans import stages
 from deckwash.plans.preparation import Preparation, prepare
 from deckwash.plans.recipe import Recipe
 from deckwash.sources.incremental import MergeTable
-from deckwash.workspace import local_table, pin, stage
+from deckwash.workspace import local_table, pin, stage, tidy
 
 
 class FeatureTable:
@@ -42,6 +42,7 @@ class FeatureTable:
         latest = partial(latest_per_key, keys=self.key, order_by=["revision"])
         self.table = MergeTable(spark, path, schema, self.key, latest)
 
+    @tidy
     def build(self, raw: DataFrame) -> None:
         """Create the table from a raw list, unless it exists."""
         if self.table.next_batch_id() == 0:
@@ -52,6 +53,7 @@ class FeatureTable:
         """The featured table."""
         return select_columns(self.table.read(), self.columns)
 
+    @tidy
     def refresh(self, corrections: DataFrame) -> DataFrame:
         """Merge raw records, one per id, and return the featured rows that are new or changed.
 
@@ -125,7 +127,7 @@ class FeatureTable:
         moves = narrow.where("_corrected")
         touched = moves.selectExpr(f"explode(array({key}, _left_group)) AS {key}")
         sizes = group_sizes(narrow, [group.key], "_size")
-        sizes = pin(sizes.join(touched.distinct(), [group.key], "left_semi"), may_be_large=True)
+        sizes = pin(sizes.join(touched.distinct(), [group.key], "left_semi"))
         resized = lookup(rows, sizes, [group.key])
         size = F.coalesce("_size", column(group.name))
         return stages.with_shares(resized.withColumn(group.name, size), group)

@@ -1,17 +1,15 @@
 """The whole job: profile, clean and encode a table, and write every table and report.
 
-Each output is a folder under the job's output folder, and each run replaces all of them. A run
-that was stopped can be started again under the same ``run_id``; it then keeps the outputs that it
-had finished and writes only the others. ``is_complete`` tells readers when all is in place.
+Each output is a folder under the job's output folder, and each run replaces all of them. Only a run
+that was stopped, and is started again with the same ``run_id``, rows and recipe, keeps the outputs
+and the rules that it had finished. ``run_status.is_complete`` tells readers when all is in place.
 """
 
 from __future__ import annotations
 
 import logging
-import re
-import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +21,12 @@ from deckwash.operators.missing import incomplete_columns
 from deckwash.operators.reshape import stack_labelled
 from deckwash.operators.scaling import describe_scalers
 from deckwash.plans.recipe import Recipe
-from deckwash.plans.reports import MISSING_REPORT_COLUMNS, RunReport
+from deckwash.plans.reports import MISSING_REPORT_COLUMNS, FullReport
+from deckwash.plans.rules import FittedRules
+from deckwash.plans.run_status import RunStatus, run_fingerprint, start_or_resume
 from deckwash.sources import folders
-from deckwash.sources.files import LINE_END, read_csv, read_csv_text, write_csv, write_json
-from deckwash.workspace import local_table, pin
+from deckwash.sources.files import LINE_END, read_csv_text, read_written_csv, write_csv, write_json
+from deckwash.workspace import pin_report, tidy
 
 logger = logging.getLogger(__name__)
 
@@ -34,22 +34,21 @@ CSV_OUTPUTS = (
     "cleaned", "model", "removed", "outlier_summary", "scaler_parameters",
     "quality_before", "quality_after", "missing_before", "missing_after",
 )
-STATUS = "status"
-STATUS_SCHEMA = "complete boolean, valid boolean"
 
 Writer = Callable[[str], object]
 
 
 @dataclass(frozen=True)
 class JobResult:
-    """The summary of a finished run, and the checks that its model table failed."""
+    """The summary of a finished run, its model table as stored, and the checks that this failed."""
 
     summary: Mapping[str, Any]
+    model_table: DataFrame
     failures: Mapping[str, int]
 
     @property
     def valid(self) -> bool:
-        """Whether the model table has no missing cell and no repeated id."""
+        """Whether the stored model table has no missing cell and no repeated id."""
         return not self.failures
 
     def enforce(self) -> None:
@@ -66,8 +65,7 @@ class PreprocessingJob:
         recipe: The roles of its columns.
         output: The folder that receives the outputs.
         input_name: How the summary refers to the input.
-        run_id: Give an interrupted run's id to resume it; its input must not have changed. By
-            default the run is a new one.
+        run_id: Makes the run resumable under this name, at the cost of one more pass.
         on_written: Called with each output's name as soon as it is in place.
     """
 
@@ -81,99 +79,68 @@ class PreprocessingJob:
         run_id: str | None = None,
         on_written: Callable[[str], None] | None = None,
     ):
-        if run_id is not None and not re.fullmatch(r"[\w.-]+", run_id):
-            raise ValueError(f"A run id holds only letters, digits and _.-, unlike {run_id!r}.")
         self.spark = raw.sparkSession
+        self.raw = raw
         self.recipe = recipe
         self.output = output
         self.input_name = input_name
-        self.run_id = run_id or uuid.uuid4().hex
+        self.run_id = run_id
         self.on_written = on_written
-        self.report = RunReport(raw, recipe, profile_values=True)
 
+    @tidy
     def run(self) -> JobResult:
         """Write every output. A table that fails the checks is written too, for inspection."""
-        record_status(self.spark, self.output)
-        self._publish(self._raw_reports())
-        prepared = self.report.prepared
-        checks = run_checks(prepared.wide_model_table, self.recipe.id_column)
-        checks, _ = together(
-            self.spark, lambda: pin(checks), lambda: self._publish(self._prepared_outputs())
+        spark, labels = self.spark, (self.run_id, self.input_name)
+        fingerprint = run_fingerprint(self.raw, self.recipe, *labels) if self.run_id else None
+        status = start_or_resume(spark, self.output, fingerprint)
+        saved = self._is_written(status, "rules")
+        rules = FittedRules.load(spark, f"{self.output}/rules", self.recipe) if saved else None
+        report = FullReport(self.raw, self.recipe, rules)
+
+        # The raw reports are finished even if fitting fails, so that they are there to explain it.
+        save_rules = {"rules": lambda path: report.rules.save(spark, path)}
+        self._publish(status, _raw_reports(report) | save_rules)
+        (model_table, checks), summary, _ = together(
+            spark,
+            lambda: self._write_and_check_model(status, report),
+            lambda: report.summary(self.input_name),
+            lambda: self._publish(status, _other_outputs(report)),
         )
-        summary = self.report.summary(self.input_name)
-        self._publish(
-            {"checks": _csv(lambda: checks), "summary": lambda path: write_json(summary, path)}
-        )
-        result = JobResult(summary.first().asDict(recursive=True), failed_checks(checks))
-        record_status(self.spark, self.output, result)
+        last = {"checks": _report(lambda: checks), "summary": lambda to: write_json(summary, to)}
+        self._publish(status, last)
+        record = summary.first().asDict(recursive=True)
+        result = JobResult(record, model_table, failed_checks(checks))
+        replace(status, complete=True, valid=result.valid).save(spark, self.output)
         _log_outcome(result, self.output)
         return result
 
-    def stored_model_table(self) -> DataFrame:
-        """The model table as it reads back from its files, with the indicators in one array."""
-        schema = self.report.prepared.wide_model_table.schema
-        leading = len(self.report.prepared.model_table.columns) - 1
-        stored = read_csv(self.spark, f"{self.output}/model", schema, LINE_END)
-        return gather_indicators(stored, leading, len(schema) - leading)
-
-    def _raw_reports(self) -> dict[str, Writer]:
-        """These come first, so that they are there to explain a run that fails later."""
-        profile = self.report.raw_profile
-        return {
-            "quality_before": _report(lambda: profile.drop("ordinal")),
-            "missing_before": _report(lambda: profile.select(*MISSING_REPORT_COLUMNS)),
-            "charts/missing_values": _report(lambda: incomplete_columns(profile)),
-        }
-
-    def _prepared_outputs(self) -> dict[str, Writer]:
-        report, prepared = self.report, self.report.prepared
-        rules, screening = prepared.rules, prepared.screening
-        outputs = {
-            "quality_after": _report(lambda: report.cleaned_profile.drop("ordinal")),
-            "model": _csv(lambda: prepared.wide_model_table),
-            "cleaned": _csv(lambda: prepared.cleaned),
-            "removed": _csv(lambda: screening.removed),
-        }
-        if self.recipe.screened:
-            outputs["charts/boxplots"] = _report(lambda: report.boxplots)
-            outputs["charts/scaling"] = _report(lambda: report.scaling_histograms)
-            outputs["outlier_summary"] = _report(screening.summary)
-        if self.recipe.target in report.raw.columns:
-            outputs["charts/class_balance"] = _report(lambda: report.class_balance)
-        return outputs | {
-            "missing_after": _report(lambda: report.model_profile.select(*MISSING_REPORT_COLUMNS)),
-            "scaler_parameters": _csv(lambda: describe_scalers(self.spark, rules.encoder.scalers)),
-            "rules": lambda path: rules.save(self.spark, path),
-        }
-
-    def _publish(self, outputs: Mapping[str, Writer]) -> None:
-        """A receipt in an output's folder names its run, and goes when the folder is replaced."""
-
+    def _write_and_check_model(
+        self, status: RunStatus, report: FullReport
+    ) -> tuple[DataFrame, DataFrame]:
+        """The model table as it reads back from its files, and the checks on just that."""
+        encoder = report.rules.encoder
+        wide = encoder.spread(encoder.apply(report.prepared.cleaned))
+        self._publish(status, {"model": _table(lambda: wide)})
+        stored = read_written_csv(self.spark, f"{self.output}/model", wide.schema)
+        indicators = encoder.levels.total
+        gathered = gather_indicators(stored, len(wide.columns) - indicators, indicators)
+        return gathered, pin_report(run_checks(stored, self.recipe.id_column))
+
+    def _publish(self, status: RunStatus, outputs: Mapping[str, Writer]) -> None:
         def publish(name: str) -> None:
-            path = f"{self.output}/{name}"
-            receipt = f"{path}/_RUN_{self.run_id}"
-            if folders.exists(self.spark, receipt):
-                return
-            outputs[name](path)
-            folders.touch(self.spark, receipt)
+            outputs[name](f"{self.output}/{name}")
+            folders.touch(self.spark, self._receipt(status, name))
             if self.on_written:
                 self.on_written(name)
 
-        for_each(self.spark, publish, outputs)
-
-
-def record_status(spark: SparkSession, output: str, result: JobResult | None = None) -> None:
-    """Note in the folder that a run is under way or, given its result, that it has finished."""
-    status = (True, result.valid) if result else (False, None)
-    write_json(local_table(spark, [status], STATUS_SCHEMA), f"{output}/{STATUS}")
+        for_each(self.spark, publish, [n for n in outputs if not self._is_written(status, n)])
 
+    def _is_written(self, status: RunStatus, name: str) -> bool:
+        return folders.exists(self.spark, self._receipt(status, name))
 
-def is_complete(spark: SparkSession, output: str) -> bool:
-    """Whether the last run that started on the folder has also finished."""
-    path = f"{output}/{STATUS}"
-    if not folders.is_finished(spark, path):
-        return False
-    return not spark.read.schema(STATUS_SCHEMA).json(path).where("complete").isEmpty()
+    def _receipt(self, status: RunStatus, name: str) -> str:
+        """It lies in the output's folder, and so goes when the folder is replaced."""
+        return f"{self.output}/{name}/_RUN_{status.receipt}"
 
 
 def stored_shapes(spark: SparkSession, output: str) -> DataFrame:
@@ -189,6 +156,30 @@ def stored_shapes(spark: SparkSession, output: str) -> DataFrame:
     return stack_labelled(shapes, "output_name")
 
 
+def _raw_reports(report: FullReport) -> dict[str, Writer]:
+    return {
+        "quality_before": _report(lambda: report.raw_profile.drop("ordinal")),
+        "missing_before": _report(lambda: report.raw_profile.select(*MISSING_REPORT_COLUMNS)),
+        "charts/missing_values": _report(lambda: incomplete_columns(report.raw_profile)),
+    }
+
+
+def _other_outputs(report: FullReport) -> dict[str, Writer]:
+    """A report with nothing to say is written empty, so that no earlier run's stays in place."""
+    spark = report.spark
+    return {
+        "charts/boxplots": _report(lambda: report.boxplots),
+        "cleaned": _table(lambda: report.prepared.cleaned),
+        "removed": _table(lambda: report.prepared.removed),
+        "charts/scaling": _report(lambda: report.scaling_histograms),
+        "outlier_summary": _report(lambda: report.prepared.outlier_summary()),
+        "quality_after": _report(lambda: report.cleaned_profile.drop("ordinal")),
+        "charts/class_balance": _report(lambda: report.class_balance),
+        "missing_after": _report(lambda: report.model_profile.select(*MISSING_REPORT_COLUMNS)),
+        "scaler_parameters": _report(lambda: describe_scalers(spark, report.rules.encoder.scalers)),
+    }
+
+
 def _log_outcome(result: JobResult, output: str) -> None:
     logger.info(
         "%(input_rows)d rows read, %(duplicate_rows_found)d duplicates and "
@@ -202,10 +193,10 @@ def _log_outcome(result: JobResult, output: str) -> None:
         logger.error("The model table in %s failed its checks: %s", output, result.failures)
 
 
-def _csv(table: Callable[[], DataFrame]) -> Writer:
-    return lambda path: write_csv(table(), path)
+def _table(rows: Callable[[], DataFrame]) -> Writer:
+    return lambda path: write_csv(rows(), path)
 
 
-def _report(table: Callable[[], DataFrame]) -> Writer:
-    """A report that is small, as they are meant to be, becomes a single file."""
-    return lambda path: write_csv(pin(table()), path)
+def _report(rows: Callable[[], DataFrame]) -> Writer:
+    """A report has a few rows per column, and becomes a single file."""
+    return lambda path: write_csv(rows().coalesce(1), path)

@@ -1,54 +1,96 @@
-"""The whole job for passenger lists, from an input location to an output location."""
+"""The whole job for passenger lists, from input locations to an output location."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from deckwash.plans.job import JobResult, PreprocessingJob, record_status
+from deckwash.concurrency import for_each
+from deckwash.plans.job import JobResult, PreprocessingJob
 from deckwash.plans.passengers import PASSENGER_COLUMNS, PASSENGER_RECIPE, PASSENGER_SCHEMA
+from deckwash.plans.run_status import reopen
 from deckwash.sources import csv_documents, csv_lines, folders
-from deckwash.sources.files import across_cores
+from deckwash.sources.csv_headers import HeaderRule
+from deckwash.sources.files import across_cores, write_parquet
+from deckwash.workspace import local_table, tidy
 
 INPUT_FORMATS = {
-    "csv": "CSV files with the passenger columns in order and one record per line",
-    "csv-lines": "the same, held as a Parquet table of file_name, line_no and line_text",
-    "csv-by-header": "CSV files in any column order, whose fields may span lines",
+    "csv": "CSV files of any size, read by their headers, with one record per line",
+    "csv-multiline": "CSV files whose quoted fields may span lines, each read whole",
+    "line-table": "as csv, from a Parquet table of file_name, line_no and line_text",
+    "file-table": "as csv-multiline, from a Parquet table of file_name and csv_text",
     "parquet": "a typed Parquet table",
 }
+REJECTED_SCHEMA = StructType([*csv_lines.PLACE_FIELDS, *csv_lines.FAULT_FIELDS])
+
+
+@dataclass(frozen=True)
+class Source:
+    """Where a passenger list lies and how to read it.
+
+    Without ``headers``, lines are read by position and whole files by their exact header names.
+    """
+
+    path: str
+    input_format: str = "csv"
+    headers: HeaderRule | None = field(default_factory=HeaderRule)
+
+
+def read_passengers(spark: SparkSession, sources: Sequence[Source], quarantine: str) -> DataFrame:
+    """The sources as one typed list.
+
+    What cannot be read goes to ``quarantine`` with its reason. A whole file has no line number.
+    """
+    records, rejected = zip(*for_each(spark, lambda one: _read(spark, one), sources), strict=True)
+    write_parquet(_stack([local_table(spark, [], REJECTED_SCHEMA), *rejected]), quarantine)
+    typed = _stack(records)
+    return typed.select(*(name for name in PASSENGER_COLUMNS if name in typed.columns))
 
 
-def read_passengers(
-    spark: SparkSession, path: str, input_format: str, quarantine: str
-) -> DataFrame:
-    """A typed passenger list. Lines or files that cannot be read go to ``quarantine``."""
-    match input_format:
+@tidy
+def preprocess_passengers(
+    spark: SparkSession, sources: Sequence[Source], output: str, run_id: str | None = None
+) -> JobResult:
+    """Run the whole job and log its final counts."""
+    for source in sources:
+        if not folders.matches_anything(spark, source.path):
+            raise FileNotFoundError(f"There is no input at {source.path}.")
+    reopen(spark, output)
+    raw = read_passengers(spark, sources, quarantine=f"{output}/rejected")
+    name = ", ".join(source.path for source in sources)
+    return PreprocessingJob(raw, PASSENGER_RECIPE, output, input_name=name, run_id=run_id).run()
+
+
+def _read(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
+    """One source's records, and what it rejects."""
+    path, rule = source.path, source.headers
+    match source.input_format:
         case "csv":
-            records = csv_lines.load_files(spark, path, PASSENGER_SCHEMA, quarantine)
-        case "csv-lines":
+            return _by_line(csv_lines.store_files(spark, path, PASSENGER_SCHEMA, rule))
+        case "line-table":
             lines = across_cores(spark.read.parquet(path))
-            records = csv_lines.load_lines(lines, PASSENGER_SCHEMA, quarantine)
-        case "csv-by-header":
-            documents = csv_documents.read_documents(spark, path)
-            records = csv_documents.load_documents(documents, PASSENGER_SCHEMA, quarantine)
+            return _by_line(csv_lines.store_lines(lines, PASSENGER_SCHEMA, rule))
+        case "csv-multiline":
+            return _by_file(csv_documents.read_documents(spark, path), rule)
+        case "file-table":
+            return _by_file(spark.read.parquet(path), rule)
         case "parquet":
-            records = spark.read.parquet(path)
-        case _:
-            raise ValueError(f"Unknown input format {input_format!r}; use {list(INPUT_FORMATS)}.")
-    return records.select(*(name for name in PASSENGER_COLUMNS if name in records.columns))
+            return spark.read.parquet(path), local_table(spark, [], REJECTED_SCHEMA)
+    raise ValueError(f"Unknown input format {source.input_format!r}; use {list(INPUT_FORMATS)}.")
 
 
-def preprocess_passengers(
-    spark: SparkSession,
-    path: str,
-    output: str,
-    input_format: str = "csv",
-    run_id: str | None = None,
-) -> tuple[DataFrame, JobResult]:
-    """Run the whole job, log its final counts, and return the stored model table and the result."""
-    if not folders.matches_anything(spark, path):
-        raise FileNotFoundError(f"There is no input at {path}.")
-    record_status(spark, output)
-    raw = read_passengers(spark, path, input_format, quarantine=f"{output}/rejected")
-    job = PreprocessingJob(raw, PASSENGER_RECIPE, output, input_name=path, run_id=run_id)
-    result = job.run()
-    return job.stored_model_table(), result
+def _by_line(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return csv_lines.accepted_records(parsed), csv_lines.rejected_lines(parsed)
+
+
+def _by_file(documents: DataFrame, rule: HeaderRule | None) -> tuple[DataFrame, DataFrame]:
+    records, unreadable = csv_documents.parse_documents(documents, PASSENGER_SCHEMA, rule)
+    return records, unreadable.selectExpr("file_name", "fault AS reason")
+
+
+def _stack(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), tables)

@@ -26,7 +26,7 @@ from deckwash.operators.quantiles import quantile_table
 from deckwash.operators.reshape import select_columns
 from deckwash.operators.scaling import scaler_table
 from deckwash.plans.recipe import Recipe
-from deckwash.plans.stages import derive_features
+from deckwash.plans.stages import derive_features, derived_columns
 from deckwash.workspace import pin, stage
 
 
@@ -102,7 +102,7 @@ def prepare_each(raw: DataFrame, recipe: Recipe, source: str) -> PerSourceRun:
     ``raw`` is read several times, so it should be a stored table.
     """
     raw = select_columns(raw, dict.fromkeys([source, *raw.columns]))
-    derived = stage(derive_features(raw, recipe, by=[source]))
+    derived = stage(derive_features(raw, recipe, [source], derived_columns(raw, recipe)))
 
     def quartiles(rows: DataFrame, filled: bool) -> list[DataFrame]:
         names = [name for name in recipe.screened if (name in recipe.filled) == filled]
@@ -116,7 +116,7 @@ def prepare_each(raw: DataFrame, recipe: Recipe, source: str) -> PerSourceRun:
     if tables := tables + quartiles(featured, filled=True):
         fences = _fence_table(reduce(DataFrame.union, tables), recipe, source)
         featured = lookup(featured, fences, [source])
-    return PerSourceRun(raw, stage(featured), recipe, source)
+    return PerSourceRun(raw, featured, recipe, source)
 
 
 def _fill(derived: DataFrame, recipe: Recipe, source: str) -> DataFrame:
@@ -133,7 +133,7 @@ def _fill(derived: DataFrame, recipe: Recipe, source: str) -> DataFrame:
         gaps = _fill_from(gaps, [name], groups.drop("missing_count"))
         per_source.append(medians_after_fill(derived, name, groups, [source]))
     per_source += [mode_table(derived, name, [source]) for name in recipe.mode_fills]
-    defaults = pin(_side_by_side(per_source, source), may_be_large=True)
+    defaults = pin(_side_by_side(per_source, source))
     return derived.where(complete).unionByName(stage(_fill_from(gaps, recipe.filled, defaults)))
 
 

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from deckwash.concurrency import together
-from deckwash.operators.joins import group_sizes
-from deckwash.operators.outliers import Quartiles, fit_quartiles
+from deckwash.concurrency import computed_once, together
+from deckwash.operators import outliers
+from deckwash.operators.joins import group_sizes_by_each
 from deckwash.plans import stages
 from deckwash.plans.recipe import Recipe
 from deckwash.plans.rules import FittedRules
-from deckwash.workspace import pin, stage
+from deckwash.workspace import stage, tidy
+
+# The column of a tally that says how many records a row stands for.
+RECORDS = "_records"
 
 
 class Preparation:
@@ -22,69 +24,104 @@ class Preparation:
 
     All shuffles of whole rows lie before the derived table. From there on a fit is an aggregate
     over a few columns, and each stage is a filter and a projection with the fitted values.
+
+    If the recipe tallies its fills, ``tally_screened`` has that pass count the screened values too.
+    Quartiles and outlier counts then need no pass, but the distinct values are shuffled.
     """
 
-    def __init__(self, derived: DataFrame, recipe: Recipe):
+    def __init__(self, derived: DataFrame, recipe: Recipe, tally_screened: bool = False):
         self.derived = derived
         self.recipe = recipe
+        relevant = {*recipe.median_keys, *recipe.filled} if recipe.tally_fills else ()
+        self._tallied = [name for name in derived.columns if name in relevant]
+        self._tally_screened = tally_screened and bool(self._tallied)
 
-    @cached_property
+    @computed_once
     def fills(self) -> stages.Fills:
         """The medians and modes."""
-        rows, weight = self._fill_evidence
+        rows, weight = self.fill_evidence
         return stages.fit_fills(rows, self.recipe, weight)
 
-    @cached_property
+    @computed_once
     def featured(self) -> DataFrame:
         """The distinct records with features added and gaps filled."""
         return self.fills.apply(self.derived)
 
-    @cached_property
-    def quartiles(self) -> dict[str, Quartiles]:
+    @computed_once
+    def quartiles(self) -> dict[str, outliers.Quartiles]:
         """The screened columns' quartiles. Unfilled columns need not wait for the fills."""
-        filled = [name for name in self.recipe.screened if name in self.recipe.filled]
-        unfilled = [name for name in self.recipe.screened if name not in filled]
+        screened = self.recipe.screened
+        later = [name for name in screened if self._tally_screened or name in self.recipe.filled]
+        at_once = [name for name in screened if name not in later]
 
-        def fit_filled() -> dict[str, Quartiles]:
-            rows, weight = self._fill_evidence
-            return fit_quartiles(self.fills.apply(rows), filled, weight=weight)
+        def fit_later() -> dict[str, outliers.Quartiles]:
+            rows, weight = self._filled_evidence
+            return outliers.fit_quartiles(rows, later, weight=weight)
 
-        after_fill, as_given = together(
-            self.derived.sparkSession, fit_filled, lambda: fit_quartiles(self.derived, unfilled)
-        )
-        return {name: (after_fill | as_given)[name] for name in self.recipe.screened}
+        spark = self.derived.sparkSession
+        parts = together(spark, fit_later, lambda: outliers.fit_quartiles(self.derived, at_once))
+        return {name: (parts[0] | parts[1])[name] for name in screened}
 
-    @cached_property
+    @computed_once
     def screening(self) -> stages.Screening:
-        """The split into kept and removed rows."""
+        """The featured table with its quartiles, for studies of other outlier rules."""
         quartiles = self.quartiles
         return stages.Screening(self.featured, quartiles, self.recipe.outlier_multiplier)
 
-    @cached_property
+    @computed_once
+    def fences(self) -> Mapping[str, outliers.Fence]:
+        """The fences that remove rows."""
+        return self.screening.fences
+
+    @computed_once
+    def kept(self) -> DataFrame:
+        """The featured rows inside all fences."""
+        fences = self.fences
+        return outliers.drop_outliers(self.featured, fences)
+
+    @computed_once
+    def removed(self) -> DataFrame:
+        """The other rows, each with its reason."""
+        fences = self.fences
+        return outliers.outlier_audit(self.featured, fences)
+
+    @computed_once
     def cleaned(self) -> DataFrame:
         """The kept rows in readable form."""
-        return stages.select_features(self.screening.kept, self.recipe)
+        return stages.select_features(self.kept, self.recipe)
 
-    @cached_property
+    @computed_once
     def encoder(self) -> stages.Encoder:
         """The levels, means and scales."""
         return stages.fit_encoder(self.cleaned, self.recipe)
 
-    @cached_property
+    @computed_once
     def model_table(self) -> DataFrame:
         """The kept rows in numeric form, with their indicators in one array."""
         return self.encoder.apply(self.cleaned)
 
-    @cached_property
+    @computed_once
     def wide_model_table(self) -> DataFrame:
         """The model table with one named column per indicator."""
         return self.encoder.spread(self.model_table)
 
-    @cached_property
+    @computed_once
     def rules(self) -> FittedRules:
         """Everything that was fitted, to save or to apply to another table."""
         encoder = self.encoder
-        return FittedRules(self.recipe, self.fills, self.screening.fences, encoder)
+        return FittedRules(self.recipe, self.fills, self.fences, encoder)
+
+    @property
+    def fill_evidence(self) -> tuple[DataFrame, str | None]:
+        """The rows to fit the filled columns on, and the name of their weight if they have one."""
+        return (self._tallies[0], RECORDS) if self._tallied else (self.derived, None)
+
+    def outlier_summary(self) -> DataFrame:
+        """The ``Screening.summary``, from the tallies if they hold the screened values."""
+        if not self._tally_screened:
+            return self.screening.summary()
+        rows, weight = self._filled_evidence
+        return replace(self.screening, featured=rows).summary(weight)
 
     def with_outlier_multiplier(self, multiplier: float | None) -> Preparation:
         """The same table under another outlier rule. Fills and quartiles are not fitted again."""
@@ -92,27 +129,41 @@ class Preparation:
         other.quartiles, other.fills = self.quartiles, self.fills
         return other
 
-    @cached_property
-    def _fill_evidence(self) -> tuple[DataFrame, str | None]:
-        """The rows to fit the filled columns on, and the name of their weight if they have one."""
-        relevant = {*self.recipe.median_keys, *self.recipe.filled}
-        columns = [name for name in self.derived.columns if name in relevant]
-        if self.recipe.tally_fills and columns:
-            return pin(group_sizes(self.derived, columns, "_records")), "_records"
-        return self.derived, None
-
-
-def prepare(raw: DataFrame, recipe: Recipe, columns: Iterable[str] | None = None) -> Preparation:
+    @computed_once
+    def _tallies(self) -> list[DataFrame]:
+        """The combinations that the fills depend on, then each other screened column's values."""
+        screened = self.recipe.screened if self._tally_screened else ()
+        singles = [[name] for name in screened if name not in self._tallied]
+        return group_sizes_by_each(self.derived, [self._tallied, *singles], RECORDS)
+
+    @computed_once
+    def _filled_evidence(self) -> tuple[DataFrame, str | None]:
+        rows, weight = self.fill_evidence
+        filled = self.fills.apply(rows)
+        for values in self._tallies[1:] if weight else ():
+            filled = filled.unionByName(values, allowMissingColumns=True)
+        return filled, weight
+
+
+def prepare(
+    raw: DataFrame,
+    recipe: Recipe,
+    columns: Iterable[str] | None = None,
+    *,
+    tally_screened: bool = False,
+) -> Preparation:
     """Drop duplicates, derive the features, and store the result for the later stages.
 
     ``columns`` names the columns that the caller needs; those that fills and fences depend on are
     added. Leaving out raw text makes both the shuffles and the stored table much smaller.
     """
-    if columns is None:
-        return Preparation(stage(stages.derive_features(raw, recipe)), recipe)
-    needed = {*columns, *recipe.screened, *recipe.median_keys}
-    if recipe.group_size and needed.intersection(recipe.group_size.outputs):
-        derived = stages.derive_features(raw, recipe)
-    else:
-        derived = stages.distinct_records(raw, recipe)
-    return Preparation(stage(derived.drop(*set(derived.columns) - needed)), recipe)
+    return Preparation(_store_derived(raw, recipe, columns), recipe, tally_screened)
+
+
+@tidy
+def _store_derived(raw: DataFrame, recipe: Recipe, columns: Iterable[str] | None) -> DataFrame:
+    wanted = stages.derived_columns(raw, recipe) if columns is None else columns
+    needed = {*wanted, *recipe.screened, *recipe.median_keys}
+    if recipe.group_size and needed.isdisjoint(recipe.group_size.outputs):
+        recipe = replace(recipe, group_size=None)
+    return stage(stages.derive_features(raw, recipe, stored=needed))

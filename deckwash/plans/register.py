@@ -15,6 +15,18 @@ from deckwash.plans.passengers import FEED_SCHEMA, PASSENGER_COLUMNS, VERSION_OR
 from deckwash.sources.incremental import MergeTable
 
 KEY = ["passenger_id"]
+VERSIONED_SCHEMA = StructType([FEED_SCHEMA[name] for name in (*PASSENGER_COLUMNS, *VERSION_ORDER)])
+
+
+def without_version(passengers: DataFrame) -> DataFrame:
+    """A list's records with a null version, which any message beats."""
+    nulls = {name: F.lit(None).cast(FEED_SCHEMA[name].dataType) for name in VERSION_ORDER}
+    return passengers.withColumns(nulls)
+
+
+def unidentified_messages(spark: SparkSession, path: str) -> MergeTable:
+    """The table under ``path`` that keeps each message without a passenger once."""
+    return MergeTable(spark, f"{path}/unidentified", FEED_SCHEMA, ["feed_id"], DataFrame.distinct)
 
 
 class PassengerRegister:
@@ -25,19 +37,14 @@ class PassengerRegister:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        stored = StructType([FEED_SCHEMA[name] for name in (*PASSENGER_COLUMNS, *VERSION_ORDER)])
         latest = partial(latest_per_key, keys=KEY, order_by=VERSION_ORDER)
         self.spark = spark
-        self.records = MergeTable(spark, f"{path}/records", stored, KEY, latest)
-        self.unidentified = MergeTable(
-            spark, f"{path}/unidentified", FEED_SCHEMA, ["feed_id"], DataFrame.distinct
-        )
+        self.records = MergeTable(spark, f"{path}/records", VERSIONED_SCHEMA, KEY, latest)
+        self.unidentified = unidentified_messages(spark, path)
 
     def start_from(self, passengers: DataFrame) -> None:
         """Create the register from a list whose repeated ids are copies. Any message beats it."""
-        unversioned = {name: F.lit(None).cast(FEED_SCHEMA[name].dataType) for name in VERSION_ORDER}
-        records = nan_to_null(passengers).dropDuplicates(KEY)
-        self.records.start_from(records.withColumns(unversioned))
+        self.records.start_from(without_version(nan_to_null(passengers).dropDuplicates(KEY)))
 
     def merge(self, messages: DataFrame) -> None:
         """Update and insert records, and set the messages without a passenger aside."""

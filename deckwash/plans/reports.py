@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import cached_property
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckwash.concurrency import together
+from deckwash.concurrency import computed_once, for_each, together
 from deckwash.functions.names import column
-from deckwash.functions.numbers import rounded
-from deckwash.operators import charts
+from deckwash.functions.numbers import count_rows, percent, rounded
+from deckwash.operators import charts, outliers
+from deckwash.operators.encoding import fit_levels
 from deckwash.operators.missing import missing_report
-from deckwash.operators.quality import quality_report
+from deckwash.operators.quality import WEIGHT, Tally, quality_report
 from deckwash.operators.reshape import stack_labelled
+from deckwash.operators.scaling import Spread, fit_spreads
+from deckwash.plans import stages
 from deckwash.plans.preparation import Preparation, prepare
 from deckwash.plans.recipe import Recipe
-from deckwash.workspace import pin
+from deckwash.plans.rules import FittedRules
+from deckwash.workspace import local_table, pin_report
 
 MISSING_REPORT_COLUMNS = ("column_name", "missing_count", "missing_percent")
+STAGES = ("before", "after")
 
 # How the imputation details word the two kinds of fill.
 MEDIAN_RULE = "Median within {groups} groups; overall median fallback"
@@ -27,7 +31,11 @@ MODE_RULE = "Mode ({mode})"
 
 
 def imputation_details(
-    records: DataFrame, input_rows: int, modes: dict[str, object], recipe: Recipe
+    records: DataFrame,
+    input_rows: int,
+    modes: Mapping[str, object],
+    recipe: Recipe,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row on what cleaning does to the distinct, unfilled records, and by which rules."""
     rules: dict[str, str | None] = {}
@@ -37,87 +45,94 @@ def imputation_details(
     for name, mode in modes.items():
         rules[name] = None if mode is None else MODE_RULE.format(mode=mode)
 
-    fields = [(input_rows - F.count("*")).alias("duplicate_rows_removed")]
+    fields = [(input_rows - count_rows(F.lit(True), weight)).alias("duplicate_rows_removed")]
     for name, rule in rules.items():
-        fields.append(F.count_if(column(name).isNull()).alias(f"{name}_values_imputed"))
+        fields.append(count_rows(column(name).isNull(), weight).alias(f"{name}_values_imputed"))
         fields.append(F.lit(rule).cast("string").alias(f"{name}_imputation"))
     return records.agg(*fields, *(F.lit(text).alias(name) for name, text in recipe.notes.items()))
 
 
 class RunReport:
-    """The reports that compare a raw table with its prepared form. Each is computed when asked for.
+    """The reports that compare a raw table with its prepared form.
 
-    ``columns`` narrows the prepared table as in ``prepare``. With ``profile_values`` the raw table
-    is profiled in full, and its missing counts come from that same pass.
+    Each is computed when asked for, from just the columns it needs. That suits a caller who wants
+    one or two; for all of them see ``FullReport``. ``columns`` is as in ``prepare``.
     """
 
-    def __init__(
-        self,
-        raw: DataFrame,
-        recipe: Recipe,
-        columns: Iterable[str] | None = None,
-        profile_values: bool = False,
-    ):
+    # The column that says how many rows a row of `_values` stands for, if there is one.
+    _weight: str | None = None
+
+    def __init__(self, raw: DataFrame, recipe: Recipe, columns: Iterable[str] | None = None):
+        self.spark = raw.sparkSession
         self.raw = raw
         self.recipe = recipe
         self._columns = columns
-        self._profile_values = profile_values
 
-    @cached_property
+    @computed_once
     def prepared(self) -> Preparation:
         """The stages of the run."""
         return prepare(self.raw, self.recipe, self._columns)
 
-    @cached_property
+    @computed_once
+    def rules(self) -> FittedRules:
+        """Everything that was fitted."""
+        return self.prepared.rules
+
+    @computed_once
     def raw_profile(self) -> DataFrame:
-        """The missing report of the raw table, or its quality report, which includes that."""
-        if self._profile_values:
-            return pin(quality_report(self.raw, self.recipe.id_column).orderBy("ordinal"))
-        return pin(missing_report(self.raw))
+        """The missing report of the raw table."""
+        return pin_report(missing_report(self.raw))
 
-    @cached_property
+    @computed_once
     def cleaned_profile(self) -> DataFrame:
         """The quality report of the cleaned table."""
-        return pin(quality_report(self.prepared.cleaned, self.recipe.id_column).orderBy("ordinal"))
+        return _in_order(quality_report(self.prepared.cleaned, self.recipe.id_column))
 
-    @cached_property
+    @computed_once
     def model_profile(self) -> DataFrame:
-        """The missing report of the model table, with each indicator as a column."""
-        return pin(missing_report(self.prepared.wide_model_table))
+        """The missing report of the model table. Scaling keeps gaps, and indicators have none."""
+        cleaned, rules = together(
+            self.spark, lambda: self._cleaned_gaps().collect(), lambda: self.rules
+        )
+        plain = [row for row in cleaned if row.column_name not in self.recipe.categories]
+        gaps = [(row.column_name, row.missing_count) for row in plain]
+        gaps += [(name, 0) for name in rules.encoder.levels.names]
+        rows = [(place, *gap, cleaned[0].row_count) for place, gap in enumerate(gaps, start=1)]
+        schema = "ordinal bigint, column_name string, missing_count bigint, row_count bigint"
+        share = percent(F.col("missing_count"), F.col("row_count"))
+        return local_table(self.spark, rows, schema).withColumn("missing_percent", share)
 
-    @cached_property
+    @computed_once
     def class_balance(self) -> DataFrame:
-        """The target's classes and rate before and after cleaning."""
-        stages = {"before": self.raw, "after": self.prepared.screening.kept}
-        counts = {name: charts.class_balance(df, self.recipe.target) for name, df in stages.items()}
-        return pin(stack_labelled(counts, "stage"))
+        """The target's classes and rate before and after cleaning; no rows without a target."""
+        target = self.recipe.target
+        if target not in self.raw.columns:
+            return local_table(self.spark, [], f"stage string, {charts.BALANCE_SCHEMA}")
+        return pin_report(self._by_stage(charts.class_balance, target))
 
-    @cached_property
+    @computed_once
     def boxplots(self) -> DataFrame:
         """The screened columns' box plots before and after cleaning."""
-        before, after = together(
-            self.raw.sparkSession,
-            lambda: charts.boxplot_stats(self.raw, self.recipe.screened),
-            lambda: charts.boxplot_stats(self.prepared.screening.kept, self.recipe.screened),
-        )
-        return pin(stack_labelled({"before": before, "after": after}, "stage"))
+        return self._by_stage(charts.boxplot_stats, self.recipe.screened)
 
-    @cached_property
+    @computed_once
     def scaling_histograms(self) -> DataFrame:
         """The screened columns' histograms before and after standardizing."""
-        return pin(charts.scaling_histograms(self.prepared.screening.kept, self.recipe.screened))
+        return charts.scaling_histograms(self.prepared.kept, self.recipe.screened)
 
     def summary(self, input_name: str) -> DataFrame:
         """One nested record of the run's counts, fences, rates, decisions and output columns."""
-        spark, recipe = self.raw.sparkSession, self.recipe
-        before, rules = together(
-            spark, lambda: self.raw_profile.collect(), lambda: self.prepared.rules
-        )
-        input_rows = before[0].row_count
-        cleaning = imputation_details(self.prepared.derived, input_rows, rules.fills.modes, recipe)
-        details, after, rates = together(
-            spark, lambda: pin(cleaning), lambda: self.model_profile.collect(), self._target_rates
+        spark, recipe = self.spark, self.recipe
+        before, after, balance = together(
+            spark,
+            lambda: self.raw_profile.collect(),
+            lambda: self.model_profile.collect(),
+            lambda: self.class_balance.collect(),
         )
+        input_rows, modes = before[0].row_count, self.rules.fills.modes
+        records, weight = self.prepared.fill_evidence
+        details = pin_report(imputation_details(records, input_rows, modes, recipe, weight))
+        rates = {row.stage: row.target_rate for row in balance}
         distinct_rows = input_rows - F.col("duplicate_rows_removed")
         fields = {
             "input_name": F.lit(input_name),
@@ -126,7 +141,7 @@ class RunReport:
             "duplicate_rows_found": F.col("duplicate_rows_removed"),
             "rows_after_duplicate_removal": distinct_rows,
             "outlier_policy": F.lit(_outlier_policy(recipe)),
-            "selected_outlier_bounds": self._bounds(),
+            "selected_outlier_bounds": _bounds(self.rules.fences),
             "extreme_outlier_rows_removed": distinct_rows - after[0].row_count,
             "final_rows": _count(after[0].row_count),
             "final_columns": _count(len(after)),
@@ -141,18 +156,107 @@ class RunReport:
             "scaling": F.lit(f"Z-scores by population deviation of {', '.join(recipe.scaled)}"),
             "output_feature_columns": F.lit([row.column_name for row in after]),
         }
-        return pin(details.select(*fields.values()).toDF(*fields))
-
-    def _target_rates(self) -> dict[str, float | None]:
-        balance = self.class_balance.collect() if self.recipe.target in self.raw.columns else []
-        return {row.stage: row.target_rate for row in balance}
-
-    def _bounds(self) -> Column:
-        entries = []
-        for name, fence in self.prepared.screening.fences.items():
-            ends = (rounded(F.lit(end).cast("double")) for end in (fence.lower, fence.upper))
-            entries += [F.lit(name), F.struct(*ends)]
-        return F.create_map(*entries).cast("map<string, struct<lower: double, upper: double>>")
+        return details.select(*fields.values()).toDF(*fields)
+
+    def _values(self, stage: str) -> DataFrame:
+        """The rows that a stage's charts describe."""
+        return self.raw if stage == "before" else self.prepared.kept
+
+    def _cleaned_gaps(self) -> DataFrame:
+        return missing_report(self.prepared.cleaned.drop(*self.recipe.categories))
+
+    def _by_stage(self, chart: Callable[..., DataFrame], subject: object) -> DataFrame:
+        def draw(stage: str) -> DataFrame:
+            return chart(self._values(stage), subject, weight=self._weight)
+
+        parts = for_each(self.spark, draw, STAGES)
+        return stack_labelled(dict(zip(STAGES, parts, strict=True)), "stage")
+
+
+class FullReport(RunReport):
+    """All reports of a run, from one pass each over the raw, the derived and the kept rows.
+
+    The quality reports have to count every value anyway. The charts, levels, means and scales are
+    taken from those counts. Given ``rules``, nothing that they hold is fitted again.
+    """
+
+    _weight = WEIGHT
+
+    def __init__(self, raw: DataFrame, recipe: Recipe, rules: FittedRules | None = None):
+        super().__init__(raw, recipe)
+        self._saved_rules = rules
+        self._charted = [*recipe.screened, *{recipe.target}.intersection(raw.columns)]
+
+    @computed_once
+    def prepared(self) -> Preparation:
+        prepared = prepare(self.raw, self.recipe, tally_screened=True)
+        if rules := self._saved_rules:
+            prepared.fills, prepared.fences = rules.fills, rules.fences
+        return prepared
+
+    @computed_once
+    def rules(self) -> FittedRules:
+        if self._saved_rules:
+            return self._saved_rules
+        spreads, levels = together(
+            self.spark,
+            lambda: self._spreads,
+            lambda: fit_levels(self._values("after"), self.recipe.categories),
+        )
+        scalers = {name: spreads[name].scaler for name in self.recipe.scaled}
+        encoder = stages.Encoder(scalers, levels)
+        return FittedRules(self.recipe, self.prepared.fills, self.prepared.fences, encoder)
+
+    @computed_once
+    def raw_profile(self) -> DataFrame:
+        """The quality report of the raw table, which includes its missing report."""
+        return _in_order(self._raw_tally.quality_report())
+
+    @computed_once
+    def cleaned_profile(self) -> DataFrame:
+        columns = len(self.prepared.cleaned.columns)
+        return _in_order(self._kept_tally.quality_report().where(F.col("ordinal") <= columns))
+
+    @computed_once
+    def scaling_histograms(self) -> DataFrame:
+        kept, screened = self._values("after"), self.recipe.screened
+        return charts.scaling_histograms(kept, screened, weight=WEIGHT, fitted=self._spreads)
+
+    @computed_once
+    def _spreads(self) -> dict[str, Spread]:
+        numbers = dict.fromkeys([*self.recipe.scaled, *self.recipe.screened])
+        return fit_spreads(self._values("after"), list(numbers), WEIGHT)
+
+    @computed_once
+    def _raw_tally(self) -> Tally:
+        return Tally.of(self.raw, self.recipe.id_column, self._charted)
+
+    @computed_once
+    def _kept_tally(self) -> Tally:
+        recipe = self.recipe
+        others = [name for name in recipe.screened if name not in recipe.cleaned_columns]
+        kept = stages.select_features(self.prepared.kept, recipe, *others)
+        listed = [*self._charted, *recipe.categories, *recipe.scaled]
+        return Tally.of(kept, recipe.id_column, listed)
+
+    def _values(self, stage: str) -> DataFrame:
+        return (self._raw_tally if stage == "before" else self._kept_tally).values()
+
+    def _cleaned_gaps(self) -> DataFrame:
+        return self.cleaned_profile
+
+
+def _in_order(report: DataFrame) -> DataFrame:
+    """A local copy of a report with one row per column, in the columns' order."""
+    return report.sparkSession.createDataFrame(report.toArrow().sort_by("ordinal"), report.schema)
+
+
+def _bounds(fences: Mapping[str, outliers.Fence]) -> Column:
+    entries = []
+    for name, fence in fences.items():
+        ends = (rounded(F.lit(end).cast("double")) for end in (fence.lower, fence.upper))
+        entries += [F.lit(name), F.struct(*ends)]
+    return F.create_map(*entries).cast("map<string, struct<lower: double, upper: double>>")
 
 
 def _count(value: int) -> Column:

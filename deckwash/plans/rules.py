@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckwash.functions.names import column, columns_named
-from deckwash.operators.encoding import INDICATORS, indicator_names
+from deckwash.operators.encoding import INDICATORS, Levels
 from deckwash.operators.impute import MedianFill
 from deckwash.operators.outliers import Fence, is_outlier
 from deckwash.operators.reshape import select_columns
@@ -38,7 +38,7 @@ class FittedRules:
     @property
     def model_features(self) -> list[str]:
         """The names of a model's inputs: the numeric features, then the indicators."""
-        return [*self.recipe.numeric_features, *indicator_names(self.encoder.levels)]
+        return [*self.recipe.numeric_features, *self.encoder.levels.names]
 
     def apply(self, raw: DataFrame) -> DataFrame:
         """The model columns of another raw table. Only its group sizes are its own."""
@@ -57,6 +57,7 @@ class FittedRules:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store one row per fitted value, in a single table that is saved whole or not at all."""
         table = local_table(spark, self._single_values(), VALUE_SCHEMA)
+        table = table.union(self.encoder.levels.table.selectExpr("'level'", "*"))
         for fill in self.fills.medians:
             table = table.unionByName(_median_rows(fill), allowMissingColumns=True)
         write_parquet(table.withMetadata("kind", _roles(self.recipe)), path)
@@ -70,10 +71,9 @@ class FittedRules:
         if stored.schema["kind"].metadata != _roles(recipe):
             raise ValueError(f"The rules in {path} were fitted for another recipe.")
         table = localize(stored)
-        rows = table.where("kind != 'group_median'").select(*VALUE_COLUMNS).collect()
+        rows = table.where("kind NOT IN ('group_median', 'level')").select(*VALUE_COLUMNS).collect()
         number = {(row.kind, row.feature): row.fitted_value for row in rows}.get
         label = {(row.kind, row.feature): row.label for row in rows}.get
-        placed = sorted((r.fitted_value, r.feature, r.label) for r in rows if r.kind == "level")
 
         medians = [
             MedianFill(name, keys, _medians(table, name, keys), number(("fallback_median", name)))
@@ -87,10 +87,8 @@ class FittedRules:
         scalers = {
             name: Scaler(number(("mean", name)), number(("scale", name))) for name in recipe.scaled
         }
-        levels = {
-            name: [level for _, feature, level in placed if feature == name]
-            for name in recipe.categories
-        }
+        found = table.where("kind = 'level'").selectExpr("feature", "label AS level_name")
+        levels = Levels.number(found, recipe.categories)
         return cls(recipe, Fills(medians, modes), fences, Encoder(scalers, levels))
 
     def _single_values(self) -> Iterator[tuple[str, str, str, float | None]]:
@@ -105,9 +103,6 @@ class FittedRules:
         for name, mode in self.fills.modes.items():
             if mode is not None:
                 yield "mode", name, str(mode), None
-        levels = [(name, level) for name, found in self.encoder.levels.items() for level in found]
-        for place, (name, level) in enumerate(levels, start=1):
-            yield "level", name, level, float(place)
 
 
 def saved_values(spark: SparkSession, path: str) -> DataFrame:

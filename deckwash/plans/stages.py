@@ -11,7 +11,7 @@ A stage that fits statistics reads its input several times. Cache that input, or
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -44,19 +44,35 @@ def distinct_records(raw: DataFrame, recipe: Recipe, by: Sequence[str] = ()) ->
     return rows if identity is None else rows.dropDuplicates([*by, *identity])
 
 
-def derive_features(raw: DataFrame, recipe: Recipe, by: Sequence[str] = ()) -> DataFrame:
+def derive_features(
+    raw: DataFrame, recipe: Recipe, by: Sequence[str] = (), stored: Collection[str] | None = None
+) -> DataFrame:
     """The distinct records with every derived column, and nothing filled yet.
 
     With ``by``, copies and groups are looked for only among rows that agree in those columns.
+    A caller that is going to store some columns of the result names them as ``stored``. Only those
+    are returned, and a scratch table may be used to make them.
     """
     if group := recipe.group_size:
         rows, keys = with_row_features(raw, recipe), [*by, group.key]
-        sized = with_group_size(rows, keys, group.name, distinct_on=_identity(rows, recipe))
+        identity = _identity(rows, recipe)
+        if stored is not None:
+            needed = {*stored, *keys, *(identity or ()), *group.shares.values()}
+            rows = rows.drop(*set(rows.columns) - needed)
+        may_store = bool(stored and identity)
+        sized = with_group_size(rows, keys, group.name, distinct_on=identity, may_store=may_store)
         derived = with_shares(sized, group)
     else:
         derived = distinct_records(raw, recipe, by)
     given = [name for name in derived.columns if name not in recipe.derived_order]
-    return select_columns(derived, [*given, *recipe.derived_order])
+    names = [*given, *recipe.derived_order]
+    return select_columns(derived, (name for name in names if stored is None or name in stored))
+
+
+def derived_columns(raw: DataFrame, recipe: Recipe) -> set[str]:
+    """The names of all columns that ``derive_features`` can return."""
+    grouped = recipe.group_size.outputs if recipe.group_size else ()
+    return {*raw.columns, *recipe.row_features(), *grouped}
 
 
 def with_shares(sized: DataFrame, group: GroupSize) -> DataFrame:
@@ -136,12 +152,12 @@ class Screening:
         """The other rows, each with its reason."""
         return outliers.outlier_audit(self.featured, self.fences)
 
-    def summary(self) -> DataFrame:
+    def summary(self, weight: str | None = None) -> DataFrame:
         """Rounded quartiles and fences, and outlier counts, by the usual rules and the one used."""
         multipliers = sorted({*outliers.BOTH_RULES, self.multiplier} - {None})
         statistics = ("q1", "q3", "iqr", "lower_bound", "upper_bound")
         return (
-            outliers.outlier_summary(self.featured, self.quartiles, multipliers)
+            outliers.outlier_summary(self.featured, self.quartiles, multipliers, weight=weight)
             .selectExpr("*", "q3 - q1 AS iqr")
             .select(
                 "feature",

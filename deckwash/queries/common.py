@@ -10,7 +10,7 @@ from deckwash.plans.passengers import KEYED_PASSENGER_RECIPE, PASSENGER_COLUMNS
 from deckwash.plans.preparation import Preparation, prepare
 from deckwash.plans.stages import distinct_records
 from deckwash.sources.files import read_table, write_csv
-from deckwash.workspace import new_folder, pin
+from deckwash.workspace import new_folder, pin_report
 
 # In `passengers` and `new_passengers`, rows with the same id are copies.
 RECIPE = KEYED_PASSENGER_RECIPE
@@ -59,7 +59,7 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 def save_report(report: DataFrame, output: str | None, name: str) -> DataFrame:
-    """Compute a small report once, write it as CSV and return it."""
-    report = pin(report)
+    """Compute a report of a few rows per column once, write it as CSV and return it."""
+    report = pin_report(report)
     write_csv(report, f"{output_folder(report.sparkSession, output)}/{name}")
     return report

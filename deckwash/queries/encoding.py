@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from deckwash.concurrency import together
 from deckwash.functions.missing import finite_or_null
 from deckwash.operators import drift
-from deckwash.operators.encoding import fit_levels, list_hot_indicators, one_hot
+from deckwash.operators.correlations import pairwise_correlations
+from deckwash.operators.encoding import INDICATORS, fit_levels, hot_indicators, one_hot
+from deckwash.operators.joins import lookup
 from deckwash.operators.scaling import describe_scalers, fit_scalers, scaler_table, standardize
 from deckwash.plans import holdout
 from deckwash.plans.rules import FittedRules, saved_values
@@ -25,12 +27,13 @@ from deckwash.queries.common import (
 )
 from deckwash.sources.files import read_table, write_csv
 from deckwash.sources.model_tables import write_model_table
-from deckwash.workspace import stage
+from deckwash.workspace import local_table, stage, tidy
 
 DRIFT_FEATURES = ("age", "sibsp", "parch", "fare")
 LINEITEM_MEASURES = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
 
 
+@tidy
 def encode_and_standardize(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -45,9 +48,10 @@ def encode_and_standardize(
     return stored
 
 
+@tidy
 def scaler_parameters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return each feature's mean and scale, so that scaling can be repeated or undone."""
-    kept = prepared_passengers(spark, data_dir, RECIPE.scaled).screening.kept
+    kept = prepared_passengers(spark, data_dir, RECIPE.scaled).kept
     return save_report(scaler_table(kept, RECIPE.scaled), output, "scaler_parameters")
 
 
@@ -56,8 +60,21 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output: str | None = None
     categories = ["pclass", "sex", "embarked", "deck"]
     records = stage(distinct_new_passengers(spark, data_dir).select("passenger_id", *categories))
     levels = fit_levels(records, categories)
-    path = f"{output_folder(spark, output)}/encoded"
-    return list_hot_indicators(write_model_table(one_hot(records, levels), levels, path), levels)
+    write_model_table(one_hot(records, levels), levels, f"{output_folder(spark, output)}/encoded")
+    return hot_indicators(records, levels)
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the target and the model table's features move together, to spot redundant features."""
+    prepared = prepared_passengers(spark, data_dir)
+    names = [RECIPE.target, *prepared.rules.model_features]
+    values = F.concat(F.array(RECIPE.target, *RECIPE.numeric_features), INDICATORS)
+    pairs = pairwise_correlations(prepared.model_table, values, len(names))
+    ordinals, labels = ["ordinal_a", "ordinal_b"], ["column_a", "column_b"]
+    for ordinal, label in zip(ordinals, labels, strict=True):
+        named = local_table(spark, enumerate(names, start=1), f"{ordinal} bigint, {label} string")
+        pairs = lookup(pairs, named, [ordinal])
+    return pairs.select(*ordinals, *labels, "row_count", "correlation")
 
 
 def standardize_lineitem(
@@ -71,6 +88,7 @@ def standardize_lineitem(
     return standardize(lines, scalers)
 
 
+@tidy
 def save_passenger_rules(spark: SparkSession, data_dir: str, folder: str) -> str:
     """Fit every rule on the labelled list, save the values under ``folder`` and return the path."""
     path = f"{folder}/rules"
@@ -83,6 +101,7 @@ def fit_parameters(spark: SparkSession, data_dir: str, output: str | None = None
     return saved_values(spark, save_passenger_rules(spark, data_dir, output_folder(spark, output)))
 
 
+@tidy
 def apply_fitted_to_new(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return the later list's model columns under the saved rules. No row is removed."""
     folder = output_folder(spark, output)
@@ -97,6 +116,7 @@ def restore_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_features(prepared.encoder.restore(prepared.model_table), RECIPE)
 
 
+@tidy
 def fit_train_apply_test(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -124,7 +144,7 @@ def leakage_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later list's levels that the fitted encoding has no column for and encodes as zeros."""
-    known = prepared_passengers(spark, data_dir, RECIPE.categories).screening.kept
+    known = prepared_passengers(spark, data_dir, RECIPE.categories).kept
     new = distinct_new_passengers(spark, data_dir)
     unseen = drift.unseen_levels(known, new, RECIPE.categories, RECIPE.id_column)
     return unseen.withColumnRenamed("row_count", "passenger_count")

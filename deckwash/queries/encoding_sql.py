@@ -117,3 +117,19 @@ def _drift(name: str) -> str:
 DRIFT_SQL = f"WITH {derive(PASSENGERS)}, {_NEW_LIST} " + stacked(
     _drift, ["age", "sibsp", "parch", "fare"]
 )
+
+FEATURE_CORRELATIONS_SQL = f"""
+WITH {PREPARED},
+cells AS (
+    SELECT passenger_id, unnest(labels) AS label, generate_subscripts(labels, 1) AS ordinal,
+        unnest([{listed(NUMERIC[1:], "{0}::DOUBLE")}] || indicators::DOUBLE[]) AS cell
+    FROM (SELECT model.*, [{listed(NUMERIC[1:], "'{0}'")}] || names AS labels
+          FROM model JOIN layout USING (scope)))
+SELECT a.ordinal AS ordinal_a, b.ordinal AS ordinal_b, a.label AS column_a, b.label AS column_b,
+    count(a.cell + b.cell) AS row_count,
+    CASE WHEN min(a.cell + 0 * b.cell) < max(a.cell + 0 * b.cell)
+        AND min(b.cell + 0 * a.cell) < max(b.cell + 0 * a.cell)
+        THEN corr(a.cell, b.cell) END AS correlation
+FROM cells a JOIN cells b ON a.passenger_id = b.passenger_id AND a.ordinal < b.ordinal
+GROUP BY 1, 2, 3, 4
+"""

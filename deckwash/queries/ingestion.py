@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckwash.plans.passengers import PASSENGER_SCHEMA
 from deckwash.queries.common import output_folder, passengers
-from deckwash.sources import csv_documents, csv_lines
+from deckwash.sources import csv_documents, csv_lines, csv_profiles
 from deckwash.sources.files import across_cores, read_csv, read_table, write_csv, write_parquet
+from deckwash.workspace import stage
 
 
 def manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def parsed_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agency_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that agencies sent in, one row each."""
-    return across_cores(read_table(spark, data_dir, "manifest_files"))
+    return read_table(spark, data_dir, "manifest_files")
 
 
 def csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -40,7 +41,15 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str, output: str | None =
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each agency file, with the type that fits all of their values."""
     split = csv_documents.split_documents(agency_files(spark, data_dir).drop("file_name"))
-    return csv_documents.infer_column_types(split)
+    return csv_profiles.infer_column_types(split)
+
+
+def profile_any_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write and return the quality report of each agency file, whatever columns it has."""
+    split = csv_documents.split_documents(agency_files(spark, data_dir).drop("file_name"))
+    report = stage(csv_profiles.profile_columns(split))
+    write_csv(report, f"{output_folder(spark, output)}/quality")
+    return report
 
 
 def csv_read_by_header(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

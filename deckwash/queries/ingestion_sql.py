@@ -1,6 +1,8 @@
 """What the jobs in ``ingestion`` return, in DuckDB's SQL."""
 
-from deckwash.queries.common_sql import COLUMN_TYPES, PASSENGERS, RAW, listed
+from string import ascii_lowercase, ascii_uppercase
+
+from deckwash.queries.common_sql import COLUMN_TYPES, PASSENGERS, RAW, half_even, listed
 
 # The fields that mean "missing".
 MISSING = """('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None',
@@ -73,6 +75,30 @@ files AS (
     FROM manifest_files LEFT JOIN records USING (file_id) GROUP BY file_id, file_name),
 body AS (SELECT * FROM records WHERE record_no > 0)"""
 
+_PLAIN_NAMES = f"""[translate(h, '{ascii_uppercase}_', '{ascii_lowercase}') FOR h IN header]"""
+_EACH_ONCE = listed(RAW, "len([n FOR n IN names IF n = replace('{0}', '_', '')]) = 1", " AND ")
+_BY_NAME = listed(RAW, "fields[list_position(names, replace('{0}', '_', ''))] AS {0}_text")
+
+# Both kinds of files, with the columns found by loosely matched headers.
+LISTED_BY_HEADER = f"""{_SPLIT_FILES},
+export_headers AS (
+    SELECT file_name, {_FIELDS} AS header
+    FROM (SELECT file_name, regexp_replace(line_text, '^\\x{{FEFF}}', '') AS line_text
+          FROM manifest_lines WHERE line_no = 1)
+    WHERE {_WELL_QUOTED}),
+headed AS (
+    SELECT true AS is_strict, header, {_FIELDS} AS fields
+    FROM manifest_lines JOIN export_headers USING (file_name)
+    WHERE line_no <> 1 AND NOT regexp_full_match(line_text, ' *') AND {_WELL_QUOTED}
+    UNION ALL SELECT false, header, fields FROM body JOIN files USING (file_id)
+    WHERE fault IS NULL),
+listed AS (
+    SELECT {listed(RAW)}
+    FROM (SELECT *, {_VALUES}
+          FROM (SELECT is_strict, {_BY_NAME} FROM (SELECT *, {_PLAIN_NAMES} AS names FROM headed)
+                WHERE len(fields) <= len(names) AND {_EACH_ONCE}))
+    WHERE NOT is_strict OR coalesce({listed(NUMBER_COLUMNS, _UNREADABLE)}) IS NULL)"""
+
 ACCEPTED_LINES_SQL = f"WITH {PARSED_LINES} SELECT * FROM accepted"
 
 REJECTED_LINES_SQL = f"""
@@ -98,6 +124,23 @@ FROM (SELECT headers.*, fields[ordinal] AS field FROM headers LEFT JOIN body USI
 GROUP BY file_id, ordinal, column_name, row_count
 """
 
+FILE_PROFILES_SQL = f"""
+WITH {_SPLIT_FILES},
+cells AS (
+    SELECT *, CASE inferred_type WHEN 'bigint' THEN ({_typed("field", "bigint")})::VARCHAR
+        WHEN 'double' THEN ({_typed("field", "double")})::VARCHAR
+        ELSE {_typed("field", "string")} END AS shown
+    FROM (SELECT typed.*, record_no, fields[ordinal] AS field
+          FROM ({INFERRED_TYPES_SQL}) typed LEFT JOIN body USING (file_id)))
+SELECT file_id, ordinal, column_name, inferred_type AS dtype, row_count,
+    count(shown) AS non_null_count, missing_count,
+    {half_even("100 * missing_count", "row_count", 2)} AS missing_percent,
+    count(DISTINCT CASE WHEN inferred_type = 'double' AND shown = '-0.0' THEN '0.0' ELSE shown END)
+        AS unique_values,
+    coalesce(first(shown ORDER BY record_no) FILTER (shown IS NOT NULL), '') AS example_value
+FROM cells GROUP BY file_id, ordinal, column_name, inferred_type, row_count, missing_count
+"""
+
 RECORDS_BY_HEADER_SQL = f"""
 WITH {_SPLIT_FILES},
 texts AS (

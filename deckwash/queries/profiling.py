@@ -24,6 +24,7 @@ from deckwash.queries.common import (
 from deckwash.queries.ingestion import parsed_manifests
 from deckwash.sources.csv_lines import accepted_records
 from deckwash.sources.files import read_table
+from deckwash.workspace import tidy
 
 SHARED_TABLES = ("customer", "orders", "lineitem", "events")
 
@@ -49,6 +50,7 @@ def quality_report_before(
     return save_report(report.orderBy("ordinal").drop("ordinal"), output, "quality_before")
 
 
+@tidy
 def quality_report_after(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -74,6 +76,7 @@ def profile_shared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled(reports, "table_name").drop("ordinal")
 
 
+@tidy
 def missing_values_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -93,6 +96,7 @@ def missing_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     return incomplete_columns(missing_report(new_passengers(spark, data_dir)))
 
 
+@tidy
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survivors and others before and after cleaning, to see whether cleaning tilts the target."""
     return RunReport(passengers(spark, data_dir), RECIPE, [RECIPE.target]).class_balance
@@ -103,6 +107,7 @@ def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return RunReport(passengers(spark, data_dir), RECIPE, RECIPE.screened).boxplots
 
 
+@tidy
 def scaling_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the cleaned ages and fares and of their z-scores, which have the same shape."""
     return RunReport(passengers(spark, data_dir), RECIPE, RECIPE.screened).scaling_histograms
@@ -111,7 +116,7 @@ def scaling_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def survival_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and survival rate of each level of the cleaned table's categories and flags."""
     features = [*RECIPE.categories, "cabin_known", "is_alone"]
-    kept = prepared_passengers(spark, data_dir, [RECIPE.target, *features]).screening.kept
+    kept = prepared_passengers(spark, data_dir, [RECIPE.target, *features]).kept
     return charts.target_by_level(kept, features, RECIPE.target).toDF(
         "feature", "level_name", "passenger_count", "survivor_count", "survival_rate"
     )

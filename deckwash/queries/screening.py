@@ -19,7 +19,7 @@ from deckwash.queries.common import (
     save_report,
 )
 from deckwash.sources.files import read_table, write_csv, write_parquet
-from deckwash.workspace import stage
+from deckwash.workspace import stage, tidy
 
 
 def cleaned_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -31,11 +31,12 @@ def cleaned_features(spark: SparkSession, data_dir: str, output: str | None = No
 
 def removed_outliers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return the rows removed as extreme, whole and with their reasons, for audit."""
-    removed = prepared_passengers(spark, data_dir, columns=None).screening.removed
+    removed = prepared_passengers(spark, data_dir, columns=None).removed
     write_csv(removed, f"{output_folder(spark, output)}/removed")
     return removed
 
 
+@tidy
 def outlier_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return the fences and outlier counts of age and fare under both rules."""
     screening = prepared_passengers(spark, data_dir, RECIPE.screened).screening
@@ -75,6 +76,7 @@ def fences_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def trim_outliers_until_stable(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

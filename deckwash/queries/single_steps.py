@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from deckwash.functions import missing, numbers, text
 from deckwash.operators import charts, checks, duplicates, encoding, impute, outliers, scaling
 from deckwash.operators.joins import with_group_size
-from deckwash.operators.missing import missing_report, nan_to_null, table_shape
+from deckwash.operators.missing import missing_report, nan_to_null, table_overview, table_shape
 from deckwash.operators.quality import quality_report
 from deckwash.operators.reshape import preview
 from deckwash.plans import passengers, stages
@@ -47,9 +47,8 @@ def export_messages(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def feed_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of the messages, with their types and the number of rows."""
-    report = missing_report(feed(spark, data_dir))
-    return report.select("ordinal", "column_name", "dtype", "row_count")
+    """The columns of the messages, with their types and the numbers of rows and columns."""
+    return table_overview(feed(spark, data_dir))
 
 
 def first_new_passengers(spark: SparkSession, data_dir: str) -> DataFrame:

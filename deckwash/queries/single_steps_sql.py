@@ -39,7 +39,10 @@ SELECT * REPLACE ({TOKENS_AS_NULL}) FROM (SELECT DISTINCT * FROM ({NEW_PASSENGER
 """
 EXPORTED_MESSAGES_SQL = f"{_FEED} SELECT feed_id, {listed(RAW)} FROM feed"
 
-FEED_OVERVIEW_SQL = f"{_FEED} SELECT ordinal, column_name, dtype, row_count FROM ({_FEED_GAPS})"
+FEED_OVERVIEW_SQL = f"""
+{_FEED} SELECT ordinal, column_name, dtype, row_count, count(*) OVER () AS column_count
+FROM ({_FEED_GAPS})
+"""
 FIRST_NEW_PASSENGERS_SQL = f"{NEW_PASSENGERS} ORDER BY passenger_id LIMIT 5"
 NEW_LIST_QUALITY_SQL = f"{_NEW} {quality('raw', UNLABELLED)}"
 FEED_MISSING_VALUES_SQL = f"""

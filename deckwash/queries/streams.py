@@ -21,10 +21,11 @@ from deckwash.plans.passengers import (
     family_size,
 )
 from deckwash.plans.rules import FittedRules
-from deckwash.queries.common import RECIPE, distinct_passengers, output_folder
+from deckwash.queries.common import RECIPE, distinct_passengers, output_folder, passengers
 from deckwash.queries.encoding import save_passenger_rules
 from deckwash.sources import folders
 from deckwash.sources.files import table_path
+from deckwash.streaming.features import FeatureUpdates
 from deckwash.streaming.ingest import CsvIngest, DistinctRecords, RegisterUpdates
 from deckwash.streaming.job import arriving_files
 from deckwash.streaming.routing import CleanAndRoute, shared_groups
@@ -127,3 +128,13 @@ def stream_upsert_latest(
     job = RegisterUpdates(feed_stream(spark, data_dir), output_folder(spark, output))
     job.catch_up()
     return job.register.current()
+
+
+def stream_refresh_features(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The featured table of the labelled list, kept equal to a rebuild as corrections arrive."""
+    folder = output_folder(spark, output)
+    job = FeatureUpdates(feed_stream(spark, data_dir), folder, passengers(spark, data_dir))
+    job.catch_up()
+    return job.features.read().withColumn("last_feed_id", F.col("feed_id")).drop(*VERSION_ORDER)

@@ -1,6 +1,7 @@
 """What the jobs in ``streams`` return once all messages have arrived, in DuckDB's SQL."""
 
 from deckwash.queries.common_sql import (
+    FEATURED,
     LATEST_MESSAGES,
     MESSAGE_RECORDS,
     MESSAGES,
@@ -9,10 +10,12 @@ from deckwash.queries.common_sql import (
     RAW,
     ROW_FEATURES,
     listed,
+    recipe,
     scale,
     stacked,
     transform,
 )
+from deckwash.queries.corrections_sql import CURRENT_PASSENGERS_SQL
 
 _ONCE = f"messages AS (SELECT *, {ROW_FEATURES} FROM (SELECT DISTINCT * FROM ({MESSAGES})))"
 
@@ -54,3 +57,7 @@ MESSAGE_SCALERS_SQL = f"WITH {_ONCE} " + stacked(
 )
 
 LATEST_RECORDS_SQL = LATEST_MESSAGES
+
+CURRENT_FEATURES_SQL = f"""
+WITH {recipe(CURRENT_PASSENGERS_SQL)} SELECT {listed(FEATURED)}, last_feed_id FROM featured
+"""

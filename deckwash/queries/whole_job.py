@@ -16,19 +16,20 @@ from deckwash.operators.reshape import stack_labelled
 from deckwash.operators.scaling import describe_scalers
 from deckwash.plans import stages
 from deckwash.plans.job import PreprocessingJob, stored_shapes
-from deckwash.plans.passenger_job import preprocess_passengers
-from deckwash.plans.passengers import PASSENGER_COLUMNS, PASSENGER_RECIPE
+from deckwash.plans.lineage import trace_lines
+from deckwash.plans.passenger_job import Source, preprocess_passengers
+from deckwash.plans.passengers import PASSENGER_COLUMNS, PASSENGER_RECIPE, PASSENGER_SCHEMA
 from deckwash.plans.per_source import prepare_each
 from deckwash.plans.preparation import prepare
 from deckwash.plans.quarantine import triage
 from deckwash.plans.recipe import GroupSize, Recipe
 from deckwash.plans.reports import RunReport
 from deckwash.queries.common import RECIPE, feed, feed_records, output_folder, passengers
-from deckwash.queries.ingestion import parsed_manifests
+from deckwash.queries.ingestion import manifest_lines, parsed_manifests
 from deckwash.sources.csv_lines import accepted_records
 from deckwash.sources.files import read_table, table_path, write_csv, write_json, write_parquet
 from deckwash.sources.model_tables import write_model_table
-from deckwash.workspace import pin, stage
+from deckwash.workspace import pin_report, stage, tidy
 
 EVENT_RECIPE = Recipe(
     id_column="event_id",
@@ -47,11 +48,27 @@ def preprocess_csv_to_model_table(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Run the whole job on the voyages' exports as one list, and return the stored model table."""
-    lines, folder = table_path(data_dir, "manifest_lines"), output_folder(spark, output)
-    model_table, result = preprocess_passengers(spark, lines, folder, input_format="csv-lines")
-    return model_table.withColumn("run_valid", F.lit(result.valid))
+    exports = Source(table_path(data_dir, "manifest_lines"), "line-table", headers=None)
+    result = preprocess_passengers(spark, [exports], output_folder(spark, output))
+    return result.model_table.withColumn("run_valid", F.lit(result.valid))
 
 
+def preprocess_csv_by_header(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Run the whole job on exports and agency files together, each read by its own header."""
+    exports = Source(table_path(data_dir, "manifest_lines"), "line-table")
+    agencies = Source(table_path(data_dir, "manifest_files"), "file-table")
+    result = preprocess_passengers(spark, [exports, agencies], output_folder(spark, output))
+    return result.model_table.withColumn("run_valid", F.lit(result.valid))
+
+
+def trace_input_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every line of the voyages' exports: what the whole job makes of it, and why."""
+    return trace_lines(manifest_lines(spark, data_dir), PASSENGER_SCHEMA, PASSENGER_RECIPE)
+
+
+@tidy
 def preprocess_each_file(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -74,6 +91,7 @@ def preprocess_each_file(
     )
 
 
+@tidy
 def preprocess_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Prepare an event log, which takes nothing but another recipe, and write the results."""
     prepared = prepare(read_table(spark, data_dir, "events"), EVENT_RECIPE)
@@ -81,12 +99,13 @@ def preprocess_events(spark: SparkSession, data_dir: str, output: str | None = N
     stored, *_ = together(
         spark,
         lambda: write_model_table(prepared.model_table, encoder.levels, f"{folder}/model"),
-        lambda: write_parquet(prepared.screening.removed, f"{folder}/removed"),
+        lambda: write_parquet(prepared.removed, f"{folder}/removed"),
         lambda: write_csv(describe_scalers(spark, encoder.scalers), f"{folder}/scaler_parameters"),
     )
     return stored.withColumnsRenamed({name: f"{name}_z" for name in EVENT_RECIPE.scaled})
 
 
+@tidy
 def run_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the labelled list's run summary as one JSON record, and return it read back, flat."""
     report = RunReport(passengers(spark, data_dir), RECIPE, RECIPE.cleaned_columns)
@@ -142,7 +161,8 @@ def staged_walkthrough(spark: SparkSession, data_dir: str) -> DataFrame:
             "readable": readable,
             "processed": encoder.spread(model_table),
         }
-        return pin(stack_labelled({name: table_shape(df) for name, df in tables.items()}, "stage"))
+        shapes = {name: table_shape(df) for name, df in tables.items()}
+        return pin_report(stack_labelled(shapes, "stage"))
     finally:
         derived.unpersist()
 
@@ -169,6 +189,7 @@ def validate_model_table(spark: SparkSession, data_dir: str, strict: bool = Fals
     return stack_labelled(results, "source_table")
 
 
+@tidy
 def validation_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from deckwash.queries.common_sql import (
     stacked,
 )
 from deckwash.queries.encoding_sql import Z_SCORE
-from deckwash.queries.ingestion_sql import PARSED_LINES
+from deckwash.queries.ingestion_sql import LISTED_BY_HEADER, PARSED_LINES
 
 _FENCES = ["age_lower", "age_upper", "fare_lower", "fare_upper"]
 _MODEL_WIDTH = "(SELECT 11 + count(*) FROM levels)"
@@ -28,6 +28,38 @@ WITH {PARSED_LINES}, {recipe(f"SELECT {listed(RAW)} FROM accepted")}
 SELECT {listed(NUMERIC)}, indicators, (SELECT {_VALID} FROM model) AS run_valid FROM model
 """
 
+HEADER_MODEL_TABLE_SQL = f"""
+WITH {LISTED_BY_HEADER}, {recipe("SELECT * FROM listed")}
+SELECT {listed(NUMERIC)}, indicators, (SELECT {_VALID} FROM model) AS run_valid FROM model
+"""
+
+_FIRST_LINES = """SELECT *, age IS NULL AS lacked_age, embarked IS NULL AS lacked_embarked
+    FROM copies WHERE file_name = first_file_name AND line_no = first_line_no"""
+_FILLED = listed(["age", "embarked"], "CASE WHEN lacked_{0} AND {0} IS NOT NULL THEN '{0}' END")
+_BLAMED = ", ".join(f"CASE WHEN {outside(name)} THEN '{name}' END" for name in ("age", "fare"))
+
+LINE_FATES_SQL = f"""
+WITH {PARSED_LINES},
+copies AS (
+    SELECT *, first(file_name) OVER record AS first_file_name,
+        first(line_no) OVER record AS first_line_no
+    FROM accepted WINDOW record AS (PARTITION BY {listed(RAW)} ORDER BY file_name, line_no)),
+{recipe(_FIRST_LINES)},
+outcomes AS (
+    SELECT passenger_id, first_file_name, first_line_no,
+        [c FOR c IN [{_FILLED}] IF c IS NOT NULL] AS filled_columns,
+        nullif(concat_ws(', ', {_BLAMED}), '') AS outlier_reason
+    FROM flagged)
+SELECT file_name, line_no,
+    CASE WHEN parsed.line_id IS NULL THEN 'skipped' WHEN reason IS NOT NULL THEN 'rejected'
+         WHEN file_name <> first_file_name OR line_no <> first_line_no THEN 'duplicate'
+         WHEN outlier_reason IS NOT NULL THEN 'outlier' ELSE 'kept' END AS fate,
+    outcomes.*
+FROM manifest_lines LEFT JOIN parsed USING (file_name, line_no)
+LEFT JOIN copies USING (file_name, line_no)
+LEFT JOIN outcomes USING (first_file_name, first_line_no)
+"""
+
 RUNS_PER_FILE_SQL = f"""
 WITH {PARSED_LINES}, {recipe("SELECT * EXCLUDE (line_no) FROM accepted", scope="file_name")}
 SELECT scope AS file_name, input_rows, input_rows - records AS duplicate_rows_found,

@@ -15,14 +15,6 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Streams remember every message they have seen, which is more than a heap should hold.
-STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 INPUT_BYTES_PER_SHUFFLE_PARTITION = 128 * 1024**2
 MAX_SHUFFLE_PARTITIONS = 100_000
 
@@ -30,13 +22,11 @@ MAX_SHUFFLE_PARTITIONS = 100_000
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. A state store that the cluster has chosen is kept."""
+    """Start or join a session."""
     builder = SparkSession.builder.appName("deckwash")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    _set_if_unset(spark, STREAM_SETTINGS)
-    return spark
+    return builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
@@ -46,10 +36,11 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """
     wanted = min(input_bytes // INPUT_BYTES_PER_SHUFFLE_PARTITION, MAX_SHUFFLE_PARTITIONS)
     partitions = max(wanted, spark.sparkContext.defaultParallelism)
-    _set_if_unset(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+    set_if_unset(spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
-def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those settings that nobody has chosen a value for."""
     chosen = spark.conf.getAll
     for key, value in settings.items():
         if key not in chosen:

@@ -12,21 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deckwash.functions import csv_fields, sql_text
+from deckwash.functions import csv_fields
 from deckwash.functions.names import quoted
 from deckwash.operators.joins import lookup
 from deckwash.operators.reshape import with_column_once
-from deckwash.sources.csv_records import with_fields, with_values
-from deckwash.sources.files import inferred_type, write_parquet
-from deckwash.workspace import localize, stage
+from deckwash.sources.csv_headers import HeaderRule, with_layout
+from deckwash.sources.csv_records import RECORD_COLUMNS, file_identity, with_fault, with_values
+from deckwash.sources.files import write_parquet
+from deckwash.workspace import pin, stage
 
 # What can be wrong with a file. It is reported under the first that applies.
-FAULTS = ("no_record", "bad_quoting", "too_many_fields", "repeated_header")
+FAULTS = (
+    "no_record", "bad_quoting", "too_many_fields", "repeated_header",
+    "bad_header", "missing_column", "repeated_column",
+)
 
-# The records of a larger file are shuffled, so that all tasks share the work of parsing them.
-LARGE_DOCUMENT_BYTES = 1024 * 1024
-
-RECORD_COLUMNS = ("header", "row_count", "record_no", "fields", "fault")
+# Files are shuffled in pieces of this many records, so that all tasks share the parsing.
+RECORDS_PER_PIECE = 500
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -38,83 +40,65 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 def split_documents(documents: DataFrame) -> DataFrame:
     """One row per record, with its ``fields``, its ``fault`` if any, and its file's ``header``.
 
-    The header is record 0, and ``row_count`` counts the others. A file without any record gets
-    one row, for its fault.
+    The header is record 0. A file without any record gets one row, for its fault.
     """
-    identity = [quoted(name) for name in documents.columns if name != "csv_text"]
-    is_large = F.octet_length("csv_text") > LARGE_DOCUMENT_BYTES
-    shared_out = _cut_into_records(documents.where(is_large)).repartition(*identity, "record_no")
-    records = _cut_into_records(documents.where(~is_large)).union(shared_out)
-    fault = """CASE
-        WHEN record IS NULL THEN 'no_record'
-        WHEN fields IS NULL THEN 'bad_quoting'
-        WHEN size(fields) > size(header) THEN 'too_many_fields'
-        WHEN record_no = 0 AND size(array_distinct(header)) < size(header) THEN 'repeated_header'
-    END"""
-    checked = with_fields(records, F.col("record")).withColumn("fault", F.expr(fault))
-    return checked.select(*identity, *RECORD_COLUMNS)
+    identity = file_identity(documents.drop("csv_text"))
+    return _records(_with_header(documents), identity).select(*identity, *RECORD_COLUMNS)
 
 
 def unreadable_documents(records: DataFrame) -> DataFrame:
     """The files that cannot be read, each with its ``fault``."""
     first = F.min_by("fault", F.array_position(F.lit(list(FAULTS)), F.col("fault")))
-    return records.where("fault IS NOT NULL").groupBy(*_identity(records)).agg(first.alias("fault"))
-
-
-def infer_column_types(records: DataFrame) -> DataFrame:
-    """Per readable file and header column: its place from 1, name, type, rows and gaps."""
-    identity = _identity(records)
-    cells = records.selectExpr("*", "posexplode_outer(fields) AS (position, field)").select(
-        *identity,
-        F.expr("bigint(position + 1) AS ordinal"),
-        F.expr("get(header, position) AS column_name"),
-        "row_count",
-        "fault",
-        F.expr("if(record_no > 0, field, NULL) AS field"),
-    )
-    field, row_count = F.col("field"), F.col("row_count")
-    return (
-        cells.groupBy(*identity, "ordinal", "column_name", row_count)
-        .agg(
-            inferred_type(field, row_count).alias("inferred_type"),
-            (row_count - F.count(csv_fields.null_if_missing(field))).alias("missing_count"),
-            F.count("fault").alias("faults"),
-        )
-        .withColumn("faults", F.expr(f"sum(faults) OVER (PARTITION BY {', '.join(identity)})"))
-        .where("faults = 0")
-        .select(*identity, "ordinal", "column_name", "inferred_type", row_count, "missing_count")
-    )
+    faulty = records.where("fault IS NOT NULL")
+    return faulty.groupBy(*file_identity(records)).agg(first.alias("fault"))
 
 
-def load_documents(documents: DataFrame, schema: StructType, quarantine: str) -> DataFrame:
-    """The typed records of all readable files. The other files are listed in ``quarantine``.
+def parse_documents(
+    documents: DataFrame, schema: StructType, rule: HeaderRule | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The typed records of all readable files, and the other files with their faults.
 
-    Fields are matched to ``schema`` by exact name: absent columns are null and unknown ones are
-    ignored. A field that is not of its column's type is null too, and ``unreadable_fields`` counts
-    those.
+    Without a ``rule``, fields are matched to ``schema`` by exact name and absent columns are null.
+    A field that is not of its column's type is null too, and ``unreadable_fields`` counts those.
     """
-    records = split_documents(documents)
-    identity = _identity(records)
-    places = [f"int(array_position(header, {sql_text.string(name)})) - 1" for name in schema.names]
-    kept = [*identity, "record_no", *map(quoted, schema.names), "unreadable_fields", "fault"]
-    parsed = stage(with_values(records, schema, places).select(*kept))
-    unreadable = write_parquet(unreadable_documents(parsed.select(*identity, "fault")), quarantine)
+    identity = file_identity(documents.drop("csv_text"))
+    records = _records(with_layout(_with_header(documents), schema, rule), identity)
+    typed = with_values(records, schema, [f"_places[{n}]" for n in range(len(schema))])
+    kept = [*identity, "record_no", *map(quoted, schema.names), "unreadable_fields"]
+    parsed = stage(typed.selectExpr(*kept, "coalesce(fault, _header_fault) AS fault"))
+    unreadable = pin(unreadable_documents(parsed.select(*identity, "fault")))
     body = parsed.where("record_no > 0").drop("fault")
-    marked = lookup(body, localize(unreadable), unreadable.drop("fault").columns)
-    return marked.where("fault IS NULL").drop("fault")
+    marked = lookup(body, unreadable, unreadable.drop("fault").columns)
+    return marked.where("fault IS NULL").drop("fault"), unreadable
+
 
+def load_documents(
+    documents: DataFrame, schema: StructType, quarantine: str, rule: HeaderRule | None = None
+) -> DataFrame:
+    """The records of ``parse_documents``. The unreadable files are listed in ``quarantine``."""
+    records, unreadable = parse_documents(documents, schema, rule)
+    write_parquet(unreadable, quarantine)
+    return records
 
-def _cut_into_records(documents: DataFrame) -> DataFrame:
+
+def _with_header(documents: DataFrame) -> DataFrame:
     """Finding the record ends is the only step that needs a whole file in one place."""
     cut = with_column_once(documents, "_records", csv_fields.split_records(F.col("csv_text")))
     header = F.transform(csv_fields.split_fields(F.get("_records", 0)), csv_fields.unescape)
-    return (
-        cut.withColumns({"header": header, "row_count": F.expr("bigint(size(_records) - 1)")})
-        .selectExpr("*", "posexplode_outer(_records) AS (_position, record)")
-        .withColumn("record_no", F.expr("bigint(_position)"))
-        .drop("csv_text", "_records", "_position")
+    return cut.withColumn("header", header).drop("csv_text")
+
+
+def _records(files: DataFrame, identity: list[str]) -> DataFrame:
+    spark = files.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    firsts = f"sequence(0, greatest(size(_records) - 1, 0), {RECORDS_PER_PIECE})"
+    pieces = f"transform({firsts}, n -> struct(n, slice(_records, n + 1, {RECORDS_PER_PIECE})))"
+    records = (
+        files.selectExpr("*", f"inline({pieces}) AS (_first, _piece)")
+        .drop("_records")
+        .repartition(max(partitions, spark.sparkContext.defaultParallelism), *identity, "_first")
+        .selectExpr("*", "posexplode_outer(_piece) AS (_position, _record)")
+        .withColumn("record_no", F.expr("bigint(_first + nvl(_position, 0))"))
+        .drop("_first", "_piece", "_position")
     )
-
-
-def _identity(records: DataFrame) -> list[str]:
-    return [quoted(name) for name in records.columns if name not in RECORD_COLUMNS]
+    return with_fault(records, F.col("_record"))

@@ -1,8 +1,10 @@
-"""Strict reading of CSV files that hold one record per line in a declared layout.
+"""Strict reading of CSV files that hold one record per line.
 
 Every line is skipped (header or blank), accepted or rejected on its own. A file of any size can
 therefore be split over tasks, and a faulty line never harms its neighbours. The lines come from
 text files, or from a table of ``file_name``, ``line_no`` and ``line_text``.
+
+Fields go to a schema's columns by position or, given a ``HeaderRule``, by each file's first line.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from deckwash.functions import csv_fields
 from deckwash.functions.names import columns_named
 from deckwash.operators.joins import lookup
 from deckwash.operators.reshape import select_columns, with_column_once
-from deckwash.sources.csv_records import with_fields, with_values
+from deckwash.sources.csv_headers import LAYOUT_COLUMNS, HeaderRule, with_layout
+from deckwash.sources.csv_records import with_fault, with_fields, with_values
 from deckwash.sources.files import write_parquet
 from deckwash.workspace import pin, stage
 
@@ -25,25 +28,56 @@ FAULT = ("line_text", "reason", "bad_column")
 FAULT_FIELDS = tuple(StructField(name, StringType()) for name in FAULT)
 
 
-def load_files(spark: SparkSession, path: str, schema: StructType, quarantine: str) -> DataFrame:
+def load_files(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    quarantine: str,
+    rule: HeaderRule | None = None,
+) -> DataFrame:
     """The accepted records of the files at ``path``. Rejected lines go to ``quarantine``."""
-    parsed = stage(parse_in_read_order(locate_lines(spark.read.text(path)), schema))
-    return _set_rejected_aside(number_lines(parsed), quarantine)
+    return _set_rejected_aside(store_files(spark, path, schema, rule), quarantine)
 
 
-def load_lines(lines: DataFrame, schema: StructType, quarantine: str) -> DataFrame:
+def load_lines(
+    lines: DataFrame, schema: StructType, quarantine: str, rule: HeaderRule | None = None
+) -> DataFrame:
     """The accepted records of a table of lines. Rejected lines go to ``quarantine``."""
-    return _set_rejected_aside(stage(parse_lines(lines, schema)), quarantine)
+    return _set_rejected_aside(store_lines(lines, schema, rule), quarantine)
+
+
+def store_files(
+    spark: SparkSession, path: str, schema: StructType, rule: HeaderRule | None = None
+) -> DataFrame:
+    """Parse the files at ``path`` once, into a stored table like that of ``parse_lines``."""
+    located = locate_lines(spark.read.text(path))
+    layouts = _layouts(_first_lines(located), schema, rule)
+    return number_lines(_store(parse_in_read_order(located, schema, layouts)))
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def store_lines(lines: DataFrame, schema: StructType, rule: HeaderRule | None = None) -> DataFrame:
+    """``parse_lines``, computed once and stored."""
+    return _store(parse_lines(lines, schema, rule))
+
+
+def parse_lines(lines: DataFrame, schema: StructType, rule: HeaderRule | None = None) -> DataFrame:
     """One row per line that is not skipped: its place, its values and its fault, if any.
 
     Only a rejected line keeps its text and has a ``reason``. That is the first that applies of
     ``bad_quoting``, ``too_many_fields`` and ``bad_number``, for which ``bad_column`` names the
-    leftmost unreadable column. Fields left off at the end of a line are missing, not a fault.
+    first unreadable column. Fields left off at the end of a line are missing, not a fault.
+
+    If a file's header breaks the ``rule``, all its lines are rejected for that, the header too.
     """
-    return _drop_skipped(_parse(lines.select(*PLACE, "line_text"), schema))
+    return _drop_skipped(classify_lines(lines, schema, rule))
+
+
+def classify_lines(
+    lines: DataFrame, schema: StructType, rule: HeaderRule | None = None
+) -> DataFrame:
+    """As ``parse_lines``, but headers and blank lines stay, marked as ``skipped``."""
+    lines = lines.select(*PLACE, "line_text")
+    return _mark_skipped(_parse(lines, schema, _layouts(lines.where("line_no = 1"), schema, rule)))
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
@@ -56,6 +90,16 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*PLACE, *FAULT)
 
 
+def split_files(spark: SparkSession, path: str) -> DataFrame:
+    """The records of files of any layout, in the form of ``csv_documents.split_documents``."""
+    lines = _with_line_numbers(stage(_in_read_order(locate_lines(spark.read.text(path)))))
+    headed = lookup(lines, pin(_headers(lines.where("line_no = 1"))), ["file_name"])
+    line = F.col("line_text")
+    records = headed.where((F.col("line_no") == 1) | ~csv_fields.is_blank(line))
+    checked = with_fault(records.withColumn("record_no", F.expr("line_no - 1")), line)
+    return checked.select("file_name", "header", "record_no", "fields", "fault")
+
+
 def locate_lines(text: DataFrame) -> DataFrame:
     """Tag the lines of a batch or streaming text source with their file and its split."""
     return text.selectExpr(
@@ -65,16 +109,24 @@ def locate_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def parse_in_read_order(located: DataFrame, schema: StructType) -> DataFrame:
+def parse_in_read_order(
+    located: DataFrame, schema: StructType, layouts: DataFrame | None = None
+) -> DataFrame:
     """Parse lines that have no number yet. Store or cache the result, then ``number_lines``."""
-    return _parse(located.withColumn("read_order", F.monotonically_increasing_id()), schema)
+    return _parse(_in_read_order(located), schema, layouts)
 
 
 def number_lines(in_read_order: DataFrame) -> DataFrame:
-    """Give what ``parse_lines`` would, without sorting any file.
+    """Give what ``parse_lines`` would, without sorting any file."""
+    return _drop_skipped(_mark_skipped(_with_line_numbers(in_read_order)))
 
-    A line's number is its place in its split plus the lines of the file's earlier splits.
-    """
+
+def _in_read_order(located: DataFrame) -> DataFrame:
+    return located.withColumn("read_order", F.monotonically_increasing_id())
+
+
+def _with_line_numbers(in_read_order: DataFrame) -> DataFrame:
+    """A line's number is its place in its split plus the lines of the file's earlier splits."""
     split = ["file_name", "split_start"]
     earlier = "sum(lines) OVER (PARTITION BY file_name ORDER BY split_start) - lines"
     shifts = (
@@ -85,28 +137,69 @@ def number_lines(in_read_order: DataFrame) -> DataFrame:
     shifted = lookup(in_read_order, pin(shifts), split)
     content = in_read_order.drop(*split, "read_order").columns
     numbered = shifted.withColumn("line_no", F.expr("read_order + _shift"))
-    return _drop_skipped(select_columns(numbered, [*PLACE, *content]))
+    return select_columns(numbered, [*PLACE, *content])
+
+
+def _first_lines(located: DataFrame) -> DataFrame:
+    """Only each file's first split takes part, and each task passes on one line per file."""
+    first = F.min_by("line_text", "read_order").alias("line_text")
+    return _in_read_order(located.where("split_start = 0")).groupBy("file_name").agg(first)
+
+
+def _headers(first_lines: DataFrame) -> DataFrame:
+    text = csv_fields.without_byte_order_mark(F.col("line_text"))
+    header = F.transform("fields", csv_fields.unescape).alias("header")
+    return with_fields(first_lines, text).select("file_name", header)
 
 
-def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
+def _layouts(
+    first_lines: DataFrame, schema: StructType, rule: HeaderRule | None
+) -> DataFrame | None:
+    """One row per file, with its number of fields and where each column stands."""
+    if rule is None:
+        return None
+    files = with_layout(_headers(first_lines), schema, rule)
+    return pin(files.selectExpr("file_name", "size(header) AS _width", *LAYOUT_COLUMNS))
+
+
+def _parse(lines: DataFrame, schema: StructType, layouts: DataFrame | None) -> DataFrame:
+    kept = [*lines.drop("line_text").columns, *schema.names]
+    places = range(len(schema))
+    width, file_fault, blamed = F.lit(len(schema)), F.lit(None), F.lit(None)
+    if layouts is not None:
+        lines, places = lookup(lines, layouts, ["file_name"]), [f"_places[{n}]" for n in places]
+        width, blamed = F.col("_width"), F.col("_header_column")
+        file_fault = F.expr("if(_places IS NULL, 'no_header', _header_fault)")
     line, leftmost = F.col("line_text"), F.col("_leftmost")
-    parsed = with_values(with_fields(lines, line), schema, places=range(len(schema)))
+    parsed = with_values(with_fields(lines, line), schema, places)
     reason = (
-        F.when(F.isnull("fields"), "bad_quoting")
-        .when(F.size("fields") > len(schema), "too_many_fields")
+        F.when(file_fault.isNotNull(), file_fault)
+        .when(F.isnull("fields"), "bad_quoting")
+        .when(F.size("fields") > width, "too_many_fields")
         .when(leftmost.isNotNull(), "bad_number")
     )
     return with_column_once(parsed, "_leftmost", F.col("first_unreadable")).select(
-        *columns_named([*lines.drop("line_text").columns, *schema.names]),
+        *columns_named(kept),
         F.when(reason.isNotNull(), line).alias("line_text"),
         reason.alias("reason"),
-        F.when(reason == "bad_number", leftmost).alias("bad_column"),
+        F.when(reason == "bad_number", leftmost).otherwise(blamed).alias("bad_column"),
         csv_fields.is_blank(line).alias("_blank"),
+        file_fault.isNull().alias("_file_counts"),
     )
 
 
-def _drop_skipped(parsed: DataFrame) -> DataFrame:
-    return parsed.where("line_no != 1 AND NOT _blank").drop("_blank")
+def _mark_skipped(parsed: DataFrame) -> DataFrame:
+    skipped = F.expr("if(line_no = 1, _file_counts, _blank)")
+    return parsed.withColumn("skipped", skipped).drop("_blank", "_file_counts")
+
+
+def _drop_skipped(marked: DataFrame) -> DataFrame:
+    return marked.where("NOT skipped").drop("skipped")
+
+
+def _store(parsed: DataFrame) -> DataFrame:
+    """Rejected lines get folders of their own, so that setting them aside reads nothing else."""
+    return stage(parsed, partition_by=["reason"])
 
 
 def _set_rejected_aside(parsed: DataFrame, quarantine: str) -> DataFrame:

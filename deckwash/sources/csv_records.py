@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from deckwash.functions import csv_fields
-from deckwash.functions.names import column, numbered
+from deckwash.functions.names import column, numbered, quoted
 from deckwash.operators.reshape import with_column_once
 
+RECORD_COLUMNS = ("header", "record_no", "fields", "fault")
+
+
+def file_identity(records: DataFrame) -> list[str]:
+    """The quoted names of the columns that tell which file a record is from."""
+    return [quoted(name) for name in records.columns if name not in RECORD_COLUMNS]
+
 
 def with_fields(records: DataFrame, text: Column) -> DataFrame:
     """Add the array ``fields``, which is null if the record's quoting is bad."""
@@ -19,6 +26,17 @@ def with_fields(records: DataFrame, text: Column) -> DataFrame:
     return with_column_once(records, "fields", fields)
 
 
+def with_fault(records: DataFrame, text: Column) -> DataFrame:
+    """Add ``fields`` and ``fault`` to records that have a ``record_no`` and their ``header``."""
+    fault = """CASE
+        WHEN fields IS NULL THEN 'bad_quoting'
+        WHEN size(fields) > size(header) THEN 'too_many_fields'
+        WHEN record_no = 0 AND size(array_distinct(header)) < size(header) THEN 'repeated_header'
+    END"""
+    found = F.when(text.isNull(), "no_record").otherwise(F.expr(fault))
+    return with_fields(records, text).withColumn("fault", found)
+
+
 def with_values(records: DataFrame, schema: StructType, places: Iterable[int | str]) -> DataFrame:
     """Add the columns of ``schema``, ``unreadable_fields`` and the name ``first_unreadable``.
 

@@ -5,17 +5,17 @@ A write replaces an earlier write to the same path, and refuses any other folder
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
-from deckwash.functions.csv_fields import null_if_missing, parse_value
+from deckwash.functions.csv_fields import narrowest_type, parse_value
 from deckwash.functions.names import column, distinct_ignoring_case, numbered
 from deckwash.operators.missing import nan_to_null
 from deckwash.sources import folders
-from deckwash.workspace import is_small
+from deckwash.workspace import in_one_task_if_small
 
 DIALECT = {
     "header": True,
@@ -49,25 +49,25 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
+def write_parquet(df: DataFrame, path: str, options: Mapping | None = None) -> DataFrame:
     """Write the table and return the stored copy, so that it is not computed again.
 
     Names that differ only in case get a suffix, since Spark could not read them back otherwise.
     """
-    df = _few_files(df).toDF(*distinct_ignoring_case(df.columns))
-    _writer(df, path).parquet(path)
+    df = in_one_task_if_small(df).toDF(*distinct_ignoring_case(df.columns))
+    _writer(df, path).options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_json(df: DataFrame, path: str) -> DataFrame:
     """Write one JSON record per line, null fields included, and return the stored copy."""
-    _writer(_few_files(df), path).json(path, ignoreNullFields=False)
+    _writer(in_one_task_if_small(df), path).json(path, ignoreNullFields=False)
     return df.sparkSession.read.schema(df.schema).json(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV files with a header. Missing values become empty fields; text is never trimmed."""
-    cells = _few_files(df).toDF(*numbered("cell", len(df.columns)))
+    cells = in_one_task_if_small(df).toDF(*numbered("cell", len(df.columns)))
     _writer(nan_to_null(cells).toDF(*df.columns), path).options(
         **DIALECT, emptyValue="", lineSep=LINE_END, maxRecordsPerFile=MAX_RECORDS_PER_CSV_FILE
     ).csv(path)
@@ -95,6 +95,14 @@ def read_csv(
     return text.select(*values).toDF(*schema.names)
 
 
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What ``write_csv`` stored from a table of this schema, which needs no strict parsing."""
+    names = distinct_ignoring_case(schema.names)
+    fields = [StructField(name, field.dataType) for name, field in zip(names, schema, strict=True)]
+    reader = spark.read.options(**DIALECT, multiLine=True, maxColumns=len(fields) + 1)
+    return reader.csv(path, StructType(fields), lineSep=LINE_END)
+
+
 def read_csv_text(
     spark: SparkSession, path: str, names: Sequence[str] = (), line_end: str | None = None
 ) -> DataFrame:
@@ -108,31 +116,14 @@ def read_csv_text(
 
 def infer_schema(text: DataFrame) -> StructType:
     """The narrowest type for each column of unparsed fields, going by all of its values."""
-    rows = F.expr("count(1)")
-    types = text.agg(*(inferred_type(column(name), rows) for name in text.columns)).first()
+    types = text.agg(*(_inferred_type(column(name)) for name in text.columns)).first()
     fields = zip(text.columns, types, strict=True)
     return StructType([StructField(name, DataType.fromDDL(dtype)) for name, dtype in fields])
 
 
-def inferred_type(text: Column, row_count: Column) -> Column:
-    """Aggregate for a column's type, given its number of rows.
-
-    It is bigint if every field is one, double if every field is a number or missing, and string
-    otherwise or when there are no rows.
-    """
-    integers = F.count(parse_value(text, LongType()))
-    numbers = F.count(parse_value(text, DoubleType()))
-    return (
-        F.when(row_count == 0, StringType().simpleString())
-        .when(integers == row_count, LongType().simpleString())
-        .when(numbers == F.count(null_if_missing(text)), DoubleType().simpleString())
-        .otherwise(StringType().simpleString())
-    )
-
-
-def _few_files(df: DataFrame) -> DataFrame:
-    """Spark would otherwise write a local table as one file per core."""
-    return df.coalesce(1) if is_small(df) else df
+def _inferred_type(text: Column) -> Column:
+    kinds = (StringType(), LongType(), DoubleType())
+    return narrowest_type(F.expr("count(1)"), *(F.count(parse_value(text, kind)) for kind in kinds))
 
 
 def _writer(df: DataFrame, path: str) -> DataFrameWriter:

@@ -7,18 +7,33 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property, reduce
+from itertools import batched
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deckwash.functions.names import column, columns_named
 from deckwash.operators.reshape import select_columns
 from deckwash.sources import folders
 from deckwash.sources.files import write_parquet
-from deckwash.workspace import local_table
+from deckwash.workspace import is_small, local_table, pin
 
 BATCH_PREFIX = "batch="
 
+# Up to this many wanted keys are handed to the Parquet reader, which then skips all other pages.
+MAX_PUSHED_KEYS = 1_000
+ROWS_PER_PAGE = 2_000
+
+# Of a longer IN list, the reader would use only the smallest and the largest value.
+KEYS_PER_LIST = 10
+
+# A snapshot is rewritten once the changes on top of it have reached this share of its size.
+SNAPSHOT_AT_SHARE = 0.25
+
 
 class AppendTable:
     """A table that is the union of its batches."""
@@ -28,38 +43,40 @@ class AppendTable:
         self.path = path
         self.schema = schema
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store ``rows`` as the batch with that number."""
-        if folders.is_finished(self.spark, self.folder(batch_id + 1)):
+    def append(self, rows: DataFrame, batch_id: int, options: Mapping | None = None) -> None:
+        """Store ``rows`` as the batch with that number, under these Parquet options."""
+        if self.has(batch_id + 1):
             raise _out_of_order(self.path, batch_id)
-        write_parquet(select_columns(rows, self.schema.names), self.folder(batch_id))
+        write_parquet(select_columns(rows, self.schema.names), self.folder(batch_id), options)
 
     def folder(self, batch_id: int) -> str:
         """Where a batch lies."""
         return f"{self.path}/{BATCH_PREFIX}{batch_id}"
 
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch is finished."""
+        return folders.is_finished(self.spark, self.folder(batch_id))
+
     def batch_ids(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
         names = folders.finished_subfolders(self.spark, self.path)
         return sorted(int(name.removeprefix(BATCH_PREFIX)) for name in names)
 
-    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all finished ones."""
-        paths = [self.folder(n) for n in (self.batch_ids() if batch_ids is None else batch_ids)]
-        if not paths:
-            return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return _scan(self.spark, self.schema, [*map(self.folder, self.batch_ids())])
 
 
 class MergeTable:
-    """A table with one row per key, into which batches of changes are merged.
+    """A table with one row per key, into which consecutive batches of changes are merged.
 
     ``combine`` reduces rows to one per key, for instance to the latest version or to a sum. It
     must give the same result however the rows are batched, and keys are never null.
 
-    A merge writes only its own changes, so its cost follows the batch and not the table. Every
-    ``snapshot_every`` batches the whole table is written instead, which bounds what a read has to
-    combine.
+    A merge writes only its own changes. Every ``compact_every`` batches, all changes since the last
+    snapshot are folded into one, which bounds the folders that a read has to combine. The snapshot
+    itself is rewritten only once they are a fair share of it, so the cost of merging follows the
+    changes and not the table. Files are sorted by key, so that single keys are cheap to look up.
     """
 
     def __init__(
@@ -69,24 +86,29 @@ class MergeTable:
         schema: StructType,
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
-        snapshot_every: int = 20,
+        compact_every: int = 20,
     ):
+        self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.combine = combine
-        self.snapshot_every = snapshot_every
-        self.snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        self.changes = AppendTable(spark, f"{path}/changes", schema)
+        self.compact_every = compact_every
+        names = ("changes", "folds", "snapshots")
+        self._levels = [AppendTable(spark, f"{path}/{name}", schema) for name in names]
+        self.changes, self.folds, self.snapshots = self._levels
 
     def next_batch_id(self) -> int:
         """The number after the last finished batch; 0 for a table that does not exist yet."""
-        return max(self.snapshots.batch_ids() + self.changes.batch_ids(), default=-1) + 1
+        batch_id = self._last_seen
+        while self._level_of(batch_id):
+            self._last_seen, batch_id = batch_id, batch_id + 1
+        return batch_id
 
     def start_from(self, rows: DataFrame) -> None:
         """Create the table from rows that hold each key once. An existing table is left alone."""
         if self.next_batch_id() == 0:
-            self.snapshots.append(rows, 0)
+            self._write(self.snapshots, rows, 0)
 
     def merge(self, rows: DataFrame, batch_id: int | None = None, combined: bool = False) -> None:
         """Update and insert, as the next batch or as a replay of the last.
@@ -98,34 +120,82 @@ class MergeTable:
         batch_id = next_id if batch_id is None else batch_id
         if batch_id < next_id - 1:
             raise _out_of_order(self.path, batch_id)
-        rows = select_columns(rows, self.schema.names)
-        if batch_id % self.snapshot_every == 0:
-            self.snapshots.append(self.combine(self.read(before=batch_id).union(rows)), batch_id)
-        else:
-            self.changes.append(rows if combined else self.combine(rows), batch_id)
+        if batch_id > next_id:
+            raise ValueError(f"{self.path} lacks the batches before {batch_id}.")
+        rows, parts = select_columns(rows, self.schema.names), self._parts(batch_id)
+        level = self._level_of(batch_id) or self._choose_level(batch_id, parts)
+        absorbed = {self.snapshots: parts, self.folds: parts[1:], self.changes: []}[level]
+        if absorbed:
+            rows = self._scan(absorbed).union(rows)
+        self._write(level, rows if combined and not absorbed else self.combine(rows), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the batch with the given number."""
-        snapshot_id, change_ids = self._parts(before)
-        snapshot = self.snapshots.read([] if snapshot_id < 0 else [snapshot_id])
-        if not change_ids:
+        parts = self._parts(before)
+        snapshot = self._scan(parts[:1])
+        if len(parts) <= 1:
             return snapshot
-        changes = self.changes.read(change_ids)
+        changes = self._scan(parts[1:])
         touched = select_columns(changes, self.keys)
         merged = self.combine(changes.unionByName(snapshot.join(touched, self.keys, "left_semi")))
         untouched = snapshot.join(touched, self.keys, "left_anti")
         return select_columns(untouched.unionByName(merged), self.schema.names)
 
+    def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """As ``read``, for the keys of ``wanted`` alone. Few keys read a page each, many a scan."""
+        parts = self._parts(before)
+        stored = self._scan(parts)
+        if not parts:
+            return stored
+        keys = pin(select_columns(wanted, self.keys))
+        if is_small(keys) and len(listed := keys.head(MAX_PUSHED_KEYS + 1)) <= MAX_PUSHED_KEYS:
+            lists = batched((row[0] for row in listed), KEYS_PER_LIST)
+            matches = (column(self.keys[0]).isin(*values) for values in lists)
+            stored = stored.where(reduce(or_, matches, F.lit(False)))
+        return self.combine(stored.join(keys, self.keys, "left_semi"))
+
     def superseded_folders(self) -> list[str]:
         """The folders that neither a read nor a replay needs any more, for a retention job."""
-        needed_from, _ = self._parts(before=self.next_batch_id() - 1)
-        parts = (self.snapshots, self.changes)
-        return [part.folder(n) for part in parts for n in part.batch_ids() if n < needed_from]
-
-    def _parts(self, before: int | None) -> tuple[int, list[int]]:
-        end = float("inf") if before is None else before
-        snapshot_id = max((n for n in self.snapshots.batch_ids() if n < end), default=-1)
-        return snapshot_id, [n for n in self.changes.batch_ids() if snapshot_id < n < end]
+        next_id = self.next_batch_id()
+        needed = {*self._parts(next_id), *self._parts(next_id - 1)}
+        written = [level.folder(n) for level in reversed(self._levels) for n in level.batch_ids()]
+        return [folder for folder in written if folder not in needed]
+
+    @cached_property
+    def _last_seen(self) -> int:
+        """All folders are listed once. Later batches are found by probing from here on."""
+        return max((n for level in self._levels for n in level.batch_ids()), default=0)
+
+    def _level_of(self, batch_id: int) -> AppendTable | None:
+        return next((level for level in self._levels if level.has(batch_id)), None)
+
+    def _parts(self, before: int | None) -> list[str]:
+        """The folders that make up the table before a batch: a snapshot, and the changes on it."""
+        parts, last = [], (self.next_batch_id() if before is None else before) - 1
+        while last >= 0 and self.changes.has(last):
+            parts, last = [self.changes.folder(last), *parts], last - 1
+        if last >= 0 and self.folds.has(last):
+            parts.insert(0, self.folds.folder(last))
+            last = max(n for n in self.snapshots.batch_ids() if n < last)
+        return [self.snapshots.folder(last), *parts] if last >= 0 else []
+
+    def _choose_level(self, batch_id: int, parts: list[str]) -> AppendTable:
+        if batch_id % self.compact_every:
+            return self.changes
+        sizes = [folders.total_bytes(self.spark, folders.escape_pattern(part)) for part in parts]
+        is_slight = 0 < sum(sizes[1:]) < SNAPSHOT_AT_SHARE * sum(sizes[:1])
+        return self.folds if is_slight else self.snapshots
+
+    def _write(self, level: AppendTable, rows: DataFrame, batch_id: int) -> None:
+        by_key = rows.sortWithinPartitions(*columns_named(self.keys))
+        level.append(by_key, batch_id, {"parquet.page.row.count.limit": ROWS_PER_PAGE})
+
+    def _scan(self, parts: list[str]) -> DataFrame:
+        return _scan(self.spark, self.schema, parts)
+
+
+def _scan(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
 
 
 def _out_of_order(path: str, batch_id: int) -> ValueError:

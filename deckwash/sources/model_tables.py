@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame
 from deckwash.operators import encoding
 from deckwash.sources.files import write_parquet
 
+# Beyond this many indicators, gathering the stored columns costs more than encoding again.
+MANY_INDICATORS = 100
+
 
 def write_model_table(table: DataFrame, levels: encoding.Levels, path: str) -> DataFrame:
-    """Write the table as Parquet, and return the stored copy with its indicators in one array."""
+    """Write the table as Parquet, and return the same rows with their indicators in one array."""
     stored = write_parquet(encoding.spread_indicators(table, levels), path)
+    if levels.total > MANY_INDICATORS:
+        return table
     start = table.columns.index(encoding.INDICATORS)
-    return encoding.gather_indicators(stored, start, len(encoding.indicator_names(levels)))
+    return encoding.gather_indicators(stored, start, levels.total)

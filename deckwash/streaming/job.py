@@ -11,17 +11,28 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from deckwash.functions.names import columns_named
+from deckwash.functions.digests import record_digest
+from deckwash.session import set_if_unset
 from deckwash.sources import folders
+from deckwash.workspace import tidy
 
 # A large backlog is worked off in batches of this size, so that a stop loses little work.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 
+# Streams remember the key of every message, which is more than a heap should hold.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream with the tables that it keeps under ``path``. The same path resumes the job."""
@@ -36,12 +47,16 @@ class StreamJob(ABC):
         """Write one batch. Doing so again with the same number must change nothing."""
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Look for input every ``interval``, or process what has arrived and then stop."""
+        """Look for input every ``interval``, or process what has arrived and then stop.
+
+        State is kept in RocksDB unless the session has chosen a state store.
+        """
+        set_if_unset(self.spark, STREAM_SETTINGS)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.path}/checkpoint")
-            .foreachBatch(self.store)
+            .foreachBatch(tidy(self.store))
             .trigger(**trigger)
             .start()
         )
@@ -68,20 +83,21 @@ def arriving_files(
     return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).load(path)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that brings its first copy.
+def first_arrivals(stream: DataFrame, key: str | None = None) -> DataFrame:
+    """One row for each value of ``key``, or each distinct row, in the batch that first brings it.
 
-    ``dropDuplicates`` on a stream shuffles every copy of a row to one task. An aggregate combines
-    copies before the shuffle, and a row is new exactly when all its sightings are from one batch.
-    The state grows with the distinct rows, so keep it in RocksDB, as ``build_session`` does.
+    The state holds only that key, or a 256-bit digest of the row. ``dropDuplicates`` on a stream
+    sends every copy to one task, so copies that were read together are combined before it.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*columns_named(stream.columns))
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    if key is None:
+        keyed = stream.withColumn("_record", record_digest(stream, stream.columns))
+        return first_arrivals(keyed, "_record").drop("_record")
+
+    def combine_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(combine_copies, stream.schema).dropDuplicates([key])
 
 
 @contextmanager

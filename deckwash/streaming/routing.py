@@ -23,7 +23,7 @@ ROUTES = ("clean", "outlier", "incomplete")
 def shared_groups(records: DataFrame, group: GroupSize) -> DataFrame:
     """The sizes of the groups that have more than one of the distinct ``records``."""
     sizes = group_sizes(records.where(all_present([group.key])), [group.key], group.name)
-    return pin(sizes.where(column(group.name) > 1), may_be_large=True)
+    return pin(sizes.where(column(group.name) > 1))
 
 
 class CleanAndRoute(StreamJob):
@@ -47,7 +47,8 @@ class CleanAndRoute(StreamJob):
             raise ValueError("The recipe has a group size, so known_groups is required.")
         messages = with_row_features(stream, rules.recipe)
         needed = [name for name in messages.columns if name in rules.recipe.model_inputs]
-        super().__init__(first_arrivals(select_columns(messages, [message_id, *needed])), path)
+        narrow = select_columns(messages, [message_id, *needed])
+        super().__init__(first_arrivals(narrow, message_id), path)
         self.message_id = message_id
         self.rules = rules
         self.known_groups = known_groups

@@ -17,6 +17,7 @@ from deckwash.operators.reshape import select_columns
 from deckwash.operators.scaling import merge_moments, moments, with_scaler_parameters
 from deckwash.sources.incremental import MergeTable
 from deckwash.streaming.job import StreamJob, first_arrivals, reused
+from deckwash.workspace import stage
 
 
 class DailyMissing(StreamJob):
@@ -32,14 +33,14 @@ class DailyMissing(StreamJob):
     def __init__(
         self, stream: DataFrame, path: str, message_id: str, day: Column, columns: Sequence[str]
     ):
-        # Only whether a cell is there matters, which keeps the values out of the stream's state.
+        # Only whether a cell is there matters, which keeps the values out of the shuffle.
         marks = [F.when(column(name).isNotNull(), True).alias(name) for name in columns]
         identity = column(message_id).alias("_message")
         messages = nan_to_null(stream).select(identity, day.alias("record_day"), *marks)
-        super().__init__(first_arrivals(messages).drop("_message"), path)
+        super().__init__(first_arrivals(messages, "_message").drop("_message"), path)
         schema = StructType.fromDDL(self.SCHEMA)
         self.report = MergeTable(
-            self.spark, f"{path}/report", schema, self.KEYS, self._add_up, snapshot_every=1
+            self.spark, f"{path}/report", schema, self.KEYS, self._add_up, compact_every=1
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -67,7 +68,7 @@ class RunningScalers(StreamJob):
 
     def __init__(self, stream: DataFrame, path: str, message_id: str, columns: Sequence[str]):
         messages = nan_to_null(select_columns(stream, [message_id, *columns]))
-        super().__init__(first_arrivals(messages), path)
+        super().__init__(first_arrivals(messages, message_id), path)
         self.columns = columns
         self.parameters = MergeTable(
             self.spark,
@@ -75,7 +76,7 @@ class RunningScalers(StreamJob):
             StructType.fromDDL(self.SCHEMA),
             ["feature"],
             lambda parts: with_scaler_parameters(merge_moments(parts)),
-            snapshot_every=1,
+            compact_every=1,
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -86,8 +87,8 @@ class RunningGroupSizes(StreamJob):
     """Keep the ``sizes`` of groups current while members join them and move between them.
 
     A member belongs to the group of its last row by ``order_by``. ``members`` remembers that row,
-    so a batch only has to take one from the groups its members leave and add one to those they
-    join. Rows without a member are left out, and a null key is no group.
+    so a batch only has to look up its own members, take one from the groups they leave and add one
+    to those they join. Rows without a member are left out, and a null key is no group.
     """
 
     def __init__(
@@ -102,10 +103,9 @@ class RunningGroupSizes(StreamJob):
         self.sizes = MergeTable(self.spark, f"{path}/sizes", schema, [key], self._add_up)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        member, key = self.members.keys, quoted(self.key)
+        key = quoted(self.key)
         with reused(self.members.combine(batch)) as incoming:
-            stored = self.members.read(before=batch_id)
-            before = stored.join(select_columns(incoming, member), member, "left_semi")
+            before = stage(self.members.read_keys(incoming, before=batch_id))
             after = self.members.combine(before.unionByName(incoming))
             moves = before.selectExpr(key, "-1L AS group_size").union(after.selectExpr(key, "1L"))
             together(

@@ -2,37 +2,50 @@
 
 A result that is read more than once is written as Parquet to the folder that the cluster names in
 ``spark.checkpoint.dir``. Unlike a cache, that copy outlives any executor, and each later pass
-reads only the columns it needs. Results of a checked, small size are kept in the plan instead.
+reads only the columns it needs. Results that were measured as small are kept in the plan instead.
 """
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
-from functools import cache
+from collections.abc import Callable, Iterable, Sequence
+from contextvars import ContextVar
+from functools import cache, wraps
 from typing import Any
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
+from deckwash.functions import sql_text
+from deckwash.functions.names import quoted
 from deckwash.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The most that `pin` keeps in a plan, and so the most that a lookup table may broadcast.
+# The most that `pin` keeps in a plan.
 MAX_PINNED_ROWS = 50_000
 MAX_PINNED_BYTES = 16 * 1024 * 1024
+BYTES_PER_CELL = 16
 
-# The folder behind each table that `stage` returned. Nothing else is ever removed.
+# The folder behind each table that `stage` returned. Nothing else is ever released.
 _scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# The scratch tables made so far by the innermost call of a function marked `tidy`.
+_made_here: ContextVar[list[DataFrame] | None] = ContextVar("scratch tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a local session may leave it unset, and then gets one that lasts until Python exits.
+    """
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
@@ -43,7 +56,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _local_session_folder() -> str:
-    return tempfile.mkdtemp(prefix="deckwash-")
+    folder = tempfile.mkdtemp(prefix="deckwash-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -51,18 +66,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/deckwash-{label}-{uuid.uuid4().hex}"
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a scratch table, which lasts until it is released or Spark exits."""
+def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``df`` once into a scratch table, which lasts until it is released or Spark exits.
+
+    A filter on the ``partition_by`` columns, which come last, reads only the rows that it keeps.
+    """
     spark = df.sparkSession
     path = new_folder(spark, "scratch")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=list(partition_by) or None)
     except Exception:
         folders.remove_scratch(spark, path)
         raise
     folders.remove_at_exit(spark, path)
     table = spark.read.schema(df.schema).parquet(path)
     _scratch_folders[table] = path
+    _hand_to_caller([table])
     return table
 
 
@@ -73,33 +92,73 @@ def release(*tables: DataFrame) -> None:
             folders.remove_scratch(table.sparkSession, path)
 
 
-def pin(df: DataFrame, *, may_be_large: bool = False) -> DataFrame:
-    """Compute a table of statistics now, so that later plans do not fit it again.
+def tidy[**Arguments, Result](job: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Make a function release its scratch tables, except those that a returned table scans."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        made, needed = [], []
+        outer = _made_here.set(made)
+        try:
+            result = job(*args, **kwargs)
+            if made and isinstance(result, DataFrame):
+                scanned = {part for file in result.inputFiles() for part in file.split("/")}
+                names = (_scratch_folders.get(table, "released").split("/")[-1] for table in made)
+                needed = [table for table, name in zip(made, names, strict=True) if name in scanned]
+            return result
+        finally:
+            _made_here.reset(outer)
+            _hand_to_caller(needed)
+            release(*(table for table in made if table not in needed))
 
-    Within the size limits above the result is a local table, which joins may broadcast. Beyond
-    them it is a scratch table. No row is lost either way, but a table that turns out large is
-    computed a second time unless ``may_be_large`` has it stored before it is measured.
+    return run
+
+
+def pin(df: DataFrame) -> DataFrame:
+    """Compute a table of unknown size now and once, so that later plans do not fit it again.
+
+    It is stored, and measured on the executors while it is written. Within the size limits above
+    it then becomes a local table, which joins may broadcast. Beyond them it stays where it is.
     """
-    if may_be_large:
-        return localize(stage(df))
-    local = localize(df)
-    return stage(df) if local is df else local
+    size = Observation()
+    stored = stage(df.observe(size, *_size_aggregates(df)))
+    if not _fits(**size.get):
+        return stored
+    local = pin_report(stored)
+    release(stored)
+    return local
+
+
+def pin_report(report: DataFrame) -> DataFrame:
+    """A local copy of a table whose length the data cannot affect, such as one row per column."""
+    return report.sparkSession.createDataFrame(report.toArrow(), report.schema)
 
 
-def localize(df: DataFrame) -> DataFrame:
-    """A local copy of ``df`` if it is within the size limits, and otherwise ``df`` itself."""
-    head = df.limit(MAX_PINNED_ROWS + 1).toArrow()
-    if head.num_rows > MAX_PINNED_ROWS or head.nbytes > MAX_PINNED_BYTES:
-        return df
-    return df.sparkSession.createDataFrame(head, df.schema)
+def localize(stored: DataFrame) -> DataFrame:
+    """A local copy of a stored table if it measures within the limits, and else the table."""
+    return pin_report(stored) if _fits(*measure(stored)) else stored
+
+
+def measure(df: DataFrame) -> tuple[int, int]:
+    """The table's rows and its bytes in memory. Spark's own estimate goes by compressed files."""
+    return tuple(df.agg(*_size_aggregates(df)).first())
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether ``df`` is made from local tables alone, whose size is known, not estimated."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    """Whether ``df`` is made from local tables by steps that cannot exceed the row limit."""
+    plan = df._jdf.queryExecution().analyzed()
+    most_rows = plan.maxRows()
+    if most_rows.isEmpty() or most_rows.get() > MAX_PINNED_ROWS:
+        return False
+    leaves = plan.collectLeaves()
     return all(leaves.apply(index).nodeName() == "LocalRelation" for index in range(leaves.size()))
 
 
+def in_one_task_if_small(df: DataFrame) -> DataFrame:
+    """Spare a small table the shuffle of an aggregate, and the many files of a write."""
+    return df.coalesce(1) if is_small(df) else df
+
+
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
 ) -> DataFrame:
@@ -108,3 +167,22 @@ def local_table(
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _hand_to_caller(tables: list[DataFrame]) -> None:
+    if (made := _made_here.get()) is not None:
+        made.extend(tables)
+
+
+def _size_aggregates(df: DataFrame) -> list[Column]:
+    lengths = [
+        f"coalesce(octet_length(string({quoted(field.name)})), 0L)"
+        for field in df.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    row_bytes = sql_text.total([f"{BYTES_PER_CELL * len(df.columns)}L", *lengths])
+    return [F.expr("count(1) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS size")]
+
+
+def _fits(rows: int, size: int) -> bool:
+    return rows <= MAX_PINNED_ROWS and size <= MAX_PINNED_BYTES

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from datetime import UTC, datetime
 from pathlib import Path
@@ -50,6 +51,24 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def stored_rows(folder) -> list[list]:
+    """The header and records of a CSV output, read without Spark."""
+    parts = []
+    for part in sorted(Path(folder).glob("*.csv")):
+        with part.open(encoding="utf-8", newline="") as handle:
+            parts.append(list(csv.reader(handle)))
+    return [parts[0][0]] + [[*map(as_csv_cell, record)] for part in parts for record in part[1:]]
+
+
+def as_csv_cell(value):
+    """A value as far as CSV can tell: a number, or text that is empty for null."""
+    text = "" if value is None else str(value).lower() if isinstance(value, bool) else str(value)
+    try:
+        return float(text) if math.isfinite(float(text)) else text
+    except ValueError:
+        return text
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each Parquet table in the folder."""
     connection = duckdb.connect()

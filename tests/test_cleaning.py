@@ -106,15 +106,20 @@ def test_merged_moments_stay_precise_far_from_zero(table):
     assert merged.variance == pytest.approx(numbers.var(), rel=1e-5)
 
 
-def test_levels_sort_by_code_point_and_null_or_unseen_gives_zeros(table):
+@pytest.mark.parametrize("few_levels", [2, encoding.FEW_LEVELS])
+def test_levels_sort_by_code_point_and_null_or_unseen_gives_zeros(
+    table, any_table_size, monkeypatch, few_levels
+):
+    monkeypatch.setattr(encoding, "FEW_LEVELS", few_levels)
     schema = "n bigint, s string"
     levels = encoding.fit_levels(table(schema, [(2, "b"), (10, "B"), (None, "")]), ["n", "s"])
-    assert encoding.indicator_names(levels) == ["n_10", "n_2", "s_", "s_B", "s_b"]
-    encoded = encoding.one_hot(table(schema, [(2, "B"), (7, None)]), levels)
-    assert values(encoded) == [[0, 1, 0, 1, 0], [0, 0, 0, 0, 0]]
-    assert encoding.decode(encoded, levels).collect() == [("2", "B"), (None, None)]
-    hot = encoding.list_hot_indicators(encoded, levels)
-    assert hot.collect() == [(5, ["n_2", "s_B"], [2, 4]), (5, [], [])]
+    assert levels.names == ["n_10", "n_2", "s_", "s_B", "s_b"]
+    rows = table(schema, [(2, "B"), (7, None)])
+    encoded = encoding.one_hot(rows, levels)
+    assert sorted(values(encoded)) == [[0, 0, 0, 0, 0], [0, 1, 0, 1, 0]]
+    assert_same_rows(encoding.decode(encoded, levels).collect(), [("2", "B"), (None, None)])
+    hot = encoding.hot_indicators(rows, levels)
+    assert_same_rows(hot.collect(), [(5, ["n_2", "s_B"], [2, 4]), (5, [], [])])
 
 
 def test_stored_indicators_keep_awkward_levels_apart(spark, table, out):
@@ -131,11 +136,6 @@ def test_a_category_without_levels_has_no_indicators(table, out):
     assert write_model_table(encoding.one_hot(df, levels), levels, out).collect() == [(1, [])]
 
 
-def test_too_many_levels_are_refused_and_not_cut_short(spark):
-    with pytest.raises(ValueError, match="more than 5 levels"):
-        encoding.fit_levels(spark.range(6), ["id"], max_indicators=5)
-
-
 def test_a_failed_check_is_named_in_the_error(table):
     schema = "k bigint, x double"
     checks.enforce(checks.run_checks(table(schema, [(1, 1.0), (2, 1.0)]), "k"))

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from deckwash.functions.csv_fields import MISSING_TOKENS
-from deckwash.sources import csv_documents, csv_lines, files
-from tests.helpers import NAN, assert_same_rows, values
+from deckwash.sources import csv_documents, csv_lines, csv_profiles, files
+from deckwash.sources.csv_headers import HeaderRule
+from tests.helpers import NAN, assert_same_rows, physical_plan, values
 
 SCHEMA = StructType().add("n", LongType()).add("s", StringType()).add("x", DoubleType())
 LINES = "file_name string, line_no bigint, line_text string"
@@ -109,13 +110,14 @@ def test_random_lines_split_as_by_brute_force(table):
             assert [row.reason, row.a, row.b, row.c] == [None, *expected], line
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, out):
-    lines = ["" if number % 3 == 0 else str(number) for number in range(1, 5_001)]
+@pytest.mark.parametrize("rule", [None, HeaderRule()])
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, out, rule):
+    lines = ["N,s,x", *("" if number % 3 == 0 else str(number) for number in range(2, 5_001))]
     (tmp_path / "big.csv").write_bytes("\r\n".join([*lines, "x", ""]).encode())
     (tmp_path / "small.csv").write_bytes(f"{BYTE_ORDER_MARK}n,s,x\n2".encode())
     spark.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
     try:
-        found = csv_lines.load_files(spark, f"{tmp_path}/*.csv", SCHEMA, out).collect()
+        found = csv_lines.load_files(spark, f"{tmp_path}/*.csv", SCHEMA, out, rule).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = [("big.csv", int(n), int(n)) for n in lines[1:] if n] + [("small.csv", 2, 2)]
@@ -129,6 +131,36 @@ def test_loading_sets_rejected_lines_aside(spark, table, out):
     assert spark.read.parquet(out).collect() == [("f", 3, "x", "bad_number", "n")]
 
 
+def test_a_file_counts_only_if_its_header_names_each_column_once(spark, table, out, any_table_size):
+    texts = {
+        "good": [f'{BYTE_ORDER_MARK}X,other,other,"_n_",Text', "2.5,,,1,a", "x,,,1", "1,,,2,3,4"],
+        "absent": ["n,s", "1,a"],
+        "twice": ["n,N,s,x", "1,1,a,2"],
+        "spaced": ["n, s,x"],
+        "open": ['n,s,"x', "1"],
+    }
+    rows = [(name, n, line) for name, lines in texts.items() for n, line in enumerate(lines, 1)]
+    lines, rule = table(LINES, [*rows, ("headless", 2, "1")]), HeaderRule({"text": "s"}, ["x"])
+    found = csv_lines.load_lines(lines, SCHEMA, out, rule)
+    assert_same_rows(found.collect(), [("good", 2, 1, "a", 2.5), ("absent", 2, 1, "a", None)])
+    assert_same_rows(
+        spark.read.parquet(out).drop("line_text").collect(),
+        [
+            ("good", 3, "bad_number", "x"),
+            ("good", 4, "too_many_fields", None),
+            *(("twice", n, "repeated_column", "n") for n in (1, 2)),
+            ("spaced", 1, "missing_column", "s"),
+            *(("open", n, "bad_header", None) for n in (1, 2)),
+            ("headless", 2, "no_header", None),
+        ],
+    )
+
+
+def test_whole_files_are_scanned_once(spark, small_data):
+    documents = files.read_table(spark, small_data, "manifest_files")
+    assert physical_plan(csv_documents.split_documents(documents)).count("FileScan ") == 1
+
+
 def test_unreadable_files(table):
     cases = {
         "": "no_record",
@@ -141,13 +173,13 @@ def test_unreadable_files(table):
     }
     unreadable = csv_documents.unreadable_documents(split(table, [*cases, "a,A,NA,\n1"]))
     assert sorted(unreadable.collect()) == list(enumerate(cases.values()))
-    assert csv_documents.infer_column_types(split(table, cases)).isEmpty()
+    assert csv_profiles.infer_column_types(split(table, cases)).isEmpty()
 
 
 def test_types_are_inferred_from_all_values(table):
     text = "\nwhole,gap,huge,word,NA,short\n1,1,1,1,,1\n\n 2 ,NA,9223372036854775808,x,null\n"
     assert_same_rows(
-        csv_documents.infer_column_types(split(table, [text, "only,header"])).collect(),
+        csv_profiles.infer_column_types(split(table, [text, "only,header"])).collect(),
         [
             (0, 1, "whole", "bigint", 2, 0),
             (0, 2, "gap", "double", 2, 1),
@@ -161,9 +193,9 @@ def test_types_are_inferred_from_all_values(table):
     )
 
 
-@pytest.mark.parametrize("large_bytes", [100, csv_documents.LARGE_DOCUMENT_BYTES])
-def test_column_order_quoting_and_line_ends_change_nothing(table, out, monkeypatch, large_bytes):
-    monkeypatch.setattr(csv_documents, "LARGE_DOCUMENT_BYTES", large_bytes)
+@pytest.mark.parametrize("piece", [7, csv_documents.RECORDS_PER_PIECE])
+def test_column_order_quoting_and_line_ends_change_nothing(table, out, monkeypatch, piece):
+    monkeypatch.setattr(csv_documents, "RECORDS_PER_PIECE", piece)
     records = [{"n": n, "s": text, "x": n / 4} for n, text in enumerate(awkward_texts(300))]
 
     def document(header, **dialect):

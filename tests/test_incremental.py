@@ -21,7 +21,7 @@ def add_up(rows):
 
 
 def test_replayed_batches_count_once_across_snapshots(spark, table, out):
-    totals = MergeTable(spark, out, COUNTS, ["key"], add_up, snapshot_every=2)
+    totals = MergeTable(spark, out, COUNTS, ["key"], add_up, compact_every=2)
     assert totals.read().isEmpty()
     for batch_id in (0, 1, 1, 2, 2, 3):
         totals.merge(table(COUNTS, [("all", 1), (f"only {batch_id}", 1)]), batch_id)
@@ -32,6 +32,39 @@ def test_replayed_batches_count_once_across_snapshots(spark, table, out):
         totals.merge(table(COUNTS, []), 0)
 
 
+def test_slight_changes_are_folded_and_superseded_folders_are_not_needed(spark, table, out):
+    def totals():
+        return MergeTable(spark, out, COUNTS, ["key"], add_up, compact_every=2)
+
+    totals().start_from(spark.range(20_000).selectExpr("md5(string(id)) AS key", "1L AS n"))
+    for batch_id in (1, 2, 2, 3, 4, 5):
+        totals().merge(table(COUNTS, [("all", 1)]), batch_id)
+    assert (totals().snapshots.batch_ids(), totals().folds.batch_ids()) == ([0], [2, 4])
+    assert len(superseded := totals().superseded_folders()) == 3
+    for folder in superseded:
+        Path(folder, "_SUCCESS").unlink()
+    assert totals().read().agg(F.count("*"), F.max("n")).first() == (20_001, 5)
+    with pytest.raises(ValueError, match="lacks the batches"):
+        totals().merge(table(COUNTS, []), 7)
+
+
+@pytest.mark.parametrize("wanted", [1, 12])
+def test_a_few_keys_are_found_by_reading_a_small_part(spark, table, out, wanted):
+    size = 400_000
+    totals = MergeTable(spark, out, COUNTS, ["key"], add_up)
+    totals.start_from(spark.range(0, size, numPartitions=2).selectExpr("string(id) key", "1L n"))
+    keys = table(COUNTS, [(str(30_001 * n), 1) for n in range(wanted)])
+    totals.merge(keys)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        found = totals.read_keys(keys)
+        assert [row.n for row in found.collect()] == [2] * wanted
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < size / 8
+
+
 def test_an_unfinished_batch_is_invisible_until_it_is_written_again(spark, table, out):
     log = AppendTable(spark, out, COUNTS)
     log.append(table(COUNTS, [("a", 0)]), 0)

@@ -2,32 +2,22 @@
 
 import csv
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from deckwash import PASSENGER_RECIPE, PreprocessingJob, Recipe, ValidationError
+from deckwash import PASSENGER_RECIPE, PreprocessingJob, Recipe, ValidationError, workspace
 from deckwash.cli import main
-from deckwash.plans.job import CSV_OUTPUTS, is_complete
+from deckwash.plans import reports, stages
+from deckwash.plans.job import CSV_OUTPUTS
 from deckwash.plans.passengers import PASSENGER_COLUMNS, PASSENGER_SCHEMA
-from tests.helpers import assert_same_rows, passenger, values
+from deckwash.plans.run_status import is_complete
+from tests.helpers import assert_same_rows, passenger, stored_rows, values
 
 RECORDS = [*map(passenger, range(1, 31)), passenger(1), passenger(31, age=None, fare=900.0)]
 
 
-def stored_rows(folder):
-    """The header and records of a CSV output, read without Spark."""
-
-    def typed(field):
-        try:
-            return float(field)
-        except ValueError:
-            return field
-
-    parts = [list(csv.reader(part.read_text().splitlines())) for part in Path(folder).glob("*.csv")]
-    return [parts[0][0]] + [[*map(typed, record)] for part in parts for record in part[1:]]
-
-
 def stored_summary(output):
     (part,) = Path(output, "summary").glob("*.json")
     return json.loads(part.read_text())
@@ -57,7 +47,9 @@ def test_the_summary_accounts_for_every_row(unbroken):
 
 
 @pytest.mark.parametrize("stop_at", ["quality_before", "cleaned"])
-def test_a_stopped_run_resumes_to_the_same_outputs(spark, table, unbroken, out, stop_at):
+def test_a_stopped_run_resumes_to_the_same_outputs(
+    spark, table, unbroken, out, monkeypatch, stop_at
+):
     raw, first, second = table(PASSENGER_SCHEMA, RECORDS), [], []
 
     def stop(name):
@@ -69,6 +61,9 @@ def test_a_stopped_run_resumes_to_the_same_outputs(spark, table, unbroken, out,
         PreprocessingJob(raw, PASSENGER_RECIPE, out, run_id="a", on_written=stop).run()
     assert not is_complete(spark, out)
 
+    if stop_at == "cleaned":
+        for module, fit in [(stages, "fit_fills"), (reports, "fit_levels")]:
+            monkeypatch.setattr(module, fit, lambda *_: pytest.fail("saved rules were refitted"))
     PreprocessingJob(raw, PASSENGER_RECIPE, out, run_id="a", on_written=second.append).run()
     assert is_complete(spark, out)
     assert "summary" in second and not set(first) & set(second)
@@ -89,6 +84,53 @@ def test_a_new_run_replaces_everything_and_reports_failure(spark, table, out):
         result.enforce()
 
 
+def stop_after_model(name):
+    if name == "model":
+        raise InterruptedError
+
+
+@pytest.mark.parametrize(
+    ("last", "scaled", "expected"), [(0.0, ("x",), [1.0, -1.0]), (3.0, (), [1.0, 3.0])]
+)
+def test_a_stopped_run_starts_afresh_on_other_rows_or_rules(table, out, last, scaled, expected):
+    def job(rows, recipe, **options):
+        raw = table("id bigint, x double", rows)
+        return PreprocessingJob(raw, recipe, out, run_id="a", **options)
+
+    recipe = Recipe(id_column="id", features=("x",), scaled=("x",))
+    with pytest.raises(InterruptedError):
+        job([(1, 1.0), (2, 3.0)], recipe, on_written=stop_after_model).run()
+    result = job([(1, 1.0), (2, last)], replace(recipe, scaled=scaled)).run()
+    assert values(result.model_table.orderBy("id"), "x") == expected
+
+
+def test_the_verdict_is_on_the_stored_table(table, out):
+    raw, recipe = table("id bigint, x double", [(1, 1.0)]), Recipe(id_column="id", features=("x",))
+    with pytest.raises(InterruptedError):
+        PreprocessingJob(raw, recipe, out, run_id="a", on_written=stop_after_model).run()
+    Path(out, "model", "part-added-by-hand.csv").write_text("id,x\n1,\n")
+    result = PreprocessingJob(raw, recipe, out, run_id="a").run()
+    assert result.failures == {"no_missing": 1, "unique_id": 1}
+
+
+def test_reports_that_no_longer_apply_are_emptied(table, out):
+    raw = table("id bigint, y bigint, x double", [(1, 0, 1.0), (2, 1, 3.0)])
+    recipe = Recipe(id_column="id", target="y", screened=("x",), features=("x",))
+    names = ["charts/class_balance", "charts/boxplots", "charts/scaling", "outlier_summary"]
+    PreprocessingJob(raw, recipe, out).run()
+    assert all(stored_rows(f"{out}/{name}")[1:] for name in names)
+    PreprocessingJob(raw.drop("y"), replace(recipe, screened=()), out).run()
+    assert not any(stored_rows(f"{out}/{name}")[1:] for name in names)
+
+
+def test_tallies_too_large_to_keep_local_give_the_same_outputs(table, unbroken, out, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_PINNED_ROWS", 5)
+    PreprocessingJob(table(PASSENGER_SCHEMA, RECORDS), PASSENGER_RECIPE, out).run()
+    assert stored_summary(out) == stored_summary(unbroken)
+    for name in (*CSV_OUTPUTS, "charts/boxplots", "charts/scaling", "charts/class_balance"):
+        assert_same_rows(stored_rows(f"{out}/{name}"), stored_rows(f"{unbroken}/{name}"))
+
+
 def test_an_empty_list_runs_through(table, out):
     result = PreprocessingJob(table(PASSENGER_SCHEMA, []), PASSENGER_RECIPE, out).run()
     assert result.valid
@@ -109,13 +151,51 @@ def test_prepare_reads_csv_and_exits_with_the_verdict(spark, tmp_path, unbroken,
     assert main(["prepare", "--input", f"{tmp_path}/*.csv", "--output", out], spark) == 1
 
 
-def test_profile_train_apply_and_score(spark, tmp_path, out):
-    source = ["--input", write_export(tmp_path / "a.csv", RECORDS), "--format", "csv-by-header"]
-    fitted = str(tmp_path / "fitted")
-    assert main(["profile", *source, "--output", out], spark) == 0
-    assert main(["train", *source, "--output", fitted], spark) == 0
-    assert main(["apply", *source, "--fitted", fitted, "--output", out], spark) == 0
-    assert main(["score", *source, "--fitted", fitted, "--output", out], spark) == 0
-    assert len(stored_rows(f"{out}/quality")) == 13
+def test_repeating_the_id_of_a_finished_run_on_mended_input_replaces_it(spark, tmp_path, out):
+    command = ["prepare", "--input", f"{tmp_path}/a.csv", "--output", out, "--run-id", "2025-03"]
+    write_export(tmp_path / "a.csv", [*RECORDS, passenger(2, age=30.0)])
+    assert main(command, spark) == 1
+    before = {part.name for part in Path(out).rglob("part-*")}
+    write_export(tmp_path / "a.csv", map(passenger, range(1, 51)))
+    assert main(command, spark) == 0
+    assert sorted(row[0] for row in stored_rows(f"{out}/model")[1:]) == list(range(1, 51))
+    assert before.isdisjoint(part.name for part in Path(out).rglob("part-*"))
+
+
+@pytest.mark.parametrize("input_format", ["csv", "csv-multiline"])
+def test_columns_are_found_by_their_headers(spark, tmp_path, unbroken, out, input_format):
+    header = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Port of call"
+    with (tmp_path / "a.csv").open("w", newline="", encoding="utf-8-sig") as handle:
+        csv.writer(handle).writerows([*row[::-1], "x"] for row in [header.split(","), *RECORDS])
+    (tmp_path / "b.csv").write_text("passenger_id,fare\n99,1\n")
+    options = ["--format", input_format, "--column", "port OF call", "embarked"]
+    assert main(["prepare", "--input", f"{tmp_path}/*.csv", "--output", out, *options], spark) == 0
+    assert_same_rows(stored_rows(f"{out}/model"), stored_rows(f"{unbroken}/model"))
+    assert set(values(spark.read.parquet(f"{out}/rejected"), "reason")) == {"missing_column"}
+
+
+@pytest.mark.parametrize("input_format", ["csv", "csv-multiline"])
+def test_any_csv_is_profiled(spark, tmp_path, out, input_format):
+    text = 'shop,"a ""b""",n\n"x, ""y""",1e7,030\nNA,-0.0,30\n\nz,0,+4\n'
+    (tmp_path / "sales.csv").write_text(text)
+    (tmp_path / "cut.csv").write_text('a\n"')
+    command = ["profile", "--input", f"{tmp_path}/*.csv", "--format", input_format, "--output", out]
+    assert main(command, spark) == 1
+    assert [row[2:] for row in stored_rows(f"{out}/quality")[1:]] == [
+        ["shop", "string", 3, 2, 1, 33.33, 2, 'x, "y"'],
+        ['a "b"', "double", 3, 3, 0, 0, 2, 1e7],
+        ["n", "bigint", 3, 3, 0, 0, 2, 30],
+    ]
+    assert values(spark.read.parquet(f"{out}/unreadable"), "fault") == ["bad_quoting"]
+
+
+def test_train_apply_and_score(spark, tmp_path, out):
+    fitted, labelled = str(tmp_path / "fitted"), write_export(tmp_path / "a.csv", RECORDS)
+    with (tmp_path / "b.csv").open("w", newline="") as handle:
+        csv.writer(handle).writerows([row[0], *row[2:]] for row in [PASSENGER_COLUMNS, *RECORDS])
+    unlabelled = ["--input", f"{tmp_path}/b.csv", "--fitted", fitted, "--output", out]
+    assert main(["train", "--input", labelled, "--by-position", "--output", fitted], spark) == 0
+    assert main(["apply", *unlabelled], spark) == 0
+    assert main(["score", *unlabelled, "--format", "csv-multiline"], spark) == 0
     for name in ("transformed", "scores"):
         assert sorted(values(spark.read.parquet(f"{out}/{name}"))) == list(range(1, 32))

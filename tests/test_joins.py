@@ -61,12 +61,21 @@ def test_copies_count_once_and_no_task_gets_a_hot_key(spark, skewed, fixed_parti
     assert max(Counter(row.task for row in found).values()) < ROWS / 10
 
 
-def test_copies_and_sizes_share_one_shuffle_and_one_sort(skewed):
+def test_without_hot_keys_copies_and_sizes_share_one_shuffle_and_one_sort(skewed):
     rows = skewed.where("key != 'hot'")
     plan = physical_plan(with_group_size(rows, ["key"], "n", distinct_on=rows.columns))
     assert (plan.count("Exchange "), plan.count("Sort "), plan.count("FileScan ")) == (1, 1, 1)
 
 
+def test_with_hot_keys_each_route_reads_the_source_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(joins, "stage", lambda df: stored.append(df) or stage(df))
+    rows = spark.range(ROWS).selectExpr("id DIV 2 AS id", "if(id < 9000, -1, id DIV 6) AS key")
+    sized = with_group_size(rows, ["key"], "n", distinct_on=["id"], may_store=True)
+    assert [physical_plan(df).count("Range (") for df in (*stored, sized)] == [1, 1]
+    assert_same_rows(sized.collect(), sizes_by_brute_force(rows.distinct().collect()))
+
+
 def test_a_lookup_matches_no_null_or_unknown_key(skewed, table, any_table_size):
     entries = {"hot": 1, "5": 2, "unused": 3}
     small = table("key string, found bigint", [*entries.items(), (None, 4)])

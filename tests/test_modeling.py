@@ -6,14 +6,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from deckwash import PASSENGER_RECIPE, prepare
+from deckwash.modeling import newton, search
 from deckwash.modeling.evaluation import evaluate
-from deckwash.modeling.logistic import PENALTY, LogisticModel, logistic_regression, train_logistic
-from deckwash.modeling.search import default_candidates, search_models
-from deckwash.plans.holdout import hold_out
+from deckwash.modeling.logistic import PENALTY, LogisticModel, train_logistic
+from deckwash.modeling.search import default_candidates, logistic_regression, search_models
+from deckwash.plans.holdout import hold_out_twice
 from deckwash.plans.passengers import PASSENGER_SCHEMA
 from deckwash.queries import common_sql, encoding_sql, survival
 from deckwash.sources.files import read_table
-from tests.helpers import duckdb_over, passenger
+from tests.helpers import assert_same_rows, duckdb_over, passenger
 
 LABELLED = "survived IN (0, 1)"
 
@@ -82,6 +83,52 @@ def test_weights_minimize_the_objective(spark, data_dir):
     assert objective(rows, found.weight.to_numpy()) - objective(rows, optimum(rows)) < 1e-5
 
 
+def test_rare_levels_do_not_keep_the_fit_from_its_optimum(spark, data_root, tmp_path):
+    rare_ports = """
+        WITH chosen AS (
+            SELECT passenger_id, row_number() OVER (ORDER BY passenger_id) AS n FROM passengers
+            WHERE fare < 30 AND age BETWEEN 20 AND 40 GROUP BY passenger_id)
+        SELECT * EXCLUDE (n) REPLACE (CASE WHEN n <= 1 THEN 's' WHEN n <= 3 THEN 'S ' WHEN n <= 8
+            THEN 'X' WHEN n <= 20 THEN '' WHEN n <= 60 THEN 'q' ELSE embarked END AS embarked)
+        FROM passengers LEFT JOIN chosen USING (passenger_id)"""
+    altered = duckdb_over(f"{data_root}/sf0.1").sql(rare_ports)
+    altered.write_parquet(f"{tmp_path}/passengers.parquet")
+    rows = duckdb_over(tmp_path).sql(encoding_sql.MODEL_TABLE_SQL).filter(LABELLED).df()
+    found = survival.survival_logistic_weights(spark, str(tmp_path)).toPandas()
+    assert objective(rows, found.weight.to_numpy()) - objective(rows, optimum(rows)) < 1e-10
+
+
+def test_both_solvers_recover_from_a_bad_start_or_say_so(table, monkeypatch):
+    chance = np.random.default_rng(0)
+    x = chance.normal(size=(200, 2))
+    y = (x[:, 0] + chance.normal(size=200) > 0).astype(float)
+    rows = table("label double, inputs array<double>", zip(y.tolist(), x.tolist())).coalesce(1)
+    exact = newton.minimize_log_loss(rows, np.array([3.0, -4.0, 0.0]), PENALTY)
+    monkeypatch.setattr(newton, "MAX_HESSIAN_TERMS", 0)
+    assert newton.minimize_log_loss(rows, exact + 0.1, PENALTY) == pytest.approx(exact, abs=1e-5)
+    monkeypatch.setattr(newton, "MAX_STEPS", 1)
+    with pytest.raises(newton.ConvergenceError):
+        newton.minimize_log_loss(rows, np.zeros(3), PENALTY)
+
+
+def test_validation_rows_shape_no_rule_and_their_outliers_are_scored(table, monkeypatch):
+    def sides_of_search(changes):
+        rows = [passenger(n, **(changes if n % 5 == 1 else {})) for n in range(60)]
+        outer, inner = hold_out_twice(table(PASSENGER_SCHEMA, rows), PASSENGER_RECIPE)
+        candidate, fitted_on, scored = logistic_regression(), [], []
+        fit, predict = candidate.fit, search._predict
+        with monkeypatch.context() as patch:
+            patch.setattr(candidate, "fit", lambda df: fitted_on.append(df) or fit(df))
+            patch.setattr(search, "_predict", lambda m, df: scored.append(df) or predict(m, df))
+            search_models(outer, inner, {"logistic": candidate})
+        return [(row[0], *row.features.tolist()) for row in fitted_on[0].collect()], scored[0]
+
+    plain, _ = sides_of_search({})
+    training, validation = sides_of_search({"fare": 900.0, "ticket": "T1", "embarked": "Z"})
+    assert_same_rows(training, plain)
+    assert validation.count() == 12
+
+
 def test_the_saved_model_scores_every_new_passenger(spark, data_dir):
     database = duckdb_over(data_dir)
     weights = optimum(database.sql(encoding_sql.MODEL_TABLE_SQL).filter(LABELLED).df())
@@ -130,8 +177,8 @@ def test_the_search_keeps_a_good_model_and_ranks_every_feature(spark, data_dir,
 
 
 def test_importance_matches_shuffling_by_brute_force(spark, medium_data):
-    split = hold_out(read_table(spark, medium_data, "passengers"), PASSENGER_RECIPE)
-    result = search_models(split, {"logistic": logistic_regression()})
+    split, inner = hold_out_twice(read_table(spark, medium_data, "passengers"), PASSENGER_RECIPE)
+    result = search_models(split, inner, {"logistic": logistic_regression()})
     test = split.test.toPandas()
     x, y = design(test), test.survived.to_numpy(float)
     weights = np.append(result.best_model.intercept, result.best_model.coefficients.toArray())

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
+from datetime import datetime
+from inspect import signature
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -29,13 +34,31 @@ from deckwash.queries import (
     whole_job,
     whole_job_sql,
 )
-from deckwash.queries.common_sql import SCALED, listed
-from tests.helpers import assert_same_rows, assert_same_table, duckdb_over, physical_plan
+from deckwash.queries.common_sql import (
+    MESSAGES,
+    NEW_PASSENGERS,
+    PASSENGERS,
+    RAW,
+    SCALED,
+    listed,
+    stacked,
+)
+from deckwash.streaming.routing import ROUTES
+from tests.helpers import (
+    as_csv_cell,
+    assert_same_rows,
+    assert_same_table,
+    duckdb_over,
+    physical_plan,
+    rows_of,
+    stored_rows,
+)
 
 EXPECTED = {
     ingestion.csv_scan: ingestion_sql.ACCEPTED_LINES_SQL,
     ingestion.csv_rejected_lines: ingestion_sql.REJECTED_LINES_SQL,
     ingestion.csv_infer_types: ingestion_sql.INFERRED_TYPES_SQL,
+    ingestion.profile_any_csv: ingestion_sql.FILE_PROFILES_SQL,
     ingestion.csv_read_by_header: ingestion_sql.RECORDS_BY_HEADER_SQL,
     ingestion.csv_unreadable_files: ingestion_sql.UNREADABLE_FILES_SQL,
     ingestion.csv_write_round_trip: ingestion_sql.EXPORTED_PASSENGERS_SQL,
@@ -73,6 +96,7 @@ EXPECTED = {
     encoding.encode_and_standardize: encoding_sql.MODEL_TABLE_SQL,
     encoding.scaler_parameters: encoding_sql.SCALER_PARAMETERS_SQL,
     encoding.one_hot_encode: encoding_sql.HOT_INDICATORS_SQL,
+    encoding.feature_correlations: encoding_sql.FEATURE_CORRELATIONS_SQL,
     encoding.standardize_lineitem: encoding_sql.LINEITEM_Z_SCORES_SQL,
     encoding.fit_parameters: encoding_sql.FITTED_VALUES_SQL,
     encoding.apply_fitted_to_new: encoding_sql.TRANSFORMED_NEW_LIST_SQL,
@@ -81,6 +105,8 @@ EXPECTED = {
     encoding.unseen_levels: encoding_sql.UNSEEN_LEVELS_SQL,
     encoding.new_list_drift: encoding_sql.DRIFT_SQL,
     whole_job.preprocess_csv_to_model_table: whole_job_sql.CSV_MODEL_TABLE_SQL,
+    whole_job.preprocess_csv_by_header: whole_job_sql.HEADER_MODEL_TABLE_SQL,
+    whole_job.trace_input_lines: whole_job_sql.LINE_FATES_SQL,
     whole_job.preprocess_each_file: whole_job_sql.RUNS_PER_FILE_SQL,
     whole_job.preprocess_events: whole_job_sql.EVENT_MODEL_TABLE_SQL,
     whole_job.run_summary: whole_job_sql.RUN_SUMMARY_SQL,
@@ -96,6 +122,7 @@ EXPECTED = {
     streams.stream_ticket_groups: streams_sql.TICKET_GROUP_SIZES_SQL,
     streams.stream_scaler_parameters: streams_sql.MESSAGE_SCALERS_SQL,
     streams.stream_upsert_latest: streams_sql.LATEST_RECORDS_SQL,
+    streams.stream_refresh_features: streams_sql.CURRENT_FEATURES_SQL,
     single_steps.export_new_list: single_steps_sql.EXPORTED_NEW_LIST_SQL,
     single_steps.export_messages: single_steps_sql.EXPORTED_MESSAGES_SQL,
     single_steps.feed_overview: single_steps_sql.FEED_OVERVIEW_SQL,
@@ -131,6 +158,111 @@ EXPECTED = {
     single_steps.standardized_messages: single_steps_sql.STANDARDIZED_MESSAGES_SQL,
 }
 
+RESULT = "FROM result"
+MODEL_OF_RUN = "SELECT * EXCLUDE (run_valid) FROM result"
+UNIDENTIFIED = f"SELECT DISTINCT * FROM ({MESSAGES}) WHERE passenger_id IS NULL"
+
+
+def part_of_result(name: str, value: str) -> str:
+    return f"SELECT * EXCLUDE ({name}) FROM result WHERE {name} = '{value}'"
+
+
+# What each job writes under its output folder, as SQL over the tables and the job's result. A pair
+# is a query on the stored files, called `stored`, and a query that must give the same rows.
+WRITTEN = {
+    ingestion.csv_scan: {"rejected": ingestion_sql.REJECTED_LINES_SQL},
+    ingestion.csv_rejected_lines: {"rejected": RESULT},
+    ingestion.profile_any_csv: {"quality": RESULT},
+    ingestion.csv_read_by_header: {
+        "unreadable": f"SELECT file_id, fault FROM ({ingestion_sql.UNREADABLE_FILES_SQL})"
+    },
+    ingestion.csv_write_round_trip: {"passengers": PASSENGERS},
+    profiling.quality_report_before: {"quality_before": RESULT},
+    profiling.quality_report_after: {"quality_after": RESULT},
+    profiling.missing_values_report: {
+        f"missing_{stage}": part_of_result("stage", stage) for stage in ("before", "after")
+    },
+    screening.cleaned_features: {"cleaned": RESULT},
+    screening.removed_outliers: {"removed": RESULT},
+    screening.outlier_summary: {"outlier_summary": RESULT},
+    screening.trim_outliers_until_stable: {
+        "trimmed": ("SELECT count(*) FROM stored", "SELECT min(rows_in) FROM result")
+    },
+    encoding.encode_and_standardize: {
+        "model": RESULT,
+        "scaler_parameters": encoding_sql.SCALER_PARAMETERS_SQL,
+    },
+    encoding.scaler_parameters: {"scaler_parameters": RESULT},
+    encoding.one_hot_encode: {
+        "encoded": """SELECT passenger_id,
+            [(n IN hot_positions)::INT FOR n IN range(1, indicator_count + 1)] FROM result"""
+    },
+    encoding.standardize_lineitem: {
+        "scaler_parameters": stacked(
+            lambda name: f"""SELECT '{name}', avg({name}), stddev_pop({name}) FROM lineitem
+                WHERE isfinite({name})""",
+            encoding.LINEITEM_MEASURES,
+        )
+    },
+    encoding.fit_parameters: {"rules": ("SELECT #1, #2, #3, #4 FROM stored", RESULT)},
+    encoding.apply_fitted_to_new: {"transformed": RESULT},
+    encoding.fit_train_apply_test: {s: part_of_result("side", s) for s in ("train", "test")},
+    whole_job.preprocess_csv_to_model_table: {
+        "model": MODEL_OF_RUN,
+        "rejected": ingestion_sql.REJECTED_LINES_SQL,
+    },
+    whole_job.preprocess_csv_by_header: {"model": MODEL_OF_RUN},
+    whole_job.preprocess_each_file: {
+        name: (
+            "SELECT file_name, count(*) FROM stored GROUP BY ALL",
+            f"SELECT file_name, {rows} FROM result WHERE {rows} > 0",
+        )
+        for name, rows in {"cleaned": "final_rows", "removed": "rows_removed", "summary": 1}.items()
+    },
+    whole_job.preprocess_events: {"model": RESULT},
+    whole_job.run_summary: {
+        "summary": tuple(f"SELECT final_rows, input_rows FROM {t}" for t in ("stored", "result"))
+    },
+    whole_job.rerun_after_stop: {
+        "cleaned": screening_sql.CLEANED_SQL,
+        "removed": screening_sql.REMOVED_SQL,
+        "model": encoding_sql.MODEL_TABLE_SQL,
+        "outlier_summary": screening_sql.OUTLIER_SUMMARY_SQL,
+        "scaler_parameters": encoding_sql.SCALER_PARAMETERS_SQL,
+        "quality_before": profiling_sql.RAW_QUALITY_SQL,
+        "quality_after": profiling_sql.CLEANED_QUALITY_SQL,
+        "missing_after": f"""SELECT * EXCLUDE (stage, ordinal)
+            FROM ({profiling_sql.MISSING_BY_STAGE_SQL}) WHERE stage = 'after'""",
+        "charts/boxplots": profiling_sql.BOXPLOTS_SQL,
+        "charts/class_balance": profiling_sql.CLASS_BALANCE_SQL,
+        "charts/scaling": profiling_sql.SCALING_HISTOGRAMS_SQL,
+    },
+    whole_job.validation_quarantine: {
+        "quarantine": tuple(f"SELECT first_feed_id FROM {t}" for t in ("stored", "result"))
+    },
+    corrections.upsert_feed: {"unidentified": UNIDENTIFIED},
+    corrections.refresh_after_upsert: {
+        "changes": (
+            "SELECT passenger_id, age FROM stored SEMI JOIN result USING (passenger_id)",
+            "SELECT passenger_id, age FROM result",
+        )
+    },
+    streams.stream_drop_duplicates: {"records": RESULT},
+    streams.stream_daily_missing: {"report": RESULT},
+    streams.stream_clean_and_route: {name: part_of_result("route", name) for name in ROUTES},
+    streams.stream_ticket_groups: {"sizes": RESULT},
+    streams.stream_scaler_parameters: {"parameters": ("SELECT #1, #2, #7, #8 FROM stored", RESULT)},
+    streams.stream_upsert_latest: {
+        "records": ("SELECT * EXCLUDE (recorded_at) FROM stored", RESULT),
+        "unidentified": UNIDENTIFIED,
+    },
+    streams.stream_refresh_features: {"unidentified": UNIDENTIFIED},
+    single_steps.export_new_list: {"new_passengers": f"SELECT DISTINCT * FROM ({NEW_PASSENGERS})"},
+    single_steps.export_messages: {
+        "messages": (f"SELECT feed_id, {listed(RAW, 'passenger.{0}')} FROM stored", RESULT)
+    },
+}
+
 # Steps that would not scale: all pairs of rows, or rows passed to Python one by one.
 UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
@@ -143,28 +275,77 @@ def data_dir(data_root, small_data):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    """The selected jobs, started a few at a time, since each alone leaves most cores idle."""
+def runs(request, spark, data_dir, tmp_path_factory):
+    """The selected jobs, started a few at a time, since each alone leaves most cores idle.
+
+    Each gives its rows, its output folder, and the plans of its result and of all that it stored.
+    """
+    plans, frame = ContextVar("plans"), type(spark.range(0))
+    writer_of = frame.write.fget
 
-    def run(query):
-        result = query(spark, data_dir)
-        return result.toArrow(), physical_plan(result)
+    def recording_writer(df):
+        plans.get([]).append(physical_plan(df))
+        return writer_of(df)
 
-    selected = [
-        item.callspec.params["query"]
-        for item in request.session.items
-        if item.function is test_result_matches_sql
-    ]
-    pool = ThreadPoolExecutor(4)
-    yield {query: pool.submit(run, query) for query in selected}
-    pool.shutdown(cancel_futures=True)
+    def run(query, folder):
+        plans.set([])
+        result = query(spark, data_dir, *[str(folder)] * (query in WRITTEN))
+        return result.toArrow(), folder, [*plans.get(), physical_plan(result)]
+
+    tests = (test_result_matches_sql, test_written_files_hold_what_the_job_promises)
+    items = [item for item in request.session.items if item.function in tests]
+    selected = dict.fromkeys(item.callspec.params["query"] for item in items)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(recording_writer))
+        pool = ThreadPoolExecutor(4)
+        yield {q: pool.submit(run, q, tmp_path_factory.mktemp(q.__name__)) for q in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_result_matches_sql(results, data_dir, query):
-    rows, plan = results[query].result()
+def test_result_matches_sql(runs, data_dir, query):
+    rows, _, plans = runs[query].result()
     assert_same_table(rows, duckdb_over(data_dir).sql(EXPECTED[query]).to_arrow_table())
-    assert not [step for step in UNWANTED_STEPS if step in plan]
+    assert not [step for step in UNWANTED_STEPS for plan in plans if step in plan]
+
+
+def test_every_job_that_takes_an_output_has_its_files_checked():
+    assert {query for query in EXPECTED if "output" in signature(query).parameters} == set(WRITTEN)
+
+
+@pytest.mark.parametrize("query", WRITTEN, ids=lambda query: query.__name__)
+def test_written_files_hold_what_the_job_promises(runs, data_dir, query):
+    rows, folder, _ = runs[query].result()
+    database = duckdb_over(data_dir)
+    database.register("result", rows)
+    for name, sql in WRITTEN[query].items():
+        view, wanted = sql if isinstance(sql, tuple) else ("FROM stored", sql)
+        found = read_files(database, folder / name, view)
+        expected = rows_of(database.sql(wanted).to_arrow_table())
+        assert_same_rows(map(flat_cells, found), map(flat_cells, expected))
+
+
+def read_files(database, folder, view):
+    """The rows of a CSV output, or of a query on a JSON or Parquet one, read without Spark."""
+    if any(folder.glob("*.csv")):
+        return stored_rows(folder)[1:]
+    if lines := [line for part in folder.glob("*.json") for line in part.read_bytes().splitlines()]:
+        database.register("stored", pa.Table.from_pylist([*map(json.loads, lines)]))
+    else:
+        database.register("stored", pq.read_table(folder, partitioning=None))
+    return rows_of(database.sql(view).to_arrow_table())
+
+
+def flat_cells(value) -> list:
+    """The cells of a nested row, so that a list of indicators equals a column for each."""
+    if isinstance(value, dict | list | tuple):
+        parts = value.values() if isinstance(value, dict) else value
+        return [cell for part in parts for cell in flat_cells(part)]
+    return [as_csv_cell(value.replace(tzinfo=None) if isinstance(value, datetime) else value)]
+
+
+def test_the_overview_reads_no_column(spark, data_dir):
+    assert "ReadSchema: struct<>" in physical_plan(single_steps.feed_overview(spark, data_dir))
 
 
 def test_tables_of_any_schema_are_profiled(spark, data_dir):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from deckwash.queries import streams, streams_sql
+from deckwash.streaming.features import FeatureUpdates
 from deckwash.streaming.ingest import CsvIngest, DistinctRecords, RegisterUpdates
 from deckwash.streaming.job import arriving_files
 from deckwash.streaming.routing import CleanAndRoute
@@ -22,6 +23,7 @@ JOBS = [
     (streams.stream_ticket_groups, RunningGroupSizes, streams_sql.TICKET_GROUP_SIZES_SQL),
     (streams.stream_scaler_parameters, RunningScalers, streams_sql.MESSAGE_SCALERS_SQL),
     (streams.stream_upsert_latest, RegisterUpdates, streams_sql.LATEST_RECORDS_SQL),
+    (streams.stream_refresh_features, FeatureUpdates, streams_sql.CURRENT_FEATURES_SQL),
 ]
 
 
@@ -60,13 +62,23 @@ def test_order_batching_and_restarts_change_nothing(
     assert_same_table(run().toArrow(), duckdb_over(small_data).sql(sql).to_arrow_table())
 
 
+def test_state_holds_only_digests_and_lies_in_rocksdb_in_a_plain_session(spark, small_data, out):
+    session = spark.newSession()
+    assert session.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    records = streams.stream_drop_duplicates(session, small_data, out)
+    assert "RocksDB" in Path(out, "checkpoint", "offsets", "0").read_text()
+    state = session.read.format("statestore").load(f"{out}/checkpoint")
+    assert [dtype for _, dtype in state.select("key.*", "value.*").dtypes] == ["binary", "void"]
+    assert state.count() == records.count()
+
+
 def test_a_running_stream_moves_members_between_groups(spark, tmp_path, out):
     landing = tmp_path / "landing"
     landing.mkdir()
     schema = "member bigint, team string, version bigint"
     stream = arriving_files(spark, str(landing), "csv", schema, files_per_batch=1)
     job = RunningGroupSizes(stream, out, "member", "team", ["version"])
-    job.sizes.snapshot_every = job.members.snapshot_every = 2
+    job.sizes.compact_every = job.members.compact_every = 2
     deliveries = {
         "1,a,5\n2,a,5\n3,b,5\n,b,5": {"a": 2, "b": 1},
         "3,a,6\n1,b,4": {"a": 3},

@@ -3,11 +3,14 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from deckwash import workspace
 from deckwash.concurrency import for_each, together
+from deckwash.operators import joins
+from deckwash.queries import corrections, whole_job
 from deckwash.session import size_shuffles
-from tests.helpers import values
+from tests.helpers import physical_plan, values
 
 
 def session_like(master: str, settings: dict) -> SimpleNamespace:
@@ -45,6 +48,64 @@ def test_only_a_small_table_is_pinned_locally_and_none_is_cut(spark, monkeypatch
     assert pinned.count() == 100
 
 
+def test_a_table_is_measured_before_anything_is_collected(spark, monkeypatch):
+    long_keys = spark.range(20).selectExpr("repeat(string(id), 1000000) AS key")
+    monkeypatch.setattr(type(long_keys), "toArrow", lambda _: pytest.fail("it was collected"))
+    stored = workspace.pin(long_keys)
+    assert workspace.localize(stored) is stored and stored.count() == 20
+
+
+def test_an_exploded_local_table_is_neither_broadcast_nor_coalesced(spark, table, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000_000)
+    local = table("n bigint", range(1_000))
+    exploded = local.selectExpr("explode(sequence(n * 100, n * 100 + 99)) AS id", "n")
+    assert workspace.is_small(local) and not workspace.is_small(exploded)
+    assert "Coalesce" not in physical_plan(workspace.in_one_task_if_small(exploded))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert "Broadcast" not in physical_plan(joins.lookup(spark.range(9), exploded, ["id"]))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def new_scratch(tmp_path, monkeypatch):
+    """Gives the test a shared folder of its own, and lists the scratch tables in it."""
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    return lambda: list(tmp_path.glob("deckwash-scratch-*"))
+
+
+def test_a_tidy_function_keeps_only_what_its_result_reads(spark, new_scratch):
+    @workspace.tidy
+    def job():
+        first, _ = for_each(spark, workspace.stage, [spark.range(3), spark.range(4)])
+        return first.where("id > 0")
+
+    assert sorted(values(job())) == [1, 2] and len(new_scratch()) == 1
+    workspace.tidy(lambda: job().count())()
+    assert len(new_scratch()) == 1
+
+
+def test_a_failed_write_leaves_no_scratch_table(spark, new_scratch):
+    with pytest.raises(PySparkException):
+        workspace.stage(spark.range(1).selectExpr("string(raise_error(string(id)))"))
+    assert not new_scratch()
+
+
+def test_only_scratch_tables_can_be_released(spark, out):
+    spark.range(3).write.parquet(out)
+    workspace.release(spark.read.parquet(out))
+    assert spark.read.parquet(out).count() == 3
+
+
+@pytest.mark.parametrize(
+    ("query", "needed"),
+    [(whole_job.preprocess_each_file, 0), (corrections.refresh_after_upsert, 1)],
+)
+def test_jobs_release_their_scratch_tables(spark, small_data, new_scratch, query, needed):
+    assert query(spark, small_data).count() > 0 and len(new_scratch()) == needed
+
+
 def test_shuffles_follow_the_input_unless_their_size_was_chosen(spark):
     session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
     session.conf.unset(setting)
