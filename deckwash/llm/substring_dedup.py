@@ -264,7 +264,8 @@ def _aligned_spans(candidates: DataFrame, settings: PassageSettings) -> DataFram
     wanted = candidates.join(copies.select("doc_id").distinct(), "doc_id", "left_semi")
     regions = F.min_by(F.struct("bounds", "words"), "row").alias("source")
     sources = store(wanted.groupBy("doc_id").agg(regions))
-    pairs = attach(copies, sources, "doc_id")
+    # A source whose shared min-hashes lie far apart has no candidate region to align with.
+    pairs = attach(copies, sources, "doc_id").where("source IS NOT NULL")
     spans = store(pairs.mapInArrow(partial(_align_batches, settings), SPANS_SCHEMA))
     release(sources)
     return spans

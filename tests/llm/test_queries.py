@@ -12,6 +12,8 @@ from tokenizers import Tokenizer
 from deckwash.llm import queries
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm import test_jaccard_join
+from tests.llm.corpus import split
+from tests.llm.test_substring_dedup import exactly_repeated
 
 
 def read_rows(data_dir, name, columns):
@@ -52,3 +54,13 @@ def test_token_digests_describe_the_librarys_ids(spark, small_data):
     lengths, checksums = list(map(len, ids)), [zlib.crc32(np.array(own, "<u4")) for own in ids]
     expected = zip(doc_ids, accumulate(lengths, initial=0), lengths, checksums)
     assert_same_rows(queries.token_file_digests(spark, small_data).collect(), expected)
+
+
+def test_every_exact_repeat_in_the_sample_is_cut_and_clean_texts_stay(spark, medium_data):
+    rows = read_rows(medium_data, "documents", ["doc_id", "text"])
+    found = sorted(queries.without_repeated_passages(spark, medium_data).collect())
+    for (_, text), row, repeated in zip(rows, found, exactly_repeated(rows), strict=True):
+        spans = [(len(split(text[:end])) for end in span) for span in row.removed_spans]
+        assert repeated <= {at for span in spans for at in range(*span)}
+    untouched = sum(row.text == text for (_, text), row in zip(rows, found))
+    assert untouched >= sum(not repeated for repeated in exactly_repeated(rows)) - 10
