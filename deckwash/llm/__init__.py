@@ -2,10 +2,3 @@
 
 Nothing else in the library depends on this package.
 """
-
-from pyspark import cloudpickle
-
-import deckwash
-
-# Tasks carry the code they run, so executors need NumPy and Arrow but not this library.
-cloudpickle.register_pickle_by_value(deckwash)
