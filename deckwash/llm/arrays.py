@@ -57,6 +57,27 @@ def totals_by(groups: np.ndarray, counts: np.ndarray, size: int = 0) -> np.ndarr
     return np.bincount(groups, counts, size).astype(np.int64)
 
 
+def numbered_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, and each key's number among them. No key may be negative.
+
+    Sorting keys with their positions in the low bits is about twice as fast as an indirect sort.
+    """
+    position_bits = len(keys).bit_length()
+    lost_bits = max(int(keys.max(initial=0)).bit_length() + position_bits - 64, 0)
+    packed = keys.view(np.uint64) >> lost_bits << position_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = (packed & (1 << position_bits) - 1).view(np.int64)
+    ascending = keys[order]
+    if lost_bits and (ascending[1:] < ascending[:-1]).any():
+        mended = np.argsort(ascending, kind="stable")
+        order, ascending = order[mended], ascending[mended]
+    runs = run_offsets(ascending)
+    numbers = np.empty(len(keys), np.int64)
+    numbers[order] = owners(np.diff(runs))
+    return ascending[runs[:-1]], numbers
+
+
 def run_offsets(*columns: np.ndarray) -> np.ndarray:
     """The offsets of the runs of consecutive rows that agree in all columns."""
     edge = np.ones(len(columns[0]) + 1, bool)

@@ -23,7 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckwash.functions.names import column
-from deckwash.llm.arrays import list_array, offsets_of, owners, scramble, sums, totals_by
+from deckwash.llm.arrays import (
+    list_array,
+    numbered_distinct,
+    offsets_of,
+    owners,
+    run_offsets,
+    scramble,
+    sums,
+    totals_by,
+)
 from deckwash.llm.exchange import (
     MESSAGES,
     SHARD_BYTES,
@@ -48,9 +57,9 @@ from deckwash.workspace import release
 END = np.uint64(0)
 
 # A restaurant is divided among halls until each part has under one token per this many bytes of a
-# shard. The top byte of a word's id holds the number of halvings.
+# shard. The lowest bits of a word's id hold the number of halvings.
 SHARD_BYTES_PER_PART = 32
-ID_BITS = 56
+HALVING_BITS = 8
 
 # The sender of the message in which a hall keeps its own table counts.
 OWN_SEATING = -1
@@ -188,7 +197,7 @@ class _Indexer:
         training, occurrences = totals_by(numbers, training), totals_by(numbers, occurrences)
         ranks = np.argsort(np.argsort(-occurrences, kind="stable"))
         halvings = np.ceil(np.log2(np.maximum(occurrences / self.tokens_per_part, 1)))
-        ids = halvings.astype(np.int64) << ID_BITS | ranks * self.buckets + inbox.unit
+        ids = (ranks * self.buckets + inbox.unit) << HALVING_BITS | halvings.astype(np.int64)
         is_first = np.zeros(len(words), bool)
         is_first[first_askers] = True
         return inbox.reply(ids[numbers], training[numbers], is_first)
@@ -203,7 +212,7 @@ class _Indexer:
             "n_known": sums((counts > 0)[tokens], offsets),
             "log_counts": sums(np.log10(counts + 1.0)[tokens], offsets, np.float64),
         }
-        vocabulary, renumbered = np.unique(ids, return_inverse=True)
+        vocabulary, renumbered = numbered_distinct(ids)
         steps = np.diff(vocabulary, prepend=0)
         return pa.table(
             {
@@ -225,7 +234,7 @@ class _Indexer:
     def _tokens(shard: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct words, each token's number among them, and the tokens per text."""
         hashes, offsets = lowered_word_hashes(shard["text"])
-        words, tokens = np.unique(np.insert(hashes, offsets[1:], END), return_inverse=True)
+        words, tokens = numbered_distinct(np.insert(hashes, offsets[1:], END))
         return words, tokens, np.diff(offsets) + 1
 
 
@@ -245,10 +254,9 @@ class _Hall:
     def of(cls, orders: Inbox) -> tuple[_Hall, np.ndarray]:
         """The hall, and the number of the pair behind each order."""
         contexts, dishes, counts = orders.columns
-        words, numbers = np.unique(np.concatenate([contexts, dishes]), return_inverse=True)
-        numbers = numbers[: len(counts)] << 32 | numbers[len(counts) :]
-        pairs, numbers = np.unique(numbers, return_inverse=True)
-        return cls(words, pairs >> 32, pairs & 0xFFFFFFFF, totals_by(numbers, counts)), numbers
+        words, numbers = numbered_distinct(np.concatenate([contexts, dishes]))
+        contexts, dishes, pair_of = _distinct_pairs(*numbers.reshape(2, -1), len(words))
+        return cls(words, contexts, dishes, totals_by(pair_of, counts)), pair_of
 
     @classmethod
     def build(cls, orders: pa.Table) -> pa.Table:
@@ -323,7 +331,7 @@ class _Franchise:
         """Sample the parent's tables for a bucket of words, and tell the halls their totals."""
         settings, inbox = self.settings, Inbox.open(reports)
         words, *counts, is_context = inbox.columns
-        numbers = np.unique(words, return_inverse=True)[1]
+        numbers = numbered_distinct(words)[1]
         customers, *as_context = (totals_by(numbers, values) for values in counts)
         prior = settings.parent_discount, settings.parent_strength
         # All buckets must draw the same value for the one restaurant that they make up.
@@ -377,15 +385,28 @@ class _Franchise:
         """Distinct pairs as word ids, each token's pair, and each text's length and weight."""
         steps, tokens, lengths, training = unpack(shard["data"][0].as_py())
         ids, tokens = np.cumsum(steps), tokens.astype(np.int64)
-        pairs, pair_of = np.unique(np.roll(tokens, 1) << 32 | tokens, return_inverse=True)
-        return ids[pairs >> 32], ids[pairs & 0xFFFFFFFF], pair_of, lengths, training
+        contexts, dishes, pair_of = _distinct_pairs(np.roll(tokens, 1), tokens, len(ids))
+        return ids[contexts], ids[dishes], pair_of, lengths, training
 
     def _halls(self, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
-        part = scramble(dishes).view(np.int64) & (1 << (contexts >> ID_BITS)) - 1
-        return (bucket_of(scramble(contexts), self.units) + part) % self.units
+        """The hall of each pair. Pairs come sorted by context."""
+        runs = run_offsets(contexts)
+        halls = np.repeat(bucket_of(scramble(contexts[runs[:-1]]), self.units), np.diff(runs))
+        halvings = contexts & (1 << HALVING_BITS) - 1
+        divided = np.flatnonzero(halvings)
+        part = scramble(dishes[divided]).view(np.int64) & (1 << halvings[divided]) - 1
+        halls[divided] = (halls[divided] + part) % self.units
+        return halls
 
     def _buckets(self, words: np.ndarray) -> np.ndarray:
-        return (words & (1 << ID_BITS) - 1) % self.units
+        return (words >> HALVING_BITS) % self.units
+
+
+def _distinct_pairs(contexts: np.ndarray, dishes: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
+    """Both halves of the distinct pairs of word numbers, and each given pair's number."""
+    bits = words.bit_length()
+    pairs, pair_of = numbered_distinct(contexts << bits | dishes)
+    return pairs >> bits, pairs & (1 << bits) - 1, pair_of
 
 
 def _narrow(counts: np.ndarray) -> np.ndarray:

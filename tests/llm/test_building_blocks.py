@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from deckwash.llm.arrays import merge_intervals
+from deckwash.llm.arrays import merge_intervals, numbered_distinct
 from deckwash.llm.components import connected_components
 from deckwash.llm.exchange import deal_into_shards, pack, unpack
 from deckwash.llm.tables import binary_labels, expand_copies
@@ -46,6 +46,12 @@ def test_merged_intervals_cover_the_same_points(intervals):
     assert (firsts[1:] > ends[:-1]).all()
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1)))
+def test_distinct_keys_are_numbered_even_if_only_their_lowest_bits_differ(keys):
+    distinct, numbers = numbered_distinct(np.array(keys, np.uint64))
+    assert distinct.tolist() == sorted(set(keys)) and distinct[numbers].tolist() == keys
+
+
 def test_packed_arrays_come_back_with_their_types():
     arrays = [np.arange(-3, 9)[::2], np.zeros(0, np.uint32), np.float32([0.5]), np.array([True])]
     for restored, array in zip(unpack(pack(*arrays)), arrays, strict=True):
