@@ -2,20 +2,17 @@
 
 1. Every n-gram of the corpus is counted, which orders all sets alike: rarest n-gram first.
    N-grams that occur once are left out, and so are the sets that then cannot reach the threshold.
-2. Two similar sets share an n-gram among the first few of each, their prefix. Sets are gathered in
-   blocks of bounded size, and each visits the blocks that hold one of its prefix n-grams.
-3. In each pair of blocks one side is stored in a `PrefixTree` and the other probes it.
+2. Equal sets are reduced to one, and `SimilarSetSearch` links the others in prefix trees.
+3. The links are closed into connected components.
 
 Boilerplate sorts last, so it makes no candidates however many documents share it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckwash.llm.arrays import list_array, list_values, offsets_of, owners, ranges, totals_by
+from deckwash.llm.arrays import list_array, numbered_distinct, offsets_of, owners, ranges, totals_by
 from deckwash.llm.exchange import (
     SHARD_BYTES,
     Inbox,
@@ -34,22 +31,17 @@ from deckwash.llm.exchange import (
     send,
     unit_of,
 )
-from deckwash.llm.links import compare_in_cells, label_rows
-from deckwash.llm.prefix_tree import PrefixTree
-from deckwash.llm.tables import attach, expand_copies, id_and_text, row_digest, store, unused_name
+from deckwash.llm.links import label_rows
+from deckwash.llm.similar_sets import TOKENS_PER_BLOCK, SimilarSetSearch
+from deckwash.llm.tables import expand_copies, id_and_text, row_digest, store, unused_name
 from deckwash.llm.words import hash_windows, lowered_word_hashes
-from deckwash.workspace import release
-
-# A block holds about this many n-grams. A short set counts as 1 / SETS_PER_BLOCK of that.
-NGRAMS_PER_BLOCK = 200_000
-SETS_PER_BLOCK = 400
+from deckwash.workspace import release, tidy
 
 # A token is an n-gram's hash below a byte that grows with its frequency, so tokens sort by rarity.
 HASH_BITS = 56
 EXACT_FREQUENCIES = 64
 
 SETS_SCHEMA = "id long, row binary, copies long, size long, key binary, tokens array<long>"
-CELL = ("low", "high")
 
 
 @dataclass(frozen=True)
@@ -62,7 +54,7 @@ class JoinSettings:
     width: int = 5
     threshold: float = 0.8
     shard_bytes: int = SHARD_BYTES
-    block_ngrams: int = NGRAMS_PER_BLOCK
+    block_ngrams: int = TOKENS_PER_BLOCK
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.ratio <= 1:
@@ -78,19 +70,23 @@ def jaccard_classes(
     docs: DataFrame,
     settings: JoinSettings = JoinSettings(),
     *,
+    count_links: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     A document's set holds the distinct n-grams of its whole text with A-Z lowered; a text of fewer
     words is one n-gram. A similarity equal to the threshold links. ``component_id`` is the smallest
-    id that links lead to, and ``n_links`` the number of other rows linked directly, repeats of the
-    row included. A null or wordless text links with nothing; so does a row without an id, whose
-    ``component_id`` is null. Other columns are ignored; an empty table gives an empty result.
+    id that links lead to. A null or wordless text links with nothing; so does a row without an id,
+    whose ``component_id`` is null. Other columns are ignored; an empty table gives an empty result.
+
+    ``count_links`` adds ``n_links``, the number of other rows linked directly, repeats of the row
+    included. The classes are the same, but a group of near copies then costs its size squared.
     """
-    classes = expand_copies(_classes(id_and_text(docs, id_column, text_column), settings))
-    return classes.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
+    classes = _classes(id_and_text(docs, id_column, text_column), settings, count_links)
+    columns = ["id AS doc_id", "size AS n_shingles", "component_id"] + ["n_links"] * count_links
+    return expand_copies(classes).selectExpr(*columns)
 
 
 def drop_near_duplicates(
@@ -104,14 +100,15 @@ def drop_near_duplicates(
 
     Rows that repeat both id and text are reduced to one of them.
     """
-    classes = _classes(id_and_text(docs, id_column, text_column), settings)
+    classes = _classes(id_and_text(docs, id_column, text_column), settings, count_links=False)
     row = unused_name(docs, "_row")
     kept = classes.where("id <=> component_id").select(F.col("row").alias(row)).distinct()
     distinct = docs.withColumn(row, row_digest(id_column, text_column)).dropDuplicates([row])
     return distinct.join(kept, row, "left_semi").drop(row)
 
 
-def _classes(texts: DataFrame, settings: JoinSettings) -> DataFrame:
+@tidy
+def _classes(texts: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
     shards, count = deal_into_shards(texts, settings.shard_bytes)
     ask, conclude = partial(_ask, settings, count), partial(_ordered_sets, settings, count)
     sets = store(consult(shards, ask, _count_ngrams, conclude, SETS_SCHEMA))
@@ -120,11 +117,8 @@ def _classes(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     copies = sets.where("key IS NOT NULL").groupBy("key")
     members = store(copies.agg(F.min("id").alias("id"), F.sum("copies").alias("copies"), *shared))
     release(sets)
-    visits = _visits(members, settings)
-    find = partial(_similar_pairs, settings.ratio)
-    labelled = label_rows(rows, members, compare_in_cells(members.join(visits, "key"), CELL, find))
-    release(members, visits)
-    return labelled
+    search = SimilarSetSearch(members, settings.ratio, settings.block_ngrams)
+    return label_rows(rows, members, search.links(every_link=count_links))
 
 
 def _ngram_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,7 +128,7 @@ def _ngram_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndar
     counts = np.maximum(lengths - width + 1, lengths > 0)
     widths = np.repeat(np.minimum(lengths, width), counts)
     hashes = hash_windows(words, ranges(offsets[:-1], counts), widths)
-    ngrams, numbers = np.unique(hashes, return_inverse=True)
+    ngrams, numbers = numbered_distinct(hashes)
     pairs = np.unique(owners(counts) << 32 | numbers, return_counts=True)[0]
     return ngrams, pairs >> 32, pairs & 0xFFFFFFFF
 
@@ -153,7 +147,7 @@ def _ask(settings: JoinSettings, buckets: int, shard: pa.Table) -> pa.Table:
 def _count_ngrams(messages: pa.Table) -> pa.Table:
     inbox = Inbox.open(messages)
     ngrams, counts = inbox.columns
-    numbers = np.unique(ngrams, return_inverse=True)[1]
+    numbers = numbered_distinct(ngrams.astype(np.int64))[1]
     totals = totals_by(numbers, counts)
     ranks = np.minimum(totals, EXACT_FREQUENCIES + np.log2(totals))
     return inbox.reply(ranks.astype(np.uint8)[numbers])
@@ -190,59 +184,3 @@ def _ordered_sets(
             "tokens": list_array(values, offsets),
         }
     )
-
-
-def _visits(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each member, its own ``block`` and the pairs of blocks in which it may find a partner.
-
-    A set's block follows from the most popular token of its prefix, so that similar sets tend to
-    share one. A token with more sets than fit in a block gets several.
-    """
-    numerator, denominator = settings.ratio.as_integer_ratio()
-    least_overlap = f"({numerator} * size + {denominator - 1}) DIV {denominator}"
-    prefixes = members.selectExpr(
-        "key",
-        f"greatest(size(tokens), {settings.block_ngrams // SETS_PER_BLOCK}) AS load",
-        f"explode(slice(tokens, 1, int(size(tokens) - {least_overlap} + 1))) AS token",
-    )
-    popularity = store(prefixes.groupBy("token").count().where("count > 1"))
-    postings = store(attach(prefixes, popularity, "token").where("count IS NOT NULL"))
-    most_popular = F.max(F.struct("count", "token"))["token"].alias("anchor")
-    anchored = store(postings.groupBy("key", "load").agg(most_popular))
-    blocks = F.ceil(F.sum("load") / settings.block_ngrams).alias("blocks")
-    split = store(anchored.groupBy("anchor").agg(blocks).where("blocks > 1"))
-    homes = attach(anchored, split, "anchor").selectExpr(
-        "key", "xxhash64(anchor, pmod(hash(key), nvl(blocks, 1))) AS block"
-    )
-    placed = postings.select("key", "token").join(homes, "key")
-    holders = placed.groupBy("token").agg(F.collect_set("block").alias("others"))
-    bridges = store(holders.where("size(others) > 1"))
-    others = F.explode(F.coalesce("others", F.array("block"))).alias("other")
-    visits = store(
-        attach(placed, bridges, "token")
-        .select("key", "block", others)
-        .distinct()
-        .selectExpr("key", "block", "least(block, other) AS low", "greatest(block, other) AS high")
-    )
-    release(popularity, postings, anchored, split, bridges)
-    return visits
-
-
-def _similar_pairs(
-    threshold: Fraction, rows: pa.RecordBatch, offsets: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    tokens, token_offsets = list_values(rows["tokens"])
-    sets = np.split(tokens, token_offsets[1:-1])
-    sizes, block, low, high = (rows[name].to_numpy() for name in ("size", "block", "low", "high"))
-    for start, end in pairwise(offsets):
-        cell = np.arange(start, end)
-        stored, probes = cell[block[cell] == low[start]], cell[block[cell] == high[start]]
-        if len(cell) < 2:
-            continue
-        tree = PrefixTree([sets[row] for row in stored], sizes[stored])
-        found = dict(tree.matches([sets[row] for row in probes], sizes[probes], threshold))
-        if found:
-            first = np.repeat(stored[list(found)], [len(partners) for partners in found.values()])
-            second = probes[np.concatenate(list(found.values()))]
-            once = (first < second) | (low[start] != high[start])
-            yield first[once], second[once]

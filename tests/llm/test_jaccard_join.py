@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from deckwash.llm import similar_sets
 from deckwash.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_classes
 from deckwash.llm.prefix_tree import PrefixTree
 from tests.helpers import assert_same_rows
@@ -54,8 +55,11 @@ def test_the_tree_finds_exactly_the_similar_sets(stored, probes, ratio, hidden):
     assert {(i, j) for i, partners in matches for j in partners} == expected
 
 
-@pytest.mark.parametrize(("width", "percent", "block_ngrams"), [(4, 85, 1500), (2, 50, 200_000)])
-def test_classes_equal_those_of_all_pairs(documents, width, percent, block_ngrams):
+@pytest.mark.parametrize(
+    ("width", "percent", "block_ngrams", "count_links"),
+    [(4, 85, 1500, True), (4, 85, 900, False), (2, 50, 200_000, True)],
+)
+def test_classes_equal_those_of_all_pairs(documents, width, percent, block_ngrams, count_links):
     sliding, long = words(260, 1), words(30_000, 2)
     numbered = [f"w{index}" for index in range(23)]
     texts = [edited(words(120, 0), seed % 5, seed) for seed in range(90)]
@@ -67,8 +71,23 @@ def test_classes_equal_those_of_all_pairs(documents, width, percent, block_ngram
     rows = list(zip(random.Random(0).sample(range(-50, 1000), len(texts)), texts))
     rows += [rows[3], rows[130], (None, texts[0]), (None, texts[0])]
     settings = JoinSettings(width, percent / 100, shard_bytes=60_000, block_ngrams=block_ngrams)
-    found = jaccard_classes(documents(rows), settings)
-    assert_same_rows(found.collect(), brute_force(rows, width, percent))
+    found = jaccard_classes(documents(rows), settings, count_links=count_links)
+    expected = [row[: 3 + count_links] for row in brute_force(rows, width, percent)]
+    assert_same_rows(found.collect(), expected)
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(documents, monkeypatch):
+    visitors, compare = [], similar_sets.compare_in_cells
+
+    def counting_compare(members, *rest):
+        visitors.append(members.count())
+        return compare(members, *rest)
+
+    monkeypatch.setattr(similar_sets, "compare_in_cells", counting_compare)
+    rows = [(n, f"{' '.join(words(100, 0))} number{n}") for n in range(3000)]
+    found = jaccard_classes(documents(rows), JoinSettings(block_ngrams=12_000))
+    assert {row.component_id for row in found.collect()} == {0}
+    assert sum(visitors) == 3 * len(rows)
 
 
 def test_one_document_of_each_class_stays_with_all_its_columns(documents):

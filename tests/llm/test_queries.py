@@ -11,8 +11,8 @@ from tokenizers import Tokenizer
 
 from deckwash.llm import queries
 from tests.helpers import assert_same_rows, rows_of
-from tests.llm import test_jaccard_join
 from tests.llm.corpus import split
+from tests.llm.test_jaccard_join import brute_force
 from tests.llm.test_substring_dedup import exactly_repeated
 
 
@@ -23,7 +23,7 @@ def read_rows(data_dir, name, columns):
 def test_near_duplicate_documents_equal_those_of_all_pairs(spark, medium_data):
     rows = read_rows(medium_data, "documents", ["doc_id", "text"])
     found = queries.near_duplicate_documents(spark, medium_data)
-    assert_same_rows(found.collect(), test_jaccard_join.brute_force(rows, 4, 85))
+    assert_same_rows(found.collect(), [row[:3] for row in brute_force(rows, 4, 85)])
 
 
 @pytest.mark.parametrize(
