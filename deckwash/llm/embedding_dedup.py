@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by random-hyperplane hashing (Charikar, 2002).
 
 In each of several tables, a vector's signature says on which side of some random hyperplanes it
-lies. Vectors that share a signature are compared by their exact cosine, in the first table in
-which they do, and the links are closed into connected components.
+lies. Vectors that share a signature are compared by their exact cosine, and the links are closed
+into connected components. A pair counts in the first table in which it meets. A crowd of near
+copies meets in nearly every table, so its pairs are compared only in its largest bucket.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from deckwash.functions.names import column
 from deckwash.llm.arrays import list_values, ranges, rows_of, run_offsets, sums
 from deckwash.llm.links import compare_in_cells, label_rows
 from deckwash.llm.tables import attach, store
-from deckwash.workspace import release
+from deckwash.workspace import tidy
 
 VECTORS_PER_BLOCK = 512
 
@@ -63,6 +64,7 @@ class Hyperplanes:
         return np.column_stack([(vectors @ table > 0) @ place_values for table in planes])
 
 
+@tidy
 def embedding_classes(
     embeddings: DataFrame,
     threshold: float = 0.98,
@@ -96,15 +98,10 @@ def embedding_classes(
     )
     rows = store(points.withColumn("key", F.arrow_udf(_keys, "binary")("id", "scope", "vector")))
     planes = Hyperplanes.plan(rows.count(), threshold, miss_rate, seed)
-    members = store(_members(rows, planes))
-    entries = members.select("key", "scope", F.posexplode("signatures").alias(*BUCKET[1:]))
-    blocks = F.ceil(F.col("count") / block_size).cast("int").alias("blocks")
-    buckets = store(entries.groupBy(*BUCKET).count().where("count > 1").select(*BUCKET, blocks))
-    cells = _cells(attach(entries, buckets, *BUCKET).where("blocks IS NOT NULL"), members)
+    members = _with_crowds(store(_members(rows, planes)), block_size)
+    cells = _cells(members, block_size)
     summaries = compare_in_cells(cells, CELL, partial(_similar_pairs, threshold))
-    labelled = label_rows(rows.select("id", "key"), members, summaries)
-    release(members, buckets)
-    return labelled.selectExpr(
+    return label_rows(rows.select("id", "key"), members, summaries).selectExpr(
         "id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept"
     )
 
@@ -142,14 +139,54 @@ def _members(rows: DataFrame, planes: Hyperplanes) -> DataFrame:
     return members.withColumn("signatures", sign("vector"))
 
 
-def _cells(entries: DataFrame, members: DataFrame) -> DataFrame:
-    """Send each vector of a bucket to every pair of blocks that its own block is part of."""
+def _entries(members: DataFrame, *columns: str) -> DataFrame:
+    """One row per member and table, with its bucket and a ``name`` for that."""
+    signatures = F.posexplode("signatures").alias("table", "signature")
+    return members.select(*columns, "scope", signatures).withColumn("name", F.xxhash64(*BUCKET))
+
+
+def _with_crowds(members: DataFrame, block_size: int) -> DataFrame:
+    """Add ``crowd``: the name of the member's largest bucket if that exceeds a block, or else 0."""
+    entries = _entries(members, "key")
+    crowded = store(entries.groupBy("name").count().where(F.col("count") > block_size))
+    if crowded.isEmpty():
+        return members.withColumn("crowd", F.lit(0).cast("long"))
+    largest = F.max(F.struct("count", "name"))["name"].alias("crowd")
+    crowds = attach(entries, crowded, "name").where("count IS NOT NULL").groupBy("key").agg(largest)
+    return attach(members, store(crowds), "key").fillna(0, "crowd")
+
+
+def _cells(members: DataFrame, block_size: int) -> DataFrame:
+    """Send each vector of a bucket to the pairs of blocks that its own block is part of.
+
+    A crowd is compared in its own bucket. In any other, the crowd with the most members there fills
+    blocks of its own, the ``guests``, which meet the remaining blocks but not one another.
+    """
+    entries = _entries(members, "key", "crowd")
+    most = F.max(F.when(F.expr("crowd NOT IN (0, name)"), F.struct("count", "crowd")))
+    buckets = store(
+        entries.groupBy(*BUCKET, "name", "crowd")
+        .count()
+        .groupBy(*BUCKET)
+        .agg(F.sum("count").alias("size"), most.alias("most"))
+        .selectExpr("*", "most.crowd AS guests", "size - nvl(most.count, 0) AS others")
+        .where("size > 1 AND others > 0")
+        .selectExpr(
+            *BUCKET,
+            "guests",
+            f"ceil(others / {block_size}) AS blocks",
+            f"ceil((size - others) / {block_size}) AS guest_blocks",
+        )
+    )
+    block = "if(crowd = guests, blocks + pmod(hash(key), guest_blocks), pmod(hash(key), blocks))"
+    others = "explode(sequence(0, blocks - 1 + if(crowd = guests, 0, guest_blocks)))"
     return (
-        entries.join(members.drop("scope"), "key")
-        .withColumn("block", F.pmod(F.hash("key"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        attach(entries, buckets, *BUCKET)
+        .where("blocks IS NOT NULL")
+        .join(members.drop("scope", "crowd"), "key")
+        .selectExpr("*", f"{block} AS block", f"{others} AS other")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        .drop("guests", "blocks", "guest_blocks", "other")
     )
 
 
@@ -158,7 +195,9 @@ def _similar_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     values, value_offsets = list_values(rows["vector"])
     signatures = list_values(rows["signatures"])[0].reshape(len(rows), -1)
-    table, block, low, high = (rows[name].to_numpy() for name in ("table", "block", "low", "high"))
+    table, name, crowd, block, low, high = (
+        rows[field].to_numpy() for field in ("table", "name", "crowd", "block", "low", "high")
+    )
     cell_of = np.repeat(offsets[:-1], np.diff(offsets))
     for start, end in pairwise(run_offsets(cell_of // ROWS_PER_TILE, np.diff(value_offsets))):
         tile = values[value_offsets[start] : value_offsets[end]].reshape(end - start, -1)
@@ -168,14 +207,16 @@ def _similar_pairs(
         first, second = start + np.array(np.nonzero(np.triu(cosines >= threshold, 1)))
         belongs = (block[first] != block[second]) | (low[first] == high[first])
         belongs &= cell_of[first] == cell_of[second]
-        first, second = first[belongs], second[belongs]
+        same_crowd = (crowd[first] == crowd[second]) & (crowd[first] != 0)
+        pending = np.flatnonzero(belongs & ~same_crowd)
+        belongs &= same_crowd & (crowd[first] == name[first])
         for earlier in range(table[start:end].max()):
-            if not len(first):
+            if not len(pending):
                 break
-            met = signatures[first, earlier] == signatures[second, earlier]
-            new = ~met | (table[first] <= earlier)
-            first, second = first[new], second[new]
-        yield first, second
+            met = signatures[first[pending], earlier] == signatures[second[pending], earlier]
+            pending = pending[~met | (table[first[pending]] <= earlier)]
+        belongs[pending] = True
+        yield first[belongs], second[belongs]
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
