@@ -18,7 +18,7 @@ from typing import Any
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
@@ -117,16 +117,14 @@ def tidy[**Arguments, Result](job: Callable[Arguments, Result]) -> Callable[Argu
 def pin(df: DataFrame) -> DataFrame:
     """Compute a table of unknown size now and once, so that later plans do not fit it again.
 
-    It is stored, and measured on the executors while it is written. Within the size limits above
-    it then becomes a local table, which joins may broadcast. Beyond them it stays where it is.
+    It is stored and then measured on the executors. Within the size limits above it becomes a local
+    table, which joins may broadcast. Beyond them it stays where it is.
     """
-    size = Observation()
-    stored = stage(df.observe(size, *_size_aggregates(df)))
-    if not _fits(**size.get):
-        return stored
-    local = pin_report(stored)
-    release(stored)
-    return local
+    stored = stage(df)
+    pinned = localize(stored)
+    if pinned is not stored:
+        release(stored)
+    return pinned
 
 
 def pin_report(report: DataFrame) -> DataFrame:
@@ -136,12 +134,19 @@ def pin_report(report: DataFrame) -> DataFrame:
 
 def localize(stored: DataFrame) -> DataFrame:
     """A local copy of a stored table if it measures within the limits, and else the table."""
-    return pin_report(stored) if _fits(*measure(stored)) else stored
+    rows, size = measure(stored.coalesce(1).limit(MAX_PINNED_ROWS + 1))
+    return pin_report(stored) if rows <= MAX_PINNED_ROWS and size <= MAX_PINNED_BYTES else stored
 
 
 def measure(df: DataFrame) -> tuple[int, int]:
     """The table's rows and its bytes in memory. Spark's own estimate goes by compressed files."""
-    return tuple(df.agg(*_size_aggregates(df)).first())
+    lengths = [
+        f"coalesce(octet_length(string({quoted(field.name)})), 0L)"
+        for field in df.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    row_bytes = sql_text.total([f"{BYTES_PER_CELL * len(df.columns)}L", *lengths])
+    return tuple(df.selectExpr("count(1)", f"coalesce(sum({row_bytes}), 0)").first())
 
 
 def is_small(df: DataFrame) -> bool:
@@ -172,17 +177,3 @@ def local_table(
 def _hand_to_caller(tables: list[DataFrame]) -> None:
     if (made := _made_here.get()) is not None:
         made.extend(tables)
-
-
-def _size_aggregates(df: DataFrame) -> list[Column]:
-    lengths = [
-        f"coalesce(octet_length(string({quoted(field.name)})), 0L)"
-        for field in df.schema
-        if not isinstance(field.dataType, NumericType)
-    ]
-    row_bytes = sql_text.total([f"{BYTES_PER_CELL * len(df.columns)}L", *lengths])
-    return [F.expr("count(1) AS rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS size")]
-
-
-def _fits(rows: int, size: int) -> bool:
-    return rows <= MAX_PINNED_ROWS and size <= MAX_PINNED_BYTES

@@ -1,4 +1,4 @@
-"""Encoding a category that has more than ten thousand levels."""
+"""Encoding categories that have more than ten thousand levels between them."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,38 +7,44 @@ from deckwash.plans.passengers import PASSENGER_SCHEMA
 from deckwash.queries import encoding
 from tests.helpers import passenger
 
-PORTS = 10_500
+ROWS = 2_525
+CATEGORIES = ("pclass", "sex", "embarked", "deck")
+
+
+def levels_of(n):
+    """Made-up levels that passenger n shares with nobody, and that sort as n does."""
+    return 10_000 + n, f"s{n:04}", f"p{n:04}", chr(0x4E00 + n)
 
 
 @pytest.fixture(scope="module")
 def data_dir(table, tmp_path_factory):
-    """Made-up lists in which passenger n alone embarks at port n."""
-    folder = tmp_path_factory.mktemp("ports")
-    rows = table(PASSENGER_SCHEMA, [passenger(n, embarked=f"{n:05}") for n in range(PORTS)])
+    folder, columns = tmp_path_factory.mktemp("levels"), ("pclass", "sex", "embarked", "cabin")
+    records = [passenger(n, **dict(zip(columns, levels_of(n)))) for n in range(ROWS)]
     for name in ("passengers", "new_passengers"):
-        pq.write_table(rows.toArrow(), folder / f"{name}.parquet")
+        pq.write_table(table(PASSENGER_SCHEMA, records).toArrow(), folder / f"{name}.parquet")
     return str(folder)
 
 
-def assert_ports_have_their_own_columns(folder):
-    ports = [0, 9_999, PORTS - 1]
-    stored = pq.read_table(folder, columns=["passenger_id", *(f"embarked_{n:05}" for n in ports)])
-    ids, *flags = (column.to_numpy() for column in stored.columns)
-    assert [ids[flag == 1].tolist() for flag in flags] == [[n] for n in ports]
+def assert_levels_have_their_own_columns(folder):
+    for n in (0, ROWS - 1):
+        names = [f"{name}_{level}" for name, level in zip(CATEGORIES, levels_of(n))]
+        ids, *flags = pq.read_table(folder, columns=["passenger_id", *names]).to_pandas().T.values
+        assert [ids[flag == 1].tolist() for flag in flags] == [[n]] * len(names)
 
 
 def test_every_level_gets_a_position(spark, data_dir, out):
     rows = encoding.one_hot_encode(spark, data_dir, out).collect()
-    assert len(rows) == PORTS and {row.indicator_count for row in rows} == {PORTS + 6}
+    assert len(rows) == ROWS and {row.indicator_count for row in rows} == {4 * ROWS}
     for n, _, names, positions in rows:
-        assert (names[2], positions[2]) == (f"embarked_{n:05}", n + 5)
-    assert_ports_have_their_own_columns(f"{out}/encoded")
+        assert names == [f"{name}_{level}" for name, level in zip(CATEGORIES, levels_of(n))]
+        assert positions == [n + 1 + place * ROWS for place in range(4)]
+    assert_levels_have_their_own_columns(f"{out}/encoded")
 
 
 def test_every_level_reaches_the_model_table(spark, data_dir, out):
-    ports = f"slice(indicators, 5, {PORTS})"
-    found = encoding.encode_and_standardize(spark, data_dir, out).selectExpr(
-        f"array_position({ports}, 1) - passenger_id", f"size(array_remove({ports}, 0))"
-    )
-    assert found.collect() == [(1, 1)] * PORTS
-    assert_ports_have_their_own_columns(f"{out}/model")
+    model_table = encoding.encode_and_standardize(spark, data_dir, out)
+    for row in model_table.where("passenger_id % 500 = 1").collect():
+        n, title = row.passenger_id, 3 * ROWS
+        hot = [place for place, flag in enumerate(row.indicators) if flag]
+        assert hot == [n, ROWS + n, 2 * ROWS + n, title, title + 2 + n]
+    assert_levels_have_their_own_columns(f"{out}/model")
