@@ -20,6 +20,7 @@ from deckwash.llm.arrays import list_values, offsets_of
 from deckwash.llm.chunk_memo import ChunkMemo
 from deckwash.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 from deckwash.llm.piece_transducer import PieceTransducer
+from deckwash.llm.tables import keep_batches_small
 from deckwash.llm.words import text_bytes
 
 DECODED_ROWS_AT_ONCE = 256
@@ -118,6 +119,7 @@ def encode_documents(docs: DataFrame, model_path: str, text_column: str = "text"
     something, as it does by reading a literal space mark as a space. Repeated rows stay repeated,
     and an empty table stays empty.
     """
+    keep_batches_small(docs)
     encoded = PieceCodec(model_path).encode_and_check(column(text_column))
     return docs.withColumn("ids", encoded).withColumns(
         {

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deckwash.functions.names import column
 from deckwash.operators.joins import lookup
+from deckwash.session import set_if_unset
 from deckwash.workspace import stage
 
 # Tables that grow with the corpus are broadcast only below this measured size.
@@ -17,6 +18,9 @@ COPIES_PER_RUN = 1000
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# By default a batch of texts on its way to Python may take 64 MB, and each side holds several.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with a working name."""
@@ -76,12 +80,18 @@ def expand_copies(df: DataFrame) -> DataFrame:
     return repeated.drop("copies", "run", "copy")
 
 
+def keep_batches_small(df: DataFrame) -> None:
+    """Apply BATCH_SETTINGS to the table's session, unless that has chosen a batch size."""
+    set_if_unset(df.sparkSession, BATCH_SETTINGS)
+
+
 def store(df: DataFrame) -> DataFrame:
     """Write ``df`` to a scratch table in the shared folder and free the shuffles that made it.
 
     Later steps restart from that table when an executor is lost, so the shuffle files would only
     take up disk until the driver next collects its garbage.
     """
+    keep_batches_small(df)
     settings = df.sparkSession.conf
     before = settings.get(SHUFFLE_CLEANUP_SETTING)
     settings.set(SHUFFLE_CLEANUP_SETTING, "true")
