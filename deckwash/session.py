@@ -41,7 +41,6 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
 
 def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply those settings that nobody has chosen a value for."""
-    chosen = spark.conf.getAll
     for key, value in settings.items():
-        if key not in chosen:
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
