@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from deckwash.functions.missing import all_present
 from deckwash.functions.names import column, columns_named, numbered, quoted
 from deckwash.operators.reshape import select_columns
-from deckwash.workspace import in_one_task_if_small, is_small, measure, pin, stage
+from deckwash.workspace import in_one_task_if_small, is_small, measure_bytes, pin, stage
 
 # A key that is not hot holds under about HOT_KEY_ROWS rows, or under 1 / MAX_HOT_KEYS of all rows.
 HOT_KEY_ROWS = 2_000
@@ -94,7 +94,7 @@ def lookup(
     """
     keys = list(keys)
     limit = MAX_BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
-    if is_small(table) or measure(table)[1] <= limit:
+    if is_small(table) or measure_bytes(table) <= limit:
         joined = df.join(F.broadcast(table), keys, "left")
     else:
         is_hot = find_hot_keys(df, keys)

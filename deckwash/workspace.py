@@ -133,20 +133,25 @@ def pin_report(report: DataFrame) -> DataFrame:
 
 
 def localize(stored: DataFrame) -> DataFrame:
-    """A local copy of a stored table if it measures within the limits, and else the table."""
-    rows, size = measure(stored.coalesce(1).limit(MAX_PINNED_ROWS + 1))
-    return pin_report(stored) if rows <= MAX_PINNED_ROWS and size <= MAX_PINNED_BYTES else stored
+    """A local copy of a stored table if it measures within the limits, and else the table.
 
+    One task measures just enough rows to tell, and sends their values only if they fit.
+    """
+    head = stored.coalesce(1).limit(MAX_PINNED_ROWS + 1).withColumn("_task", F.spark_partition_id())
+    whole = "OVER (PARTITION BY _task)"
+    few_rows = f"count(1) {whole} <= {MAX_PINNED_ROWS}"
+    few_bytes = f"sum({_row_bytes(stored)}) {whole} <= {MAX_PINNED_BYTES}"
+    judged = head.withColumn("_fits", F.expr(f"{few_rows} AND {few_bytes}"))
+    cells = [f"if(_fits, {name}, NULL) AS {name}" for name in map(quoted, stored.columns)]
+    table = judged.selectExpr(*cells, "_fits").toArrow()
+    if len(table) and not table["_fits"][0].as_py():
+        return stored
+    return stored.sparkSession.createDataFrame(table.drop_columns("_fits"), stored.schema)
 
-def measure(df: DataFrame) -> tuple[int, int]:
-    """The table's rows and its bytes in memory. Spark's own estimate goes by compressed files."""
-    lengths = [
-        f"coalesce(octet_length(string({quoted(field.name)})), 0L)"
-        for field in df.schema
-        if not isinstance(field.dataType, NumericType)
-    ]
-    row_bytes = sql_text.total([f"{BYTES_PER_CELL * len(df.columns)}L", *lengths])
-    return tuple(df.selectExpr("count(1)", f"coalesce(sum({row_bytes}), 0)").first())
+
+def measure_bytes(df: DataFrame) -> int:
+    """The table's size in memory. Spark's own estimate goes by compressed files."""
+    return df.selectExpr(f"coalesce(sum({_row_bytes(df)}), 0)").first()[0]
 
 
 def is_small(df: DataFrame) -> bool:
@@ -177,3 +182,12 @@ def local_table(
 def _hand_to_caller(tables: list[DataFrame]) -> None:
     if (made := _made_here.get()) is not None:
         made.extend(tables)
+
+
+def _row_bytes(df: DataFrame) -> str:
+    lengths = [
+        f"coalesce(octet_length(string({quoted(field.name)})), 0L)"
+        for field in df.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    return sql_text.total([f"{BYTES_PER_CELL * len(df.columns)}L", *lengths])
