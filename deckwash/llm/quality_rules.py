@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from deckwash.functions.names import column
 from deckwash.llm.arrays import matrix_of
 from deckwash.llm.isolation_forest import IsolationForest
-from deckwash.llm.tables import attach, binary_labels, store
+from deckwash.llm.tables import attach, binary_labels, lot, store
 from deckwash.llm.text_statistics import COUNTS, FEATURES, RATIOS, document_statistics, measure
 from deckwash.workspace import release
 
@@ -91,15 +91,8 @@ def fit_quality_rules(
     labels = store(labels)
     within_limits = ~settings.breaks_limits(F.col("n_words"), F.col("n_repeat_words"))
     labelled = store(attach(statistics.where(within_limits), labels, "doc_id").dropna())
-    sample = (
-        labelled.where("label = 1")
-        .orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), "features")
-        .select("features")
-        .limit(settings.trees * settings.rows_per_tree)
-        .toArrow()
-    )
     forest = IsolationForest.grow(
-        _ratios(sample["features"]),
+        _sample(labelled.where("label = 1"), settings),
         settings.trees,
         settings.rows_per_tree,
         settings.resolution,
@@ -147,6 +140,14 @@ def drop_low_quality(
     return rules.filter(docs, text_column)
 
 
+def _sample(good: DataFrame, settings: RuleSettings) -> np.ndarray:
+    """The ratios of the documents that draw the lowest lots. Few others leave their tasks."""
+    size, drawn = settings.trees * settings.rows_per_tree, lot(settings.seed)
+    likely = good.where(drawn * good.count() < 2 * size)
+    chosen = likely.orderBy(drawn, "features").select("features").limit(size)
+    return _ratios(chosen.toArrow()["features"])
+
+
 def _ratios(features: pa.Array) -> np.ndarray:
     """The features without the lengths: a long document is no anomaly."""
     return matrix_of(features, len(FEATURES))[:, : len(RATIOS)]

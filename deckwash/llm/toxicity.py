@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from deckwash.llm.exchange import pack, unpack
 from deckwash.llm.subword_model import SubwordModel, SubwordSettings, train_subword_model
-from deckwash.llm.tables import attach, binary_labels, id_and_text, row_bytes, store
+from deckwash.llm.tables import attach, binary_labels, id_and_text, lot, row_bytes, store
 from deckwash.llm.words import slices
 from deckwash.workspace import release
 
@@ -51,8 +51,8 @@ def fit_toxicity_model(
     rates = taken / available
     shards = min(math.ceil(taken.sum() / sample.shard_bytes), sample.shards)
 
-    lot = F.pmod(F.xxhash64("doc_id", F.lit(settings.seed)), F.lit(2**52)) / 2**52
-    chosen = store(labels.where(lot < F.when(F.col("label") == 1, rates[1]).otherwise(rates[0])))
+    rate = F.when(F.col("label") == 1, rates[1]).otherwise(rates[0])
+    chosen = store(labels.where(lot(settings.seed) < rate))
     examples = attach(texts, chosen, "doc_id").where("label IS NOT NULL").distinct()
     dealt = examples.repartitionById(shards, F.pmod(F.hash("doc_id"), F.lit(shards)))
     trained = dealt.mapInArrow(partial(_train_shard, settings), "model binary").collect()
