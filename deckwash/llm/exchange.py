@@ -1,4 +1,4 @@
-"""Corpus-wide facts about very many keys, such as every n-gram's frequency, in two shuffles.
+"""Corpus-wide facts about very many keys, such as every n-gram's frequency.
 
 The corpus is dealt into shards of bounded size. Each shard combines its keys and sends them to the
 buckets that own them; each bucket works out the facts and replies in the order it was asked, so
@@ -11,32 +11,109 @@ Shards and buckets are groups of an ordinary Spark shuffle, named by the column
 from __future__ import annotations
 
 import math
-import struct
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckwash.llm.arrays import run_offsets
+from deckwash.llm.packing import narrow, pack, unpack
 from deckwash.llm.tables import row_bytes, row_digest
 from deckwash.operators.joins import find_hot_keys
 
 SHARD_BYTES = 6 * 1024**2
 MIN_SHARDS = 4
 
+# With more units than this, each would have too few keys for each other one to fill a row.
+MAX_DIRECT_UNITS = 1024
+
 MESSAGES = "unit long, sender long, data binary"
 
-# A packed array starts with its NumPy type code and its length.
-ARRAY_HEADER = "<cQ"
+# The sender of a message whose entries come from several units, and name those themselves.
+RELAY = -1
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """Messages among ``units`` shards and as many buckets.
+
+    Very many units form teams, and their messages take a second shuffle through a relay for each
+    pair of teams. Each unit and relay then writes only to about the square root of all units.
+    """
+
+    units: int
+    team_size: int | None
+
+    @classmethod
+    def among(cls, units: int) -> Exchange:
+        """A direct exchange if that is efficient, and otherwise one with relays."""
+        return cls(units, math.isqrt(units) + 1 if units > MAX_DIRECT_UNITS else None)
+
+    def consult(
+        self,
+        shards: DataFrame,
+        ask: Callable[[pa.Table], pa.Table],
+        answer: Callable[..., Sequence[np.ndarray]],
+        conclude: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Each shard asks, each bucket answers its `Inbox`, and each shard concludes."""
+
+        def reply(messages: pa.Table) -> pa.Table:
+            inbox = Inbox.open(messages)
+            return self.reply(inbox, *answer(inbox))
+
+        replies = per_unit(self.deliver(per_unit(shards, ask)), reply)
+        return pair_up(shards, self.deliver(replies), conclude, schema)
+
+    def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The bucket that owns each hash. Ascending hashes have ascending buckets."""
+        return ((hashes >> 32) * np.uint64(self.units) >> 32).view(np.int64)
+
+    def send(self, sender: int, targets: np.ndarray, *columns: np.ndarray) -> pa.Table:
+        """Messages that take each entry of ``columns`` to its target, once they are delivered."""
+        if self.team_size is None:
+            return _messages(sender, targets, columns)
+        relays = targets - targets % self.team_size + sender // self.team_size
+        return _messages(sender, relays, [narrow(targets), *columns])
+
+    def reply(self, inbox: Inbox, *columns: np.ndarray) -> pa.Table:
+        """Send one answer per entry back to where the entry came from."""
+        return self.send(inbox.unit, inbox.senders, *columns)
+
+    def deliver(self, messages: DataFrame) -> DataFrame:
+        """The messages with the ``unit`` of their targets."""
+        messages = messages.select("unit", "sender", "data")
+        return messages if self.team_size is None else per_unit(messages, _relay)
+
+
+@dataclass(frozen=True)
+class Inbox:
+    """All entries sent to one unit, ordered by sender, whatever order they arrived in."""
+
+    unit: int
+    senders: np.ndarray
+    columns: list[np.ndarray]
+
+    @classmethod
+    def open(cls, messages: pa.Table) -> Inbox:
+        """Unpack a unit's messages, of which there must be at least one."""
+        messages = messages.sort_by("sender")
+        parts = [unpack(data) for data in messages["data"].to_pylist()]
+        senders = np.repeat(messages["sender"].to_numpy(), [len(part[0]) for part in parts])
+        columns = [np.concatenate(pieces) for pieces in zip(*parts, strict=True)]
+        if senders[0] == RELAY:
+            order = _stable_order(columns[0])
+            senders, *columns = (values[order] for values in columns)
+        return cls(unit_of(messages), senders.astype(np.int64, copy=False), columns)
 
 
-def deal_into_shards(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """Add ``row``, ``copies`` and ``unit`` to texts; also returns the number of shards.
+def deal_into_shards(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, Exchange]:
+    """Add ``row``, ``copies`` and ``unit`` to texts; also returns the exchange among them.
 
     Rows are dealt by their `row_digest`, so copies of a text under different ids spread out like
     any others. Where one id is hot, its equal rows are combined and counted in ``copies``.
@@ -47,18 +124,7 @@ def deal_into_shards(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int
     combined = texts.where(is_hot).groupBy(*texts.columns).agg(F.count("*").alias("copies"))
     rows = texts.where(~is_hot).selectExpr("*", "1L AS copies").unionByName(combined)
     unit = F.pmod(F.xxhash64("row"), F.lit(shards))
-    return rows.withColumn("row", row_digest()).withColumn("unit", unit), shards
-
-
-def consult(
-    units: DataFrame,
-    ask: Callable[[pa.Table], pa.Table],
-    answer: Callable[[pa.Table], pa.Table],
-    conclude: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Each unit asks, each bucket answers, and each unit concludes from its rows and replies."""
-    return pair_up(units, per_unit(per_unit(units, ask), answer), conclude, schema)
+    return rows.withColumn("row", row_digest()).withColumn("unit", unit), Exchange.among(shards)
 
 
 def per_unit(
@@ -84,14 +150,17 @@ def unit_of(rows: pa.Table) -> int:
     return rows["unit"][0].as_py()
 
 
-def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """The bucket that owns each hash. Ascending hashes have ascending buckets."""
-    return ((hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64)
+def read_replies(replies: pa.Table, targets: np.ndarray, width: int) -> list[np.ndarray]:
+    """The ``width`` columns of answers to entries that were sent to ``targets``, in that order."""
+    if not len(targets):
+        return [np.zeros(0, np.int64)] * width
+    places = np.empty(len(targets), np.int64)
+    places[_stable_order(targets)] = np.arange(len(targets))
+    return [values[places] for values in Inbox.open(replies).columns]
 
 
-def send(sender: int, targets: np.ndarray, *columns: np.ndarray) -> pa.Table:
-    """One message per target, with the entries of ``columns`` meant for it, in their order."""
-    order = _by_target(targets)
+def _messages(sender: int, targets: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
+    order = _stable_order(targets)
     targets, columns = targets[order], [values[order] for values in columns]
     runs = run_offsets(targets)
     data = [pack(*(values[first:end] for values in columns)) for first, end in pairwise(runs)]
@@ -101,63 +170,11 @@ def send(sender: int, targets: np.ndarray, *columns: np.ndarray) -> pa.Table:
     )
 
 
-@dataclass(frozen=True)
-class Inbox:
-    """All entries sent to one unit, ordered by sender, whatever order they arrived in."""
+def _relay(messages: pa.Table) -> pa.Table:
+    inbox = Inbox.open(messages)
+    targets, *columns = inbox.columns
+    return _messages(RELAY, targets.astype(np.int64), [narrow(inbox.senders), *columns])
 
-    unit: int
-    senders: np.ndarray
-    columns: list[np.ndarray]
 
-    @classmethod
-    def open(cls, messages: pa.Table) -> Inbox:
-        """Unpack a unit's messages, of which there must be at least one."""
-        messages = messages.sort_by("sender")
-        parts = [unpack(data) for data in messages["data"].to_pylist()]
-        senders = np.repeat(messages["sender"].to_numpy(), [len(part[0]) for part in parts])
-        columns = [np.concatenate(pieces) for pieces in zip(*parts, strict=True)]
-        return cls(unit_of(messages), senders, columns)
-
-    def reply(self, *columns: np.ndarray) -> pa.Table:
-        """Send one answer per entry back to where the entry came from."""
-        return send(self.unit, self.senders, *columns)
-
-
-def read_replies(replies: pa.Table, targets: np.ndarray, width: int) -> list[np.ndarray]:
-    """The ``width`` columns of answers to entries that were sent to ``targets``, in that order."""
-    if not len(targets):
-        return [np.zeros(0, np.int64)] * width
-    places = np.empty(len(targets), np.int64)
-    places[_by_target(targets)] = np.arange(len(targets))
-    return [values[places] for values in Inbox.open(replies).columns]
-
-
-def pack(*arrays: np.ndarray) -> bytes:
-    """Arrays as one binary. Each byte plane is compressed apart, which suits small integers."""
-    stream = zstandard.ZstdCompressor(level=1).compressobj(
-        sum(struct.calcsize(ARRAY_HEADER) + array.nbytes for array in arrays)
-    )
-    parts = []
-    for array in arrays:
-        header = struct.pack(ARRAY_HEADER, array.dtype.char.encode(), len(array))
-        parts.append(stream.compress(header))
-        for plane in np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T:
-            parts.append(stream.compress(plane.tobytes()))
-            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*parts, stream.flush()])
-
-
-def unpack(data: bytes) -> list[np.ndarray]:
-    """The arrays that `pack` was given."""
-    content, at, arrays = zstandard.decompress(data), 0, []
-    while at < len(content):
-        code, length = struct.unpack_from(ARRAY_HEADER, content, at)
-        dtype, at = np.dtype(code.decode()), at + struct.calcsize(ARRAY_HEADER)
-        planes = np.frombuffer(content, np.uint8, length * dtype.itemsize, at)
-        arrays.append(planes.reshape(dtype.itemsize, length).T.flatten().view(dtype))
-        at += len(planes)
-    return arrays
-
-
-def _by_target(targets: np.ndarray) -> np.ndarray:
-    return np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
+def _stable_order(units: np.ndarray) -> np.ndarray:
+    return np.argsort(narrow(units), kind="stable")

@@ -23,12 +23,10 @@ from pyspark.sql import functions as F
 from deckwash.llm.arrays import list_array, numbered_distinct, offsets_of, owners, ranges, totals_by
 from deckwash.llm.exchange import (
     SHARD_BYTES,
+    Exchange,
     Inbox,
-    bucket_of,
-    consult,
     deal_into_shards,
     read_replies,
-    send,
     unit_of,
 )
 from deckwash.llm.links import label_rows
@@ -109,9 +107,9 @@ def drop_near_duplicates(
 
 @tidy
 def _classes(texts: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
-    shards, count = deal_into_shards(texts, settings.shard_bytes)
-    ask, conclude = partial(_ask, settings, count), partial(_ordered_sets, settings, count)
-    sets = store(consult(shards, ask, _count_ngrams, conclude, SETS_SCHEMA))
+    shards, exchange = deal_into_shards(texts, settings.shard_bytes)
+    ask, conclude = partial(_ask, settings, exchange), partial(_ordered_sets, settings, exchange)
+    sets = store(exchange.consult(shards, ask, _count_ngrams, conclude, SETS_SCHEMA))
     rows = store(sets.drop("tokens"))
     shared = (F.any_value(name).alias(name) for name in ("size", "tokens"))
     copies = sets.where("key IS NOT NULL").groupBy("key")
@@ -133,7 +131,7 @@ def _ngram_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndar
     return ngrams, pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _ask(settings: JoinSettings, buckets: int, shard: pa.Table) -> pa.Table:
+def _ask(settings: JoinSettings, exchange: Exchange, shard: pa.Table) -> pa.Table:
     """Report a shard's n-gram counts. Within its bucket an n-gram is known by 32 bits only.
 
     A clash overstates two frequencies for all shards alike, and any common order finds all links.
@@ -141,24 +139,23 @@ def _ask(settings: JoinSettings, buckets: int, shard: pa.Table) -> pa.Table:
     ngrams, text_of, numbers = _ngram_sets(shard["text"], settings.width)
     counts = totals_by(numbers, shard["copies"].to_numpy()[text_of]).clip(max=2**31)
     short_hashes, counts = ngrams.astype(np.uint32), counts.astype(np.uint32)
-    return send(unit_of(shard), bucket_of(ngrams, buckets), short_hashes, counts)
+    return exchange.send(unit_of(shard), exchange.bucket_of(ngrams), short_hashes, counts)
 
 
-def _count_ngrams(messages: pa.Table) -> pa.Table:
-    inbox = Inbox.open(messages)
+def _count_ngrams(inbox: Inbox) -> list[np.ndarray]:
     ngrams, counts = inbox.columns
     numbers = numbered_distinct(ngrams.astype(np.int64))[1]
     totals = totals_by(numbers, counts)
     ranks = np.minimum(totals, EXACT_FREQUENCIES + np.log2(totals))
-    return inbox.reply(ranks.astype(np.uint8)[numbers])
+    return [ranks.astype(np.uint8)[numbers]]
 
 
 def _ordered_sets(
-    settings: JoinSettings, buckets: int, shard: pa.Table, replies: pa.Table
+    settings: JoinSettings, exchange: Exchange, shard: pa.Table, replies: pa.Table
 ) -> pa.Table:
     """Each document's size and, if it can have a partner, its shared tokens and their digest."""
     ngrams, text_of, numbers = _ngram_sets(shard["text"], settings.width)
-    (ranks,) = read_replies(replies, bucket_of(ngrams, buckets), 1)
+    (ranks,) = read_replies(replies, exchange.bucket_of(ngrams), 1)
     tokens = ranks.astype(np.int64) << HASH_BITS | (ngrams >> 64 - HASH_BITS).view(np.int64)
     is_shared = ranks[numbers] > 1
     sizes = np.bincount(text_of, minlength=len(shard))

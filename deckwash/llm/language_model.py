@@ -36,22 +36,19 @@ from deckwash.llm.arrays import (
 from deckwash.llm.exchange import (
     MESSAGES,
     SHARD_BYTES,
+    Exchange,
     Inbox,
-    bucket_of,
-    consult,
     deal_into_shards,
-    pack,
     pair_up,
     per_unit,
     read_replies,
-    send,
     unit_of,
-    unpack,
 )
+from deckwash.llm.packing import narrow, pack, unpack
 from deckwash.llm.seating import TableSampler
 from deckwash.llm.tables import expand_copies, store
 from deckwash.llm.words import lowered_word_hashes
-from deckwash.workspace import release
+from deckwash.workspace import release, tidy
 
 # The hash that stands for the end of a text, which is also the context of its first word.
 END = np.uint64(0)
@@ -62,7 +59,7 @@ SHARD_BYTES_PER_PART = 32
 HALVING_BITS = 8
 
 # The sender of the message in which a hall keeps its own table counts.
-OWN_SEATING = -1
+OWN_SEATING = -2
 
 DOCUMENT_FIELDS = (
     "doc_id long, copies long, held_out boolean, n_tokens long, n_known long, log_counts double"
@@ -71,7 +68,7 @@ CORPUS_SCHEMA = (
     f"unit long, words long, tokens long, data binary, documents array<struct<{DOCUMENT_FIELDS}>>"
 )
 SCORES_SCHEMA = f"{DOCUMENT_FIELDS}, score double"
-STATE_COLUMNS = ("unit", "sender", "data", "sample")
+PARENT_SCHEMA = f"{MESSAGES}, customers long, tables long"
 
 
 @dataclass(frozen=True)
@@ -99,6 +96,7 @@ class ModelSettings:
             raise ValueError("Discounts must lie in (0, 1); strengths and counts must be positive.")
 
 
+@tidy
 def score_documents(
     docs: DataFrame,
     held_out: Column | None = None,
@@ -126,19 +124,15 @@ def score_documents(
         column(text_column).cast("string").alias("text"),
         is_held_out.alias("held_out"),
     )
-    shards, units = deal_into_shards(texts, settings.shard_bytes)
-    indexer = _Indexer(units, max(settings.shard_bytes // SHARD_BYTES_PER_PART, 1))
-    corpus = store(consult(shards, indexer.ask, indexer.answer, indexer.conclude, CORPUS_SCHEMA))
+    shards, exchange = deal_into_shards(texts, settings.shard_bytes)
+    index = _Indexer(exchange, max(settings.shard_bytes // SHARD_BYTES_PER_PART, 1))
+    corpus = store(exchange.consult(shards, index.ask, index.answer, index.conclude, CORPUS_SCHEMA))
     words, tokens = (total or 0 for total in corpus.agg(F.sum("words"), F.sum("tokens")).first())
 
-    franchise = _Franchise(settings, units, words)
-    orders = per_unit(corpus.select("unit", "data"), franchise.order)
-    franchise, samples = _sample_seatings(franchise, orders)
-    kept = reduce(DataFrame.unionByName, (table.select(*STATE_COLUMNS) for table in samples))
-    predictions = store(pair_up(orders, kept, franchise.predict))
-    release(*samples)
+    franchise = _Franchise(settings, exchange, words)
+    orders = exchange.deliver(per_unit(corpus.select("unit", "data"), franchise.order))
+    predictions = exchange.deliver(_predictions(franchise, orders))
     scores = store(pair_up(corpus, predictions, franchise.score, SCORES_SCHEMA))
-    release(corpus, predictions)
 
     base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(tokens + words + 1)
     return expand_copies(scores).select(
@@ -150,61 +144,53 @@ def score_documents(
     )
 
 
-def _sample_seatings(
-    franchise: _Franchise, orders: DataFrame
-) -> tuple[_Franchise, list[DataFrame]]:
-    """Run the sampler. Returns the parent's totals, and the halls' messages for each sample."""
-    settings = franchise.settings
+@tidy
+def _predictions(franchise: _Franchise, orders: DataFrame) -> DataFrame:
+    """Run the sampler, and answer the orders from its samples."""
+    settings, exchange = franchise.settings, franchise.exchange
     halls = store(per_unit(orders, _Hall.build, "unit long, data binary"))
-    state, previous, samples = halls.limit(0), [], []
+    states = [halls.limit(0)]
     for number in range(1 + settings.burn_in + settings.samples):
-        seated = store(pair_up(halls, state, partial(franchise.reseat, number)))
-        stamp = {"sample": F.lit(number)}
-        seatings = store(seated.where(F.col("sender") == OWN_SEATING).withColumns(stamp))
-        reports = seated.where(F.col("sender") != OWN_SEATING)
-        reseat_parent = partial(franchise.reseat_parent, number)
-        schema = f"{MESSAGES}, customers long, tables long"
-        replies = store(per_unit(reports, reseat_parent, schema).withColumns(stamp))
+        seated = store(pair_up(halls, states[-1], partial(franchise.reseat, number)))
+        seatings = store(seated.where(F.col("sender") == OWN_SEATING))
+        reports = exchange.deliver(seated.where(F.col("sender") != OWN_SEATING))
+        replies = store(per_unit(reports, partial(franchise.reseat_parent, number), PARENT_SCHEMA))
+        release(seated)
         totals = replies.agg(F.sum("customers"), F.sum("tables")).first()
         franchise = replace(franchise, parent_totals=(*franchise.parent_totals, tuple(totals)))
-        release(seated, *previous)
-        state = seatings.unionByName(replies.select(*STATE_COLUMNS))
-        if number > settings.burn_in:
-            samples += [seatings, replies]
-        else:
-            previous = [seatings, replies]
+        states.append(seatings.union(exchange.deliver(replies)).withColumn("sample", F.lit(number)))
     release(halls)
-    return franchise, samples
+    samples = reduce(DataFrame.union, states[-settings.samples :])
+    return store(pair_up(orders, samples, franchise.predict))
 
 
 @dataclass(frozen=True)
 class _Indexer:
     """Counts all words and rewrites each shard as word ids, which are small for frequent words."""
 
-    buckets: int
+    exchange: Exchange
     tokens_per_part: int
 
     def ask(self, shard: pa.Table) -> pa.Table:
         words, tokens, lengths = self._tokens(shard)
         training = np.repeat(self._training_copies(shard), lengths)
-        counts = totals_by(tokens, training), np.bincount(tokens)
-        return send(unit_of(shard), bucket_of(words, self.buckets), words, *map(_narrow, counts))
+        counts = narrow(totals_by(tokens, training)), narrow(np.bincount(tokens))
+        return self.exchange.send(unit_of(shard), self.exchange.bucket_of(words), words, *counts)
 
-    def answer(self, messages: pa.Table) -> pa.Table:
-        inbox = Inbox.open(messages)
+    def answer(self, inbox: Inbox) -> list[np.ndarray]:
         words, training, occurrences = inbox.columns
         _, first_askers, numbers = np.unique(words, return_index=True, return_inverse=True)
         training, occurrences = totals_by(numbers, training), totals_by(numbers, occurrences)
         ranks = np.argsort(np.argsort(-occurrences, kind="stable"))
         halvings = np.ceil(np.log2(np.maximum(occurrences / self.tokens_per_part, 1)))
-        ids = (ranks * self.buckets + inbox.unit) << HALVING_BITS | halvings.astype(np.int64)
+        ids = (ranks * self.exchange.units + inbox.unit) << HALVING_BITS | halvings.astype(np.int64)
         is_first = np.zeros(len(words), bool)
         is_first[first_askers] = True
-        return inbox.reply(ids[numbers], training[numbers], is_first)
+        return [ids[numbers], training[numbers], is_first]
 
     def conclude(self, shard: pa.Table, replies: pa.Table) -> pa.Table:
         words, tokens, lengths = self._tokens(shard)
-        ids, counts, is_first = read_replies(replies, bucket_of(words, self.buckets), 3)
+        ids, counts, is_first = read_replies(replies, self.exchange.bucket_of(words), 3)
         offsets, training = offsets_of(lengths), self._training_copies(shard)
         documents = {
             **{name: shard[name].combine_chunks() for name in ("doc_id", "copies", "held_out")},
@@ -219,7 +205,7 @@ class _Indexer:
                 "unit": [unit_of(shard)],
                 "words": [int((is_first & (counts > 0)).sum())],
                 "tokens": [int(lengths @ training)],
-                "data": [pack(steps, _narrow(renumbered[tokens]), lengths, training)],
+                "data": [pack(steps, narrow(renumbered[tokens]), lengths, training)],
                 "documents": list_array(
                     pa.record_batch(documents).to_struct_array(), np.array([0, len(shard)])
                 ),
@@ -264,7 +250,7 @@ class _Hall:
         hall, _ = cls.of(Inbox.open(orders))
         steps = np.diff(hall.words, prepend=0)
         arrays = np.bincount(hall.contexts), hall.dishes, hall.customers
-        return pa.table({"unit": [unit_of(orders)], "data": [pack(steps, *map(_narrow, arrays))]})
+        return pa.table({"unit": [unit_of(orders)], "data": [pack(steps, *map(narrow, arrays))]})
 
     @classmethod
     def load(cls, row: pa.Table) -> _Hall:
@@ -292,15 +278,16 @@ class _Franchise:
     """The steps of the sampler. ``parent_totals`` are the parent's customers and tables by pass."""
 
     settings: ModelSettings
-    units: int
+    exchange: Exchange
     vocabulary: int
     parent_totals: tuple[tuple[int, int], ...] = ()
 
     def order(self, shard: pa.Table) -> pa.Table:
         """Send a shard's distinct pairs, with their training counts, to their halls."""
         contexts, dishes, pair_of, lengths, training = self._pairs(shard)
-        counts = _narrow(totals_by(pair_of, np.repeat(training, lengths)))
-        return send(unit_of(shard), self._halls(contexts, dishes), contexts, dishes, counts)
+        counts = narrow(totals_by(pair_of, np.repeat(training, lengths)))
+        halls = self._halls(contexts, dishes)
+        return self.exchange.send(unit_of(shard), halls, contexts, dishes, counts)
 
     def reseat(self, number: int, row: pa.Table, state: pa.Table) -> pa.Table:
         """Sample a hall's seating, and report its totals by word to the parent."""
@@ -323,8 +310,9 @@ class _Franchise:
             hall.per_context(hall.customers),
             np.bincount(hall.contexts, minlength=len(hall.words)) > 0,
         )
-        report = send(unit, self._buckets(hall.words), hall.words, *map(_narrow, totals))
-        own = pa.table({"unit": [unit], "sender": [OWN_SEATING], "data": [pack(_narrow(tables))]})
+        buckets = self._buckets(hall.words)
+        report = self.exchange.send(unit, buckets, hall.words, *map(narrow, totals))
+        own = pa.table({"unit": [unit], "sender": [OWN_SEATING], "data": [pack(narrow(tables))]})
         return pa.concat_tables([report, own])
 
     def reseat_parent(self, number: int, reports: pa.Table) -> pa.Table:
@@ -341,7 +329,8 @@ class _Franchise:
         appeal = np.full(len(customers), openness / (self.vocabulary + 1))
         tables = alone.draw_tables(customers, appeal)
         as_context = [values[numbers] * is_context for values in as_context]
-        replies = inbox.reply(*map(_narrow, (customers[numbers], tables[numbers], *as_context)))
+        figures = map(narrow, (customers[numbers], tables[numbers], *as_context))
+        replies = self.exchange.reply(inbox, *figures)
         once = np.arange(len(replies)) == 0
         replies = replies.append_column("customers", [once * customers.sum()])
         return replies.append_column("tables", [once * tables.sum()])
@@ -358,7 +347,8 @@ class _Franchise:
             weight = hall.customers - discount * view.tables
             weight += backoff * view.parent_probabilities[hall.dishes]
             total += weight / (strength + view.context_customers)[hall.contexts]
-        return inbox.reply(np.log10(total / self.settings.samples).astype(np.float32)[pair_of])
+        log_probabilities = np.log10(total / self.settings.samples).astype(np.float32)
+        return self.exchange.reply(inbox, log_probabilities[pair_of])
 
     def score(self, shard: pa.Table, predictions: pa.Table) -> pa.Table:
         """Sum the predictions over the tokens of each of a shard's documents."""
@@ -391,15 +381,15 @@ class _Franchise:
     def _halls(self, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
         """The hall of each pair. Pairs come sorted by context."""
         runs = run_offsets(contexts)
-        halls = np.repeat(bucket_of(scramble(contexts[runs[:-1]]), self.units), np.diff(runs))
+        halls = np.repeat(self.exchange.bucket_of(scramble(contexts[runs[:-1]])), np.diff(runs))
         halvings = contexts & (1 << HALVING_BITS) - 1
         divided = np.flatnonzero(halvings)
         part = scramble(dishes[divided]).view(np.int64) & (1 << halvings[divided]) - 1
-        halls[divided] = (halls[divided] + part) % self.units
+        halls[divided] = (halls[divided] + part) % self.exchange.units
         return halls
 
     def _buckets(self, words: np.ndarray) -> np.ndarray:
-        return (words >> HALVING_BITS) % self.units
+        return (words >> HALVING_BITS) % self.exchange.units
 
 
 def _distinct_pairs(contexts: np.ndarray, dishes: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
@@ -407,8 +397,3 @@ def _distinct_pairs(contexts: np.ndarray, dishes: np.ndarray, words: int) -> tup
     bits = words.bit_length()
     pairs, pair_of = numbered_distinct(contexts << bits | dishes)
     return pairs >> bits, pairs & (1 << bits) - 1, pair_of
-
-
-def _narrow(counts: np.ndarray) -> np.ndarray:
-    """Counts in the smallest type that holds them, which makes them faster to pack."""
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))

@@ -27,6 +27,7 @@ from deckwash.llm.arrays import (
     list_array,
     list_values,
     merge_intervals,
+    numbered_distinct,
     offsets_of,
     owners,
     ranges,
@@ -34,12 +35,10 @@ from deckwash.llm.arrays import (
 from deckwash.llm.compact_windows import CompactWindows
 from deckwash.llm.exchange import (
     SHARD_BYTES,
+    Exchange,
     Inbox,
-    bucket_of,
-    consult,
     deal_into_shards,
     read_replies,
-    send,
     unit_of,
 )
 from deckwash.llm.tables import attach, id_and_text, row_digest, store, unused_name
@@ -117,12 +116,13 @@ def remove_repeated_passages(
 
 def _repeated_spans(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     """For each row with repeats, the first and end words of spans, which may overlap."""
-    shards, count = deal_into_shards(texts, settings.shard_bytes)
-    search = _CandidateSearch(settings, count)
-    candidates = store(consult(shards, search.ask, _holders, search.conclude, CANDIDATES_SCHEMA))
-    digests = _DigestCheck(settings, count)
-    regions = candidates.drop("sources")
-    exact = store(consult(regions, digests.ask, _holders, digests.conclude, SPANS_SCHEMA))
+    shards, exchange = deal_into_shards(texts, settings.shard_bytes)
+
+    def run(step: _CandidateSearch | _DigestCheck, rows: DataFrame, schema: str) -> DataFrame:
+        return store(exchange.consult(rows, step.ask, _holders, step.conclude, schema))
+
+    candidates = run(_CandidateSearch(settings, exchange), shards, CANDIDATES_SCHEMA)
+    exact = run(_DigestCheck(settings, exchange), candidates.drop("sources"), SPANS_SCHEMA)
     near = _aligned_spans(candidates, settings)
     both = exact.unionByName(near).distinct().groupBy("row")
     spans = store(both.agg(F.flatten(F.collect_list(F.array("first", "end"))).alias("spans")))
@@ -136,30 +136,29 @@ class _Claims:
 
     keys: np.ndarray
     numbers: np.ndarray
-    targets: np.ndarray
+    exchange: Exchange
 
     @classmethod
-    def of(cls, keys: np.ndarray, buckets: int) -> _Claims:
-        distinct, numbers = np.unique(keys, return_inverse=True)
-        return cls(distinct, numbers, bucket_of(distinct, buckets))
+    def of(cls, keys: np.ndarray, exchange: Exchange) -> _Claims:
+        return cls(*numbered_distinct(keys), exchange)
 
     def ask(self, unit: int, doc_ids: np.ndarray) -> pa.Table:
         first, last = _id_range(self.numbers, doc_ids, doc_ids, len(self.keys))
-        return send(unit, self.targets, self.keys, first, last - first)
+        targets = self.exchange.bucket_of(self.keys)
+        return self.exchange.send(unit, targets, self.keys, first, last - first)
 
     def outcome(self, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """For each key given, whether several ids hold it and, if so, the smallest of them."""
-        is_shared, first = read_replies(replies, self.targets, 2)
+        is_shared, first = read_replies(replies, self.exchange.bucket_of(self.keys), 2)
         return is_shared.astype(bool)[self.numbers], first[self.numbers]
 
 
-def _holders(messages: pa.Table) -> pa.Table:
-    inbox = Inbox.open(messages)
+def _holders(inbox: Inbox) -> list[np.ndarray]:
     keys, firsts, spreads = inbox.columns
-    distinct, numbers = np.unique(keys, return_inverse=True)
+    distinct, numbers = numbered_distinct(keys)
     first, last = _id_range(numbers, firsts, firsts + spreads, len(distinct))
     is_shared = first != last
-    return inbox.reply(is_shared[numbers], (first * is_shared)[numbers])
+    return [is_shared[numbers], (first * is_shared)[numbers]]
 
 
 def _id_range(
@@ -177,18 +176,18 @@ class _CandidateSearch:
     """Finds the regions of each text whose min-hashes other documents share."""
 
     settings: PassageSettings
-    buckets: int
+    exchange: Exchange
 
     def ask(self, shard: pa.Table) -> pa.Table:
         windows, _, text_of = self._windows(*lowered_word_hashes(shard["text"]))
         doc_ids = shard["doc_id"].to_numpy()[text_of[windows.first]]
-        return _Claims.of(windows.signature, self.buckets).ask(unit_of(shard), doc_ids)
+        return _Claims.of(windows.signature, self.exchange).ask(unit_of(shard), doc_ids)
 
     def conclude(self, shard: pa.Table, replies: pa.Table) -> pa.Table:
         needed = self.settings.min_hashes
         words, offsets = lowered_word_hashes(shard["text"])
         windows, word_at, text_of = self._windows(words, offsets)
-        is_shared, source = _Claims.of(windows.signature, self.buckets).outcome(replies)
+        is_shared, source = _Claims.of(windows.signature, self.exchange).outcome(replies)
 
         starts = np.flatnonzero(windows.depth(is_shared, len(text_of)) >= needed)
         in_text = word_at[starts] - offsets[text_of[starts]]
@@ -226,17 +225,17 @@ class _DigestCheck:
     """Finds the candidate passages that equal one in a document with a smaller id."""
 
     settings: PassageSettings
-    buckets: int
+    exchange: Exchange
 
     def ask(self, rows: pa.Table) -> pa.Table:
         digests, text_of, _ = _sequences(rows["bounds"], rows["words"], self.settings.min_words)
         doc_ids = rows["doc_id"].to_numpy()[text_of]
-        return _Claims.of(digests, self.buckets).ask(unit_of(rows), doc_ids)
+        return _Claims.of(digests, self.exchange).ask(unit_of(rows), doc_ids)
 
     def conclude(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
         length = self.settings.min_words
         digests, text_of, starts = _sequences(rows["bounds"], rows["words"], length)
-        is_shared, source = _Claims.of(digests, self.buckets).outcome(replies)
+        is_shared, source = _Claims.of(digests, self.exchange).outcome(replies)
         copied = is_shared & (source < rows["doc_id"].to_numpy()[text_of])
         texts, firsts, ends = _passages(text_of[copied], starts[copied], length)
         return pa.table({"row": rows["row"].take(texts), "first": firsts, "end": ends})

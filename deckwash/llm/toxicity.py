@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckwash.llm.exchange import pack, unpack
+from deckwash.llm.packing import pack, unpack
 from deckwash.llm.subword_model import SubwordModel, SubwordSettings, train_subword_model
 from deckwash.llm.tables import attach, binary_labels, id_and_text, lot, row_bytes, store
 from deckwash.llm.words import slices

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckwash.llm import exchange
 from tests.llm.corpus import DOCUMENTS
 
 # Names that the operators use for working columns and results.
@@ -26,3 +27,9 @@ def documents(table) -> Callable[..., DataFrame]:
         return docs.withColumns({n: F.lit("extra") for n in CLASHING if n not in docs.columns})
 
     return build
+
+
+@pytest.fixture
+def relayed(monkeypatch) -> None:
+    """Makes a few shards exchange their keys through relays, as very many would."""
+    monkeypatch.setattr(exchange, "MAX_DIRECT_UNITS", 1)

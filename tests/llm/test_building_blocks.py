@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 
 from deckwash.llm.arrays import merge_intervals, numbered_distinct
 from deckwash.llm.components import connected_components
-from deckwash.llm.exchange import deal_into_shards, pack, unpack
+from deckwash.llm.exchange import deal_into_shards
+from deckwash.llm.packing import pack, unpack
 from deckwash.llm.tables import binary_labels, expand_copies
 from deckwash.llm.words import hash_windows, split_words
 from tests.helpers import assert_same_rows
@@ -60,9 +61,9 @@ def test_packed_arrays_come_back_with_their_types():
 
 def test_a_row_that_is_repeated_very_often_reaches_its_shard_once(spark):
     texts = spark.range(9000).selectExpr("if(id < 6000, 1, id) AS doc_id", "'same' AS text")
-    shards, count = deal_into_shards(texts, 60_000)
+    shards, exchange = deal_into_shards(texts, 60_000)
     sizes = [row["count"] for row in shards.groupBy("unit").count().collect()]
-    assert len(sizes) == count and sum(sizes) == 3001 and max(sizes) < 400
+    assert len(sizes) == exchange.units and sum(sizes) == 3001 and max(sizes) < 400
     assert expand_copies(shards).count() == 9000
 
 

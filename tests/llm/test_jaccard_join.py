@@ -90,7 +90,7 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(documents, mo
     assert sum(visitors) == 3 * len(rows)
 
 
-def test_one_document_of_each_class_stays_with_all_its_columns(documents):
+def test_one_document_of_each_class_stays_with_all_its_columns(documents, relayed):
     base = words(200, 0)
     rows = [(5, edited(base, 1, 1)), (3, edited(base, 1, 2)), (9, "other"), (9, "other")]
     docs = documents([*rows, (4, None), (6, ""), (None, "other")])

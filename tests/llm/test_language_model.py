@@ -82,7 +82,7 @@ def test_counts_are_exact_and_context_lowers_held_out_perplexity(documents):
     assert all(row.score > 0.6 * row.base_score and 3 < row.perplexity < 7 for row in tested)
 
 
-def test_all_texts_together_have_probability_one_when_restaurants_are_divided(documents):
+def test_all_texts_together_have_probability_one_when_restaurants_are_divided(documents, relayed):
     chance = random.Random(0)
     training = [" ".join(chance.choices("abcd", [9, 3, 1, 1], k=n % 6)) for n in range(300)]
     vocabulary = [*"abcd", "unseen"]

@@ -41,7 +41,7 @@ def test_each_subsequence_lies_in_one_window_with_its_min_hash(texts, width):
     assert sorted(found) == list(zip(starts, scramble(minima)))
 
 
-def test_exact_repeats_are_cut_and_nothing_else(documents):
+def test_exact_repeats_are_cut_and_nothing_else(documents, relayed):
     passage, fifty = unique_words("p", 90), unique_words("f", 50)
     # The first documents hold the passage in pieces too short to count, and so its min-hashes.
     texts = [" ".join(passage[at : at + 45] + unique_words(at, 60)) for at in range(0, 50, 15)]
