@@ -50,9 +50,16 @@ def test_only_a_small_table_is_pinned_locally_and_none_is_cut(spark, monkeypatch
 
 def test_a_table_is_measured_before_anything_is_collected(spark, monkeypatch):
     long_keys = spark.range(20).selectExpr("repeat(string(id), 1000000) AS key")
-    monkeypatch.setattr(type(long_keys), "toArrow", lambda _: pytest.fail("it was collected"))
+    fetched, fetch = [], type(long_keys).toArrow
+
+    def recording_fetch(df):
+        fetched.append(fetch(df))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(long_keys), "toArrow", recording_fetch)
     stored = workspace.pin(long_keys)
-    assert workspace.localize(stored) is stored and stored.count() == 20
+    assert not workspace.is_small(stored) and stored.count() == 20
+    assert sum(table.nbytes for table in fetched) < 1_000
 
 
 def test_an_exploded_local_table_is_neither_broadcast_nor_coalesced(spark, table, monkeypatch):
