@@ -43,7 +43,10 @@ from deckwash.llm.exchange import (
 )
 from deckwash.llm.tables import attach, id_and_text, row_digest, store, unused_name
 from deckwash.llm.words import hash_windows, lowered_word_hashes, slices, split_words, window_starts
-from deckwash.workspace import release
+from deckwash.workspace import release, tidy
+
+# A much-copied source is repeated, so that no task aligns more than about this many copies with it.
+COPIES_PER_SALT = 200
 
 # `bounds` alternates the first and the end word of each candidate region; `words` hashes them.
 CANDIDATES_SCHEMA = (
@@ -257,17 +260,25 @@ def _sequences(bounds: pa.Array, words: pa.Array, length: int) -> tuple[np.ndarr
     return hashes, np.repeat(owners(np.diff(edge_offsets) // 2), counts), ranges(firsts, counts)
 
 
+@tidy
 def _aligned_spans(candidates: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The spans of each candidate that are near copies of text in one of its sources."""
+    """The spans of each candidate that are near copies of text in one of its sources.
+
+    A source whose shared min-hashes lie far apart is no candidate, and has nothing to align with.
+    """
     copies = candidates.select("row", "bounds", "words", F.explode("sources").alias("doc_id"))
-    wanted = candidates.join(copies.select("doc_id").distinct(), "doc_id", "left_semi")
-    regions = F.min_by(F.struct("bounds", "words"), "row").alias("source")
-    sources = store(wanted.groupBy("doc_id").agg(regions))
-    # A source whose shared min-hashes lie far apart has no candidate region to align with.
-    pairs = attach(copies, sources, "doc_id").where("source IS NOT NULL")
-    spans = store(pairs.mapInArrow(partial(_align_batches, settings), SPANS_SCHEMA))
-    release(sources)
-    return spans
+    salts = F.ceil(F.count("*") / COPIES_PER_SALT).alias("salts")
+    demand = store(copies.groupBy("doc_id").agg(salts))
+    sources = (
+        candidates.join(demand, "doc_id")
+        .groupBy("doc_id", "salts")
+        .agg(F.min_by(F.struct("bounds", "words"), "row").alias("source"))
+        .selectExpr("doc_id", "source", "explode(sequence(0, salts - 1)) AS salt")
+    )
+    salt = F.expr("pmod(hash(row), nvl(salts, 1))")
+    salted = attach(copies, demand.where("salts > 1"), "doc_id").withColumn("salt", salt)
+    pairs = salted.join(sources, ["doc_id", "salt"])
+    return store(pairs.mapInArrow(partial(_align_batches, settings), SPANS_SCHEMA))
 
 
 def _align_batches(
