@@ -17,6 +17,7 @@ weight. The lattices of many chunks are built and searched together, as arrays o
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -34,6 +35,9 @@ NO_PIECE = -1
 # How much more than the rarest piece a unigram model charges for an unknown character.
 UNKNOWN_PENALTY = 10.0
 
+# Few stretches of a lattice are longer than this many bytes, too few to relax as arrays.
+MAX_DEPTH_IN_STEP = 128
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -137,6 +141,10 @@ class MergeAcceptor:
             self.known_weights = np.append(self.known_weights, self._replay(new))
         return self.known_weights[places]
 
+    def weight(self, previous: int, following: int) -> float:
+        """The weight of one arc."""
+        return self._replay(np.array([previous * len(self.first_step) + following])).item()
+
     def _replay(self, pairs: np.ndarray) -> np.ndarray:
         """Interleave both histories as BPE would: best score first, leftmost among equals."""
         size = len(self.first_step)
@@ -231,13 +239,21 @@ class PieceTransducer:
         order = np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")
         starts, ends, pieces = starts[order], ends[order], pieces[order]
         distance, best_arc = np.full(size + 1, np.inf), np.zeros(size + 1, np.int64)
-        for first, stop in pairwise(run_offsets(depth[order]).tolist()):
+        shallow = np.count_nonzero(depth < MAX_DEPTH_IN_STEP)
+        for first, stop in pairwise(run_offsets(depth[order[:shallow]]).tolist()):
             sources, targets, labels = starts[first:stop], ends[first:stop], pieces[first:stop]
             cost = self.piece_weights[labels]
             if first:
                 cost += distance[sources] + self._pair_weights(pieces[best_arc[sources]], labels)
             better = np.flatnonzero(cost < distance[targets])
             distance[targets[better]], best_arc[targets[better]] = cost[better], first + better
+        pair_weight = cache(self.acceptor.weight) if self.acceptor else lambda *_: 0.0
+        for arc in range(shallow, len(starts)):
+            source, target, label = starts.item(arc), ends.item(arc), pieces.item(arc)
+            cost = distance.item(source) + self.piece_weights.item(label)
+            cost += pair_weight(pieces.item(best_arc.item(source)), label)
+            if cost < distance.item(target):
+                distance[target], best_arc[target] = cost, arc
         on_path, at = np.zeros(size + 1, bool), pinches[1:]
         while len(at):
             on_path[at] = True

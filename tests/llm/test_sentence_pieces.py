@@ -62,7 +62,7 @@ def test_any_ids_decode_as_in_the_library(codec, lists):
 def test_runs_and_long_words_equal_the_librarys_when_the_memo_overflows(codec, monkeypatch):
     monkeypatch.setattr(chunk_memo, "MEMO_BYTES", 1000)
     encode, _, library = codec
-    runs = [f"a{mark * length}b" for mark in " =a" for length in range(70)]
+    runs = [f"a{mark * length}b" for mark in " =a" for length in (*range(70), 131, 30_001)]
     for texts in (runs, [prose(800, 0).replace(" ", "")], runs):
         assert encode(texts) == library.encode(texts)
 
