@@ -20,7 +20,7 @@ from deckwash.functions.names import column, numbered, quoted
 from deckwash.functions.text import as_label
 from deckwash.operators.joins import lookup
 from deckwash.operators.missing import nan_to_null
-from deckwash.workspace import is_small, local_table, pin, release, stage
+from deckwash.workspace import is_small, local_table, localize, stage
 
 INDICATORS = "indicators"
 LEVEL_SCHEMA = "feature string, level_name string, position bigint"
@@ -42,18 +42,19 @@ class Levels:
 
     @classmethod
     def number(cls, found: DataFrame, categories: Sequence[str]) -> Levels:
-        """Give positions to a pinned or stored table of distinct ``feature`` and ``level_name``."""
+        """Give positions to distinct ``feature`` and ``level_name``. Very many are stored."""
         if is_small(found):
             pairs = sorted(found.collect(), key=lambda row: (categories.index(row[0]), row[1]))
             counts = {name: sum(row[0] == name for row in pairs) for name in categories}
             rows = [(*pair, position) for position, pair in enumerate(pairs, start=1)]
             return cls(counts, local_table(found.sparkSession, rows, LEVEL_SCHEMA))
-        counts = dict.fromkeys(categories, 0) | dict(found.groupBy("feature").count().collect())
-        starts = F.create_map(*(F.lit(part) for pair in _starts(counts).items() for part in pair))
         # A task sorts one category's levels, which is no more than one encoded row holds.
         rank = F.row_number().over(Window.partitionBy("feature").orderBy("level_name"))
-        position = starts[F.col("feature")].cast("bigint") + rank
-        return cls(counts, stage(found.withColumn("position", position)))
+        ranked = stage(found.withColumn("position", rank))
+        counts = dict.fromkeys(categories, 0) | dict(ranked.groupBy("feature").count().collect())
+        starts = F.create_map(*(F.lit(part) for pair in _starts(counts).items() for part in pair))
+        position = starts[F.col("feature")].cast("bigint") + F.col("position")
+        return cls(counts, ranked.withColumn("position", position))
 
     @property
     def total(self) -> int:
@@ -92,10 +93,7 @@ def fit_levels(df: DataFrame, categories: Sequence[str]) -> Levels:
     """Find every level of each category."""
     if not categories:
         return Levels({}, local_table(df.sparkSession, [], LEVEL_SCHEMA))
-    found = pin(level_cells(df, categories).distinct())
-    levels = Levels.number(found, categories)
-    release(found)
-    return levels
+    return Levels.number(localize(level_cells(df, categories).distinct()), categories)
 
 
 def one_hot(df: DataFrame, levels: Levels) -> DataFrame:

@@ -132,21 +132,21 @@ def pin_report(report: DataFrame) -> DataFrame:
     return report.sparkSession.createDataFrame(report.toArrow(), report.schema)
 
 
-def localize(stored: DataFrame) -> DataFrame:
-    """A local copy of a stored table if it measures within the limits, and else the table.
+def localize(df: DataFrame) -> DataFrame:
+    """A local copy of a table if it measures within the limits, and else the table.
 
     One task measures just enough rows to tell, and sends their values only if they fit.
     """
-    head = stored.coalesce(1).limit(MAX_PINNED_ROWS + 1).withColumn("_task", F.spark_partition_id())
+    head = df.coalesce(1).limit(MAX_PINNED_ROWS + 1).withColumn("_task", F.spark_partition_id())
     whole = "OVER (PARTITION BY _task)"
     few_rows = f"count(1) {whole} <= {MAX_PINNED_ROWS}"
-    few_bytes = f"sum({_row_bytes(stored)}) {whole} <= {MAX_PINNED_BYTES}"
+    few_bytes = f"sum({_row_bytes(df)}) {whole} <= {MAX_PINNED_BYTES}"
     judged = head.withColumn("_fits", F.expr(f"{few_rows} AND {few_bytes}"))
-    cells = [f"if(_fits, {name}, NULL) AS {name}" for name in map(quoted, stored.columns)]
+    cells = [f"if(_fits, {name}, NULL) AS {name}" for name in map(quoted, df.columns)]
     table = judged.selectExpr(*cells, "_fits").toArrow()
     if len(table) and not table["_fits"][0].as_py():
-        return stored
-    return stored.sparkSession.createDataFrame(table.drop_columns("_fits"), stored.schema)
+        return df
+    return df.sparkSession.createDataFrame(table.drop_columns("_fits"), df.schema)
 
 
 def measure_bytes(df: DataFrame) -> int:
