@@ -96,7 +96,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each class of `jaccard_classes`, the document with the smallest id, with all columns.
 
-    Rows that repeat both id and text are reduced to one of them.
+    Rows that repeat both id and text are reduced to one of them. Different texts under that
+    smallest id all stay, as do null and wordless texts and rows without an id.
     """
     classes = _classes(id_and_text(docs, id_column, text_column), settings, count_links=False)
     row = unused_name(docs, "_row")
