@@ -56,11 +56,16 @@ def test_token_digests_describe_the_librarys_ids(spark, small_data):
     assert_same_rows(queries.token_file_digests(spark, small_data).collect(), expected)
 
 
-def test_every_exact_repeat_in_the_sample_is_cut_and_clean_texts_stay(spark, medium_data):
+def test_every_exact_repeat_in_the_sample_is_cut_and_every_cut_is_a_repeat(spark, medium_data):
     rows = read_rows(medium_data, "documents", ["doc_id", "text"])
-    found = sorted(queries.without_repeated_passages(spark, medium_data).collect())
+    found, earlier = sorted(queries.without_repeated_passages(spark, medium_data).collect()), set()
     for (_, text), row, repeated in zip(rows, found, exactly_repeated(rows), strict=True):
-        spans = [(len(split(text[:end])) for end in span) for span in row.removed_spans]
+        tokens = split(text, lower=True)
+        shingles = [tuple(tokens[at : at + 5]) for at in range(len(tokens) - 4)]
+        spans = [[len(split(text[:end])) for end in span] for span in row.removed_spans]
         assert repeated <= {at for span in spans for at in range(*span)}
-    untouched = sum(row.text == text for (_, text), row in zip(rows, found))
-    assert untouched >= sum(not repeated for repeated in exactly_repeated(rows)) - 10
+        for first, end in spans:
+            assert end - first >= 50
+            assert np.mean([shingle in earlier for shingle in shingles[first : end - 4]]) >= 0.8
+        assert spans or row.text == text
+        earlier.update(shingles)
