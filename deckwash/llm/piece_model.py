@@ -14,8 +14,7 @@ SPACE_MARK = "▁"
 # Field numbers and enumerations of the model file's protocol buffer.
 MODEL_PIECES, MODEL_TRAINER, MODEL_NORMALIZER, MODEL_DENORMALIZER = 1, 2, 3, 5
 PIECE_TEXT, PIECE_SCORE, PIECE_KIND = 1, 2, 3
-TRAINER_ALGORITHM, TRAINER_SPACE_AS_SUFFIX, TRAINER_BYTE_FALLBACK = 3, 24, 35
-TRAINER_UNKNOWN_SURFACE = 44
+TRAINER_ALGORITHM, TRAINER_SPACE_AS_SUFFIX, TRAINER_UNKNOWN_SURFACE = 3, 24, 44
 NORMALIZER_CHARACTER_MAP, NORMALIZER_PREFIX, NORMALIZER_SQUEEZE, NORMALIZER_ESCAPE = 2, 3, 4, 5
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
@@ -29,13 +28,14 @@ class PieceModel:
     scores: np.ndarray
     kinds: np.ndarray
     algorithm: int
+    character_map: bytes
     adds_prefix: bool
     squeezes_spaces: bool
     unknown_surface: bytes
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
-        """Read a BPE or unigram model with byte fallback. Other models are refused by name."""
+        """Read a BPE or unigram model. Features that cannot be compiled are refused by name."""
         fields = list(_fields(Path(path).read_bytes()))
         entries = [dict(_fields(value)) for number, value in fields if number == MODEL_PIECES]
         trainer, normalizer, denormalizer = (
@@ -46,12 +46,9 @@ class PieceModel:
         algorithm = trainer.get(TRAINER_ALGORITHM, UNIGRAM)
         unsupported = {
             "an algorithm other than BPE or unigram": algorithm not in (UNIGRAM, BPE),
-            "no byte fallback": not trainer.get(TRAINER_BYTE_FALLBACK),
             "spaces as suffixes": trainer.get(TRAINER_SPACE_AS_SUFFIX),
             "unescaped spaces": not normalizer.get(NORMALIZER_ESCAPE, True),
-            "a character map": any(
-                spec.get(NORMALIZER_CHARACTER_MAP) for spec in (normalizer, denormalizer)
-            ),
+            "a character map for decoding": denormalizer.get(NORMALIZER_CHARACTER_MAP),
             "user-defined or unused pieces": np.isin(kinds, (USER_DEFINED, UNUSED)).any(),
         }
         if found := [name for name, present in unsupported.items() if present]:
@@ -62,11 +59,17 @@ class PieceModel:
             scores=np.array(scores),
             kinds=kinds,
             algorithm=algorithm,
+            character_map=normalizer.get(NORMALIZER_CHARACTER_MAP, b""),
             adds_prefix=bool(normalizer.get(NORMALIZER_PREFIX, True)),
             squeezes_spaces=bool(normalizer.get(NORMALIZER_SQUEEZE, True)),
             unknown_surface=trainer.get(TRAINER_UNKNOWN_SURFACE, " ⁇ ".encode()),
         )
 
+    @property
+    def unknown_id(self) -> int:
+        """The id of the piece that stands for anything else."""
+        return int(np.argmax(self.kinds == UNKNOWN))
+
     def ordinary_ids(self) -> dict[str, int]:
         """The id of each piece that stands for its own text."""
         ordinary = np.flatnonzero(self.kinds == NORMAL).tolist()

@@ -2,9 +2,10 @@
 
 The transducer is the composition of three parts:
 
-* the normaliser, which reads the space mark as a space, may squeeze spaces, and adds a prefix;
+* the normaliser, which applies the model's `CharacterMap`, reads the space mark as a space, may
+  squeeze spaces, and adds a prefix;
 * the lexicon, a trie that writes a piece's id after reading its bytes, with fallback arcs that
-  spell a character out in byte pieces where it has no piece of its own;
+  spell a character without a piece out in byte pieces or, lacking those, mark it as unknown;
 * for BPE models, a bigram acceptor whose state is the last piece written.
 
 Composing it with a text gives a lattice, whose shortest path in the tropical (min, +) semiring is
@@ -26,6 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from deckwash.llm.arrays import coverage, list_array, offsets_of, ranges, run_offsets
+from deckwash.llm.character_map import CharacterMap
 from deckwash.llm.piece_model import BPE, BYTE, NORMAL, SPACE_MARK, PieceModel
 from deckwash.llm.words import SPACE, text_bytes
 
@@ -166,6 +168,7 @@ class MergeAcceptor:
 class PieceTransducer:
     """The compiled model. The last of ``piece_weights`` is that of a fallback arc."""
 
+    character_map: CharacterMap | None
     adds_prefix: bool
     squeezes_spaces: bool
     words_are_apart: bool
@@ -173,6 +176,7 @@ class PieceTransducer:
     acceptor: MergeAcceptor | None
     piece_weights: np.ndarray
     byte_ids: np.ndarray
+    unknown_id: int
 
     @classmethod
     def compile(cls, model: PieceModel) -> PieceTransducer:
@@ -185,18 +189,21 @@ class PieceTransducer:
             rarest = model.scores[model.kinds == NORMAL].min()
             weights = np.append(-model.scores, UNKNOWN_PENALTY - rarest)
         return cls(
+            character_map=CharacterMap.compile(rules) if (rules := model.character_map) else None,
             adds_prefix=model.adds_prefix,
             squeezes_spaces=model.squeezes_spaces,
-            words_are_apart=not any(" " in piece.lstrip(" ") for piece in pieces),
+            words_are_apart=" " in pieces and not any(" " in piece.lstrip(" ") for piece in pieces),
             lexicon=Lexicon.compile(pieces),
             acceptor=acceptor,
             piece_weights=weights,
             byte_ids=np.array(sorted(np.flatnonzero(model.kinds == BYTE), key=model.surface)),
+            unknown_id=model.unknown_id,
         )
 
     def normalise(self, texts: pa.Array) -> pa.Array:
         """The normaliser's output. It is deterministic, so it is applied ahead of the search."""
-        texts = texts.cast(pa.binary())
+        given = texts.cast(pa.binary())
+        texts = self.character_map(given) if self.character_map else given
         if self.squeezes_spaces:
             texts = pc.replace_substring_regex(texts, "^ +|( ) +", r"\1")
         texts = pc.replace_substring(texts, SPACE_MARK, " ")
@@ -204,8 +211,9 @@ class PieceTransducer:
             texts = pc.replace_substring_regex(texts, " +$", "")
         if not self.adds_prefix:
             return texts
-        prefixes = pc.if_else(pc.equal(pc.binary_length(texts), 0), b"", b" ")
-        return pc.binary_join_element_wise(prefixes, texts, b"")
+        # A text that the character map deleted keeps its prefix, unless spaces are squeezed.
+        is_empty = pc.equal(pc.binary_length(texts if self.squeezes_spaces else given), 0)
+        return pc.binary_join_element_wise(pc.if_else(is_empty, b"", b" "), texts, b"")
 
     def find_cuts(self, data: np.ndarray) -> np.ndarray:
         """The ends of words, through which every path runs unless a piece spans two words."""
@@ -218,10 +226,16 @@ class PieceTransducer:
         """The output labels on the shortest path of each normalised chunk."""
         data, offsets = text_bytes(chunks)
         starts, ends, pieces = self._shortest_paths(*self.lexicon.compose(data, offsets), len(data))
-        labels = np.where(pieces == NO_PIECE, ends - starts, 1)
-        ids = np.repeat(pieces, labels)
-        spelled = ids == NO_PIECE
-        ids[spelled] = self.byte_ids[data[ranges(starts, labels)[spelled]]]
+        is_unknown = pieces == NO_PIECE
+        if len(self.byte_ids):
+            labels = np.where(is_unknown, ends - starts, 1)
+            ids = np.repeat(pieces, labels)
+            spelled = ids == NO_PIECE
+            ids[spelled] = self.byte_ids[data[ranges(starts, labels)[spelled]]]
+        else:
+            # One id stands for a whole run of unknown characters.
+            labels = ~(is_unknown & np.roll(is_unknown, 1)) | np.isin(starts, offsets)
+            ids = np.where(is_unknown, self.unknown_id, pieces)[labels]
         return list_array(ids.astype(np.int32), offsets_of(labels)[starts.searchsorted(offsets)])
 
     def _shortest_paths(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from deckwash.functions.names import column
 from deckwash.llm.arrays import list_values, offsets_of
 from deckwash.llm.chunk_memo import ChunkMemo
-from deckwash.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
+from deckwash.llm.piece_model import BYTE, CONTROL, NORMAL, PieceModel
 from deckwash.llm.piece_transducer import PieceTransducer
 from deckwash.llm.tables import keep_batches_small
 from deckwash.llm.words import text_bytes
@@ -87,7 +87,7 @@ class PieceDecoder:
         ]
         self._surfaces = pa.array(surfaces + openings, pa.large_binary())
         self._kinds = model.kinds
-        self._unknown = int(np.argmax(model.kinds == UNKNOWN))
+        self._unknown = model.unknown_id
         blank = np.array([not opening for opening in openings])
         self._opens_text = ~(blank if model.squeezes_spaces else model.kinds == CONTROL)
 
@@ -115,9 +115,10 @@ class PieceDecoder:
 def encode_documents(docs: DataFrame, model_path: str, text_column: str = "text") -> DataFrame:
     """Add ``ids``, ``n_tokens`` and ``round_trip`` to every row, replacing columns of those names.
 
-    A null text is encoded as the empty one. ``round_trip`` is false only where the normaliser lost
-    something, as it does by reading a literal space mark as a space. Repeated rows stay repeated,
-    and an empty table stays empty.
+    A null text is encoded as the empty one. ``round_trip`` is false only where the normaliser
+    changed something, as it does by reading a literal space mark as a space, or where a model
+    without byte fallback met an unknown character. Repeated rows stay repeated, and an empty table
+    stays empty.
     """
     keep_batches_small(docs)
     encoded = PieceCodec(model_path).encode_and_check(column(text_column))

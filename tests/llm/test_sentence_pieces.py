@@ -1,5 +1,6 @@
 """The transducer against the SentencePiece library."""
 
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from deckwash.llm import chunk_memo
 from deckwash.llm.piece_model import PieceModel
@@ -17,18 +18,41 @@ from deckwash.llm.sentence_pieces import PieceCodec, PieceDecoder, encode_docume
 from tests.helpers import physical_plan
 from tests.llm.corpus import ODD_TEXTS, prose
 
-TEXTS = st.lists(st.text() | st.text("aehnrst.=  \n▁é語🙂", max_size=60), max_size=12)
+# Characters that NFKC composes, expands, turns into spaces or deletes.
+REWRITTEN = "aeA \u0301\u0302\u0323\u1100\u1161\u11a8ｶﾞﬁ½¨\u3000\u200b\t\x00\x01▁"
+
+PLAIN = st.text("aehnrst.=  \n▁é語🙂", max_size=60)
+TEXTS = st.lists(st.text() | PLAIN | st.text(REWRITTEN, max_size=20), max_size=12)
 
 # Appended to a model file, these fields override its algorithm and its normaliser's options.
 AS_UNIGRAM = b"\x12\x02\x18\x01"
 SQUEEZING = b"\x1a\x02\x20\x01"
 NO_PREFIX = b"\x1a\x02\x18\x00"
-WITH_CHARACTER_MAP = b"\x1a\x03\x12\x01x"
+LOOSE_WITH_PREFIX = b"\x1a\x06\x18\x01\x20\x00\x28\x01"
+NO_BYTE_FALLBACK = b"\x12\x03\x98\x02\x00"
+WITH_DECODING_MAP = b"\x2a\x03\x12\x01x"
+
+
+def with_rules(name: str) -> bytes:
+    return SentencePieceNormalizer(rule_name=name).serialized_model_proto() + LOOSE_WITH_PREFIX
+
+
+VARIANTS = {
+    "as is": b"",
+    "tight": SQUEEZING,
+    "bare": NO_PREFIX,
+    "nfkc": with_rules("nmt_nfkc") + SQUEEZING,
+    "case folding": with_rules("nmt_nfkc_cf"),
+    "no byte fallback": NO_BYTE_FALLBACK,
+}
 
 
 def altered_model(folder: Path, change: bytes) -> str:
-    path = folder / "altered.model"
-    path.write_bytes(Path(tokenizer_path(PIECE_MODEL)).read_bytes() + change)
+    path, model = folder / "altered.model", Path(tokenizer_path(PIECE_MODEL)).read_bytes()
+    if change == NO_BYTE_FALLBACK:
+        # Such a model may hold no byte pieces, so they become control pieces.
+        model = re.sub(b"(?s)(?<=<0x..>\x15....\x18)\x06", b"\x03", model)
+    path.write_bytes(model + change)
     return str(path)
 
 
@@ -38,9 +62,9 @@ def encoder_of(path):
     return lambda texts: memo(transducer.normalise(pa.array(texts, pa.string()))).to_pylist()
 
 
-@pytest.fixture(scope="module", params=[b"", SQUEEZING, NO_PREFIX], ids=["as is", "tight", "bare"])
+@pytest.fixture(scope="module", params=list(VARIANTS))
 def codec(request, tmp_path_factory):
-    path = altered_model(tmp_path_factory.mktemp("model"), request.param)
+    path = altered_model(tmp_path_factory.mktemp("model"), VARIANTS[request.param])
     return encoder_of(path), PieceDecoder(PieceModel.load(path)), SentencePieceProcessor(path)
 
 
@@ -67,6 +91,12 @@ def test_runs_and_long_words_equal_the_librarys_when_the_memo_overflows(codec, m
         assert encode(texts) == library.encode(texts)
 
 
+def test_rules_and_unknown_runs_end_with_their_text(codec):
+    encode, _, library = codec
+    texts = ["e", "\u0301", "a\u0323\u0302\u0301", "\x01", "🜚🜚", "🜚 🜚x🜚", *ODD_TEXTS]
+    assert encode(texts) == [library.encode(text or "") for text in texts]
+
+
 def test_a_unigram_model_takes_a_most_probable_path(tmp_path):
     path = altered_model(tmp_path, AS_UNIGRAM + NO_PREFIX)
     library, texts = SentencePieceProcessor(path), [*prose(500, 1).split(), "x🜚y", "語🙂"]
@@ -76,8 +106,8 @@ def test_a_unigram_model_takes_a_most_probable_path(tmp_path):
 
 
 def test_a_model_that_cannot_be_compiled_is_refused(tmp_path):
-    with pytest.raises(ValueError, match="a character map"):
-        PieceModel.load(altered_model(tmp_path, WITH_CHARACTER_MAP))
+    with pytest.raises(ValueError, match="a character map for decoding"):
+        PieceModel.load(altered_model(tmp_path, WITH_DECODING_MAP))
 
 
 def test_documents_are_encoded_whole_and_without_a_shuffle(documents):
