@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deckwash.functions.names import column
+from deckwash.functions.names import column, columns_named
 from deckwash.llm.arrays import run_offsets
 from deckwash.llm.tables import COPIES_PER_RUN, attach, store, unused_name
 from deckwash.workspace import local_table, release
@@ -76,31 +76,36 @@ def mix_sources(
     """Repeat documents at the `repetition_rates` of their sources and shuffle all copies.
 
     Two columns are added or replaced: the number of the copy, from 0, and the random key by which
-    the result is ordered. Id and text seed the draw, null or not, so repeated rows get equal counts
-    and equal keys. A source without a rate is left out. Texts pass through unchanged, and an empty
-    table gives an empty result.
+    the result is ordered. Id and text seed the draw, null or not. A row that occurs n times draws
+    once at n times the rate, so its copies are numbered through and scatter like any others. A
+    source without a rate is left out. Texts pass through unchanged, and an empty table gives an
+    empty result.
     """
-    key, rate, count, run = (unused_name(docs, n) for n in ("_key", "_rate", "_count", "_run"))
-    keyed_rates = rates.select(_source_key(F.col("source")).alias(key), F.col("rate").alias(rate))
-    rated = attach(docs.withColumn(key, _source_key(column(source_column))), keyed_rates, key)
-    identity = F.xxhash64(F.lit(seed), column(id_column), column(text_column))
+    names = ("_key", "_rate", "_count", "_run", "_identity")
+    key, rate, count, run, identity = (unused_name(docs, name) for name in names)
+    seeded = docs.withColumn(
+        identity, F.xxhash64(F.lit(seed), column(id_column), column(text_column))
+    )
+    distinct, most_repeats = _combine_repeats(seeded, id_column, identity, count)
+    keyed_rates = rates.select(_join_key(F.col("source")).alias(key), F.col("rate").alias(rate))
+    rated = attach(distinct.withColumn(key, _join_key(column(source_column))), keyed_rates, key)
     uniform = (F.shiftrightunsigned(identity, 12) + 0.5) / 2**52
 
     @F.arrow_udf("long")
     def copies(means: pa.Array, levels: pa.Array) -> pa.Array:
         return pa.array(poisson_quantiles(means.fill_null(0).to_numpy(), levels.to_numpy()))
 
-    runs = rated.withColumn(count, copies(rate, uniform)).withColumn(
+    runs = rated.withColumn(count, copies(F.col(rate) * F.col(count), uniform)).withColumn(
         run, F.explode(F.sequence(F.lit(0), F.col(count), F.lit(COPIES_PER_RUN)))
     )
-    runs = runs.where(F.col(run) < F.col(count)).withColumn(key, identity)
-    if (rates.agg(F.max("rate")).first()[0] or 0) > COPIES_PER_RUN:
-        runs = runs.repartition(docs.sparkSession.sparkContext.defaultParallelism, key, run)
+    runs = runs.where(F.col(run) < F.col(count))
+    if (rates.agg(F.max("rate")).first()[0] or 0) * most_repeats > COPIES_PER_RUN:
+        runs = runs.repartition(docs.sparkSession.sparkContext.defaultParallelism, identity, run)
     last = F.least(F.col(run) + COPIES_PER_RUN, F.col(count)) - 1
     return (
         runs.withColumn(copy_column, F.explode(F.sequence(F.col(run), last)))
-        .withColumn(order_column, F.xxhash64(key, column(copy_column)))
-        .drop(key, rate, count, run)
+        .withColumn(order_column, F.xxhash64(identity, column(copy_column)))
+        .drop(key, rate, count, run, identity)
         .orderBy(column(order_column))
     )
 
@@ -122,6 +127,32 @@ def poisson_quantiles(means: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _source_key(source: Column) -> Column:
+def _combine_repeats(
+    docs: DataFrame, id_column: str, identity: str, count: str
+) -> tuple[DataFrame, int]:
+    """The distinct rows with their ``count``, and an upper bound of it.
+
+    Only rows that share an id are compared. All their columns then enter their ``identity``.
+    """
+    key = unused_name(docs, "_key")
+    keyed = docs.withColumn(key, _join_key(column(id_column)))
+    shared = store(keyed.groupBy(key).agg(F.count("*").alias(count)).where(F.col(count) > 1))
+    most = shared.agg(F.max(count)).first()[0]
+    if most is None:
+        release(shared)
+        return docs.withColumn(count, F.lit(1)), 1
+    marked = attach(keyed, shared, key).drop(key)
+    columns = columns_named(docs.columns)
+    combined = (
+        marked.where(F.col(count).isNotNull())
+        .groupBy(*columns)
+        .agg(F.count("*").alias(count))
+        .withColumn(identity, F.xxhash64(F.struct(*columns).cast("string")))
+    )
+    alone = marked.where(F.col(count).isNull()).withColumn(count, F.lit(1))
+    return alone.unionByName(combined), most
+
+
+def _join_key(value: Column) -> Column:
     """A join key under which null is a value of its own."""
-    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))

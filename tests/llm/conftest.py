@@ -14,7 +14,7 @@ from tests.llm.corpus import DOCUMENTS
 # Names that the operators use for working columns and results.
 CLASHING = (
     "id key row unit copies count size tokens score label features kept held_out data s "
-    "_row _key _rate _count _run _found _spans _copy a.b"
+    "_row _key _rate _count _run _found _spans _copy _identity a.b"
 ).split()
 
 

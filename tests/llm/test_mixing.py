@@ -47,8 +47,10 @@ def test_temperature_weights_follow_the_measured_sizes(documents):
     rates = repetition_rates(docs, temperature=2, epochs=3, size=F.length("text"))
     expected = [("a", 64.0, 2 / 3, 2.5), ("", 16.0, 1 / 3, 5.0), (None, 0.0, 0.0, 0.0)]
     assert_same_rows(rates.collect(), expected)
-    counts = Counter(row.doc_id for row in mix_sources(docs, rates).collect())
-    assert counts[4] == 0 and counts[None] > 0 and counts[None] % 2 == 0
+    mixed = mix_sources(docs, rates).collect()
+    repeated = sorted(row.copy for row in mixed if row.doc_id is None)
+    assert repeated and repeated == list(range(len(repeated)))
+    assert all(row.doc_id != 4 for row in mixed)
 
 
 def test_an_empty_table_stays_empty(documents):
@@ -59,3 +61,18 @@ def test_an_empty_table_stays_empty(documents):
 def test_negative_weights_are_refused(documents):
     with pytest.raises(ValueError, match="not negative"):
         repetition_rates(documents([], SCHEMA), {"a": -1})
+
+
+@pytest.mark.parametrize("hot_id", ["-1L", "bigint(NULL)"])
+@pytest.mark.parametrize("note", ["map('seen', 0L)", "map('seen', id)"])
+def test_a_row_that_fills_a_third_of_the_table_keeps_its_share_and_scatters(spark, hot_id, note):
+    docs = spark.range(9_000).selectExpr(
+        f"if(id % 3 = 0, {hot_id}, id) AS doc_id",
+        "if(id % 3 = 0, 'hot', 'other') AS text",
+        "'web' AS source",
+        f"{note} AS note",
+    )
+    rows = mix_sources(docs, repetition_rates(docs)).collect()
+    assert len({row.shuffle_key for row in rows}) == len(rows)
+    for tenth in np.array_split([row.text == "hot" for row in rows], 10):
+        assert tenth.mean() == pytest.approx(1 / 3, abs=0.07)
