@@ -311,21 +311,53 @@ def similar_spans(
     Equal shingles are chained for as long as they advance in both texts. A stretch of a chain
     that is a passage long is verified by its matches over the union of the two spans it covers.
     """
-    known, places = np.unique(source_shingles, return_index=True)
-    found = np.minimum(known.searchsorted(shingles), len(known) - 1)
-    matched = known[found] == shingles
-    here, there = starts[matched], source_starts[places[found[matched]]]
+    here, there = _equal_shingles(shingles, starts, source_shingles, source_starts)
     chain = np.cumsum(np.diff(there, prepend=-1) <= 0)
-    last = here.searchsorted(here + settings.min_shingles - 1)
-    first = np.flatnonzero(last < len(here))
-    first = first[chain[first] == chain[last[first]]]
-    last = last[first]
+    first, last = _shortest_stretches(here, settings.min_shingles - 1)
     common = last - first + 1
     union = (here[last] - here[first] + 1) + (there[last] - there[first] + 1) - common
-    similar = common >= settings.threshold * union
+    similar = (common >= settings.threshold * union) & (chain[first] == chain[last])
     return merge_intervals(here[first[similar]], here[last[similar]] + settings.shingle_words)
 
 
+def _shortest_stretches(places: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of the shortest stretches of ``reach`` that open or close at a place."""
+    ahead = places.searchsorted(places + reach)
+    opening = np.flatnonzero(ahead < len(places))
+    is_passed_over = np.bincount(ahead[opening], minlength=len(places)) == 0
+    closing = np.flatnonzero(is_passed_over & (places >= places[:1] + reach))
+    behind = places.searchsorted(places[closing] - reach, "right") - 1
+    return np.concatenate([opening, behind]), np.concatenate([ahead[opening], closing])
+
+
+def _equal_shingles(
+    shingles: np.ndarray, starts: np.ndarray, source_shingles: np.ndarray, source_starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first words, in the text and in the source, of the shingles that both hold.
+
+    Where the source repeats a shingle, as in a refrain, the nearest one that it holds only once
+    tells which occurrence is meant.
+    """
+    order = np.argsort(source_shingles, kind="stable")
+    known, places = source_shingles[order], source_starts[order]
+    low = np.minimum(known.searchsorted(shingles), len(known) - 1)
+    matched = known[low] == shingles
+    here, low = starts[matched], low[matched]
+    there = places[low]
+    is_repeated = np.append(known[1:] == known[:-1], False)[low]
+    anchors, unsure = np.flatnonzero(~is_repeated), np.flatnonzero(is_repeated)
+    if len(anchors) and len(unsure):
+        halfway = (here[anchors[:-1]] + here[anchors[1:]]) / 2
+        nearest = anchors[halfway.searchsorted(here[unsure])]
+        expected = here[unsure] + there[nearest] - here[nearest]
+        low, high = low[unsure], known.searchsorted(known[low[unsure]], "right")
+        occurrences = known.searchsorted(known) << 32 | places
+        after = occurrences.searchsorted((low << 32) + expected).clip(low, high - 1)
+        earlier, later = places[np.maximum(after - 1, low)], places[after]
+        there[unsure] = np.where(expected - earlier < later - expected, earlier, later)
+    return here, there
+
+
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     edges, offsets = list_values(spans)
     is_cut = np.diff(offsets) > 0

@@ -1,12 +1,14 @@
 """Removal of repeated passages against a search of all 50-word runs."""
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from deckwash.llm.arrays import offsets_of, scramble
 from deckwash.llm.compact_windows import CompactWindows
-from deckwash.llm.substring_dedup import PassageSettings, remove_repeated_passages
+from deckwash.llm.substring_dedup import PassageSettings, remove_repeated_passages, similar_spans
+from deckwash.llm.words import hash_windows
 from tests.llm.corpus import ODD_TEXTS, prose, split
 
 
@@ -80,5 +82,18 @@ def test_near_copies_are_cut_and_looser_ones_stay(documents):
     assert (split(found[1]), split(found[3])) == (unique_words(1, 30), unique_words(3, 30))
 
 
+@pytest.mark.parametrize("edit", [[], [1000], [1000, 1001]], ids=["gap", "swap", "insertion"])
+def test_a_near_copy_is_aligned_across_a_refrain(edit):
+    def shingled(tokens):
+        starts = np.arange(len(tokens) - 4)
+        return hash_windows(scramble(np.array(tokens)), starts, 5), starts
+
+    source = [at % 20 if at % 20 < 8 else at for at in range(240)]
+    copy = [word for at in range(240) for word in (edit if at % 50 == 45 else [source[at]])]
+    settings = PassageSettings(threshold=0.75)
+    firsts, ends = similar_spans(*shingled(copy), *shingled(source), settings)
+    assert (firsts.tolist(), ends.tolist()) == ([0], [len(copy)])
+
+
 def test_an_empty_table_stays_empty(documents):
     assert remove_repeated_passages(documents([])).collect() == []
