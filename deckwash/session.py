@@ -15,6 +15,11 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# Repeats that setting's value where this library chose it, which tells it from a user's choice.
+OWN_PARTITIONS_SETTING = "spark.deckwash.shuffle.partitions"
+
 INPUT_BYTES_PER_SHUFFLE_PARTITION = 128 * 1024**2
 MAX_SHUFFLE_PARTITIONS = 100_000
 
@@ -30,13 +35,23 @@ def build_session(
 
 
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
-    """Choose the number of shuffle partitions for an input of that size, unless it has been set.
+    """As `widen_shuffles`, but from one partition per core, for a session that has one job."""
+    if spark.conf.get(PARTITIONS_SETTING, None) is None:
+        _choose_partitions(spark, spark.sparkContext.defaultParallelism)
+    widen_shuffles(spark, input_bytes)
+
+
+def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Raise the number of shuffle partitions to suit an input, unless the user has set it.
 
     Spark merges partitions that turn out small, but cannot add to its default of 200.
     """
     wanted = min(input_bytes // INPUT_BYTES_PER_SHUFFLE_PARTITION, MAX_SHUFFLE_PARTITIONS)
-    partitions = max(wanted, spark.sparkContext.defaultParallelism)
-    set_if_unset(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+    if wanted <= int(spark.conf.get(PARTITIONS_SETTING)):
+        return
+    own_choice = spark.conf.get(OWN_PARTITIONS_SETTING, None)
+    if spark.conf.get(PARTITIONS_SETTING, None) in (None, own_choice):
+        _choose_partitions(spark, wanted)
 
 
 def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
@@ -44,3 +59,8 @@ def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+def _choose_partitions(spark: SparkSession, partitions: int) -> None:
+    for key in (PARTITIONS_SETTING, OWN_PARTITIONS_SETTING):
+        spark.conf.set(key, str(partitions))

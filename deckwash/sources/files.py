@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Struct
 from deckwash.functions.csv_fields import narrowest_type, parse_value
 from deckwash.functions.names import column, distinct_ignoring_case, numbered
 from deckwash.operators.missing import nan_to_null
+from deckwash.session import widen_shuffles
 from deckwash.sources import folders
 from deckwash.workspace import in_one_task_if_small
 
@@ -34,8 +35,13 @@ MAX_RECORDS_PER_CSV_FILE = 2_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``<folder>/<name>.parquet``, which may be a file or a folder."""
-    return spark.read.parquet(table_path(folder, name))
+    """The Parquet table ``<folder>/<name>.parquet``, which may be a file or a folder.
+
+    The session's shuffles are widened to suit the size of its files, which Spark has just listed.
+    """
+    table = spark.read.parquet(table_path(folder, name))
+    widen_shuffles(spark, table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return table
 
 
 def across_cores(scan: DataFrame) -> DataFrame:

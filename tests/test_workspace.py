@@ -9,7 +9,8 @@ from deckwash import workspace
 from deckwash.concurrency import for_each, together
 from deckwash.operators import joins
 from deckwash.queries import corrections, whole_job
-from deckwash.session import size_shuffles
+from deckwash.session import PARTITIONS_SETTING, size_shuffles, widen_shuffles
+from deckwash.sources.files import read_table
 from tests.helpers import physical_plan, values
 
 
@@ -121,6 +122,28 @@ def test_shuffles_follow_the_input_unless_their_size_was_chosen(spark):
     assert session.conf.get(setting) == "8192"
 
 
+def test_shuffles_only_ever_widen_and_never_against_the_users_choice(spark):
+    session, found = spark.newSession(), []
+    session.conf.unset(PARTITIONS_SETTING)
+    for gigabytes in (1, 100, 1024, 100, 100 * 1024):
+        widen_shuffles(session, gigabytes * 1024**3)
+        found.append(int(session.conf.get(PARTITIONS_SETTING)))
+    assert found == [200, 800, 8192, 8192, 100_000]
+    session.conf.set(PARTITIONS_SETTING, "7")
+    widen_shuffles(session, 1024**4)
+    assert session.conf.get(PARTITIONS_SETTING) == "7"
+
+
+def test_reading_a_large_table_widens_the_shuffles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("deckwash.session.INPUT_BYTES_PER_SHUFFLE_PARTITION", 10)
+    session = spark.newSession()
+    session.conf.unset(PARTITIONS_SETTING)
+    session.range(2000).write.parquet(f"{tmp_path}/numbers.parquet")
+    assert read_table(session, str(tmp_path), "numbers").count() == 2000
+    size = sum(file.stat().st_size for file in tmp_path.glob("numbers.parquet/part-*"))
+    assert int(session.conf.get(PARTITIONS_SETTING)) == size // 10 > 200
+
+
 def test_jobs_return_in_order_and_inherit_the_job_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "nightly")
