@@ -99,6 +99,18 @@ def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, n
     return starts[gap[:-1]], ends[gap[1:]]
 
 
+def leftmost_matches(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which ascending matches a scan from the left takes. Only overlapping ones need the scan."""
+    taken = np.ones(len(starts), bool)
+    taken[1:] = starts[1:] >= np.maximum.accumulate(ends)[:-1]
+    reached = 0
+    for match in np.flatnonzero(~taken).tolist():
+        if taken[match - 1]:
+            reached = ends[match - 1]
+        taken[match] = starts[match] >= reached
+    return taken
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """The sequences as an Arrow list column."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

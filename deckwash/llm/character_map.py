@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from deckwash.llm.arrays import offsets_of, ranges
+from deckwash.llm.arrays import leftmost_matches, offsets_of, ranges
 from deckwash.llm.words import binary_array, slices, text_bytes
 
 # The bit fields of a cell in the double-array trie in which model files store the rules.
@@ -15,20 +16,30 @@ LABEL_MASK, VALUE_MASK = 0x800000FF, 0x7FFFFFFF
 IS_FINAL, IS_FAR = 1 << 8, 1 << 9
 JUMP_SHIFT, FAR_JUMP_SHIFT = 10, 8
 
+# The output of a match that is copied as it is.
+VERBATIM = -1
+
+# Given the bytes and offsets of texts, returns the starts and ends of its matches.
+type Matcher = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class CharacterMap:
-    """State ``s`` reads byte ``b`` by cell ``s ^ b``. A final state points into ``outputs``."""
+    """State ``s`` reads byte ``b`` by cell ``s ^ b``. A final state points into ``outputs``.
+
+    What ``protected`` matches is left as it is, whatever rule applies at the same place.
+    """
 
     cells: np.ndarray
     outputs: np.ndarray
+    protected: Matcher | None
 
     @classmethod
-    def compile(cls, rules: bytes) -> CharacterMap:
+    def compile(cls, rules: bytes, protected: Matcher | None = None) -> CharacterMap:
         """From the stored form: the trie's size, the trie, and the zero-terminated outputs."""
         size = int.from_bytes(rules[:4], "little")
         cells = np.frombuffer(rules, "<u4", size // 4, offset=4).astype(np.int64)
-        return cls(cells, np.frombuffer(rules, np.uint8, offset=4 + size))
+        return cls(cells, np.frombuffer(rules, np.uint8, offset=4 + size), protected)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """Rewrite each text from left to right, always by the longest rule. Null becomes empty."""
@@ -37,7 +48,7 @@ class CharacterMap:
 
     def _rewrite(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
         starts, ends, outputs = self._longest_matches(data, offsets)
-        taken = _leftmost(starts, ends)
+        taken = leftmost_matches(starts, ends) & (outputs != VERBATIM)
         starts, ends, outputs = starts[taken], ends[taken], outputs[taken]
         terminators = np.flatnonzero(self.outputs == 0)
         written = terminators[terminators.searchsorted(outputs)] - outputs
@@ -67,21 +78,12 @@ class CharacterMap:
             output[starts[final]] = self.cells[states[final]] & VALUE_MASK
             alive = accepted & ~is_edge[ends]
             starts, ends, states = starts[alive], ends[alive], states[alive]
+        if self.protected:
+            starts, ends = self.protected(data, offsets)
+            longest[starts], output[starts] = ends, VERBATIM
         matched = np.flatnonzero(longest)
         return matched, longest[matched], output[matched]
 
 
 def _jumps(cells: np.ndarray) -> np.ndarray:
     return cells >> JUMP_SHIFT << np.where(cells & IS_FAR, FAR_JUMP_SHIFT, 0)
-
-
-def _leftmost(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Which ascending matches a scan from the left takes. Only overlapping ones need the scan."""
-    taken = np.ones(len(starts), bool)
-    taken[1:] = starts[1:] >= np.maximum.accumulate(ends)[:-1]
-    reached = 0
-    for match in np.flatnonzero(~taken).tolist():
-        if taken[match - 1]:
-            reached = ends[match - 1]
-        taken[match] = starts[match] >= reached
-    return taken

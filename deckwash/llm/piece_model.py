@@ -44,12 +44,15 @@ class PieceModel:
         )
         kinds = np.array([entry.get(PIECE_KIND, NORMAL) for entry in entries])
         algorithm = trainer.get(TRAINER_ALGORITHM, UNIGRAM)
+        symbols = [entries[index][PIECE_TEXT] for index in np.flatnonzero(kinds == USER_DEFINED)]
         unsupported = {
             "an algorithm other than BPE or unigram": algorithm not in (UNIGRAM, BPE),
             "spaces as suffixes": trainer.get(TRAINER_SPACE_AS_SUFFIX),
             "unescaped spaces": not normalizer.get(NORMALIZER_ESCAPE, True),
             "a character map for decoding": denormalizer.get(NORMALIZER_CHARACTER_MAP),
-            "user-defined or unused pieces": np.isin(kinds, (USER_DEFINED, UNUSED)).any(),
+            "unused pieces": UNUSED in kinds,
+            "user-defined pieces outside a BPE model": symbols and algorithm != BPE,
+            "user-defined pieces with a plain space": any(b" " in symbol for symbol in symbols),
         }
         if found := [name for name, present in unsupported.items() if present]:
             raise ValueError(f"{path} cannot be compiled: it has {' and '.join(found)}.")
@@ -70,10 +73,9 @@ class PieceModel:
         """The id of the piece that stands for anything else."""
         return int(np.argmax(self.kinds == UNKNOWN))
 
-    def ordinary_ids(self) -> dict[str, int]:
-        """The id of each piece that stands for its own text."""
-        ordinary = np.flatnonzero(self.kinds == NORMAL).tolist()
-        return {self.pieces[index]: index for index in ordinary}
+    def ids_of(self, kind: int) -> dict[str, int]:
+        """The id of each piece of that kind."""
+        return {self.pieces[index]: index for index in np.flatnonzero(self.kinds == kind).tolist()}
 
     def surface(self, piece_id: int) -> bytes:
         """The bytes that a piece decodes to."""

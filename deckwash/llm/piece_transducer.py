@@ -12,7 +12,8 @@ Composing it with a text gives a lattice, whose shortest path in the tropical (m
 the encoding. Unigram pieces weigh their negative log probability. BPE scores are merge ranks,
 whose sums mean nothing; but a sequence is the BPE encoding of its text exactly if each adjacent
 pair is (Berglund, Martens and van der Merwe, 2024), so the acceptor gives other pairs infinite
-weight. The lattices of many chunks are built and searched together, as arrays of arcs.
+weight. A user-defined piece merges with nothing, so the arcs that overlap one are removed. The
+lattices of many chunks are built and searched together, as arrays of arcs.
 """
 
 from __future__ import annotations
@@ -26,9 +27,16 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from deckwash.llm.arrays import coverage, list_array, offsets_of, ranges, run_offsets
+from deckwash.llm.arrays import (
+    coverage,
+    leftmost_matches,
+    list_array,
+    offsets_of,
+    ranges,
+    run_offsets,
+)
 from deckwash.llm.character_map import CharacterMap
-from deckwash.llm.piece_model import BPE, BYTE, NORMAL, SPACE_MARK, PieceModel
+from deckwash.llm.piece_model import BPE, BYTE, NORMAL, SPACE_MARK, USER_DEFINED, PieceModel
 from deckwash.llm.words import SPACE, text_bytes
 
 # The output label of a fallback arc, and the acceptor's state at the start of a chunk.
@@ -40,6 +48,9 @@ UNKNOWN_PENALTY = 10.0
 # Few stretches of a lattice are longer than this many bytes, too few to relax as arrays.
 MAX_DEPTH_IN_STEP = 128
 
+# An acceptor that has worked out more arcs than this forgets them.
+MAX_KNOWN_ARCS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -86,6 +97,13 @@ class Lexicon:
         found.append((characters[unknown], characters[unknown + 1], fallback))
         return [np.concatenate(part) for part in zip(*found, strict=True)]
 
+    def longest(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of the longest piece at each character where any begins, ascending."""
+        starts, ends, pieces = self.compose(data, offsets)
+        reach = np.zeros(len(data), np.int64)
+        np.maximum.at(reach, starts, ends * (pieces != NO_PIECE))
+        return np.flatnonzero(reach), reach[reach > 0]
+
 
 @dataclass
 class MergeAcceptor:
@@ -107,7 +125,7 @@ class MergeAcceptor:
     @classmethod
     def compile(cls, model: PieceModel) -> tuple[MergeAcceptor, dict[str, int]]:
         """The acceptor, and the pieces that merging can produce at all."""
-        ids, size = model.ordinary_ids(), len(model.pieces)
+        ids, size = model.ids_of(NORMAL), len(model.pieces)
         scores = {piece: float(model.scores[index]) for piece, index in ids.items()}
         if not set("".join(ids)) <= ids.keys():
             raise ValueError("Every character of a BPE piece must be a piece itself.")
@@ -134,6 +152,8 @@ class MergeAcceptor:
 
     def weights(self, previous: np.ndarray, following: np.ndarray) -> np.ndarray:
         """The weight of each arc: zero or infinity."""
+        if len(self.known_pairs) > MAX_KNOWN_ARCS:
+            self.known_pairs, self.known_weights = pd.Index([], np.int64), np.zeros(0)
         pairs = previous * len(self.first_step) + following
         places = self.known_pairs.get_indexer(pairs)
         if len(missing := np.flatnonzero(places < 0)):
@@ -173,6 +193,7 @@ class PieceTransducer:
     squeezes_spaces: bool
     words_are_apart: bool
     lexicon: Lexicon
+    user_defined: Lexicon | None
     acceptor: MergeAcceptor | None
     piece_weights: np.ndarray
     byte_ids: np.ndarray
@@ -185,15 +206,21 @@ class PieceTransducer:
             acceptor, pieces = MergeAcceptor.compile(model)
             weights = np.ones(len(model.pieces) + 1)
         else:
-            acceptor, pieces = None, model.ordinary_ids()
+            acceptor, pieces = None, model.ids_of(NORMAL)
             rarest = model.scores[model.kinds == NORMAL].min()
             weights = np.append(-model.scores, UNKNOWN_PENALTY - rarest)
+        symbols, rules = model.ids_of(USER_DEFINED), model.character_map
+        pieces |= symbols
+        # The character map comes before spaces are marked, so it meets only literal marks.
+        marked = {piece.replace(" ", SPACE_MARK): index for piece, index in symbols.items()}
+        protected = Lexicon.compile(marked).longest if symbols else None
         return cls(
-            character_map=CharacterMap.compile(rules) if (rules := model.character_map) else None,
+            character_map=CharacterMap.compile(rules, protected) if rules else None,
             adds_prefix=model.adds_prefix,
             squeezes_spaces=model.squeezes_spaces,
             words_are_apart=" " in pieces and not any(" " in piece.lstrip(" ") for piece in pieces),
             lexicon=Lexicon.compile(pieces),
+            user_defined=Lexicon.compile(symbols) if symbols else None,
             acceptor=acceptor,
             piece_weights=weights,
             byte_ids=np.array(sorted(np.flatnonzero(model.kinds == BYTE), key=model.surface)),
@@ -225,7 +252,7 @@ class PieceTransducer:
     def encode(self, chunks: pa.Array) -> pa.ListArray:
         """The output labels on the shortest path of each normalised chunk."""
         data, offsets = text_bytes(chunks)
-        starts, ends, pieces = self._shortest_paths(*self.lexicon.compose(data, offsets), len(data))
+        starts, ends, pieces = self._shortest_paths(*self._lattice(data, offsets), len(data))
         is_unknown = pieces == NO_PIECE
         if len(self.byte_ids):
             labels = np.where(is_unknown, ends - starts, 1)
@@ -238,6 +265,19 @@ class PieceTransducer:
             ids = np.where(is_unknown, self.unknown_id, pieces)[labels]
         return list_array(ids.astype(np.int32), offsets_of(labels)[starts.searchsorted(offsets)])
 
+    def _lattice(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        """The lexicon's arcs. All paths take the user-defined pieces, leftmost and longest."""
+        starts, ends, _ = arcs = self.lexicon.compose(data, offsets)
+        if not self.user_defined:
+            return arcs
+        firsts, stops = self.user_defined.longest(data, offsets)
+        taken = leftmost_matches(firsts, stops)
+        reserved_before = offsets_of(coverage(firsts[taken], stops[taken], len(data)))
+        stop_of = np.zeros(len(data), np.int64)
+        stop_of[firsts[taken]] = stops[taken]
+        allowed = (reserved_before[starts] == reserved_before[ends]) | (stop_of[starts] == ends)
+        return [part[allowed] for part in arcs]
+
     def _shortest_paths(
         self, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray, size: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from deckwash.functions.names import column
 from deckwash.llm.arrays import list_values, offsets_of
 from deckwash.llm.chunk_memo import ChunkMemo
-from deckwash.llm.piece_model import BYTE, CONTROL, NORMAL, PieceModel
+from deckwash.llm.piece_model import BYTE, CONTROL, NORMAL, USER_DEFINED, PieceModel
 from deckwash.llm.piece_transducer import PieceTransducer
 from deckwash.llm.tables import keep_batches_small
 from deckwash.llm.words import text_bytes
@@ -82,7 +82,7 @@ class PieceDecoder:
         surfaces = [model.surface(index) for index in range(len(model.pieces))]
         strips = model.adds_prefix or model.squeezes_spaces
         openings = [
-            surface.removeprefix(b" ") if strips and kind == NORMAL else surface
+            surface.removeprefix(b" ") if strips and kind in (NORMAL, USER_DEFINED) else surface
             for surface, kind in zip(surfaces, model.kinds, strict=True)
         ]
         self._surfaces = pa.array(surfaces + openings, pa.large_binary())

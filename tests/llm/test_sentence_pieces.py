@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from deckwash.llm import chunk_memo
+from deckwash.llm import chunk_memo, piece_transducer
 from deckwash.llm.piece_model import PieceModel
 from deckwash.llm.piece_transducer import PieceTransducer
 from deckwash.llm.queries import PIECE_MODEL, tokenizer_path
@@ -21,8 +21,12 @@ from tests.llm.corpus import ODD_TEXTS, prose
 # Characters that NFKC composes, expands, turns into spaces or deletes.
 REWRITTEN = "aeA \u0301\u0302\u0323\u1100\u1161\u11a8ｶﾞﬁ½¨\u3000\u200b\t\x00\x01▁"
 
+# User-defined pieces that overlap one another, ordinary pieces and the rules of NFKC.
+SYMBOLS = ["<Turn>", "<Turn>>", "n><", "\n", "\n\n", "▁<é", "=a=", "ﬁ½", "\u0302A"]
+
+TAGGED = st.lists(st.sampled_from([*SYMBOLS, *"=a <é>e", "Turn", "the"]), max_size=20).map("".join)
 PLAIN = st.text("aehnrst.=  \n▁é語🙂", max_size=60)
-TEXTS = st.lists(st.text() | PLAIN | st.text(REWRITTEN, max_size=20), max_size=12)
+TEXTS = st.lists(st.text() | PLAIN | TAGGED | st.text(REWRITTEN, max_size=20), max_size=12)
 
 # Appended to a model file, these fields override its algorithm and its normaliser's options.
 AS_UNIGRAM = b"\x12\x02\x18\x01"
@@ -37,6 +41,11 @@ def with_rules(name: str) -> bytes:
     return SentencePieceNormalizer(rule_name=name).serialized_model_proto() + LOOSE_WITH_PREFIX
 
 
+def with_symbols(symbols: list[str]) -> bytes:
+    entries = (b"\x0a%c%b\x18\x04" % (len(text), text) for text in map(str.encode, symbols))
+    return b"".join(b"\x0a%c%b" % (len(entry), entry) for entry in entries)
+
+
 VARIANTS = {
     "as is": b"",
     "tight": SQUEEZING,
@@ -44,6 +53,9 @@ VARIANTS = {
     "nfkc": with_rules("nmt_nfkc") + SQUEEZING,
     "case folding": with_rules("nmt_nfkc_cf"),
     "no byte fallback": NO_BYTE_FALLBACK,
+    "symbols": with_symbols(SYMBOLS),
+    "a symbol across words": with_symbols([*SYMBOLS, "e▁the"]),
+    "symbols and rules": with_symbols(SYMBOLS) + with_rules("nmt_nfkc_cf") + SQUEEZING,
 }
 
 
@@ -85,6 +97,7 @@ def test_any_ids_decode_as_in_the_library(codec, lists):
 
 def test_runs_and_long_words_equal_the_librarys_when_the_memo_overflows(codec, monkeypatch):
     monkeypatch.setattr(chunk_memo, "MEMO_BYTES", 1000)
+    monkeypatch.setattr(piece_transducer, "MAX_KNOWN_ARCS", 100)
     encode, _, library = codec
     runs = [f"a{mark * length}b" for mark in " =a" for length in (*range(70), 131, 30_001)]
     for texts in (runs, [prose(800, 0).replace(" ", "")], runs):
@@ -97,6 +110,14 @@ def test_rules_and_unknown_runs_end_with_their_text(codec):
     assert encode(texts) == [library.encode(text or "") for text in texts]
 
 
+def test_user_defined_pieces_stay_whole_and_decode_as_in_the_library(codec):
+    encode, decode, library = codec
+    texts = [*SYMBOLS, "<é", "the<Turn>><Turn><Turn>the", "a=a=a=\n\n\n", "e\u0302A ﬁ½ ﬁ", "the the"]
+    ids = encode(texts)
+    assert ids == library.encode(texts)
+    assert decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == library.decode(ids)
+
+
 def test_a_unigram_model_takes_a_most_probable_path(tmp_path):
     path = altered_model(tmp_path, AS_UNIGRAM + NO_PREFIX)
     library, texts = SentencePieceProcessor(path), [*prose(500, 1).split(), "x🜚y", "語🙂"]
@@ -105,9 +126,17 @@ def test_a_unigram_model_takes_a_most_probable_path(tmp_path):
         assert sum(map(library.get_score, ids)) == sum(map(library.get_score, library.encode(text)))
 
 
-def test_a_model_that_cannot_be_compiled_is_refused(tmp_path):
-    with pytest.raises(ValueError, match="a character map for decoding"):
-        PieceModel.load(altered_model(tmp_path, WITH_DECODING_MAP))
+@pytest.mark.parametrize(
+    ("change", "reason"),
+    [
+        (WITH_DECODING_MAP, "a character map for decoding"),
+        (with_symbols(["<a b>"]), "with a plain space"),
+        (with_symbols(["<Turn>"]) + AS_UNIGRAM, "outside a BPE model"),
+    ],
+)
+def test_a_model_that_cannot_be_compiled_is_refused(tmp_path, change, reason):
+    with pytest.raises(ValueError, match=reason):
+        PieceModel.load(altered_model(tmp_path, change))
 
 
 def test_documents_are_encoded_whole_and_without_a_shuffle(documents):
