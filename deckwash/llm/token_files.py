@@ -54,8 +54,9 @@ def write_token_files(
 
     ``folder`` must be in a store that Arrow can open on every executor, and must not hold a
     finished dataset. A null or empty text is stored as ``end_id`` alone. Rows without an id come
-    first; rows that share one are all stored, ordered by a hash of the text. A document is never
-    divided between files. Other columns are ignored, and an empty table gives an empty manifest.
+    first; rows that share one are all stored, ordered by a hash of the text, and very many equal
+    rows are shared among tasks. A document is never divided between files. Other columns are
+    ignored, and an empty table gives an empty manifest.
     """
     if not 0 <= end_id < 2**31:
         raise ValueError("end_id must be a token id.")
@@ -71,11 +72,7 @@ def write_token_files(
         for sequence, members in groupby(documents, itemgetter(0)):
             yield _write_file(frames, sequence, members, id_bytes)
 
-    texts = id_and_text(docs, id_column, text_column)
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = min(max(math.ceil(text_bytes / TEXT_BYTES_PER_TASK), 2), MAX_WRITING_TASKS)
-    ordered = texts.repartitionByRange(tasks, "doc_id", F.xxhash64("text"))
-    ordered = ordered.sortWithinPartitions("doc_id", F.xxhash64("text"))
+    ordered = _in_id_order(id_and_text(docs, id_column, text_column))
     written = ordered.mapInArrow(write, FILES_SCHEMA)
     files = store(written.withColumn("task", F.spark_partition_id()))
     _with_starts(files).write.parquet(f"{folder}/manifest")
@@ -120,6 +117,16 @@ def read_documents(wanted: DataFrame, folder: str, id_column: str = "doc_id") ->
     return _read(requests, folder, packed=False)
 
 
+def _in_id_order(texts: DataFrame) -> DataFrame:
+    """Sorted ranges, one per task. Equal rows are interchangeable, so their origin divides them."""
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = min(max(math.ceil(text_bytes / TEXT_BYTES_PER_TASK), 2), MAX_WRITING_TASKS)
+    order = F.col("doc_id"), F.xxhash64("text")
+    tagged = texts.withColumn("origin", F.spark_partition_id())
+    ranged = tagged.repartitionByRange(tasks, *order, "origin").drop("origin")
+    return ranged.sortWithinPartitions(*order)
+
+
 def _encode(
     batches: Iterator[pa.RecordBatch], encoder: TextEncoder, end_id: int
 ) -> Iterator[tuple[int | None, np.ndarray]]:

@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
+from deckwash.llm import token_files
 from deckwash.llm.queries import WORD_TOKENIZER, tokenizer_path
 from deckwash.llm.seekable_frames import FrameReader, FrameWriter
 from deckwash.llm.text_encoder import TextEncoder
@@ -92,6 +93,18 @@ def test_documents_come_back_in_id_order_and_one_by_one(spark, documents, table,
         write_token_files(docs, folder, path, end_id=2)
 
 
+def test_a_row_that_fills_half_of_the_table_is_shared_among_tasks(spark, table, out, monkeypatch):
+    monkeypatch.setattr(token_files, "TEXT_BYTES_PER_TASK", 800)
+    rows = spark.range(0, 1200, numPartitions=12)
+    docs = rows.selectExpr("if(id % 2 = 0, 600, id) AS doc_id", "'same' AS text")
+    manifest = write_token_files(docs, out, tokenizer_path(WORD_TOKENIZER), end_id=2)
+    assert max(file.documents for file in manifest.collect()) < 300
+    found = read_token_files(spark, out).orderBy("start").collect()
+    assert [row.doc_id for row in found] == sorted([600] * 600 + list(range(1, 1200, 2)))
+    assert [row.start for row in found] == list(range(0, 2400, 2))
+    assert read_documents(table("doc_id long", [600]), out).count() == 600
+
+
 def test_an_empty_table_gives_an_empty_dataset(spark, documents, out):
     write_token_files(documents([]), out, tokenizer_path(WORD_TOKENIZER), end_id=2)
     assert read_token_files(spark, out).collect() == []
