@@ -24,6 +24,7 @@ from deckwash.llm.arrays import run_offsets
 from deckwash.llm.packing import narrow, pack, unpack
 from deckwash.llm.tables import row_bytes, row_digest
 from deckwash.operators.joins import find_hot_keys
+from deckwash.session import widen_shuffles
 
 SHARD_BYTES = 6 * 1024**2
 MIN_SHARDS = 4
@@ -119,6 +120,7 @@ def deal_into_shards(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, Exc
     any others. Where one id is hot, its equal rows are combined and counted in ``copies``.
     """
     total_bytes = texts.agg(F.sum(row_bytes())).first()[0] or 0
+    widen_shuffles(texts.sparkSession, total_bytes)
     shards = max(math.ceil(total_bytes / shard_bytes), MIN_SHARDS)
     is_hot = find_hot_keys(texts, ["doc_id"])
     combined = texts.where(is_hot).groupBy(*texts.columns).agg(F.count("*").alias("copies"))

@@ -17,6 +17,7 @@ from deckwash.llm.sentence_pieces import encode_documents
 from deckwash.llm.substring_dedup import remove_repeated_passages
 from deckwash.llm.token_files import read_token_files, write_token_files
 from deckwash.llm.toxicity import classify_toxicity
+from deckwash.sources.files import read_table
 from deckwash.workspace import new_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -31,8 +32,8 @@ DECISION_THRESHOLD = 0.3
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table of the folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One Parquet table of the folder. The session's shuffles are widened to suit its size."""
+    return read_table(spark, data_dir, name)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
