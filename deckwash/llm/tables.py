@@ -42,9 +42,9 @@ def row_digest(id_column: str = "doc_id", text_column: str = "text") -> Column:
     return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
 
 
-def lot(seed: int) -> Column:
-    """A number from 0 to 1 that a hash of ``doc_id`` draws, the same after every retry."""
-    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**52)) / 2**52
+def lot(seed: int, key: str = "doc_id") -> Column:
+    """A number from 0 to 1 that a hash of the column ``key`` draws, the same after every retry."""
+    return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(2**52)) / 2**52
 
 
 def binary_labels(labels: DataFrame, id_column: str, label_column: str) -> DataFrame:

@@ -18,22 +18,50 @@ from pyspark.sql import functions as F
 
 from deckwash.llm.packing import pack, unpack
 from deckwash.llm.subword_model import SubwordModel, SubwordSettings, train_subword_model
-from deckwash.llm.tables import attach, binary_labels, id_and_text, lot, row_bytes, store
+from deckwash.llm.tables import (
+    attach,
+    binary_labels,
+    id_and_text,
+    lot,
+    row_bytes,
+    row_digest,
+    store,
+)
 from deckwash.llm.words import slices
-from deckwash.workspace import release
+from deckwash.workspace import tidy
 
 
 @dataclass(frozen=True)
 class TrainingSample:
     """Training sees about ``shards * shard_bytes`` of whole labelled texts, or all if less.
 
-    The sample is chosen by a hash of the id, and a class may fill a quarter of it however rare.
+    A class may fill a quarter of the sample however rare it is. Repeated rows count once, and each
+    is drawn by a hash of its id and text, so the bounds hold however many texts share an id.
     """
 
     shards: int = 12
     shard_bytes: int = 4 * 1024**2
 
-
+    def draw(self, texts: DataFrame, labels: DataFrame, seed: int) -> tuple[DataFrame, np.ndarray]:
+        """The labelled examples, one shard to a partition, and the share taken of each class."""
+        keyed = texts.withColumn("row", row_digest())
+        sizes = keyed.select("doc_id", "row", row_bytes().alias("bytes"))
+        labelled = store(attach(sizes, store(labels), "doc_id").dropna().distinct())
+        class_bytes = dict(labelled.groupBy("label").sum("bytes").collect())
+        available = np.array([class_bytes.get(label, 0) + 1.0 for label in (0, 1)])
+        budget = self.shards * self.shard_bytes
+        quotas = np.minimum(available, budget * (available / available.sum()).clip(0.25, 0.75))
+        taken = np.minimum(available, budget - quotas[::-1])
+        rates = taken / available
+        shards = min(math.ceil(taken.sum() / self.shard_bytes), self.shards)
+
+        rate = F.when(F.col("label") == 1, rates[1]).otherwise(rates[0])
+        chosen = store(labelled.where(lot(seed, "row") < rate).select("row", "label"))
+        examples = attach(keyed, chosen, "row").where("label IS NOT NULL").distinct()
+        return examples.repartitionById(shards, F.pmod(F.hash("row"), F.lit(shards))), rates
+
+
+@tidy
 def fit_toxicity_model(
     texts: DataFrame,
     labels: DataFrame,
@@ -41,22 +69,8 @@ def fit_toxicity_model(
     sample: TrainingSample = TrainingSample(),
 ) -> SubwordModel:
     """Fit to `id_and_text` and `binary_labels`. Without labels every score is 0.5."""
-    labels = store(labels)
-    sizes = attach(texts.select("doc_id", row_bytes().alias("bytes")), labels, "doc_id")
-    class_bytes = dict(sizes.groupBy("label").sum("bytes").collect())
-    available = np.array([class_bytes.get(label, 0) + 1.0 for label in (0, 1)])
-    budget = sample.shards * sample.shard_bytes
-    quotas = np.minimum(available, budget * (available / available.sum()).clip(0.25, 0.75))
-    taken = np.minimum(available, budget - quotas[::-1])
-    rates = taken / available
-    shards = min(math.ceil(taken.sum() / sample.shard_bytes), sample.shards)
-
-    rate = F.when(F.col("label") == 1, rates[1]).otherwise(rates[0])
-    chosen = store(labels.where(lot(settings.seed) < rate))
-    examples = attach(texts, chosen, "doc_id").where("label IS NOT NULL").distinct()
-    dealt = examples.repartitionById(shards, F.pmod(F.hash("doc_id"), F.lit(shards)))
-    trained = dealt.mapInArrow(partial(_train_shard, settings), "model binary").collect()
-    release(labels, chosen)
+    shards, rates = sample.draw(texts, labels, settings.seed)
+    trained = shards.mapInArrow(partial(_train_shard, settings), "model binary").collect()
     models = [SubwordModel(settings.bucket_bits, *unpack(row.model)) for row in trained]
     untrained = train_subword_model(pa.array([], pa.string()), np.zeros(0, np.int64), settings)
     return _average(models or [untrained], settings.dimensions, rates)

@@ -3,7 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from deckwash.llm.tables import binary_labels, row_bytes
 from deckwash.llm.toxicity import TrainingSample, classify_toxicity
 from tests.llm.corpus import ODD_TEXTS, prose, words
 
@@ -41,6 +43,16 @@ def test_unlabelled_and_misspelled_abuse_is_found(documents, table, one_in, samp
     assert scores[None] == pytest.approx(scores[0])
 
 
+def test_shards_keep_their_size_when_a_third_of_the_texts_share_an_id(spark, table):
+    texts = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "md5(string(id)) text")
+    labels = table(LABELS, [(n, int(n % 3 == 0)) for n in range(9000)])
+    sample = TrainingSample(shards=4, shard_bytes=50_000)
+    shards, rates = sample.draw(texts, binary_labels(labels, "doc_id", "toxic"), seed=0)
+    sizes = shards.groupBy(F.spark_partition_id()).agg(F.sum(row_bytes())).collect()
+    assert [size for _, size in sizes] == pytest.approx([50_000] * 4, rel=0.2)
+    assert shards.where("doc_id = 0").count() == pytest.approx(3000 * rates[1], rel=0.2)
+
+
 def test_without_labels_the_classifier_is_undecided(documents, table):
     assert classify_toxicity(documents([(1, "a")]), table(LABELS, [])).collect() == [(1, 0.5)]
 
