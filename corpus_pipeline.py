@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from deckwash.llm.jaccard_join import drop_near_duplicates
 from deckwash.llm.mixing import mix_sources
 from deckwash.llm.quality_rules import drop_low_quality
-from deckwash.llm.queries import PIECE_MODEL, corpus_table, temperature_rates, tokenizer_path
+from deckwash.llm.queries import PIECE_MODEL, temperature_rates, tokenizer_path
 from deckwash.llm.sentence_pieces import encode_documents
 from deckwash.llm.substring_dedup import remove_repeated_passages
 from deckwash.llm.tables import store, unused_name
+from deckwash.sources.files import read_table
 from deckwash.workspace import release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject. Their threshold is calibrated on ``labels``."""
-    return drop_low_quality(docs, corpus_table(spark, sf_dir, "labels"))
+    return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = corpus_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     for _, apply_stage in STAGES:
         previous, docs = docs, store(apply_stage(spark, docs, sf_dir))
         release(previous)
