@@ -31,11 +31,6 @@ MIXING_TEMPERATURE = 2.0
 DECISION_THRESHOLD = 0.3
 
 
-def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table of the folder. The session's shuffles are widened to suit its size."""
-    return read_table(spark, data_dir, name)
-
-
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, which defaults to the TOKENIZER_DIR environment variable."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -53,18 +48,18 @@ def temperature_rates(docs: DataFrame) -> DataFrame:
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of vectors of one label that are linked by cosines of 0.98 or more."""
-    return embedding_classes(corpus_table(spark, data_dir, "embeddings"), 0.98, within="label")
+    return embedding_classes(read_table(spark, data_dir, "embeddings"), 0.98, within="label")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that are linked by having 85% of their four-word shingles in common."""
-    docs = corpus_table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents")
     return jaccard_classes(docs, JoinSettings(width=4, threshold=0.85))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, repeated or left out to meet the sources' target weights, and shuffled."""
-    docs = corpus_table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents")
     return mix_sources(docs, temperature_rates(docs))
 
 
@@ -72,7 +67,7 @@ def sentence_piece_ids(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them restores its text."""
-    docs = corpus_table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents")
     encoded = encode_documents(docs, tokenizer_path(PIECE_MODEL, tokenizer_dir))
     return encoded.select("doc_id", "ids", "n_tokens", "round_trip")
 
@@ -80,27 +75,27 @@ def sentence_piece_ids(
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be labelled good. A fifth of the labels is held out."""
     held_out = in_fold(0, 5)
-    labels = corpus_table(spark, data_dir, "labels").where(~held_out)
-    scores = classify_quality(corpus_table(spark, data_dir, "documents"), labels)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scores = classify_quality(read_table(spark, data_dir, "documents"), labels)
     return _predictions(scores, held_out)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability and perplexity. A seventh of the documents is held out."""
-    return score_documents(corpus_table(spark, data_dir, "documents"), in_fold(2, 7))
+    return score_documents(read_table(spark, data_dir, "documents"), in_fold(2, 7))
 
 
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the passages of 50 words or more that an earlier document holds too."""
-    cut = remove_repeated_passages(corpus_table(spark, data_dir, "documents"))
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "text", "removed_spans", "n_removed_words")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be labelled toxic. A quarter of the labels is held out."""
     held_out = in_fold(2, 4)
-    labels = corpus_table(spark, data_dir, "labels").where(~held_out)
-    scores = classify_toxicity(corpus_table(spark, data_dir, "documents"), labels)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scores = classify_toxicity(read_table(spark, data_dir, "documents"), labels)
     return _predictions(scores, held_out)
 
 
@@ -110,7 +105,7 @@ def token_file_digests(
     """Write the corpus as token files, read them back, and give each document's place and CRC."""
     folder = output or new_folder(spark, "tokens")
     tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
-    docs = corpus_table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, folder, tokenizer, end_id=END_OF_DOCUMENT_ID)
     return read_token_files(spark, folder, packed=True).select(
         "doc_id",
@@ -122,7 +117,7 @@ def token_file_digests(
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule statistics, its anomaly score, and whether it is kept."""
-    docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return judge_quality(docs, labels)
 
 

@@ -99,8 +99,9 @@ def remove_repeated_passages(
     of each cut in code points of the old text, and the number of words removed. Words are compared
     with A-Z lowered. A cut takes the white space after it along, and a text without a cut, such as
     a null or empty one, is unchanged. Repeats within a document or between rows that share an id
-    stay. A row without an id neither loses text nor makes another lose any. An empty table stays
-    empty.
+    stay. Where different texts share an id, later documents lose their exact repeats of them all,
+    and their near repeats of one of them. A row without an id neither loses text nor makes another
+    lose any. An empty table stays empty.
     """
     spans = _repeated_spans(id_and_text(docs, id_column, text_column).dropna(), settings)
     row, found = unused_name(docs, "_row"), unused_name(docs, "_found")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from deckwash.llm import queries
+from deckwash.sources.files import read_table
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import split
 from tests.llm.test_jaccard_join import brute_force
@@ -41,7 +42,7 @@ def test_held_out_labels_are_predicted_and_never_learned(
     assert np.mean([row.predicted == truth[row.doc_id] for row in tested]) > 0.94
 
     flipped = F.when(queries.in_fold(fold, folds), 1 - F.col(label)).otherwise(F.col(label))
-    labels = queries.corpus_table(spark, medium_data, "labels").withColumn(label, flipped)
+    labels = read_table(spark, medium_data, "labels").withColumn(label, flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{medium_data}/documents.parquet")
     assert_same_rows(query(spark, str(tmp_path)).collect(), found)

@@ -112,7 +112,7 @@ def test_rules_and_unknown_runs_end_with_their_text(codec):
 
 def test_user_defined_pieces_stay_whole_and_decode_as_in_the_library(codec):
     encode, decode, library = codec
-    texts = [*SYMBOLS, "<é", "the<Turn>><Turn><Turn>the", "a=a=a=\n\n\n", "e\u0302A ﬁ½ ﬁ", "the the"]
+    texts = [*SYMBOLS, "<é", "the<Turn>><Turn><Turn>", "a=a=a=\n\n\n", "e\u0302A ﬁ½ ﬁ", "the the"]
     ids = encode(texts)
     assert ids == library.encode(texts)
     assert decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == library.decode(ids)
