@@ -11,6 +11,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # One run compiles a few hundred small plans; the default cache holds only a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, compiling a plan asks Spark's driver for each unknown name.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
