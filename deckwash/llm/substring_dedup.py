@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from fractions import Fraction
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -31,6 +32,7 @@ from deckwash.llm.arrays import (
     offsets_of,
     owners,
     ranges,
+    run_offsets,
 )
 from deckwash.llm.compact_windows import CompactWindows
 from deckwash.llm.exchange import (
@@ -309,26 +311,40 @@ def similar_spans(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The first and end words of the spans that are similar enough to a span of the source.
 
-    Equal shingles are chained for as long as they advance in both texts. A stretch of a chain
-    that is a passage long is verified by its matches over the union of the two spans it covers.
+    Equal shingles are chained for as long as they advance in both texts. Every stretch of a chain
+    that is a passage long or longer is verified by its matches over the union of its two spans.
     """
     here, there = _equal_shingles(shingles, starts, source_shingles, source_starts)
-    chain = np.cumsum(np.diff(there, prepend=-1) <= 0)
-    first, last = _shortest_stretches(here, settings.min_shingles - 1)
-    common = last - first + 1
-    union = (here[last] - here[first] + 1) + (there[last] - there[first] + 1) - common
-    similar = (common >= settings.threshold * union) & (chain[first] == chain[last])
-    return merge_intervals(here[first[similar]], here[last[similar]] + settings.shingle_words)
-
-
-def _shortest_stretches(places: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and last index of the shortest stretches of ``reach`` that open or close at a place."""
-    ahead = places.searchsorted(places + reach)
-    opening = np.flatnonzero(ahead < len(places))
-    is_passed_over = np.bincount(ahead[opening], minlength=len(places)) == 0
-    closing = np.flatnonzero(is_passed_over & (places >= places[:1] + reach))
-    behind = places.searchsorted(places[closing] - reach, "right") - 1
-    return np.concatenate([opening, behind]), np.concatenate([ahead[opening], closing])
+    chains = np.cumsum(np.diff(there, prepend=-1) <= 0)
+    first, last = _similar_stretches(chains, here, there, settings)
+    return merge_intervals(here[first], here[last] + settings.shingle_words)
+
+
+def _similar_stretches(
+    chains: np.ndarray, here: np.ndarray, there: np.ndarray, settings: PassageSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of the longest similar passage that closes at each match, if any does.
+
+    ``common >= threshold * union`` holds from match i to match j just if ``loss[i]`` is at least
+    ``loss[j] - slack``, so the running maximum of the loss tells the earliest such i.
+    """
+    part, whole = _ratio(settings.threshold)
+    loss, slack = part * (here + there) - (part + whole) * np.arange(len(here)), whole - part
+
+    # Each chain is lifted clear of those before it, so that no stretch opens in one of them.
+    runs = run_offsets(chains)
+    low, high = np.minimum.reduceat(loss, runs[:-1]), np.maximum.reduceat(loss, runs[:-1])
+    loss += np.repeat(offsets_of(high - low + slack + 1)[:-1] - low, np.diff(runs))
+
+    first = np.maximum.accumulate(loss).searchsorted(loss - slack)
+    last = np.flatnonzero(here - here[first] + 1 >= settings.min_shingles)
+    return first[last], last
+
+
+@cache
+def _ratio(threshold: float) -> tuple[int, int]:
+    """The threshold in whole numbers, so that rounding rejects no passage that just meets it."""
+    return Fraction(threshold).limit_denominator().as_integer_ratio()
 
 
 def _equal_shingles(

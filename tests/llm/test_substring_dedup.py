@@ -1,5 +1,7 @@
 """Removal of repeated passages against a search of all 50-word runs."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -16,6 +18,11 @@ def unique_words(label, count):
     return [f"{label}é{index}" for index in range(count)]
 
 
+def shingled(tokens):
+    starts = np.arange(len(tokens) - 4)
+    return hash_windows(scramble(np.array(tokens)), starts, 5), starts
+
+
 def exactly_repeated(rows, length=50):
     """For each row, the positions of words in a run that a smaller id holds too."""
     runs, first_holder = [], {}
@@ -84,10 +91,6 @@ def test_near_copies_are_cut_and_looser_ones_stay(documents):
 
 @pytest.mark.parametrize("edit", [[], [1000], [1000, 1001]], ids=["gap", "swap", "insertion"])
 def test_a_near_copy_is_aligned_across_a_refrain(edit):
-    def shingled(tokens):
-        starts = np.arange(len(tokens) - 4)
-        return hash_windows(scramble(np.array(tokens)), starts, 5), starts
-
     source = [at % 20 if at % 20 < 8 else at for at in range(240)]
     copy = [word for at in range(240) for word in (edit if at % 50 == 45 else [source[at]])]
     settings = PassageSettings(threshold=0.75)
@@ -95,5 +98,36 @@ def test_a_near_copy_is_aligned_across_a_refrain(edit):
     assert (firsts.tolist(), ends.tolist()) == ([0], [len(copy)])
 
 
+@pytest.mark.parametrize("length", [80, 98])
+def test_a_long_passage_is_similar_although_none_of_its_shortest_parts_is(length):
+    source = list(range(length))
+    copy = source[: length // 2 - 1] + [1000, 1001] + source[length // 2 + 1 :]
+    firsts, ends = similar_spans(*shingled(copy), *shingled(source), PassageSettings())
+    assert (firsts.tolist(), ends.tolist()) == ([0], [length])
+
+
+@pytest.mark.parametrize(("removed", "added"), [(2, 2), (3, 3), (0, 9), (9, 0)])
+def test_similar_spans_equal_a_search_of_all_stretches(removed, added):
+    def runs(tokens):
+        return [tuple(tokens[at : at + 5]) for at in range(len(tokens) - 4)]
+
+    def similar_words(own, known):
+        matches = [(at, known.index(run)) for at, run in enumerate(own) if run in known]
+        for (first, low), (last, high) in combinations(matches, 2):
+            if last - first >= 45:
+                ours, theirs = set(own[first : last + 1]), set(known[low : high + 1])
+                if 5 * len(ours & theirs) >= 4 * len(ours | theirs):
+                    yield from range(first, last + 5)
+
+    for length in (57, 58, 60, 66, 67, 80, 100):
+        source = list(range(length))
+        for at in range(0, length, 7):
+            edited = source[:at] + list(range(1000, 1000 + added)) + source[at + removed :]
+            for copy in (edited, edited[20:] + edited[:20]):
+                spans = similar_spans(*shingled(copy), *shingled(source), PassageSettings())
+                found = {word for span in zip(*spans) for word in range(*span)}
+                assert found == set(similar_words(runs(copy), runs(source)))
+
+
 def test_an_empty_table_stays_empty(documents):
     assert remove_repeated_passages(documents([])).collect() == []
