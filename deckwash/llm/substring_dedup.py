@@ -3,19 +3,22 @@
 1. `CompactWindows` give the min-hashes of every passage's word shingles under several hash
    functions, and each min-hash is looked up across the corpus.
 2. Where the windows of enough hash functions are shared and overlap, the text is a candidate.
-3. Candidates are verified in two ways. Each is aligned with the documents that first held enough
-   of its min-hashes, which finds near copies. And all candidates are compared by digest, which
-   finds every exact repeat, whoever held its min-hashes first.
+3. All candidates are compared by digest, which finds every exact repeat.
+4. A passage is open while it has uncut words although earlier documents, taken together, hold
+   enough of its shingles. It is aligned with the first holders of its min-hashes and then, if it
+   is still open, with every distinct earlier holder that could cut another word.
 
-A passage that a million documents share costs a million comparisons, not their square.
+A passage that a million documents copy from its first holder costs a million comparisons, not
+their square. Only passages that stay open cost more, in proportion to their distinct holders.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cache, partial
+from functools import cache, partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -33,13 +36,17 @@ from deckwash.llm.arrays import (
     owners,
     ranges,
     run_offsets,
+    scramble,
+    sums,
 )
 from deckwash.llm.compact_windows import CompactWindows
 from deckwash.llm.exchange import (
+    MIN_SHARDS,
     SHARD_BYTES,
     Exchange,
     Inbox,
     deal_into_shards,
+    pair_up,
     read_replies,
     unit_of,
 )
@@ -50,9 +57,20 @@ from deckwash.workspace import release, tidy
 # A much-copied source is repeated, so that no task aligns more than about this many copies with it.
 COPIES_PER_SALT = 200
 
+# A block of holders has about as many shingles as a shard of such text has words.
+TEXT_BYTES_PER_WORD = 6
+
 # `bounds` alternates the first and the end word of each candidate region; `words` hashes them.
+# `signatures` are the shared min-hashes, and `signed_at` the words at which their windows open.
 CANDIDATES_SCHEMA = (
-    "unit long, doc_id long, row binary, bounds array<int>, words array<int>, sources array<long>"
+    "unit long, doc_id long, row binary, bounds array<int>, words array<int>, sources array<long>, "
+    "signatures array<long>, signed_at array<int>"
+)
+# `shingles` are those that other documents hold, and `starts` their first words. An open passage
+# has `uncut` words and a serial number. One without is a source, numbered by a hash of its content.
+PASSAGES_SCHEMA = (
+    "passage long, doc_id long, row binary, signatures array<long>, shingles array<long>, "
+    "starts array<int>, uncut array<int>"
 )
 SPANS_SCHEMA = "row binary, first long, end long"
 
@@ -85,6 +103,11 @@ class PassageSettings:
         """The number of shingles in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def min_matches(self) -> int:
+        """The fewest shingles that a repeat has in common with its source."""
+        return math.ceil(Fraction(*_ratio(self.threshold)) * self.min_shingles)
+
 
 def remove_repeated_passages(
     docs: DataFrame,
@@ -101,9 +124,8 @@ def remove_repeated_passages(
     of each cut in code points of the old text, and the number of words removed. Words are compared
     with A-Z lowered. A cut takes the white space after it along, and a text without a cut, such as
     a null or empty one, is unchanged. Repeats within a document or between rows that share an id
-    stay. Where different texts share an id, later documents lose their exact repeats of them all,
-    and their near repeats of one of them. A row without an id neither loses text nor makes another
-    lose any. An empty table stays empty.
+    stay. Where different texts share an id, later documents lose their repeats of them all. A row
+    without an id neither loses text nor makes another lose any. An empty table stays empty.
     """
     spans = _repeated_spans(id_and_text(docs, id_column, text_column).dropna(), settings)
     row, found = unused_name(docs, "_row"), unused_name(docs, "_found")
@@ -124,18 +146,30 @@ def _repeated_spans(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     """For each row with repeats, the first and end words of spans, which may overlap."""
     shards, exchange = deal_into_shards(texts, settings.shard_bytes)
 
-    def run(step: _CandidateSearch | _DigestCheck, rows: DataFrame, schema: str) -> DataFrame:
+    def run(
+        step: _CandidateSearch | _DigestCheck | _PassageSearch, rows: DataFrame, schema: str
+    ) -> DataFrame:
         return store(exchange.consult(rows, step.ask, _holders, step.conclude, schema))
 
     candidates = run(_CandidateSearch(settings, exchange), shards, CANDIDATES_SCHEMA)
-    exact = run(_DigestCheck(settings, exchange), candidates.drop("sources"), SPANS_SCHEMA)
-    near = _aligned_spans(candidates, settings)
-    both = exact.unionByName(near).distinct().groupBy("row")
-    spans = store(both.agg(F.flatten(F.collect_list(F.array("first", "end"))).alias("spans")))
-    release(candidates, exact, near)
+    regions = candidates.select("unit", "doc_id", "row", "bounds", "words")
+    exact = run(_DigestCheck(settings, exchange), regions, SPANS_SCHEMA)
+    copied = _spans_by_row(exact)
+    partly_cut = attach(candidates.drop("sources"), copied, "row")
+    passages = run(_PassageSearch(settings, exchange), partly_cut, PASSAGES_SCHEMA)
+    unsettled, sources = passages.where("size(uncut) > 0"), passages.where("size(uncut) = 0")
+    near = _aligned_spans(candidates, unsettled.select("row"), settings)
+    further = _further_spans(_still_open(unsettled, near), sources, settings)
+    spans = _spans_by_row(exact, near, further)
+    release(candidates, exact, copied, passages, near, further)
     return spans
 
 
+def _spans_by_row(*spans: DataFrame) -> DataFrame:
+    rows = reduce(DataFrame.unionByName, spans).distinct().groupBy("row")
+    return store(rows.agg(F.flatten(F.collect_list(F.array("first", "end"))).alias("spans")))
+
+
 @dataclass(frozen=True)
 class _Claims:
     """A shard's distinct keys, each with the smallest and the largest id that holds it there."""
@@ -207,10 +241,17 @@ class _CandidateSearch:
         joined = windows.overlapping(copied, source[copied], needed)
         copiers, sources = np.unique([holder[joined], source[joined]], axis=1)
 
+        shared = np.flatnonzero(is_shared)
+        shared = shared[np.argsort(windows.first[shared], kind="stable")]
+        signed_at = word_at[windows.first[shared]] - offsets[holder[shared]]
+        signed = offsets_of(np.bincount(holder[shared], minlength=len(shard)))
+
         columns = {name: shard[name] for name in ("unit", "doc_id", "row")} | {
             "bounds": list_array(bounds, 2 * regions),
             "words": list_array(region_words, offsets_of(ends - firsts)[regions]),
             "sources": list_array(sources, offsets_of(np.bincount(copiers, minlength=len(shard)))),
+            "signatures": list_array(windows.signature[shared].view(np.int64), signed),
+            "signed_at": list_array(signed_at.astype(np.int32), signed),
         }
         return pa.table(columns).filter(np.diff(regions) > 0)
 
@@ -247,6 +288,89 @@ class _DigestCheck:
         return pa.table({"row": rows["row"].take(texts), "first": firsts, "end": ends})
 
 
+@dataclass(frozen=True)
+class _PassageSearch:
+    """Finds the open passages, and those that share enough shingles to be the source of one."""
+
+    settings: PassageSettings
+    exchange: Exchange
+
+    def ask(self, rows: pa.Table) -> pa.Table:
+        hashes, text_of, _ = _sequences(rows["bounds"], rows["words"], self.settings.shingle_words)
+        doc_ids = rows["doc_id"].to_numpy()[text_of]
+        return _Claims.of(hashes, self.exchange).ask(unit_of(rows), doc_ids)
+
+    def conclude(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
+        settings = self.settings
+        hashes, text_of, starts = _sequences(rows["bounds"], rows["words"], settings.shingle_words)
+        is_shared, source = _Claims.of(hashes, self.exchange).outcome(replies)
+        is_copied = is_shared & (source < rows["doc_id"].to_numpy()[text_of])
+        places = text_of << 32 | starts
+        signatures, signed_at = list_values(rows["signatures"])[0], _places(rows["signed_at"])
+
+        def passages(
+            chosen: np.ndarray, firsts: np.ndarray, ends: np.ndarray, uncut: np.ndarray
+        ) -> pa.Table:
+            def within(values: np.ndarray, at: np.ndarray, lead: int = 0) -> pa.ListArray:
+                low, high = at.searchsorted(firsts - lead), at.searchsorted(ends)
+                return list_array(values[ranges(low, high - low)], offsets_of(high - low))
+
+            columns = {name: rows[name].take(firsts >> 32) for name in ("doc_id", "row")} | {
+                "signatures": within(signatures, signed_at, settings.min_shingles - 1),
+                "shingles": within(hashes[chosen].view(np.int64), places[chosen]),
+                "starts": within(starts[chosen].astype(np.int32), places[chosen]),
+                "uncut": within(uncut.astype(np.int32), uncut),
+            }
+            return pa.table(columns)
+
+        firsts, ends = _possible_spans(places[is_copied], settings.min_shingles, settings)
+        cuts = merge_intervals(*_places(rows["spans"]).reshape(-1, 2).T)
+        uncut = _outside(ranges(firsts, ends - firsts), *cuts)
+        is_open = _hold_any(firsts, ends, uncut)
+        unsettled = passages(is_copied, firsts[is_open], ends[is_open], uncut)
+        serials = unit_of(rows) << 32 | np.arange(len(unsettled))
+
+        firsts, ends = _possible_spans(places[is_shared], settings.min_matches, settings)
+        sources = passages(is_shared, firsts, ends, uncut[:0])
+        numbers = pa.array(np.concatenate([serials, _content_hashes(sources)]))
+        return pa.concat_tables([unsettled, sources]).add_column(0, "passage", numbers)
+
+
+def _places(positions: pa.ChunkedArray) -> np.ndarray:
+    """Each row's word positions, with the number of the row above their lowest 32 bits."""
+    values, offsets = list_values(positions)
+    return owners(np.diff(offsets)) << 32 | values
+
+
+def _content_hashes(passages: pa.Table) -> np.ndarray:
+    """A hash of each passage's shingles and of their distances from its start."""
+    starts, offsets = list_values(passages["starts"])
+    distances = starts - np.repeat(starts[offsets[:-1]], np.diff(offsets))
+    return sums(scramble(list_values(passages["shingles"])[0] + distances).view(np.int64), offsets)
+
+
+def _possible_spans(
+    places: np.ndarray, length: int, settings: PassageSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of ``length`` shingles or more that could be similar, given matches at `_places`.
+
+    No text is more similar to a span than one that has its matches and nothing between them.
+    """
+    texts, starts, packed = places >> 32, places & 0xFFFFFFFF, np.arange(len(places))
+    first, last = _similar_stretches(texts, starts, packed, length, settings.threshold)
+    return merge_intervals(places[first], places[last] + settings.shingle_words)
+
+
+def _outside(places: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The places that lie in none of these ascending spans."""
+    return places[firsts.searchsorted(places, "right") == ends.searchsorted(places, "right")]
+
+
+def _hold_any(firsts: np.ndarray, ends: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether each span holds one of these ascending places."""
+    return places.searchsorted(firsts) < places.searchsorted(ends)
+
+
 def _passages(texts: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Text, first word and end word of the unions of the passages that start at these words."""
     places = texts << 32 | starts
@@ -264,12 +388,13 @@ def _sequences(bounds: pa.Array, words: pa.Array, length: int) -> tuple[np.ndarr
 
 
 @tidy
-def _aligned_spans(candidates: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The spans of each candidate that are near copies of text in one of its sources.
+def _aligned_spans(candidates: DataFrame, rows: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The spans of these rows that are near copies of text in a first holder of their min-hashes.
 
     A source whose shared min-hashes lie far apart is no candidate, and has nothing to align with.
     """
-    copies = candidates.select("row", "bounds", "words", F.explode("sources").alias("doc_id"))
+    chosen = candidates.join(rows, "row", "left_semi")
+    copies = chosen.select("row", "bounds", "words", F.explode("sources").alias("doc_id"))
     salts = F.ceil(F.count("*") / COPIES_PER_SALT).alias("salts")
     demand = store(copies.groupBy("doc_id").agg(salts))
     sources = (
@@ -302,6 +427,135 @@ def _align_batches(
         yield pa.record_batch({"row": rows, "first": firsts, "end": ends})
 
 
+def _still_open(passages: DataFrame, spans: DataFrame) -> DataFrame:
+    """The passages that keep uncut words once these spans are cut too."""
+    cuts = spans.groupBy("row").agg(F.collect_set(F.struct("first", "end")).alias("cuts"))
+    is_cut = "exists(cuts, cut -> cut.first <= word AND word < cut.end)"
+    uncut = F.expr(f"filter(uncut, word -> cuts IS NULL OR NOT {is_cut})")
+    remaining = passages.join(cuts, "row", "left").withColumn("uncut", uncut)
+    return remaining.where("size(uncut) > 0").drop("cuts")
+
+
+@tidy
+def _further_spans(passages: DataFrame, sources: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The spans of open passages that are near copies of any earlier holder of their min-hashes.
+
+    Holders are dealt into blocks of bounded size, and a passage visits each block that has some.
+    """
+    passages = store(passages)
+    signature = F.explode(F.array_distinct("signatures")).alias("signature")
+    wanted = passages.select("passage", "doc_id", signature)
+    holders = store(_distinct_holders(sources, wanted, settings))
+    shingles = holders.agg(F.sum(F.size("starts"))).first()[0] or 0
+    blocks = max(math.ceil(shingles * TEXT_BYTES_PER_WORD / settings.shard_bytes), MIN_SHARDS)
+    block = F.pmod("passage", F.lit(blocks))
+    held = (
+        holders.select(block.alias("unit"), "doc_id", signature)
+        .groupBy("signature", "unit")
+        .agg(F.min("doc_id").alias("earliest"))
+    )
+    routes = (
+        wanted.join(held, "signature")
+        .where("earliest < doc_id")
+        .groupBy("passage", "unit")
+        .agg(F.count("*").alias("hits"))
+        .where(F.col("hits") >= settings.min_hashes)
+    )
+    visitors = passages.join(routes.drop("hits"), "passage")
+    align = partial(_align_with_holders, settings)
+    return store(pair_up(visitors, holders.withColumn("unit", block), align, SPANS_SCHEMA))
+
+
+def _distinct_holders(
+    sources: DataFrame, wanted: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    """The sources with enough min-hashes that later passages want. Of equal ones, the first."""
+    latest = wanted.groupBy("signature").agg(F.max("doc_id").alias("latest"))
+    chosen = (
+        sources.select("passage", "doc_id", F.explode("signatures").alias("signature"))
+        .groupBy("passage", "signature")
+        .agg(F.min("doc_id").alias("earliest"))
+        .join(latest, "signature")
+        .where("earliest < latest")
+        .groupBy("passage")
+        .agg(F.min("earliest").alias("doc_id"), F.collect_list("signature").alias("signatures"))
+        .where(F.size("signatures") >= settings.min_hashes)
+    )
+    keys = ["passage", "doc_id"]
+    return sources.select(*keys, "shingles", "starts").join(chosen, keys).dropDuplicates(keys)
+
+
+def _align_with_holders(settings: PassageSettings, passages: pa.Table, rows: pa.Table) -> pa.Table:
+    found = [np.zeros((3, 0), np.int64)]
+    if len(passages):
+        holders = _Holders(rows, settings)
+        for at, doc_id in enumerate(passages["doc_id"].to_numpy()):
+            names = "signatures", "shingles", "starts", "uncut"
+            passage = (passages[name][at].values.to_numpy() for name in names)
+            for firsts, ends in holders.spans_of(doc_id, *passage):
+                found.append(np.array([np.full(len(firsts), at), firsts, ends]))
+    numbers, firsts, ends = np.hstack(found)
+    return pa.table({"row": passages["row"].take(numbers), "first": firsts, "end": ends})
+
+
+class _Postings:
+    """For each key, the texts that hold it."""
+
+    def __init__(self, keys: np.ndarray, texts: np.ndarray) -> None:
+        self.keys, numbers = numbered_distinct(keys.view(np.uint64))
+        pairs = np.sort(numbers << 32 | texts)
+        pairs = pairs[run_offsets(pairs)[:-1]]
+        self.texts, self.offsets = pairs & 0xFFFFFFFF, run_offsets(pairs >> 32)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The index of each of these keys, once with every text that holds it."""
+        sides = (self.keys.searchsorted(keys.view(np.uint64), side) for side in ("left", "right"))
+        low, high = (self.offsets[side] for side in sides)
+        return owners(high - low), self.texts[ranges(low, high - low)]
+
+
+class _Holders:
+    """A block of sources, indexed by their min-hashes and by their shingles."""
+
+    def __init__(self, rows: pa.Table, settings: PassageSettings) -> None:
+        self.settings, self.doc_ids = settings, rows["doc_id"].to_numpy()
+        self.shingles, self.offsets = list_values(rows["shingles"])
+        self.starts = list_values(rows["starts"])[0].astype(np.int64)
+        signatures, signed = list_values(rows["signatures"])
+        self.by_shingle = _Postings(self.shingles, owners(np.diff(self.offsets)))
+        self.by_signature = _Postings(signatures, owners(np.diff(signed)))
+
+    def spans_of(
+        self,
+        doc_id: int,
+        signatures: np.ndarray,
+        shingles: np.ndarray,
+        starts: np.ndarray,
+        uncut: np.ndarray,
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The similar spans of a passage with each earlier holder that cuts another word."""
+        settings, starts = self.settings, starts.astype(np.int64)
+        _, sharing = self.by_signature.find(np.unique(signatures))
+        hits = np.bincount(sharing, minlength=len(self.doc_ids))
+        is_source = (hits >= settings.min_hashes) & (self.doc_ids < doc_id)
+        if not is_source.any():
+            return
+        matches, texts = self.by_shingle.find(shingles)
+        is_source &= np.bincount(texts, minlength=len(is_source)) >= settings.min_matches
+        places = np.sort((texts << 32 | starts[matches])[is_source[texts]])
+        firsts, ends = _possible_spans(places, settings.min_shingles, settings)
+        sources, firsts, ends = firsts >> 32, firsts & 0xFFFFFFFF, ends & 0xFFFFFFFF
+        is_untried = np.ones(len(sources), bool)
+        while (is_promising := is_untried & _hold_any(firsts, ends, uncut)).any():
+            source = sources[is_promising.argmax()]
+            own = slice(*self.offsets[source : source + 2])
+            spans = similar_spans(shingles, starts, self.shingles[own], self.starts[own], settings)
+            is_untried = is_promising & (sources != source)
+            if _hold_any(*spans, uncut).any():
+                uncut = _outside(uncut, *spans)
+                yield spans
+
+
 def similar_spans(
     shingles: np.ndarray,
     starts: np.ndarray,
@@ -316,19 +570,19 @@ def similar_spans(
     """
     here, there = _equal_shingles(shingles, starts, source_shingles, source_starts)
     chains = np.cumsum(np.diff(there, prepend=-1) <= 0)
-    first, last = _similar_stretches(chains, here, there, settings)
+    first, last = _similar_stretches(chains, here, there, settings.min_shingles, settings.threshold)
     return merge_intervals(here[first], here[last] + settings.shingle_words)
 
 
 def _similar_stretches(
-    chains: np.ndarray, here: np.ndarray, there: np.ndarray, settings: PassageSettings
+    chains: np.ndarray, here: np.ndarray, there: np.ndarray, length: int, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """First and last index of the longest similar passage that closes at each match, if any does.
+    """First and last index of the longest similar stretch of ``length`` or more up to each match.
 
     ``common >= threshold * union`` holds from match i to match j just if ``loss[i]`` is at least
     ``loss[j] - slack``, so the running maximum of the loss tells the earliest such i.
     """
-    part, whole = _ratio(settings.threshold)
+    part, whole = _ratio(threshold)
     loss, slack = part * (here + there) - (part + whole) * np.arange(len(here)), whole - part
 
     # Each chain is lifted clear of those before it, so that no stretch opens in one of them.
@@ -337,7 +591,7 @@ def _similar_stretches(
     loss += np.repeat(offsets_of(high - low + slack + 1)[:-1] - low, np.diff(runs))
 
     first = np.maximum.accumulate(loss).searchsorted(loss - slack)
-    last = np.flatnonzero(here - here[first] + 1 >= settings.min_shingles)
+    last = np.flatnonzero(here - here[first] + 1 >= length)
     return first[last], last
 
 

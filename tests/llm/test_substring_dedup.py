@@ -18,6 +18,19 @@ def unique_words(label, count):
     return [f"{label}é{index}" for index in range(count)]
 
 
+def changed(passage, label, *places):
+    return [f"{label}{at}" if at in places else word for at, word in enumerate(passage)]
+
+
+def fragments(passage):
+    """Texts that hold every shingle of the passage, in pieces too short to count."""
+    return [
+        passage[at : at + size] + unique_words(f"{passage[0]}-{size}-{at}", 50 - size)
+        for size in (20, 30)
+        for at in range(0, len(passage) - size + 1, 5)
+    ]
+
+
 def shingled(tokens):
     starts = np.arange(len(tokens) - 4)
     return hash_windows(scramble(np.array(tokens)), starts, 5), starts
@@ -129,5 +142,36 @@ def test_similar_spans_equal_a_search_of_all_stretches(removed, added):
                 assert found == set(similar_words(runs(copy), runs(source)))
 
 
+@pytest.mark.parametrize("shard_bytes", [5_000, 500_000])
+def test_a_source_is_found_behind_earlier_holders_of_its_min_hashes(documents, shard_bytes):
+    quoted, varied, long = unique_words("q", 60), unique_words("v", 60), unique_words("l", 80)
+    looser = [changed(varied, f"loose{n}-", n, n + 15, n + 30) for n in (5, 12, 19)]
+    kept = [*fragments(quoted), *fragments(long), *looser, quoted, varied, long]
+    copies = [changed(quoted, "a", 30), changed(varied, "b", 30), changed(long, "c", 39, 40)]
+    copies += [quoted] * 5 + [changed(quoted, f"d{n}-", 30) for n in range(20)]
+    rows = [(n, " ".join(words)) for n, words in enumerate(kept + copies)]
+    found = remove_repeated_passages(documents(rows), PassageSettings(shard_bytes=shard_bytes))
+    removed = [row.n_removed_words for row in found.orderBy("doc_id").collect()]
+    assert removed == [0] * len(kept) + [len(copy) for copy in copies]
+
+
+def test_a_near_copy_of_a_near_copy_is_cut(documents):
+    versions = [unique_words("v", 60)]
+    for at in (12, 19, 26, 33, 40, 47):
+        versions.append(changed(versions[-1], "edit", at))
+    rows = [(n, " ".join(words)) for n, words in enumerate(versions)]
+    assert not any(exactly_repeated(rows))
+    found = remove_repeated_passages(documents(rows)).orderBy("doc_id").collect()
+    assert [row.n_removed_words for row in found] == [0] + [60] * 6
+
+
+def test_near_copies_of_all_texts_under_a_shared_id_are_cut(documents):
+    sources = [unique_words(label, 60) for label in "abc"]
+    rows = [(0, " ".join(words)) for words in [*sources, changed(sources[0], "own", 20)]]
+    rows += [(1, " ".join(changed(words, "edit", 30))) for words in sources]
+    found = remove_repeated_passages(documents(rows)).orderBy("doc_id").collect()
+    assert [row.n_removed_words for row in found] == [0] * 4 + [60] * 3
+
+
 def test_an_empty_table_stays_empty(documents):
     assert remove_repeated_passages(documents([])).collect() == []
