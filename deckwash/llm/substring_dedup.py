@@ -10,6 +10,7 @@
 
 A passage that a million documents copy from its first holder costs a million comparisons, not
 their square. Only passages that stay open cost more, in proportion to their distinct holders.
+Those comparisons are made in waves, so the disk that they take up follows the size of the corpus.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache, partial, reduce
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -60,17 +61,23 @@ COPIES_PER_SALT = 200
 # A block of holders has about as many shingles as a shard of such text has words.
 TEXT_BYTES_PER_WORD = 6
 
+# Open passages visit a block in parties, each with as many words as this many blocks.
+BLOCKS_PER_PARTY = 8
+
+# A task hashes the shingles of this many visiting passages at a time.
+PASSAGES_PER_BATCH = 500
+
 # `bounds` alternates the first and the end word of each candidate region; `words` hashes them.
 # `signatures` are the shared min-hashes, and `signed_at` the words at which their windows open.
 CANDIDATES_SCHEMA = (
     "unit long, doc_id long, row binary, bounds array<int>, words array<int>, sources array<long>, "
     "signatures array<long>, signed_at array<int>"
 )
-# `shingles` are those that other documents hold, and `starts` their first words. An open passage
-# has `uncut` words and a serial number. One without is a source, numbered by a hash of its content.
+# The regions of a passage are its runs of shingles that other documents hold. An open passage has
+# `uncut` words and a serial number. One without is a source, numbered by a hash of its content.
 PASSAGES_SCHEMA = (
-    "passage long, doc_id long, row binary, signatures array<long>, shingles array<long>, "
-    "starts array<int>, uncut array<int>"
+    "passage long, doc_id long, row binary, signatures array<long>, bounds array<int>, "
+    "words array<int>, uncut array<int>"
 )
 SPANS_SCHEMA = "row binary, first long, end long"
 
@@ -159,9 +166,13 @@ def _repeated_spans(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     passages = run(_PassageSearch(settings, exchange), partly_cut, PASSAGES_SCHEMA)
     unsettled, sources = passages.where("size(uncut) > 0"), passages.where("size(uncut) = 0")
     near = _aligned_spans(candidates, unsettled.select("row"), settings)
-    further = _further_spans(_still_open(unsettled, near), sources, settings)
-    spans = _spans_by_row(exact, near, further)
-    release(candidates, exact, copied, passages, near, further)
+    release(candidates, copied)
+    still_open = store(_still_open(unsettled, near))
+    holders = store(_distinct_holders(sources, still_open, settings))
+    release(passages)
+    further = _further_spans(still_open, holders, settings, exchange.units)
+    spans = _spans_by_row(exact, near, *further)
+    release(exact, near, still_open, holders, *further)
     return spans
 
 
@@ -307,6 +318,8 @@ class _PassageSearch:
         is_copied = is_shared & (source < rows["doc_id"].to_numpy()[text_of])
         places = text_of << 32 | starts
         signatures, signed_at = list_values(rows["signatures"])[0], _places(rows["signed_at"])
+        words, edges = list_values(rows["words"])[0], list_values(rows["bounds"])[0]
+        word_at, _ = window_starts(offsets_of(edges[1::2] - edges[::2]), settings.shingle_words)
 
         def passages(
             chosen: np.ndarray, firsts: np.ndarray, ends: np.ndarray, uncut: np.ndarray
@@ -315,10 +328,15 @@ class _PassageSearch:
                 low, high = at.searchsorted(firsts - lead), at.searchsorted(ends)
                 return list_array(values[ranges(low, high - low)], offsets_of(high - low))
 
+            shingles, offsets = list_values(within(np.flatnonzero(chosen), places[chosen]))
+            runs = run_offsets(owners(np.diff(offsets)), starts[shingles] - np.arange(offsets[-1]))
+            heads, sizes = shingles[runs[:-1]], np.diff(runs) + settings.shingle_words - 1
+            bounds = np.column_stack([starts[heads], starts[heads] + sizes]).astype(np.int32)
+            regions, run_words = runs.searchsorted(offsets), words[ranges(word_at[heads], sizes)]
             columns = {name: rows[name].take(firsts >> 32) for name in ("doc_id", "row")} | {
                 "signatures": within(signatures, signed_at, settings.min_shingles - 1),
-                "shingles": within(hashes[chosen].view(np.int64), places[chosen]),
-                "starts": within(starts[chosen].astype(np.int32), places[chosen]),
+                "bounds": list_array(bounds.ravel(), 2 * regions),
+                "words": list_array(run_words, offsets_of(sizes)[regions]),
                 "uncut": within(uncut.astype(np.int32), uncut),
             }
             return pa.table(columns)
@@ -332,7 +350,7 @@ class _PassageSearch:
 
         firsts, ends = _possible_spans(places[is_shared], settings.min_matches, settings)
         sources = passages(is_shared, firsts, ends, uncut[:0])
-        numbers = pa.array(np.concatenate([serials, _content_hashes(sources)]))
+        numbers = pa.array(np.concatenate([serials, _content_hashes(sources, settings)]))
         return pa.concat_tables([unsettled, sources]).add_column(0, "passage", numbers)
 
 
@@ -342,11 +360,19 @@ def _places(positions: pa.ChunkedArray) -> np.ndarray:
     return owners(np.diff(offsets)) << 32 | values
 
 
-def _content_hashes(passages: pa.Table) -> np.ndarray:
+def _content_hashes(passages: pa.Table, settings: PassageSettings) -> np.ndarray:
     """A hash of each passage's shingles and of their distances from its start."""
-    starts, offsets = list_values(passages["starts"])
+    shingles, starts, offsets = _shingles(passages, settings)
     distances = starts - np.repeat(starts[offsets[:-1]], np.diff(offsets))
-    return sums(scramble(list_values(passages["shingles"])[0] + distances).view(np.int64), offsets)
+    return sums(scramble(shingles + distances).view(np.int64), offsets)
+
+
+def _shingles(
+    passages: pa.Table | pa.RecordBatch, settings: PassageSettings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and first word of every shingle, and the offsets of the passages among them."""
+    hashes, rows, starts = _sequences(passages["bounds"], passages["words"], settings.shingle_words)
+    return hashes.view(np.int64), starts, offsets_of(np.bincount(rows, minlength=len(passages)))
 
 
 def _possible_spans(
@@ -436,41 +462,81 @@ def _still_open(passages: DataFrame, spans: DataFrame) -> DataFrame:
     return remaining.where("size(uncut) > 0").drop("cuts")
 
 
-@tidy
-def _further_spans(passages: DataFrame, sources: DataFrame, settings: PassageSettings) -> DataFrame:
+def _further_spans(
+    passages: DataFrame, holders: DataFrame, settings: PassageSettings, shards: int
+) -> list[DataFrame]:
     """The spans of open passages that are near copies of any earlier holder of their min-hashes.
 
-    Holders are dealt into blocks of bounded size, and a passage visits each block that has some.
+    Holders are dealt into blocks and passages into parties, both of bounded size. A unit is one
+    party's visit to one block. The units of a wave hold at most about as many words as the corpus
+    of ``shards`` shards, and its shuffle is freed before the next. Each wave gives a stored table.
     """
-    passages = store(passages)
-    signature = F.explode(F.array_distinct("signatures")).alias("signature")
-    wanted = passages.select("passage", "doc_id", signature)
-    holders = store(_distinct_holders(sources, wanted, settings))
-    shingles = holders.agg(F.sum(F.size("starts"))).first()[0] or 0
-    blocks = max(math.ceil(shingles * TEXT_BYTES_PER_WORD / settings.shard_bytes), MIN_SHARDS)
-    block = F.pmod("passage", F.lit(blocks))
-    held = (
-        holders.select(block.alias("unit"), "doc_id", signature)
-        .groupBy("signature", "unit")
+    block_words = settings.shard_bytes / TEXT_BYTES_PER_WORD
+    blocks = max(math.ceil(_word_count(holders) / block_words), MIN_SHARDS)
+    parties = math.ceil(_word_count(passages) / (BLOCKS_PER_PARTY * block_words))
+    if not parties:
+        return []
+    holders = holders.withColumn("block", F.expr(f"int(pmod(passage, {blocks}))"))
+    passages = passages.withColumn("party", F.pmod(F.xxhash64("passage"), F.lit(parties)))
+    held = store(
+        holders.select("block", "doc_id", F.explode("signatures").alias("signature"))
+        .groupBy("signature", "block")
         .agg(F.min("doc_id").alias("earliest"))
+        .groupBy("signature")
+        .agg(F.collect_list(F.struct("block", "earliest")).alias("held"))
     )
-    routes = (
-        wanted.join(held, "signature")
-        .where("earliest < doc_id")
-        .groupBy("passage", "unit")
+    unit, align = F.col("party") * blocks + F.col("block"), partial(_align_with_holders, settings)
+
+    def wave(first: int, last: int) -> DataFrame:
+        def in_wave(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("unit", unit).where(unit.between(first, last))
+
+        low, high = first // blocks, last // blocks
+        visitors = passages.where(F.col("party").between(low, high))
+        visits = visitors.join(_routes(visitors, held, settings), "passage")
+        hosts = holders.withColumn("party", F.expr(f"explode(sequence({low}L, {high}L))"))
+        return store(pair_up(in_wave(visits), in_wave(hosts), align, SPANS_SCHEMA))
+
+    cores = passages.sparkSession.sparkContext.defaultParallelism
+    waves = batched(range(parties * blocks), max(shards // BLOCKS_PER_PARTY, cores, MIN_SHARDS))
+    spans = [wave(units[0], units[-1]) for units in waves]
+    release(held)
+    return spans
+
+
+def _word_count(passages: DataFrame) -> int:
+    return passages.agg(F.sum(F.size("words"))).first()[0] or 0
+
+
+def _wanted(passages: DataFrame) -> DataFrame:
+    signature = F.explode(F.array_distinct("signatures")).alias("signature")
+    return passages.select("passage", "doc_id", signature)
+
+
+def _routes(passages: DataFrame, held: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Each passage with the blocks in which earlier holders have enough of its min-hashes.
+
+    The blocks of a min-hash are shuffled as one array, and are counted where they arrive.
+    """
+    earlier = F.expr("filter(held, entry -> entry.earliest < doc_id).block")
+    return (
+        _wanted(passages)
+        .join(held, "signature")
+        .select("passage", earlier.alias("blocks"))
+        .repartition("passage")
+        .select("passage", F.explode("blocks").alias("block"))
+        .groupBy("passage", "block")
         .agg(F.count("*").alias("hits"))
         .where(F.col("hits") >= settings.min_hashes)
+        .drop("hits")
     )
-    visitors = passages.join(routes.drop("hits"), "passage")
-    align = partial(_align_with_holders, settings)
-    return store(pair_up(visitors, holders.withColumn("unit", block), align, SPANS_SCHEMA))
 
 
 def _distinct_holders(
-    sources: DataFrame, wanted: DataFrame, settings: PassageSettings
+    sources: DataFrame, passages: DataFrame, settings: PassageSettings
 ) -> DataFrame:
     """The sources with enough min-hashes that later passages want. Of equal ones, the first."""
-    latest = wanted.groupBy("signature").agg(F.max("doc_id").alias("latest"))
+    latest = _wanted(passages).groupBy("signature").agg(F.max("doc_id").alias("latest"))
     chosen = (
         sources.select("passage", "doc_id", F.explode("signatures").alias("signature"))
         .groupBy("passage", "signature")
@@ -482,36 +548,50 @@ def _distinct_holders(
         .where(F.size("signatures") >= settings.min_hashes)
     )
     keys = ["passage", "doc_id"]
-    return sources.select(*keys, "shingles", "starts").join(chosen, keys).dropDuplicates(keys)
+    return sources.select(*keys, "bounds", "words").join(chosen, keys).dropDuplicates(keys)
 
 
 def _align_with_holders(settings: PassageSettings, passages: pa.Table, rows: pa.Table) -> pa.Table:
     found = [np.zeros((3, 0), np.int64)]
     if len(passages):
         holders = _Holders(rows, settings)
-        for at, doc_id in enumerate(passages["doc_id"].to_numpy()):
-            names = "signatures", "shingles", "starts", "uncut"
-            passage = (passages[name][at].values.to_numpy() for name in names)
-            for firsts, ends in holders.spans_of(doc_id, *passage):
+        for at, passage in enumerate(_each_passage(passages, settings)):
+            for firsts, ends in holders.spans_of(*passage):
                 found.append(np.array([np.full(len(firsts), at), firsts, ends]))
     numbers, firsts, ends = np.hstack(found)
     return pa.table({"row": passages["row"].take(numbers), "first": firsts, "end": ends})
 
 
+def _each_passage(passages: pa.Table, settings: PassageSettings) -> Iterator[tuple]:
+    """Each passage's id, min-hashes, shingles, their first words, and its uncut words."""
+    for batch in passages.to_batches(PASSAGES_PER_BATCH):
+        shingles, starts, offsets = _shingles(batch, settings)
+        signatures, uncut = list_values(batch["signatures"]), list_values(batch["uncut"])
+        lists = signatures, (shingles, offsets), (starts, offsets), uncut
+        parts = (np.split(values, edges[1:-1]) for values, edges in lists)
+        yield from zip(batch["doc_id"].to_numpy(), *parts, strict=False)
+
+
 class _Postings:
-    """For each key, the texts that hold it."""
+    """For each key, one posting per text that holds it.
+
+    ``firsts`` tells where among the given keys a posting first occurs, and ``is_repeated`` whether
+    it occurs again. The keys of a text must lie together.
+    """
 
     def __init__(self, keys: np.ndarray, texts: np.ndarray) -> None:
         self.keys, numbers = numbered_distinct(keys.view(np.uint64))
-        pairs = np.sort(numbers << 32 | texts)
-        pairs = pairs[run_offsets(pairs)[:-1]]
-        self.texts, self.offsets = pairs & 0xFFFFFFFF, run_offsets(pairs >> 32)
+        order = np.sort(numbers << 32 | np.arange(len(keys))) & 0xFFFFFFFF
+        runs = run_offsets(numbers[order], texts[order])
+        self.firsts, self.is_repeated = order[runs[:-1]], np.diff(runs) > 1
+        self.texts, self.offsets = texts[self.firsts], run_offsets(numbers[self.firsts])
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The index of each of these keys, once with every text that holds it."""
-        sides = (self.keys.searchsorted(keys.view(np.uint64), side) for side in ("left", "right"))
-        low, high = (self.offsets[side] for side in sides)
-        return owners(high - low), self.texts[ranges(low, high - low)]
+        """How many postings each of these keys has, and those postings."""
+        keys = keys.view(np.uint64)
+        at = np.minimum(self.keys.searchsorted(keys), len(self.keys) - 1)
+        counts = (self.offsets[at + 1] - self.offsets[at]) * (self.keys[at] == keys)
+        return counts, ranges(self.offsets[at], counts)
 
 
 class _Holders:
@@ -519,8 +599,7 @@ class _Holders:
 
     def __init__(self, rows: pa.Table, settings: PassageSettings) -> None:
         self.settings, self.doc_ids = settings, rows["doc_id"].to_numpy()
-        self.shingles, self.offsets = list_values(rows["shingles"])
-        self.starts = list_values(rows["starts"])[0].astype(np.int64)
+        self.shingles, self.starts, self.offsets = _shingles(rows, settings)
         signatures, signed = list_values(rows["signatures"])
         self.by_shingle = _Postings(self.shingles, owners(np.diff(self.offsets)))
         self.by_signature = _Postings(signatures, owners(np.diff(signed)))
@@ -533,16 +612,39 @@ class _Holders:
         starts: np.ndarray,
         uncut: np.ndarray,
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The similar spans of a passage with each earlier holder that cuts another word."""
-        settings, starts = self.settings, starts.astype(np.int64)
+        """The spans of a passage that are similar to an earlier holder and cut another word.
+
+        Holders that have each matching shingle only once are all aligned together.
+        """
+        settings, index, size = self.settings, self.by_shingle, len(self.doc_ids)
         _, sharing = self.by_signature.find(np.unique(signatures))
-        hits = np.bincount(sharing, minlength=len(self.doc_ids))
+        hits = np.bincount(self.by_signature.texts[sharing], minlength=size)
         is_source = (hits >= settings.min_hashes) & (self.doc_ids < doc_id)
         if not is_source.any():
             return
-        matches, texts = self.by_shingle.find(shingles)
-        is_source &= np.bincount(texts, minlength=len(is_source)) >= settings.min_matches
-        places = np.sort((texts << 32 | starts[matches])[is_source[texts]])
+        counts, postings = index.find(shingles)
+        texts = index.texts[postings]
+        is_source &= np.bincount(texts, minlength=size) >= settings.min_matches
+        if not is_source.any():
+            return
+        chosen = np.flatnonzero(is_source[texts])
+        chosen = np.sort(texts[chosen] << 32 | chosen) & 0xFFFFFFFF
+        texts, postings, here = texts[chosen], postings[chosen], np.repeat(starts, counts)[chosen]
+        is_plain = (np.bincount(texts[index.is_repeated[postings]], minlength=size) == 0)[texts]
+        there = self.starts[index.firsts[postings[is_plain]]]
+        firsts, ends = _chained_spans(here[is_plain], there, settings, texts[is_plain])
+        if (is_new := _hold_any(firsts, ends, uncut)).any():
+            uncut = _outside(uncut, firsts, ends)
+            yield firsts[is_new], ends[is_new]
+        if not is_plain.all():
+            places = (texts << 32 | here)[~is_plain]
+            yield from self._spans_across_refrains(shingles, starts, places, uncut)
+
+    def _spans_across_refrains(
+        self, shingles: np.ndarray, starts: np.ndarray, places: np.ndarray, uncut: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Align one by one the holders whose matches, at ``places``, could cut another word."""
+        settings = self.settings
         firsts, ends = _possible_spans(places, settings.min_shingles, settings)
         sources, firsts, ends = firsts >> 32, firsts & 0xFFFFFFFF, ends & 0xFFFFFFFF
         is_untried = np.ones(len(sources), bool)
@@ -569,7 +671,14 @@ def similar_spans(
     that is a passage long or longer is verified by its matches over the union of its two spans.
     """
     here, there = _equal_shingles(shingles, starts, source_shingles, source_starts)
-    chains = np.cumsum(np.diff(there, prepend=-1) <= 0)
+    return _chained_spans(here, there, settings)
+
+
+def _chained_spans(
+    here: np.ndarray, there: np.ndarray, settings: PassageSettings, sources: np.ndarray | int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The similar spans, given the matches with each of some ascending sources in turn."""
+    chains = np.cumsum(np.diff(there - (sources << 32), prepend=-1) <= 0)
     first, last = _similar_stretches(chains, here, there, settings.min_shingles, settings.threshold)
     return merge_intervals(here[first], here[last] + settings.shingle_words)
 

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from deckwash.llm import substring_dedup
 from deckwash.llm.arrays import offsets_of, scramble
 from deckwash.llm.compact_windows import CompactWindows
 from deckwash.llm.substring_dedup import PassageSettings, remove_repeated_passages, similar_spans
@@ -175,3 +176,22 @@ def test_near_copies_of_all_texts_under_a_shared_id_are_cut(documents):
 
 def test_an_empty_table_stays_empty(documents):
     assert remove_repeated_passages(documents([])).collect() == []
+
+
+def test_variants_of_a_template_meet_their_holders_in_bounded_waves(documents, monkeypatch):
+    template, random = unique_words("t", 150), np.random.default_rng(0)
+    variants = [changed(template, f"v{n}-", *random.choice(150, 9)) for n in range(200)]
+    docs = documents([(n, " ".join(words)) for n, words in enumerate(variants)])
+    at_once = remove_repeated_passages(docs).orderBy("doc_id").collect()
+    pair_up, waves = substring_dedup.pair_up, []
+
+    def counting(visits, *others):
+        waves.append([row["count"] for row in visits.groupBy("unit").count().collect()])
+        return pair_up(visits, *others)
+
+    monkeypatch.setattr(substring_dedup, "pair_up", counting)
+    monkeypatch.setattr(type(docs.sparkSession.sparkContext), "defaultParallelism", 8)
+    in_waves = remove_repeated_passages(docs, PassageSettings(shard_bytes=15_000))
+    assert in_waves.orderBy("doc_id").collect() == at_once
+    assert 0 < max(map(sum, waves)) < 0.6 * sum(map(sum, waves))
+    assert max(sum(waves, [])) < 0.7 * len(variants)
