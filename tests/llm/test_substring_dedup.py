@@ -1,6 +1,8 @@
 """Removal of repeated passages against a search of all 50-word runs."""
 
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -174,6 +176,21 @@ def test_near_copies_of_all_texts_under_a_shared_id_are_cut(documents):
     assert [row.n_removed_words for row in found] == [0] * 4 + [60] * 3
 
 
+def test_no_scratch_table_takes_eight_bytes_a_word(documents, monkeypatch):
+    store, sizes = substring_dedup.store, []
+
+    def measuring(df):
+        stored = store(df)
+        sizes.append(sum(Path(urlparse(file).path).stat().st_size for file in stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(substring_dedup, "store", measuring)
+    rows = [(n, prose(50_000, n // 2)) for n in range(2)]
+    found = remove_repeated_passages(documents(rows)).orderBy("doc_id").collect()
+    assert [row.n_removed_words for row in found] == [0, len(split(rows[1][1]))]
+    assert max(sizes) < 8 * 100_000
+
+
 def test_an_empty_table_stays_empty(documents):
     assert remove_repeated_passages(documents([])).collect() == []
 
