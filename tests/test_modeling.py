@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from deckwash import PASSENGER_RECIPE, prepare
@@ -214,3 +215,20 @@ def test_without_both_classes_there_is_no_model(spark, table, out):
     assert model.weight_table(spark).isEmpty() and model.score_raw(raw).isEmpty()
     unlabelled = prepared.model_table.withColumn("survived", F.lit(None).cast("bigint"))
     assert not train_logistic(unlabelled, prepared.rules).weights
+
+
+def test_the_search_divides_its_rows_by_their_size_in_memory(table, monkeypatch):
+    raw = table(PASSENGER_SCHEMA, [passenger(n) for n in range(600)])
+    candidate, largest = RandomForestClassifier(numTrees=1, maxDepth=1), []
+    fit = candidate.fit
+
+    def measuring(rows):
+        tasks = rows.groupBy(F.spark_partition_id()).count()
+        largest.append(tasks.agg(F.max("count")).first()[0])
+        return fit(rows)
+
+    monkeypatch.setattr(candidate, "fit", measuring)
+    monkeypatch.setattr(search, "VECTOR_BYTES_PER_TASK", 2_000, raising=False)
+    result = search_models(*hold_out_twice(raw, PASSENGER_RECIPE), {"stump": candidate})
+    assert result.test_scores.rows == 120
+    assert len(largest) == 2 and max(largest) <= 30
