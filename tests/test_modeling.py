@@ -112,6 +112,22 @@ def test_both_solvers_recover_from_a_bad_start_or_say_so(table, monkeypatch):
         newton.minimize_log_loss(rows, np.zeros(3), PENALTY)
 
 
+def test_a_fit_computes_its_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, 90, 1, 2).selectExpr("double(id % 3 = 0) label", "array(id / 90) inputs")
+    weights = newton.minimize_log_loss(rows.mapInArrow(counting, rows.schema), np.zeros(2), PENALTY)
+    inputs = np.column_stack([np.ones(90), np.arange(90) / 90])
+    errors = 1 / (1 + np.exp(-inputs @ weights)) - (np.arange(90) % 3 == 0)
+    assert errors @ inputs / 90 == pytest.approx([0, -2 * PENALTY * weights[1]], abs=1e-7)
+    assert computed.value == 90
+
+
 def test_validation_rows_shape_no_rule_and_their_outliers_are_scored(table, monkeypatch):
     def sides_of_search(changes):
         rows = [passenger(n, **(changes if n % 5 == 1 else {})) for n in range(60)]
