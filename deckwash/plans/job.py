@@ -95,10 +95,14 @@ class PreprocessingJob:
         status = start_or_resume(spark, self.output, fingerprint)
         saved = self._is_written(status, "rules")
         rules = FittedRules.load(spark, f"{self.output}/rules", self.recipe) if saved else None
-        report = FullReport(self.raw, self.recipe, rules)
+        raw_quality = not self._is_written(status, "quality_before")
+        report = FullReport(self.raw, self.recipe, rules, raw_quality=raw_quality)
 
         # The raw reports are finished even if fitting fails, so that they are there to explain it.
         save_rules = {"rules": lambda path: report.rules.save(spark, path)}
+        if self.run_id:
+            # Reports outlast a stop and the derived table does not, so it is begun only after them.
+            self._publish(status, _raw_reports(report))
         self._publish(status, _raw_reports(report) | save_rules)
         (model_table, checks), summary, _ = together(
             spark,

@@ -14,7 +14,7 @@ from deckwash.operators import charts, outliers
 from deckwash.operators.encoding import fit_levels
 from deckwash.operators.missing import missing_report
 from deckwash.operators.quality import WEIGHT, Tally, quality_report
-from deckwash.operators.reshape import stack_labelled
+from deckwash.operators.reshape import select_columns, stack_labelled
 from deckwash.operators.scaling import Spread, fit_spreads
 from deckwash.plans import stages
 from deckwash.plans.preparation import Preparation, prepare
@@ -177,13 +177,22 @@ class FullReport(RunReport):
     """All reports of a run, from one pass each over the raw, the derived and the kept rows.
 
     The quality reports have to count every value anyway. The charts, levels, means and scales are
-    taken from those counts. Given ``rules``, nothing that they hold is fitted again.
+    taken from those counts. Given ``rules``, nothing that they hold is fitted again. Without
+    ``raw_quality``, only the raw table's gaps and charted values are counted.
     """
 
     _weight = WEIGHT
 
-    def __init__(self, raw: DataFrame, recipe: Recipe, rules: FittedRules | None = None):
+    def __init__(
+        self,
+        raw: DataFrame,
+        recipe: Recipe,
+        rules: FittedRules | None = None,
+        *,
+        raw_quality: bool = True,
+    ):
         super().__init__(raw, recipe)
+        self._raw_quality = raw_quality
         self._saved_rules = rules
         self._charted = [*recipe.screened, *{recipe.target}.intersection(raw.columns)]
 
@@ -209,7 +218,9 @@ class FullReport(RunReport):
 
     @computed_once
     def raw_profile(self) -> DataFrame:
-        """The quality report of the raw table, which includes its missing report."""
+        """The missing report of the raw table, as part of its quality report if that is wanted."""
+        if not self._raw_quality:
+            return _in_order(missing_report(self.raw))
         return _in_order(self._raw_tally.quality_report())
 
     @computed_once
@@ -229,7 +240,10 @@ class FullReport(RunReport):
 
     @computed_once
     def _raw_tally(self) -> Tally:
-        return Tally.of(self.raw, self.recipe.id_column, self._charted)
+        if self._raw_quality:
+            return Tally.of(self.raw, self.recipe.id_column, self._charted)
+        counted = dict.fromkeys(self._charted or self.raw.columns[:1])
+        return Tally.of(select_columns(self.raw, counted), None, self._charted)
 
     @computed_once
     def _kept_tally(self) -> Tally:

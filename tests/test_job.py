@@ -199,3 +199,27 @@ def test_train_apply_and_score(spark, tmp_path, out):
     assert main(["score", *unlabelled, "--format", "csv-multiline"], spark) == 0
     for name in ("transformed", "scores"):
         assert sorted(values(spark.read.parquet(f"{out}/{name}"))) == list(range(1, 32))
+
+
+def test_a_run_stopped_at_its_raw_reports_repeats_no_large_shuffle(table, out, monkeypatch):
+    raw, tallied, derived = table(PASSENGER_SCHEMA, RECORDS), [], []
+    tally, prepare = reports.Tally.of, reports.prepare
+
+    def count_values(df, *args):
+        tallied.append(df.columns)
+        return tally(df, *args)
+
+    def derive(df, *args, **kwargs):
+        derived.append(df)
+        return prepare(df, *args, **kwargs)
+
+    def stop(name):
+        if name == "quality_before":
+            raise InterruptedError
+
+    monkeypatch.setattr(reports.Tally, "of", count_values)
+    monkeypatch.setattr(reports, "prepare", derive)
+    with pytest.raises(InterruptedError):
+        PreprocessingJob(raw, PASSENGER_RECIPE, out, run_id="a", on_written=stop).run()
+    assert PreprocessingJob(raw, PASSENGER_RECIPE, out, run_id="a").run().valid
+    assert (tallied.count(raw.columns), len(derived)) == (1, 1)
