@@ -29,19 +29,15 @@ def profile_columns(records: DataFrame) -> DataFrame:
     """The quality report of every readable file, with each column taken as its inferred type.
 
     Which spellings are one value depends on that type, so the distinct texts, integers and numbers
-    are all counted in the same pass, and the type then picks one of the three.
+    are all counted in the same pass, and the type then picks one of the three. Spellings are
+    combined step by step, into texts and then into values, so that no task holds a row per count.
     """
     identity = file_identity(records)
-    spellings = _cells(records).groupBy(*identity, *COLUMN, "text").agg(
-        F.sum("cells").alias("cells"),
-        F.max("faulty").alias("faulty"),
-        F.min("record_no").alias("record_no"),
-    )
     columns = _columns(
-        spellings,
+        _values(_cells(records), identity),
         identity,
-        F.count("text").alias("distinct_texts"),
-        F.count_distinct("integer").alias("distinct_integers"),
+        F.sum("spellings").alias("distinct_texts"),
+        F.count("integer").alias("distinct_integers"),
         F.count_distinct(F.col("number") + 0.0).alias("distinct_numbers"),
         F.expr("min_by(text, if(text IS NULL, NULL, record_no)) AS first_text"),
     )
@@ -76,6 +72,31 @@ def _cells(records: DataFrame) -> DataFrame:
     )
 
 
+def _values(cells: DataFrame, identity: list[str]) -> DataFrame:
+    """Per column, a row for each integer, each other number, all other texts and all gaps.
+
+    Each has its number of ``spellings``, and the first of them as ``text``.
+    """
+    text = F.col("text")
+    totals = (
+        F.sum("cells").alias("cells"),
+        F.max("faulty").alias("faulty"),
+        F.min("record_no").alias("record_no"),
+    )
+    value = {
+        "_is_gap": text.isNull(),
+        "_integer": parse_value(text, LongType()),
+        "_number": parse_value(text, DoubleType()) + 0.0,
+    }
+    return (
+        cells.groupBy(*identity, *COLUMN, "text")
+        .agg(*totals)
+        .withColumns(value)
+        .groupBy(*identity, *COLUMN, *value)
+        .agg(*totals, F.count(text).alias("spellings"), F.min_by(text, "record_no").alias("text"))
+    )
+
+
 def _columns(cells: DataFrame, identity: list[str], *more: Column) -> DataFrame:
     """Every record has a first field, so a file's fullest column gives its number of rows."""
     text, whole_file = F.col("text"), Window.partitionBy(*identity)

@@ -270,3 +270,14 @@ def test_a_write_leaves_any_other_folder_alone(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.write_parquet(spark.range(1), str(tmp_path))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_profile_counts_values_without_a_row_for_each_kind_of_count(table):
+    text = f"n,x,s\n030,0.0,030\n30,-0.0,30\n{2**53},1e1,a\n{2**53 + 1},10,b\n-0,,a\n0,2.5,\n"
+    records = csv_documents.split_documents(table("file_id long, csv_text string", [(1, text)]))
+    report = csv_profiles.profile_columns(records)
+    assert "Expand" not in physical_plan(report)
+    assert_same_rows(
+        report.select("dtype", "unique_values", "missing_count", "example_value").collect(),
+        [("bigint", 4, 0, "30"), ("double", 3, 1, "0.0"), ("string", 4, 1, "030")],
+    )
