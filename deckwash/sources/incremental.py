@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deckwash.functions.names import column, columns_named
+from deckwash.operators.joins import split_by_possible_match
 from deckwash.operators.reshape import select_columns
 from deckwash.sources import folders
 from deckwash.sources.files import write_parquet
@@ -130,15 +131,17 @@ class MergeTable:
         self._write(level, rows if combined and not absorbed else self.combine(rows), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before the batch with the given number."""
+        """The table as it is, or as it was before the batch with the given number.
+
+        Of the snapshot, only rows that a change may touch are shuffled, however many there are.
+        """
         parts = self._parts(before)
         snapshot = self._scan(parts[:1])
         if len(parts) <= 1:
             return snapshot
         changes = self._scan(parts[1:])
-        touched = select_columns(changes, self.keys)
-        merged = self.combine(changes.unionByName(snapshot.join(touched, self.keys, "left_semi")))
-        untouched = snapshot.join(touched, self.keys, "left_anti")
+        touched, untouched = split_by_possible_match(snapshot, changes, self.keys)
+        merged = self.combine(changes.unionByName(touched))
         return select_columns(untouched.unionByName(merged), self.schema.names)
 
     def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
@@ -152,6 +155,8 @@ class MergeTable:
             lists = batched((row[0] for row in listed), KEYS_PER_LIST)
             matches = (column(self.keys[0]).isin(*values) for values in lists)
             stored = stored.where(reduce(or_, matches, F.lit(False)))
+        else:
+            stored, _ = split_by_possible_match(stored, keys, self.keys)
         return self.combine(stored.join(keys, self.keys, "left_semi"))
 
     def superseded_folders(self) -> list[str]:

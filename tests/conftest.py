@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +62,20 @@ def any_table_size(request, monkeypatch) -> None:
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
 
 
+@pytest.fixture
+def shuffled_bytes(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Tells how much has been shuffled so far. Joins run as if no table were small."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield total
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """A path at which nothing lies yet."""

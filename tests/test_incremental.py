@@ -65,6 +65,15 @@ def test_a_few_keys_are_found_by_reading_a_small_part(spark, table, out, wanted)
     assert 0 < scan.metrics().apply("numOutputRows").value() < size / 8
 
 
+def test_reading_shuffles_only_the_rows_that_changes_touch(spark, table, out, shuffled_bytes):
+    totals = MergeTable(spark, out, COUNTS, ["key"], add_up)
+    totals.start_from(spark.range(50_000).selectExpr("string(id) AS key", "1L AS n"))
+    totals.merge(table(COUNTS, [("7", 1), ("new", 5)]))
+    before = shuffled_bytes()
+    assert sorted(values(totals.read(), "n")) == [1] * 49_999 + [2, 5]
+    assert 0 < shuffled_bytes() - before < 10_000
+
+
 def test_an_unfinished_batch_is_invisible_until_it_is_written_again(spark, table, out):
     log = AppendTable(spark, out, COUNTS)
     log.append(table(COUNTS, [("a", 0)]), 0)
