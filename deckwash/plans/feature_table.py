@@ -3,7 +3,7 @@
 A correction reaches further than its own row: it moves group sizes, medians and modes. The table
 keeps each filled column's given value beside it, so all of that can be refitted from the table
 itself. Stored rows are neither deduplicated nor derived again, only the touched groups get new
-sizes, and only rows that changed are written.
+sizes, only rows that may change are shuffled, and only those that did are written.
 """
 
 from __future__ import annotations
@@ -17,7 +17,12 @@ from pyspark.sql.types import StructType
 from deckwash.concurrency import together
 from deckwash.functions.names import column, columns_named, quoted
 from deckwash.operators.duplicates import latest_per_key
-from deckwash.operators.joins import group_sizes, lookup
+from deckwash.operators.joins import (
+    group_sizes,
+    lookup,
+    mark_possible_matches,
+    split_by_possible_match,
+)
 from deckwash.operators.reshape import select_columns
 from deckwash.plans import stages
 from deckwash.plans.preparation import Preparation, prepare
@@ -66,16 +71,20 @@ class FeatureTable:
         fitted_on = ["_corrected", *self.recipe.filled, *self.recipe.median_keys]
         fitted_on += [group.key, "_left_group"] if group else []
         narrow = stage(select_columns(rows, dict.fromkeys(fitted_on)))
-        fills, resized = together(
+        fills, sizes = together(
             self.spark,
             lambda: Preparation(narrow, self.recipe).fills,
-            lambda: self._resize_touched_groups(rows, narrow) if group else rows,
+            lambda: self._touched_group_sizes(narrow) if group else None,
         )
 
         changed = F.col("_edited") | ~self._fitted_values().eqNullSafe(F.col("_fitted"))
+        if group:
+            refilled = fills.apply(self._to_store(self._mark_regrouped(rows, sizes), revision))
+            affected = refilled.where(changed | F.col("_corrected") | F.col("_regrouped"))
+            rows = self._resize(affected.withColumns(self._as_given()), sizes)
         kind = "if(_fitted IS NULL, 'inserted', if(_corrected, 'corrected', 'refitted'))"
         changes = stage(
-            fills.apply(self._to_store(resized, revision))
+            fills.apply(self._to_store(rows, revision))
             .where(changed | F.col("_corrected"))
             .select(
                 *columns_named(self.table.schema.names),
@@ -90,6 +99,9 @@ class FeatureTable:
         """The part of a row that other rows can change."""
         return F.struct(*columns_named([*self.key, *self.fitted]))
 
+    def _as_given(self) -> dict[str, Column]:
+        return {name: column(copy) for name, copy in self.given.items()}
+
     def _to_store(self, derived: DataFrame, revision: int) -> DataFrame:
         given = {copy: column(name) for name, copy in self.given.items()}
         return derived.withColumns({**given, "revision": F.lit(revision)})
@@ -103,14 +115,14 @@ class FeatureTable:
         """
         stored = self.table.read().withColumn("_fitted", self._fitted_values())
         ids = select_columns(corrections, self.key)
-        as_given = {name: column(copy) for name, copy in self.given.items()}
-        untouched = stored.join(ids, self.key, "left_anti").withColumns(
-            {**as_given, "_corrected": F.lit(False), "_edited": F.lit(False)}
+        suspects, others = split_by_possible_match(stored, ids, self.key)
+        untouched = others.unionByName(suspects.join(ids, self.key, "left_anti")).withColumns(
+            {**self._as_given(), "_corrected": F.lit(False), "_edited": F.lit(False)}
         )
 
         own = F.struct(*(column(name) for name in self.columns if name not in self.fitted))
         group = self.recipe.group_size
-        replaced = stored.join(ids, self.key, "left_semi").select(
+        replaced = suspects.join(ids, self.key, "left_semi").select(
             *columns_named([*self.key, "_fitted"]),
             own.alias("_own"),
             (column(group.key) if group else F.lit(None)).alias("_left_group"),
@@ -120,14 +132,20 @@ class FeatureTable:
         )
         return untouched.unionByName(corrected.drop("_own"), allowMissingColumns=True)
 
-    def _resize_touched_groups(self, rows: DataFrame, narrow: DataFrame) -> DataFrame:
+    def _touched_group_sizes(self, narrow: DataFrame) -> DataFrame:
         """Recount the groups that a corrected record left or joined."""
         group = self.recipe.group_size
         key = quoted(group.key)
         moves = narrow.where("_corrected")
         touched = moves.selectExpr(f"explode(array({key}, _left_group)) AS {key}")
         sizes = group_sizes(narrow, [group.key], "_size")
-        sizes = pin(sizes.join(touched.distinct(), [group.key], "left_semi"))
+        return pin(sizes.join(touched.distinct(), [group.key], "left_semi"))
+
+    def _mark_regrouped(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
+        return mark_possible_matches(rows, sizes, [self.recipe.group_size.key], "_regrouped")
+
+    def _resize(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
+        group = self.recipe.group_size
         resized = lookup(rows, sizes, [group.key])
         size = F.coalesce("_size", column(group.name))
         return stages.with_shares(resized.withColumn(group.name, size), group)

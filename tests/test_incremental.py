@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from deckwash import PASSENGER_RECIPE, prepare
+from deckwash.operators import joins
 from deckwash.plans.feature_table import FeatureTable
 from deckwash.plans.passengers import FEED_SCHEMA, PASSENGER_SCHEMA
 from deckwash.plans.register import PassengerRegister
@@ -131,3 +132,17 @@ def test_a_refreshed_feature_table_equals_a_rebuild(spark, table, out):
     assert refresh(moves) == {2: "corrected", 20: "inserted"} | refitted
     older = {n: {"age": 60.0} for n in (3, 4, 5, 7)}
     assert refresh(older) == dict.fromkeys(older, "corrected") | {6: "refitted", 8: "refitted"}
+
+
+def test_a_refresh_shuffles_only_the_rows_that_may_change(
+    spark, table, out, shuffled_bytes, monkeypatch
+):
+    rows = table(PASSENGER_SCHEMA, [passenger(n, ticket=f"T{n // 50}") for n in range(5_000)])
+    features = FeatureTable(spark, out, PASSENGER_SCHEMA, PASSENGER_RECIPE)
+    features.build(rows.withColumn("name", F.expr("sha2(string(passenger_id), 512)")))
+    monkeypatch.setattr(joins, "is_small", lambda _: False)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    before = shuffled_bytes()
+    changed = features.refresh(table(PASSENGER_SCHEMA, [passenger(1, ticket="T1")]))
+    assert sorted(values(changed)) == list(range(100))
+    assert 0 < shuffled_bytes() - before < 200_000
