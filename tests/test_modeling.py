@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from deckwash import PASSENGER_RECIPE, prepare
+from deckwash import PASSENGER_RECIPE, prepare, workspace
 from deckwash.modeling import newton, search
 from deckwash.modeling.evaluation import evaluate
 from deckwash.modeling.logistic import PENALTY, LogisticModel, train_logistic
@@ -128,6 +128,15 @@ def test_a_fit_computes_its_rows_once(spark):
     assert computed.value == 90
 
 
+def test_a_fit_is_the_same_in_many_blocks_and_leaves_none_behind(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 90, 1, 2).selectExpr("double(id % 3 = 0) label", "array(id / 90) inputs")
+    whole = newton.minimize_log_loss(rows, np.zeros(2), PENALTY)
+    monkeypatch.setattr(newton, "BLOCK_CELLS", 1)
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    assert newton.minimize_log_loss(rows, np.zeros(2), PENALTY) == pytest.approx(whole, abs=1e-12)
+    assert not list(tmp_path.iterdir())
+
+
 def test_validation_rows_shape_no_rule_and_their_outliers_are_scored(table, monkeypatch):
     def sides_of_search(changes):
         rows = [passenger(n, **(changes if n % 5 == 1 else {})) for n in range(60)]
