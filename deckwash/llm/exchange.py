@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 
 from deckwash.llm.arrays import run_offsets
 from deckwash.llm.packing import narrow, pack, unpack
-from deckwash.llm.tables import row_bytes, row_digest
+from deckwash.llm.tables import row_bytes, row_digest, store
 from deckwash.operators.joins import find_hot_keys
 from deckwash.session import widen_shuffles
+from deckwash.workspace import tidy
 
 SHARD_BYTES = 6 * 1024**2
 MIN_SHARDS = 4
@@ -63,13 +65,18 @@ class Exchange:
         schema: str,
     ) -> DataFrame:
         """Each shard asks, each bucket answers its `Inbox`, and each shard concludes."""
+        return pair_up(shards, self.replies_to(per_unit(shards, ask), answer), conclude, schema)
+
+    def replies_to(
+        self, questions: DataFrame, answer: Callable[..., Sequence[np.ndarray]]
+    ) -> DataFrame:
+        """Deliver the questions, have each bucket answer its `Inbox`, and deliver the answers."""
 
         def reply(messages: pa.Table) -> pa.Table:
             inbox = Inbox.open(messages)
             return self.reply(inbox, *answer(inbox))
 
-        replies = per_unit(self.deliver(per_unit(shards, ask)), reply)
-        return pair_up(shards, self.deliver(replies), conclude, schema)
+        return self.deliver(per_unit(self.deliver(questions), reply))
 
     def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
         """The bucket that owns each hash. Ascending hashes have ascending buckets."""
@@ -129,6 +136,28 @@ def deal_into_shards(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, Exc
     return rows.withColumn("row", row_digest()).withColumn("unit", unit), Exchange.among(shards)
 
 
+@tidy
+def consult_in_waves(
+    exchange: Exchange,
+    shards: DataFrame,
+    questions: DataFrame,
+    answer: Callable[..., Sequence[np.ndarray]],
+    conclude: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    size: float,
+) -> DataFrame:
+    """The stored result of `Exchange.consult`, for questions ``size`` times as large as a wave.
+
+    A wave computes the questions anew, delivers those for some of the buckets and leaves only its
+    replies on disk. Relays hold a second copy, which takes twice as many waves.
+    """
+    team_size, copies = (exchange.team_size, 2) if exchange.team_size else (1, 1)
+    waves = max(math.ceil(min(size * copies, exchange.units / team_size)), 1)
+    parts = (questions.where(f"(unit div {team_size}) % {waves} = {n}") for n in range(waves))
+    replies = [store(exchange.replies_to(part, answer)) for part in parts]
+    return store(pair_up(shards, reduce(DataFrame.union, replies), conclude, schema))
+
+
 def per_unit(
     units: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str = MESSAGES
 ) -> DataFrame:

@@ -9,8 +9,9 @@
    is still open, with every distinct earlier holder that could cut another word.
 
 A passage that a million documents copy from its first holder costs a million comparisons, not
-their square. Only passages that stay open cost more, in proportion to their distinct holders.
-Those comparisons are made in waves, so the disk that they take up follows the size of the corpus.
+their square. Only passages that stay open cost more, in proportion to the distinct holders of their
+rarest shingles. Those comparisons, and the lookups of a key per word, are made in waves, so the
+disk that they take up follows the size of the corpus.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,14 +48,16 @@ from deckwash.llm.exchange import (
     SHARD_BYTES,
     Exchange,
     Inbox,
+    consult_in_waves,
     deal_into_shards,
     pair_up,
+    per_unit,
     read_replies,
     unit_of,
 )
 from deckwash.llm.tables import attach, id_and_text, row_digest, store, unused_name
 from deckwash.llm.words import hash_windows, lowered_word_hashes, slices, split_words, window_starts
-from deckwash.workspace import release, tidy
+from deckwash.workspace import local_table, release, tidy
 
 # A much-copied source is repeated, so that no task aligns more than about this many copies with it.
 COPIES_PER_SALT = 200
@@ -61,7 +65,13 @@ COPIES_PER_SALT = 200
 # A block of holders has about as many shingles as a shard of such text has words.
 TEXT_BYTES_PER_WORD = 6
 
-# Open passages visit a block in parties, each with as many words as this many blocks.
+# A key and the ids that hold it take about this much in a shuffle.
+BYTES_PER_CLAIM = 12
+
+# Holders that copy the same document stay together in families, of which a block takes this many.
+FAMILIES_PER_BLOCK = 8
+
+# Open passages visit a block in parties, each as large as the words of this many blocks.
 BLOCKS_PER_PARTY = 8
 
 # A task hashes the shingles of this many visiting passages at a time.
@@ -75,9 +85,12 @@ CANDIDATES_SCHEMA = (
 )
 # The regions of a passage are its runs of shingles that other documents hold. An open passage has
 # `uncut` words and a serial number. One without is a source, numbered by a hash of its content.
+# An origin stands for the shingles that have the same first holder and are about equally common.
+# A source lists all its `origins`, an open passage those of its `_probes`. `family` is the first
+# holder of the longest run of these shingles.
 PASSAGES_SCHEMA = (
     "passage long, doc_id long, row binary, signatures array<long>, bounds array<int>, "
-    "words array<int>, uncut array<int>"
+    "words array<int>, uncut array<int>, origins array<long>, family long"
 )
 SPANS_SCHEMA = "row binary, first long, end long"
 
@@ -152,33 +165,37 @@ def remove_repeated_passages(
 def _repeated_spans(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     """For each row with repeats, the first and end words of spans, which may overlap."""
     shards, exchange = deal_into_shards(texts, settings.shard_bytes)
+    search = _CandidateSearch(settings, exchange)
+    candidates = store(
+        exchange.consult(shards, search.ask, _holders, search.conclude, CANDIDATES_SCHEMA)
+    )
+    regions = candidates.select("unit", "doc_id", "row", "bounds", "words")
+    size = _word_count(regions) * BYTES_PER_CLAIM / (exchange.units * settings.shard_bytes)
 
-    def run(
-        step: _CandidateSearch | _DigestCheck | _PassageSearch, rows: DataFrame, schema: str
-    ) -> DataFrame:
-        return store(exchange.consult(rows, step.ask, _holders, step.conclude, schema))
+    def run(step: _DigestCheck | _PassageSearch, rows: DataFrame, schema: str) -> DataFrame:
+        claims = per_unit(regions, step.ask)
+        return consult_in_waves(exchange, rows, claims, _holders, step.conclude, schema, size)
 
-    candidates = run(_CandidateSearch(settings, exchange), shards, CANDIDATES_SCHEMA)
-    regions = candidates.select("unit", "doc_id", "row", "bounds", "words")
-    exact = run(_DigestCheck(settings, exchange), regions, SPANS_SCHEMA)
-    copied = _spans_by_row(exact)
-    partly_cut = attach(candidates.drop("sources"), copied, "row")
+    exact = run(_DigestCheck(settings, exchange), regions, f"unit long, {SPANS_SCHEMA}")
+    copied = _spans_by(exact, "unit", "row")
+    partly_cut = candidates.drop("sources").unionByName(copied, allowMissingColumns=True)
     passages = run(_PassageSearch(settings, exchange), partly_cut, PASSAGES_SCHEMA)
     unsettled, sources = passages.where("size(uncut) > 0"), passages.where("size(uncut) = 0")
     near = _aligned_spans(candidates, unsettled.select("row"), settings)
-    release(candidates, copied)
+    release(candidates)
     still_open = store(_still_open(unsettled, near))
     holders = store(_distinct_holders(sources, still_open, settings))
     release(passages)
     further = _further_spans(still_open, holders, settings, exchange.units)
-    spans = _spans_by_row(exact, near, *further)
+    found = reduce(DataFrame.unionByName, [exact.drop("unit"), near, *further])
+    spans = store(_spans_by(found, "row"))
     release(exact, near, still_open, holders, *further)
     return spans
 
 
-def _spans_by_row(*spans: DataFrame) -> DataFrame:
-    rows = reduce(DataFrame.unionByName, spans).distinct().groupBy("row")
-    return store(rows.agg(F.flatten(F.collect_list(F.array("first", "end"))).alias("spans")))
+def _spans_by(spans: DataFrame, *keys: str) -> DataFrame:
+    edges = F.flatten(F.collect_list(F.array("first", "end")))
+    return spans.distinct().groupBy(*keys).agg(edges.alias("spans"))
 
 
 @dataclass(frozen=True)
@@ -198,10 +215,13 @@ class _Claims:
         targets = self.exchange.bucket_of(self.keys)
         return self.exchange.send(unit, targets, self.keys, first, last - first)
 
-    def outcome(self, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """For each key given, whether several ids hold it and, if so, the smallest of them."""
-        is_shared, first = read_replies(replies, self.exchange.bucket_of(self.keys), 2)
-        return is_shared.astype(bool)[self.numbers], first[self.numbers]
+    def outcome(self, replies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each key given, whether several ids hold it and, if so, the smallest of them.
+
+        The third array is the key's level, which rises by one as the shards that hold it double.
+        """
+        is_shared, first, level = read_replies(replies, self.exchange.bucket_of(self.keys), 3)
+        return is_shared.astype(bool)[self.numbers], first[self.numbers], level[self.numbers]
 
 
 def _holders(inbox: Inbox) -> list[np.ndarray]:
@@ -209,7 +229,8 @@ def _holders(inbox: Inbox) -> list[np.ndarray]:
     distinct, numbers = numbered_distinct(keys)
     first, last = _id_range(numbers, firsts, firsts + spreads, len(distinct))
     is_shared = first != last
-    return [is_shared[numbers], (first * is_shared)[numbers]]
+    level = np.log2(np.bincount(numbers)).astype(np.uint8)
+    return [is_shared[numbers], (first * is_shared)[numbers], level[numbers]]
 
 
 def _id_range(
@@ -238,7 +259,7 @@ class _CandidateSearch:
         needed = self.settings.min_hashes
         words, offsets = lowered_word_hashes(shard["text"])
         windows, word_at, text_of = self._windows(words, offsets)
-        is_shared, source = _Claims.of(windows.signature, self.exchange).outcome(replies)
+        is_shared, source, _ = _Claims.of(windows.signature, self.exchange).outcome(replies)
 
         starts = np.flatnonzero(windows.depth(is_shared, len(text_of)) >= needed)
         in_text = word_at[starts] - offsets[text_of[starts]]
@@ -293,10 +314,11 @@ class _DigestCheck:
     def conclude(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
         length = self.settings.min_words
         digests, text_of, starts = _sequences(rows["bounds"], rows["words"], length)
-        is_shared, source = _Claims.of(digests, self.exchange).outcome(replies)
+        is_shared, source, _ = _Claims.of(digests, self.exchange).outcome(replies)
         copied = is_shared & (source < rows["doc_id"].to_numpy()[text_of])
         texts, firsts, ends = _passages(text_of[copied], starts[copied], length)
-        return pa.table({"row": rows["row"].take(texts), "first": firsts, "end": ends})
+        keys = {name: rows[name].take(texts) for name in ("unit", "row")}
+        return pa.table(keys | {"first": firsts, "end": ends})
 
 
 @dataclass(frozen=True)
@@ -312,9 +334,12 @@ class _PassageSearch:
         return _Claims.of(hashes, self.exchange).ask(unit_of(rows), doc_ids)
 
     def conclude(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
+        """``rows`` holds the candidates and, in rows of their own, their exact ``spans``."""
         settings = self.settings
+        rows, exact = rows.filter(rows["spans"].is_null()), rows.filter(rows["spans"].is_valid())
+        spans = exact["spans"].take(pc.index_in(rows["row"], exact["row"]))
         hashes, text_of, starts = _sequences(rows["bounds"], rows["words"], settings.shingle_words)
-        is_shared, source = _Claims.of(hashes, self.exchange).outcome(replies)
+        is_shared, source, level = _Claims.of(hashes, self.exchange).outcome(replies)
         is_copied = is_shared & (source < rows["doc_id"].to_numpy()[text_of])
         places = text_of << 32 | starts
         signatures, signed_at = list_values(rows["signatures"])[0], _places(rows["signed_at"])
@@ -322,7 +347,11 @@ class _PassageSearch:
         word_at, _ = window_starts(offsets_of(edges[1::2] - edges[::2]), settings.shingle_words)
 
         def passages(
-            chosen: np.ndarray, firsts: np.ndarray, ends: np.ndarray, uncut: np.ndarray
+            chosen: np.ndarray,
+            listed: np.ndarray,
+            firsts: np.ndarray,
+            ends: np.ndarray,
+            uncut: np.ndarray,
         ) -> pa.Table:
             def within(values: np.ndarray, at: np.ndarray, lead: int = 0) -> pa.ListArray:
                 low, high = at.searchsorted(firsts - lead), at.searchsorted(ends)
@@ -339,21 +368,64 @@ class _PassageSearch:
                 "words": list_array(run_words, offsets_of(sizes)[regions]),
                 "uncut": within(uncut.astype(np.int32), uncut),
             }
-            return pa.table(columns)
+            shingles, offsets = list_values(within(np.flatnonzero(listed), places[listed]))
+            return pa.table(columns | _origins(source[shingles], level[shingles], offsets))
 
         firsts, ends = _possible_spans(places[is_copied], settings.min_shingles, settings)
-        cuts = merge_intervals(*_places(rows["spans"]).reshape(-1, 2).T)
+        cuts = merge_intervals(*_places(spans).reshape(-1, 2).T)
         uncut = _outside(ranges(firsts, ends - firsts), *cuts)
         is_open = _hold_any(firsts, ends, uncut)
-        unsettled = passages(is_copied, firsts[is_open], ends[is_open], uncut)
+        is_probe = _probes(places, is_copied, level, uncut, settings)
+        unsettled = passages(is_copied, is_probe, firsts[is_open], ends[is_open], uncut)
         serials = unit_of(rows) << 32 | np.arange(len(unsettled))
 
         firsts, ends = _possible_spans(places[is_shared], settings.min_matches, settings)
-        sources = passages(is_shared, firsts, ends, uncut[:0])
+        sources = passages(is_shared, is_shared, firsts, ends, uncut[:0])
         numbers = pa.array(np.concatenate([serials, _content_hashes(sources, settings)]))
         return pa.concat_tables([unsettled, sources]).add_column(0, "passage", numbers)
 
 
+def _probes(
+    places: np.ndarray,
+    is_copied: np.ndarray,
+    levels: np.ndarray,
+    uncut: np.ndarray,
+    settings: PassageSettings,
+) -> np.ndarray:
+    """Mark rare shingles, of which a source must hold one if it is to cut an uncut word.
+
+    Shingles are taken away level by level, the rarest first. Those of a level are marked only where
+    what is left could still make up a similar span, so a common line amid rarer text is not.
+    """
+    is_probe, left = np.zeros(len(places), bool), np.flatnonzero(is_copied)
+    for level in np.flatnonzero(np.bincount(levels[left])):
+        firsts, ends = _possible_spans(places[left], settings.min_shingles, settings)
+        is_open = _hold_any(firsts, ends, uncut)
+        low, high = places[left].searchsorted([firsts[is_open], ends[is_open]])
+        left = left[ranges(low, high - low)]
+        is_probe[left[levels[left] == level]] = True
+        left = left[levels[left] > level]
+    return is_probe
+
+
+def _origins(
+    sources: np.ndarray, levels: np.ndarray, offsets: np.ndarray
+) -> dict[str, pa.Array | np.ndarray]:
+    """Each passage's ``origins`` and ``family``, from its shingles' first holders and levels."""
+    passage = owners(np.diff(offsets))
+    origins = scramble(sources) + levels
+    heads = run_offsets(passage, origins)[:-1]
+    distinct, numbers = numbered_distinct(origins[heads])
+    listed = np.unique(passage[heads] << 32 | numbers)
+    edges = listed.searchsorted(np.arange(len(offsets)) << 32)
+    runs = run_offsets(passage, sources)
+    by_length = runs[np.lexsort((-np.diff(runs), passage[runs[:-1]]))]
+    return {
+        "origins": list_array(distinct[listed & 0xFFFFFFFF].view(np.int64), edges),
+        "family": sources[by_length[runs.searchsorted(offsets[:-1])]],
+    }
+
+
 def _places(positions: pa.ChunkedArray) -> np.ndarray:
     """Each row's word positions, with the number of the row above their lowest 32 bits."""
     values, offsets = list_values(positions)
@@ -467,43 +539,62 @@ def _further_spans(
 ) -> list[DataFrame]:
     """The spans of open passages that are near copies of any earlier holder of their min-hashes.
 
-    Holders are dealt into blocks and passages into parties, both of bounded size. A unit is one
-    party's visit to one block. The units of a wave hold at most about as many words as the corpus
+    Holders are dealt into blocks, and each block's visitors into parties, both of bounded size. A
+    unit is one party's visit. The units of a wave hold at most about as many words as the corpus
     of ``shards`` shards, and its shuffle is freed before the next. Each wave gives a stored table.
     """
-    block_words = settings.shard_bytes / TEXT_BYTES_PER_WORD
-    blocks = max(math.ceil(_word_count(holders) / block_words), MIN_SHARDS)
-    parties = math.ceil(_word_count(passages) / (BLOCKS_PER_PARTY * block_words))
-    if not parties:
+    spark, block_words = passages.sparkSession, settings.shard_bytes / TEXT_BYTES_PER_WORD
+    if not (words := _word_count(holders)):
         return []
-    holders = holders.withColumn("block", F.expr(f"int(pmod(passage, {blocks}))"))
-    passages = passages.withColumn("party", F.pmod(F.xxhash64("passage"), F.lit(parties)))
+    blocks = max(math.ceil(words / block_words), MIN_SHARDS)
+    parts = F.ceil(F.sum(F.size("words")) * (FAMILIES_PER_BLOCK * blocks / words)).alias("parts")
+    divided = store(holders.groupBy("family").agg(parts).where("parts > 1"))
+    block = F.expr(f"int(pmod(xxhash64(family, pmod(passage, parts)), {blocks}))")
+    holders = attach(holders, divided, "family").withColumn("block", block)
     held = store(
-        holders.select("block", "doc_id", F.explode("signatures").alias("signature"))
-        .groupBy("signature", "block")
+        holders.select("block", "doc_id", F.explode("origins").alias("origin"))
+        .groupBy("origin", "block")
         .agg(F.min("doc_id").alias("earliest"))
-        .groupBy("signature")
+        .groupBy("origin")
         .agg(F.collect_list(F.struct("block", "earliest")).alias("held"))
     )
-    unit, align = F.col("party") * blocks + F.col("block"), partial(_align_with_holders, settings)
+    visitors = store(passages.drop("origins").join(_routes(passages, held), "passage"))
+    parties = _count_parties(visitors, BLOCKS_PER_PARTY * block_words)
+    *starts, total = offsets_of(list(parties.values())).tolist()
+    layout = zip(parties, parties.values(), starts, strict=True)
+    numbering = F.broadcast(local_table(spark, layout, "block int, parties long, start long"))
+    visits = (
+        visitors.withColumn("block", F.explode("blocks"))
+        .join(numbering, "block")
+        .withColumn("unit", F.expr("start + pmod(xxhash64(passage), parties)"))
+        .select("unit", "doc_id", "row", "signatures", "bounds", "words", "uncut")
+    )
+    hosts = (
+        holders.join(numbering, "block")
+        .withColumn("unit", F.expr("explode(sequence(start, start + parties - 1))"))
+        .select("unit", "doc_id", "signatures", "bounds", "words")
+    )
+    align = partial(_align_with_holders, settings)
 
     def wave(first: int, last: int) -> DataFrame:
-        def in_wave(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("unit", unit).where(unit.between(first, last))
-
-        low, high = first // blocks, last // blocks
-        visitors = passages.where(F.col("party").between(low, high))
-        visits = visitors.join(_routes(visitors, held, settings), "passage")
-        hosts = holders.withColumn("party", F.expr(f"explode(sequence({low}L, {high}L))"))
-        return store(pair_up(in_wave(visits), in_wave(hosts), align, SPANS_SCHEMA))
+        in_wave = F.col("unit").between(first, last)
+        return store(pair_up(visits.where(in_wave), hosts.where(in_wave), align, SPANS_SCHEMA))
 
-    cores = passages.sparkSession.sparkContext.defaultParallelism
-    waves = batched(range(parties * blocks), max(shards // BLOCKS_PER_PARTY, cores, MIN_SHARDS))
+    cores = spark.sparkContext.defaultParallelism
+    waves = batched(range(total), max(shards // BLOCKS_PER_PARTY, cores, MIN_SHARDS))
     spans = [wave(units[0], units[-1]) for units in waves]
-    release(held)
+    release(divided, held, visitors)
     return spans
 
 
+def _count_parties(visitors: DataFrame, party_words: float) -> dict[int, int]:
+    """The number of parties for each block that has visitors. A min-hash weighs two words."""
+    weight = F.expr("size(words) + size(uncut) + size(bounds) + 2 * size(signatures)")
+    visits = visitors.select(weight.alias("weight"), F.explode("blocks").alias("block"))
+    counts = visits.groupBy("block").agg(F.ceil(F.sum("weight") / party_words))
+    return dict(sorted(counts.collect()))
+
+
 def _word_count(passages: DataFrame) -> int:
     return passages.agg(F.sum(F.size("words"))).first()[0] or 0
 
@@ -513,22 +604,17 @@ def _wanted(passages: DataFrame) -> DataFrame:
     return passages.select("passage", "doc_id", signature)
 
 
-def _routes(passages: DataFrame, held: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Each passage with the blocks in which earlier holders have enough of its min-hashes.
-
-    The blocks of a min-hash are shuffled as one array, and are counted where they arrive.
-    """
+def _routes(passages: DataFrame, held: DataFrame) -> DataFrame:
+    """Each passage with the ``blocks`` in which an earlier holder has one of its origins."""
+    wanted = passages.select("passage", "doc_id", F.explode("origins").alias("origin"))
     earlier = F.expr("filter(held, entry -> entry.earliest < doc_id).block")
     return (
-        _wanted(passages)
-        .join(held, "signature")
+        attach(wanted, held, "origin")
         .select("passage", earlier.alias("blocks"))
         .repartition("passage")
         .select("passage", F.explode("blocks").alias("block"))
-        .groupBy("passage", "block")
-        .agg(F.count("*").alias("hits"))
-        .where(F.col("hits") >= settings.min_hashes)
-        .drop("hits")
+        .groupBy("passage")
+        .agg(F.collect_set("block").alias("blocks"))
     )
 
 
@@ -548,7 +634,8 @@ def _distinct_holders(
         .where(F.size("signatures") >= settings.min_hashes)
     )
     keys = ["passage", "doc_id"]
-    return sources.select(*keys, "bounds", "words").join(chosen, keys).dropDuplicates(keys)
+    contents = sources.select(*keys, "bounds", "words", "origins", "family")
+    return contents.join(chosen, keys).dropDuplicates(keys)
 
 
 def _align_with_holders(settings: PassageSettings, passages: pa.Table, rows: pa.Table) -> pa.Table:

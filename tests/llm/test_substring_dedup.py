@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from deckwash.llm import substring_dedup
+from deckwash.llm import substring_dedup, tables
 from deckwash.llm.arrays import offsets_of, scramble
 from deckwash.llm.compact_windows import CompactWindows
 from deckwash.llm.substring_dedup import PassageSettings, remove_repeated_passages, similar_spans
@@ -212,3 +212,56 @@ def test_variants_of_a_template_meet_their_holders_in_bounded_waves(documents, m
     assert in_waves.orderBy("doc_id").collect() == at_once
     assert 0 < max(map(sum, waves)) < 0.6 * sum(map(sum, waves))
     assert max(sum(waves, [])) < 0.7 * len(variants)
+
+
+def test_a_common_line_does_not_send_a_passage_to_every_block(documents, monkeypatch):
+    line = unique_words("line", 30)
+    texts = [unique_words(f"a{n}", 30) + line + unique_words(f"b{n}", 30) for n in range(150)]
+    # Two earlier variants hold all of a text's shingles between them, but neither holds enough.
+    edits = (4, 12, 20, 29, 60, 68, 76, 84), (34, 42, 50, 55)
+    variants = [
+        changed(text, f"v{n}-", *places) for places in edits for n, text in enumerate(texts)
+    ]
+    docs = documents([(n, " ".join(words)) for n, words in enumerate(variants + texts)])
+    pair_up, visits = substring_dedup.pair_up, []
+
+    def counting(visitors, *others):
+        visits.append(visitors.count())
+        return pair_up(visitors, *others)
+
+    monkeypatch.setattr(substring_dedup, "pair_up", counting)
+    found = remove_repeated_passages(docs, PassageSettings(shard_bytes=8_000))
+    assert found.where("n_removed_words > 0").count() == 0
+    assert 0 < sum(visits) <= 2 * len(texts)
+
+
+@given(st.integers(0, 10_000))
+def test_every_source_of_an_uncut_word_holds_a_probe(seed):
+    random, settings = np.random.default_rng(seed), PassageSettings()
+    shingles, places = shingled(range(200))
+    levels = np.repeat(random.integers(0, 5, 49), 4)
+    uncut = np.unique(random.integers(0, 200, 3))
+    is_probe = substring_dedup._probes(places, places >= 0, levels, uncut, settings)
+    others = ~is_probe
+    if others.any():
+        spans = similar_spans(shingles, places, shingles[others], places[: others.sum()], settings)
+        assert not any(first <= word < end for first, end in zip(*spans) for word in uncut)
+
+
+def test_the_keys_of_copied_text_are_never_all_on_disk(
+    documents, relayed, shuffled_bytes, monkeypatch
+):
+    stage, held = tables.stage, []
+
+    def measuring(df):
+        before = shuffled_bytes()
+        stored = stage(df)
+        held.append(shuffled_bytes() - before)
+        return stored
+
+    monkeypatch.setattr(tables, "stage", measuring)
+    rows = [(n, prose(4_000, n // 2)) for n in range(100)]
+    found = remove_repeated_passages(documents(rows), PassageSettings(shard_bytes=100_000))
+    removed = [row.n_removed_words for row in found.orderBy("doc_id").collect()]
+    assert removed == [len(split(text)) * (n % 2) for n, text in rows]
+    assert max(held) < 18 * sum(len(split(text)) for _, text in rows)
