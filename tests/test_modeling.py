@@ -1,19 +1,22 @@
 """The models against an exact optimum that Newton's method finds in NumPy."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from deckwash import PASSENGER_RECIPE, prepare, workspace
-from deckwash.modeling import newton, search
+from deckwash.modeling import logistic, newton, search
 from deckwash.modeling.evaluation import evaluate
+from deckwash.modeling.inputs import model_inputs
 from deckwash.modeling.logistic import PENALTY, LogisticModel, train_logistic
 from deckwash.modeling.search import default_candidates, logistic_regression, search_models
 from deckwash.plans.holdout import hold_out_twice
 from deckwash.plans.passengers import PASSENGER_SCHEMA
 from deckwash.queries import common_sql, encoding_sql, survival
+from deckwash.session import METHOD_SIZE_SETTING, short_methods
 from deckwash.sources.files import read_table
 from tests.helpers import assert_same_rows, duckdb_over, passenger
 
@@ -137,6 +140,50 @@ def test_a_fit_is_the_same_in_many_blocks_and_leaves_none_behind(spark, tmp_path
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("ports", [3, 49, 50])
+def test_few_indicators_reach_the_fit_in_one_cell(table, monkeypatch, ports):
+    rows = [passenger(n, survived=int(n % 7 < 3), embarked=f"P{n % ports}") for n in range(150)]
+    alike = {"pclass": F.lit(1), "sex": F.lit("male"), "name": F.lit(""), "cabin": F.lit("A1")}
+    prepared = prepare(table(PASSENGER_SCHEMA, rows).withColumns(alike), PASSENGER_RECIPE)
+    widths = []
+
+    def measuring(df, *others):
+        widths.append(len(df.first().inputs))
+        return newton.minimize_log_loss(df.coalesce(1), *others)
+
+    monkeypatch.setattr(logistic, "minimize_log_loss", measuring)
+    weights = np.array(train_logistic(prepared.model_table, prepared.rules).weights)
+    assert (len(weights), widths) == (14 + ports, [10 if ports < 50 else 63])
+    training = prepared.model_table.select("survived", model_inputs(prepared.rules))
+    labels, inputs = zip(*training.collect())
+    x = np.column_stack([np.ones(len(labels)), inputs])
+    errors = 1 / (1 + np.exp(-x @ weights)) - labels
+    assert errors @ x / len(x) == pytest.approx([0, *(-2 * PENALTY * weights[1:])], abs=1e-7)
+
+
+def test_the_area_is_exact_with_ties_and_across_tasks(spark, table):
+    chance = np.random.default_rng(0)
+    p = chance.integers(0, 40, 500) / 40
+    y = (chance.random(500) < p).astype(int)
+    scored = table("probability double, survived long", [*zip(p.tolist(), y.tolist()), (0.1, 9)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        scores = evaluate(scored, "survived")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert scores == pytest.approx((500, *brier_and_auc(p, pd.Series(y))), abs=1e-12)
+
+
+def test_methods_are_kept_short_only_for_a_while_and_by_default(spark):
+    with short_methods(spark):
+        assert spark.conf.get(METHOD_SIZE_SETTING) == "8000"
+        spark.conf.set(METHOD_SIZE_SETTING, "9000")
+        with short_methods(spark):
+            assert spark.conf.get(METHOD_SIZE_SETTING) == "9000"
+        assert spark.conf.get(METHOD_SIZE_SETTING) == "9000"
+    assert spark.conf.get(METHOD_SIZE_SETTING, None) is None
+
+
 def test_validation_rows_shape_no_rule_and_their_outliers_are_scored(table, monkeypatch):
     def sides_of_search(changes):
         rows = [passenger(n, **(changes if n % 5 == 1 else {})) for n in range(60)]
