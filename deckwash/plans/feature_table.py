refresh_after_upsert: join corrections to the stored rows once

Symptom: A refresh scanned the stored feature table six times, and wrote a narrow copy of all its rows that it then read three times.
Evidence: The corrected list was a lazy union of a filter, an anti join and a semi join, each with its own scan, and it ran once for the fits and again for the changes. On the small input those two plans read 1,500,090 of the query's 3,361,858 rows.
Fix: Join the corrections to their possible matches once and store that result, as well as the merge of earlier batches. Fills are tallied straight from the table, and group sizes are the stored members of touched groups plus their net arrivals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1066 -> 1012 s, shuffle 3.74 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 5.30 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 705 -> 537 MB; at 6 GB of input CPU 5724 -> 4816 s, shuffle 46.52 -> 30.21 GB, spill 1.36 -> 1.09 GB, read 63.27 -> 46.83 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1042 -> 1078 s, shuffle 3.74 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 5.30 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 705 -> 537 MB.

@@ -8,7 +8,8 @@ sizes, only rows that may change are shuffled, and only those that did are writt
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,15 +67,13 @@ class FeatureTable:
         through its group's size or a fill.
         """
         revision = self.table.next_batch_id()
-        rows = self._corrected_list(stage(stages.with_row_features(corrections, self.recipe)))
-        group = self.recipe.group_size
-        fitted_on = ["_corrected", *self.recipe.filled, *self.recipe.median_keys]
-        fitted_on += [group.key, "_left_group"] if group else []
-        narrow = stage(select_columns(rows, dict.fromkeys(fitted_on)))
+        stored, group = self.table.read(may_store=True), self.recipe.group_size
+        corrections = stage(stages.with_row_features(corrections, self.recipe))
+        rows, corrected = self._corrected_list(stored, corrections)
         fills, sizes = together(
             self.spark,
-            lambda: Preparation(narrow, self.recipe).fills,
-            lambda: self._touched_group_sizes(narrow) if group else None,
+            lambda: Preparation(self._fill_inputs(rows), self.recipe).fills,
+            lambda: self._touched_group_sizes(stored, corrected) if group else None,
         )
 
         changed = F.col("_edited") | ~self._fitted_values().eqNullSafe(F.col("_fitted"))
@@ -106,40 +105,58 @@ class FeatureTable:
         given = {copy: column(name) for name, copy in self.given.items()}
         return derived.withColumns({**given, "revision": F.lit(revision)})
 
-    def _corrected_list(self, corrections: DataFrame) -> DataFrame:
-        """All current records, unfilled.
+    def _corrected_list(
+        self, stored: DataFrame, corrections: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """All current records, unfilled, and those of them that come from ``corrections``.
 
-        ``_corrected`` marks those from ``corrections``, and ``_edited`` those among them whose own
-        values changed. ``_fitted`` holds the fitted values that were stored, and ``_left_group``
-        a corrected record's former key.
+        ``_corrected`` marks the latter, and ``_edited`` those among them whose own values changed.
+        ``_fitted`` holds the fitted values that were stored, and ``_left_group`` a corrected
+        record's former key. The join is stored, so a pass over the records reads the table once.
         """
-        stored = self.table.read().withColumn("_fitted", self._fitted_values())
-        ids = select_columns(corrections, self.key)
-        suspects, others = split_by_possible_match(stored, ids, self.key)
-        untouched = others.unionByName(suspects.join(ids, self.key, "left_anti")).withColumns(
-            {**self._as_given(), "_corrected": F.lit(False), "_edited": F.lit(False)}
-        )
-
-        own = F.struct(*(column(name) for name in self.columns if name not in self.fitted))
-        group = self.recipe.group_size
-        replaced = suspects.join(ids, self.key, "left_semi").select(
+        unfilled = stored.withColumn("_fitted", self._fitted_values()).withColumns(self._as_given())
+        suspects, others = split_by_possible_match(unfilled, corrections, self.key)
+        joined = stage(self._overlay(suspects, corrections))
+        untouched = others.withColumns({"_corrected": F.lit(False), "_edited": F.lit(False)})
+        return untouched.unionByName(joined, allowMissingColumns=True), joined.where("_corrected")
+
+    def _overlay(self, records: DataFrame, corrections: DataFrame) -> DataFrame:
+        """Each correction in the place of its record, and the records that have no correction."""
+
+        def old(name: str) -> Column:
+            return F.col(f"_old.{quoted(name)}")
+
+        def new(name: str) -> Column:
+            return F.col(f"_new.{quoted(name)}") if name in corrections.columns else F.lit(None)
+
+        incoming = corrections.withColumn("_corrected", F.lit(True)).alias("_new")
+        pairs = records.alias("_old").join(incoming, self.key, "full")
+        corrected, group = F.isnotnull("_corrected"), self.recipe.group_size
+        names = [name for name in self.columns if name not in self.key]
+        edits = (~new(name).eqNullSafe(old(name)) for name in names if name not in self.fitted)
+        return pairs.select(
             *columns_named([*self.key, "_fitted"]),
-            own.alias("_own"),
-            (column(group.key) if group else F.lit(None)).alias("_left_group"),
-        )
-        corrected = corrections.join(replaced, self.key, "left").withColumns(
-            {"_corrected": F.lit(True), "_edited": ~own.eqNullSafe(F.col("_own"))}
+            *(F.when(corrected, new(name)).otherwise(old(name)).alias(name) for name in names),
+            corrected.alias("_corrected"),
+            (corrected & reduce(or_, edits, F.isnull("_fitted"))).alias("_edited"),
+            *([old(group.key).alias("_left_group")] if group else []),
         )
-        return untouched.unionByName(corrected.drop("_own"), allowMissingColumns=True)
 
-    def _touched_group_sizes(self, narrow: DataFrame) -> DataFrame:
-        """Recount the groups that a corrected record left or joined."""
-        group = self.recipe.group_size
-        key = quoted(group.key)
-        moves = narrow.where("_corrected")
-        touched = moves.selectExpr(f"explode(array({key}, _left_group)) AS {key}")
-        sizes = group_sizes(narrow, [group.key], "_size")
-        return pin(sizes.join(touched.distinct(), [group.key], "left_semi"))
+    def _fill_inputs(self, rows: DataFrame) -> DataFrame:
+        """The columns that the fills depend on. A tally takes one pass, any other fit several."""
+        names = dict.fromkeys([*self.recipe.filled, *self.recipe.median_keys])
+        narrow = select_columns(rows, names)
+        return stage(narrow) if names and not self.recipe.tally_fills else narrow
+
+    def _touched_group_sizes(self, stored: DataFrame, corrected: DataFrame) -> DataFrame:
+        """The groups that a corrected record left or joined: stored members plus net arrivals."""
+        name = self.recipe.group_size.key
+        key = quoted(name)
+        moves = corrected.selectExpr(f"stack(2, {key}, 1, _left_group, -1) AS ({key}, _move)")
+        arrivals = moves.where(f"{key} IS NOT NULL").groupBy(key).agg(F.sum("_move").alias("_net"))
+        members, _ = split_by_possible_match(stored, moves, [name])
+        sizes = arrivals.join(group_sizes(members, [name], "_members"), [name], "left")
+        return pin(sizes.selectExpr(key, "nvl(_members, 0) + _net AS _size").where("_size > 0"))
 
     def _mark_regrouped(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
         return mark_possible_matches(rows, sizes, [self.recipe.group_size.key], "_regrouped")

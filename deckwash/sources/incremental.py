@@ -21,7 +21,7 @@ from deckwash.operators.joins import split_by_possible_match
 from deckwash.operators.reshape import select_columns
 from deckwash.sources import folders
 from deckwash.sources.files import write_parquet
-from deckwash.workspace import is_small, local_table, pin
+from deckwash.workspace import is_small, local_table, pin, stage
 
 BATCH_PREFIX = "batch="
 
@@ -130,10 +130,11 @@ class MergeTable:
             rows = self._scan(absorbed).union(rows)
         self._write(level, rows if combined and not absorbed else self.combine(rows), batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, *, may_store: bool = False) -> DataFrame:
         """The table as it is, or as it was before the batch with the given number.
 
         Of the snapshot, only rows that a change may touch are shuffled, however many there are.
+        For a caller that takes several passes, ``may_store`` combines them once in a scratch table.
         """
         parts = self._parts(before)
         snapshot = self._scan(parts[:1])
@@ -142,6 +143,7 @@ class MergeTable:
         changes = self._scan(parts[1:])
         touched, untouched = split_by_possible_match(snapshot, changes, self.keys)
         merged = self.combine(changes.unionByName(touched))
+        merged = stage(merged) if may_store else merged
         return select_columns(untouched.unionByName(merged), self.schema.names)
 
     def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +77,26 @@ def shuffled_bytes(spark: SparkSession) -> Iterator[Callable[[], int]]:
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def rows_read(spark: SparkSession) -> Callable[[Callable[[], object]], int]:
+    """Runs an action and tells how many rows its tasks have read."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList([], False, False, no_quantiles, [])
+        return (newest_first.apply(index) for index in range(newest_first.size()))
+
+    def measure(action: Callable[[], object]) -> int:
+        last = next((stage.stageId() for stage in stages()), -1)
+        action()
+        since = takewhile(lambda stage: stage.stageId() > last, stages())
+        return sum(stage.inputRecords() for stage in since)
+
+    return measure
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """A path at which nothing lies yet."""

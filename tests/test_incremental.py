@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from deckwash import PASSENGER_RECIPE, prepare
+from deckwash import PASSENGER_RECIPE, GroupSize, Recipe, prepare
 from deckwash.operators import joins
 from deckwash.plans.feature_table import FeatureTable
 from deckwash.plans.passengers import FEED_SCHEMA, PASSENGER_SCHEMA
@@ -146,3 +146,34 @@ def test_a_refresh_shuffles_only_the_rows_that_may_change(
     changed = features.refresh(table(PASSENGER_SCHEMA, [passenger(1, ticket="T1")]))
     assert sorted(values(changed)) == list(range(100))
     assert 0 < shuffled_bytes() - before < 200_000
+
+
+def test_a_refresh_takes_four_passes_and_a_later_one_five(spark, table, out, rows_read):
+    size = 5_000
+    features = FeatureTable(spark, out, PASSENGER_SCHEMA, PASSENGER_RECIPE)
+    features.build(table(PASSENGER_SCHEMA, map(passenger, range(size))))
+    corrections = table(PASSENGER_SCHEMA, [passenger(1, ticket="T7"), passenger(size)])
+    assert size <= rows_read(lambda: features.refresh(corrections)) < 4.5 * size
+    assert size <= rows_read(lambda: features.refresh(corrections)) < 5.5 * size
+
+
+def test_a_refresh_copes_with_chance_matches_and_odd_rows(spark, table, out, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    monkeypatch.setattr(joins, "FILTER_BITS_PER_KEY", 1)
+    schema = StructType.fromDDL("id bigint, team string, score double, note string")
+    team_size = GroupSize("team", "members")
+    recipe = Recipe(id_column="id", group_size=team_size, median_fills={"score": ()}, features=())
+    staying = [(n, f"team {n // 2}", 1.0, None) for n in range(100, 400)]
+    staying += [(None, "b", 1.0, None), (9, "c", 1.0, "twice"), (9, "c", None, "")]
+    replaced = [(1, "a", 1.0, ""), (2, None, 1.0, ""), (3, "c", None, None), (4, "", 1.0, "")]
+    corrections = [(1, None, 1.0, ""), (2, "b", 1.0, ""), (3, "c", NAN, None), (4, "", 1.0, None)]
+    corrections += [(5, None, None, None)]
+    features = FeatureTable(spark, out, schema, recipe)
+    features.build(table(schema, staying + replaced))
+
+    changed = features.refresh(table(schema, corrections)).select("id", "members", "change_kind")
+    corrected = [(1, None, "corrected"), (2, 2, "corrected"), (4, 1, "corrected")]
+    assert_same_rows(changed.collect(), [*corrected, (5, None, "inserted"), (None, 2, "refitted")])
+    rebuilt = prepare(table(schema, staying + corrections), recipe).featured
+    assert_same_rows(features.read().collect(), rebuilt.collect())
+    assert features.refresh(table(schema, [])).isEmpty()
