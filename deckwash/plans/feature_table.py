@@ -59,6 +59,10 @@ class FeatureTable:
         """The featured table."""
         return select_columns(self.table.read(), self.columns)
 
+    def is_revised(self) -> Column:
+        """Whether a stored row was written by a refresh, and not by the build."""
+        return F.col("revision") > 0
+
     @tidy
     def refresh(self, corrections: DataFrame) -> DataFrame:
         """Merge raw records, one per id, and return the featured rows that are new or changed.

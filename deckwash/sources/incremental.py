@@ -12,7 +12,7 @@ from functools import cached_property, reduce
 from itertools import batched
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -146,10 +146,16 @@ class MergeTable:
         merged = stage(merged) if may_store else merged
         return select_columns(untouched.unionByName(merged), self.schema.names)
 
-    def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """As ``read``, for the keys of ``wanted`` alone. Few keys read a page each, many a scan."""
+    def read_keys(
+        self, wanted: DataFrame, before: int | None = None, *, among: Column | None = None
+    ) -> DataFrame:
+        """As ``read``, for the keys of ``wanted`` alone. Few keys read a page each, many a scan.
+
+        With ``among``, only the stored rows that meet that condition are combined, and the reader
+        skips the pages that hold none.
+        """
         parts = self._parts(before)
-        stored = self._scan(parts)
+        stored = self._scan(parts) if among is None else self._scan(parts).where(among)
         if not parts:
             return stored
         keys = pin(select_columns(wanted, self.keys))

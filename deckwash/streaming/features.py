@@ -42,6 +42,15 @@ class FeatureUpdates(StreamJob):
     def _correct(self, messages: DataFrame) -> None:
         latest = stage(latest_per_key(messages.select(*VERSIONED_SCHEMA.names), KEY, VERSION_ORDER))
         version = F.struct(*VERSION_ORDER)
-        stored = self.features.table.read_keys(latest).select(*KEY, version.alias("_stored"))
+        stored = self._rivals(latest).select(*KEY, version.alias("_stored"))
         is_news = F.isnull("_stored") | (version > F.col("_stored"))
         self.features.refresh(latest.join(stored, KEY, "left").where(is_news).drop("_stored"))
+
+    def _rivals(self, messages: DataFrame) -> DataFrame:
+        """The stored records that these messages may fail to beat.
+
+        Any version beats the starting list, so that is read only for messages that have none.
+        """
+        unversioned = messages.where(" AND ".join(f"{name} IS NULL" for name in VERSION_ORDER))
+        among = self.features.is_revised() if unversioned.isEmpty() else None
+        return self.features.table.read_keys(messages, among=among)

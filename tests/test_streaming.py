@@ -8,13 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from deckwash.plans.passengers import FEED_SCHEMA, PASSENGER_SCHEMA
 from deckwash.queries import streams, streams_sql
+from deckwash.sources import incremental
 from deckwash.streaming.features import FeatureUpdates
 from deckwash.streaming.ingest import CsvIngest, DistinctRecords, RegisterUpdates
 from deckwash.streaming.job import arriving_files
 from deckwash.streaming.routing import CleanAndRoute
 from deckwash.streaming.statistics import DailyMissing, RunningGroupSizes, RunningScalers
-from tests.helpers import assert_same_rows, assert_same_table, duckdb_over
+from tests.helpers import assert_same_rows, assert_same_table, duckdb_over, message, passenger
 
 JOBS = [
     (streams.stream_drop_duplicates, DistinctRecords, streams_sql.DISTINCT_RECORDS_SQL),
@@ -62,6 +64,32 @@ def test_order_batching_and_restarts_change_nothing(
     assert_same_table(run().toArrow(), duckdb_over(small_data).sql(sql).to_arrow_table())
 
 
+def test_finding_the_newer_messages_skips_the_starting_list(table, out, rows_read, monkeypatch):
+    size, newer = 5_000, []
+    batch = table(FEED_SCHEMA, [message(1, passenger(7)), message(2, passenger(size), day=None)])
+    job = FeatureUpdates(batch, out, table(PASSENGER_SCHEMA, map(passenger, range(size))))
+    monkeypatch.setattr(incremental, "MAX_PUSHED_KEYS", 0)
+    monkeypatch.setattr(job.features, "refresh", lambda rows: newer.extend(rows.collect()))
+    assert 0 < rows_read(lambda: job.store(batch, 0)) < size / 10
+    assert sorted(row.passenger_id for row in newer) == [7, size]
+
+
+def test_messages_with_missing_versions_or_ids_keep_their_rank(table, out):
+    first = [message(10, passenger(1), day=None), message(None, passenger(2), day=3)] * 2
+    first += [message(11, passenger(None))]
+    second = [message(9, passenger(1), day=None), message(12, passenger(2), day=2)]
+    second += [message(None, passenger(n, fare=0.0), day=None) for n in (3, 4)]
+    start = table(PASSENGER_SCHEMA, map(passenger, (1, 2, 3, 3)))
+    job = FeatureUpdates(table(FEED_SCHEMA, []), out, start)
+    for batch_id, batch in enumerate([first, second]):
+        job.store(table(FEED_SCHEMA, batch), batch_id)
+    assert_same_rows(
+        job.features.read().select("passenger_id", "fare", "feed_id").collect(),
+        [(1, 11.0, 10), (2, 12.0, None), (3, 13.0, None), (4, 0.0, None)],
+    )
+    assert [row.feed_id for row in job.unidentified.read().collect()] == [11]
+
+
 def test_state_holds_only_digests_and_lies_in_rocksdb_in_a_plain_session(spark, small_data, out):
     session = spark.newSession()
     assert session.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
