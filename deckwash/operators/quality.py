@@ -67,10 +67,15 @@ class Tally:
         """The table's `quality_report`."""
         return _report(in_one_task_if_small(self.counts), self.dtypes, ())
 
-    def values(self) -> DataFrame:
-        """The listed columns. A row holds one value of one of them, with its count as WEIGHT."""
-        counts = in_one_task_if_small(self.counts)
-        return counts.selectExpr(*self.listed.values(), f"row_count AS {WEIGHT}")
+    def values(self, columns: Iterable[str] | None = None) -> DataFrame:
+        """Some or all listed columns. A row holds one value of one of them, counted in WEIGHT.
+
+        A stored tally's pages are skipped where they hold only the counts of other columns.
+        """
+        picks = self.listed if columns is None else {name: self.listed[name] for name in columns}
+        positions = [at for at, name in enumerate(self.dtypes) if name in picks]
+        counts = in_one_task_if_small(self.counts.where(F.col("position").isin(positions)))
+        return counts.selectExpr(*picks.values(), f"row_count AS {WEIGHT}")
 
 
 def _report(totals: DataFrame, dtypes: Mapping[str, str], by: Sequence[str]) -> DataFrame:

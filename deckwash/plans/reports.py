@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -158,16 +158,18 @@ class RunReport:
         }
         return details.select(*fields.values()).toDF(*fields)
 
-    def _values(self, stage: str) -> DataFrame:
-        """The rows that a stage's charts describe."""
+    def _values(self, stage: str, columns: Sequence[str]) -> DataFrame:
+        """The rows that a stage's charts of these columns describe."""
         return self.raw if stage == "before" else self.prepared.kept
 
     def _cleaned_gaps(self) -> DataFrame:
         return missing_report(self.prepared.cleaned.drop(*self.recipe.categories))
 
-    def _by_stage(self, chart: Callable[..., DataFrame], subject: object) -> DataFrame:
+    def _by_stage(self, chart: Callable[..., DataFrame], subject: str | Sequence[str]) -> DataFrame:
+        columns = [subject] if isinstance(subject, str) else subject
+
         def draw(stage: str) -> DataFrame:
-            return chart(self._values(stage), subject, weight=self._weight)
+            return chart(self._values(stage, columns), subject, weight=self._weight)
 
         parts = for_each(self.spark, draw, STAGES)
         return stack_labelled(dict(zip(STAGES, parts, strict=True)), "stage")
@@ -207,10 +209,11 @@ class FullReport(RunReport):
     def rules(self) -> FittedRules:
         if self._saved_rules:
             return self._saved_rules
+        categories = self.recipe.categories
         spreads, levels = together(
             self.spark,
             lambda: self._spreads,
-            lambda: fit_levels(self._values("after"), self.recipe.categories),
+            lambda: fit_levels(self._values("after", categories), categories),
         )
         scalers = {name: spreads[name].scaler for name in self.recipe.scaled}
         encoder = stages.Encoder(scalers, levels)
@@ -230,13 +233,14 @@ class FullReport(RunReport):
 
     @computed_once
     def scaling_histograms(self) -> DataFrame:
-        kept, screened = self._values("after"), self.recipe.screened
+        screened = self.recipe.screened
+        kept = self._values("after", screened)
         return charts.scaling_histograms(kept, screened, weight=WEIGHT, fitted=self._spreads)
 
     @computed_once
     def _spreads(self) -> dict[str, Spread]:
-        numbers = dict.fromkeys([*self.recipe.scaled, *self.recipe.screened])
-        return fit_spreads(self._values("after"), list(numbers), WEIGHT)
+        numbers = list(dict.fromkeys([*self.recipe.scaled, *self.recipe.screened]))
+        return fit_spreads(self._values("after", numbers), numbers, WEIGHT)
 
     @computed_once
     def _raw_tally(self) -> Tally:
@@ -253,8 +257,8 @@ class FullReport(RunReport):
         listed = [*self._charted, *recipe.categories, *recipe.scaled]
         return Tally.of(kept, recipe.id_column, listed)
 
-    def _values(self, stage: str) -> DataFrame:
-        return (self._raw_tally if stage == "before" else self._kept_tally).values()
+    def _values(self, stage: str, columns: Sequence[str]) -> DataFrame:
+        return (self._raw_tally if stage == "before" else self._kept_tally).values(columns)
 
     def _cleaned_gaps(self) -> DataFrame:
         return self.cleaned_profile

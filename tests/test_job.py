@@ -13,7 +13,7 @@ from deckwash.plans import reports, stages
 from deckwash.plans.job import CSV_OUTPUTS
 from deckwash.plans.passengers import PASSENGER_COLUMNS, PASSENGER_SCHEMA
 from deckwash.plans.run_status import is_complete
-from tests.helpers import assert_same_rows, passenger, stored_rows, values
+from tests.helpers import NAN, assert_same_rows, passenger, stored_rows, values
 
 RECORDS = [*map(passenger, range(1, 31)), passenger(1), passenger(31, age=None, fare=900.0)]
 
@@ -131,6 +131,45 @@ def test_tallies_too_large_to_keep_local_give_the_same_outputs(table, unbroken,
         assert_same_rows(stored_rows(f"{out}/{name}"), stored_rows(f"{unbroken}/{name}"))
 
 
+def test_fills_are_fitted_without_rereading_the_tallied_fares(table, rows_read, monkeypatch):
+    size = 5_000
+    raw = table(PASSENGER_SCHEMA, [passenger(n, fare=n / 8) for n in range(size)])
+    monkeypatch.setattr(workspace, "MAX_PINNED_ROWS", 1_000)
+    prepared = reports.FullReport(raw, PASSENGER_RECIPE).prepared
+    tally, weight = prepared.fill_evidence
+    assert sum(values(tally, weight)) == size
+    assert rows_read(lambda: prepared.fills) < size
+
+
+def test_the_tally_of_one_column_is_read_without_most_of_the_others(spark, rows_read):
+    size, found = 300_000, []
+    rows = spark.range(size).selectExpr("nullif(id % 2, 0) AS label", "id / 8 AS price")
+    labels = reports.Tally.of(rows, None, rows.columns).values(["label"])
+    assert 0 < rows_read(lambda: found.extend(labels.collect())) < size / 4
+    assert dict(found) == {None: size / 2, 1: size / 2}
+
+
+def test_stored_tallies_of_untidy_rows_agree_with_the_rows(table, monkeypatch):
+    rows = [(n, n % 2, "a", n % 3 + 0.5, n / 8) for n in range(60)] * 2
+    rows += [(1, None, None, None, NAN), (None, 1, "", NAN, None), (None, 0, "a", None, 900.0)]
+    raw = table("id bigint, y bigint, kind string, age double, price double", rows)
+    monkeypatch.setattr(workspace, "MAX_PINNED_ROWS", 20)
+    recipe = Recipe(
+        id_column="id",
+        target="y",
+        median_fills={"age": ("kind",)},
+        mode_fills=("kind",),
+        tally_fills=True,
+        screened=("age", "price"),
+        features=("kind", "age", "price"),
+        categories=("kind",),
+    )
+    tallied, direct = reports.FullReport(raw, recipe), reports.RunReport(raw, recipe)
+    assert tallied.summary("list").collect() == direct.summary("list").collect()
+    assert_same_rows(tallied.boxplots.collect(), direct.boxplots.collect())
+    assert_same_rows(tallied.prepared.cleaned.collect(), direct.prepared.cleaned.collect())
+
+
 def test_an_empty_list_runs_through(table, out):
     result = PreprocessingJob(table(PASSENGER_SCHEMA, []), PASSENGER_RECIPE, out).run()
     assert result.valid
